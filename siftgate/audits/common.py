@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftgate.entities import PROJECT, REQUEST, Entity
-from siftgate.operators.verdicts import BAD
+from siftgate.operators.verdicts import BAD, GOOD
 from siftgate.operators.versions import latest_per_key
 from siftgate.sources.warehouse import Warehouse
 
@@ -45,3 +45,9 @@ def open_failures(warehouse: Warehouse) -> DataFrame:
         .selectExpr(f"decode(left(rule_id, 1), {names}) AS table_name", "uid", "rule_id")
         .where("table_name IS NOT NULL")
     )
+
+
+def earlier_verdicts(warehouse: Warehouse, entity: Entity) -> DataFrame:
+    """The key of each exported record and `was_quarantined`: true if it is in bad, false if only in good."""
+    routed = warehouse["routed_records"].where((F.col("table_name") == entity.name) & F.col("routed_to").isin(GOOD, BAD))
+    return routed.groupBy(F.col("uid").alias(entity.key)).agg(F.expr(f"bool_or(routed_to = '{BAD}') AS was_quarantined"))

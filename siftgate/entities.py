@@ -66,11 +66,13 @@ _COLUMNS_BY_LIMIT = {
 }
 _TEXT_LIMITS = {name: limit for limit, names in _COLUMNS_BY_LIMIT.items() for name in names.split()}
 
+FUNDING_CODE = Lookup("code", "code_details", "gscodedetailid", ("amount",), on="source_gscodedetailid")
+
 # From a project to its newest payment, that payment's newest funding line, and the line's code.
 PAYMENT_CHAIN = (
     LatestChild("payment", "monthly_payments", "projectid", ("paymentid",)),
     LatestChild("source", "payment_sources", "paymentid", ("gscodedetailid",), on="payment_paymentid"),
-    Lookup("code", "code_details", "gscodedetailid", ("amount",), on="source_gscodedetailid"),
+    FUNDING_CODE,
 )
 
 PROJECT = Entity(

@@ -5,8 +5,7 @@ Passing results matter too, because they clear earlier failures from the ledger.
 """
 
 import re
-from collections.abc import Mapping, Sequence
-from uuid import uuid4
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
@@ -14,26 +13,41 @@ from pyspark.sql import functions as F
 
 from siftgate.errors import RuleError
 from siftgate.functions.sqltext import quoted
-from siftgate.operators.frames import union_all
 from siftgate.operators.selection import CHANGED, REPROCESSED
 from siftgate.sources.catalog import SqlRule
 
 RESULT_COLUMNS = ("uid", "rule_id", "recordcount", "recordstatus")
 
+_ROW_BY_ROW_OPERATORS = {"Scan", "BatchScan", "ColumnarToRow", "Filter", "Project", "Union"}
+
 
 def run_sql_rules(staged: DataFrame, view_name: str, rules: Sequence[SqlRule]) -> DataFrame:
     """The results of all rules, which see `staged` as `view_name`; `position` is each rule's place in the list.
 
     A rule runs as a subquery, so it cannot be a command, and it reads only the columns that it names.
     """
-    spark = staged.sparkSession
-    private_view = f"{view_name}_{uuid4().hex}"
-    staged.createTempView(quoted(private_view))
+    # Spark would prune the other columns too, but only after analysing every rule over all of them.
+    visible = staged.selectExpr(*map(quoted, columns_read(rules, staged.columns) or staged.columns))
+
+    def analysed(selects: Sequence[str]) -> DataFrame:
+        body = " UNION ALL ".join(selects).replace("{", "{{").replace("}", "}}")
+        return staged.sparkSession.sql(f"WITH {quoted(view_name)} AS (SELECT * FROM {{rows}}) {body}", rows=visible)
+
+    selects = [_select_results(rule, position) for position, rule in enumerate(rules)]
     try:
-        prologue = f"WITH {quoted(view_name)} AS (SELECT * FROM {quoted(private_view)})"
-        return union_all(_rule_results(staged, prologue, rule, position) for position, rule in enumerate(rules))
-    finally:
-        spark.catalog.dropTempView(private_view)
+        return analysed(selects)
+    except AnalysisException as error:
+        culprit = next((rule for rule, select in zip(rules, selects) if _is_refused(analysed, select)), None)
+        subject = f"rule {culprit.name}" if culprit else "every rule"
+        reason = error.getMessage().strip().splitlines()[0]
+        raise RuleError(f"{subject} must be a query for {', '.join(RESULT_COLUMNS)}: {reason}") from error
+
+
+def is_row_by_row(results: DataFrame) -> bool:
+    """Whether Spark computes each result from a single staged row, with no join, window, grouping or subquery."""
+    plan = results.sparkSession.sql("EXPLAIN FORMATTED SELECT * FROM {results}", results=results).first()[0]
+    operators = set(re.findall(r"^\(\d+\) (\w+)", plan, flags=re.MULTILINE))
+    return bool(operators) and operators <= _ROW_BY_ROW_OPERATORS and "Subquery" not in plan
 
 
 def filter_checked(results: DataFrame) -> DataFrame:
@@ -95,14 +109,16 @@ def rule_cross_table(column: str, related_column: str, found_key: str) -> Column
     return fails_if(F.col(found_key).isNotNull() & ~F.col(column).eqNullSafe(F.col(related_column)))
 
 
-def _rule_results(staged: DataFrame, prologue: str, rule: SqlRule, position: int) -> DataFrame:
-    query = (
-        f"{prologue} SELECT uid AS uid, CAST(rule_id AS STRING) AS rule_id,"
-        f" CAST(recordcount AS BIGINT) AS recordcount, CAST(recordstatus AS STRING) AS recordstatus,"
-        f" {position} AS position FROM (\n{rule.sql}\n)"
+def _select_results(rule: SqlRule, position: int) -> str:
+    return (
+        "SELECT uid AS uid, CAST(rule_id AS STRING) AS rule_id, CAST(recordcount AS BIGINT) AS recordcount,"
+        f" CAST(recordstatus AS STRING) AS recordstatus, {position} AS position FROM (\n{rule.sql}\n)"
     )
+
+
+def _is_refused(analysed: Callable[[Sequence[str]], DataFrame], select: str) -> bool:
     try:
-        return staged.sparkSession.sql(query)
-    except AnalysisException as error:
-        reason = error.getMessage().strip().splitlines()[0]
-        raise RuleError(f"rule {rule.name} must be a query for {', '.join(RESULT_COLUMNS)}: {reason}") from error
+        analysed([select])
+    except AnalysisException:
+        return True
+    return False

@@ -35,14 +35,17 @@ def business_rule_verdict(results: DataFrame) -> DataFrame:
     return results.groupBy(*BUSINESS_RULE, "uid").agg((_total_count() > 0).alias("failed"), _record_status())
 
 
-def route_good_bad(staged: DataFrame, key: str, verdicts: DataFrame) -> dict[str, DataFrame]:
-    """The staged rows with `flag` and `errordescriptions`, by destination. Rows without a verdict go nowhere."""
+def join_verdict(staged: DataFrame, key: str, verdicts: DataFrame) -> DataFrame:
+    """The staged rows that have a verdict, with its `flag` and `errordescriptions`."""
+    return staged.join(verdicts.select(F.col("uid").alias(key), "flag", "errordescriptions"), key)
 
-    def with_verdict(passed: bool) -> DataFrame:
-        chosen = verdicts.where(F.col("flag") == passed)
-        return staged.join(chosen.select(F.col("uid").alias(key), "flag", "errordescriptions"), key)
 
-    return {GOOD: with_verdict(True), BAD: with_verdict(False)}
+def route_good_bad(staged: DataFrame, key: str, verdicts: DataFrame) -> dict[str, DataFrame]:
+    """The judged rows by destination. Rows without a verdict go to neither."""
+    return {
+        GOOD: join_verdict(staged, key, verdicts.where("flag")),
+        BAD: join_verdict(staged, key, verdicts.where("NOT flag")),
+    }
 
 
 def _total_count() -> Column:

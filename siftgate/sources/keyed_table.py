@@ -8,7 +8,7 @@ batches the table is written out whole, which bounds the work left to readers.
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from siftgate.errors import StateError
@@ -20,24 +20,27 @@ _WHOLE = "whole-"
 
 
 class KeyedTable:
-    """One row per key, changed by numbered batches that come in ascending order from a single writer."""
+    """One row per key, changed by numbered batches that come in ascending order from a single writer.
 
-    def __init__(self, folder: Folder, key: Sequence[str], compact_every: int = 16) -> None:
+    With `check_keys`, a batch with a null or repeated key is refused.
+    """
+
+    def __init__(self, folder: Folder, key: Sequence[str], *, check_keys: bool = True, compact_every: int = 16) -> None:
         self.folder = folder
         self.key = list(key)
+        self.check_keys = check_keys
         self.compact_every = compact_every
 
     def upsert(
-        self, batch_id: int, rows: DataFrame, *, delete_where: Column | None = None, check_keys: bool = True
+        self, batch_id: int, rows: DataFrame, *, delete_where: str = "false", columns: Sequence[str] = ("*",)
     ) -> DataFrame:
         """Insert or overwrite whole rows, all or nothing, and return the batch as stored.
 
         A batch that was applied before changes nothing. Rows that match `delete_where` remove their key.
-        A batch with a null or repeated key is refused; the result of a grouping can skip that check.
+        Only `columns` are stored, so that the condition may use others.
         """
-        deleted = F.lit(False) if delete_where is None else F.coalesce(delete_where, F.lit(False))
-        changes = rows.withColumns({"_batch": F.lit(batch_id).cast("bigint"), "_deleted": deleted})
-        check = partial(require_unique_keys, key=self.key, what=f"batch {batch_id}") if check_keys else None
+        changes = rows.select(*columns, F.expr(f"{batch_id}L AS _batch"), F.expr(f"({delete_where}) IS TRUE AS _deleted"))
+        check = partial(require_unique_keys, key=self.key, what=f"batch {batch_id}") if self.check_keys else None
         stored = self._part(_CHANGES, batch_id).write_table(changes, check)
         if len(parts := self._parts_through(batch_id)) > self.compact_every:
             self._part(_WHOLE, batch_id).write_table(self._merge(parts))

@@ -22,7 +22,7 @@ class Warehouse:
     @classmethod
     def from_parquet(cls, spark: SparkSession, data_dir: str) -> Warehouse:
         """Tables stored as `<data_dir>/<name>.parquet`, each a file or a folder."""
-        return cls(lambda name: spark.read.parquet(f"{data_dir}/{name}.parquet"))
+        return cls(lambda name: spark.read.parquet(parquet_path(data_dir, name)))
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, namespace: str) -> Warehouse:
@@ -35,6 +35,11 @@ class Warehouse:
         return self._tables[name]
 
 
+def parquet_path(data_dir: str, name: str) -> str:
+    """Where a Parquet warehouse keeps a table."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def scan_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a Parquet warehouse."""
     return Warehouse.from_parquet(spark, data_dir)[name]
