@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from siftgate.concurrency import in_parallel
 from siftgate.entities import Entity
-from siftgate.functions.periods import Period, date_literal, month_of, month_start
+from siftgate.functions.periods import Period, month_of, month_start
 from siftgate.operators import retention
 from siftgate.operators.verdicts import BAD, GOOD
 from siftgate.plans.quality_run import run_quality_job
@@ -34,27 +34,35 @@ def expire_state(store: StateStore, at: datetime, retain_months: int = DEFAULT_R
     attempt.publish()
 
 
-def missed_months(state: Snapshot, entity: Entity, span: Period) -> list[date]:
-    """The first days of the months in the span that no scheduled run started in, oldest first."""
+def missed_months(state: Snapshot, entity: Entity, since: date, before: date) -> list[date]:
+    """The first days of the months, from that of `since` up to that of `before`, that no scheduled run started in."""
     covered = set()
     for summary in state.parts(SUMMARY):
         scheduled = summary.where((F.col("table_name") == entity.name) & (F.col("trigger_type") == SCHEDULED))
         months = scheduled.selectExpr(f"{month_of('ingest_start_date')} AS month").distinct()
-        in_span = f"month BETWEEN {date_literal(month_start(span.first))} AND {date_literal(span.last)}"
-        covered.update(row.month for row in months.where(in_span).collect())
-    length = (span.last.year - span.first.year) * 12 + span.last.month - span.first.month + 1
-    return sorted({month_start(span.first, offset) for offset in range(length)} - covered)
+        covered.update(row.month for row in months.where(F.col("month").between(month_start(since), before)).collect())
+    length = (before.year - since.year) * 12 + before.month - since.month
+    return sorted({month_start(since, offset) for offset in range(length)} - covered)
 
 
-def catch_up(warehouse: Warehouse, store: StateStore, entity: Entity, span: Period, at: datetime) -> list[Run]:
-    """Backfill each missed month with a manual run, a minute apart from `at`, and return those runs.
+def catch_up(
+    warehouse: Warehouse,
+    store: StateStore,
+    entity: Entity,
+    since: date,
+    at: datetime,
+    retain_months: int = DEFAULT_RETAIN_MONTHS,
+) -> list[Run]:
+    """Backfill each missed month with a manual run, oldest first and a minute apart from `at`; returns those runs.
 
+    Last month is left to its own scheduled run.
     Called again with the same arguments, it goes on with the first month that has not finished.
     """
     runs = []
-    for minutes, first_day in enumerate(missed_months(store.snapshot(), entity, span)):
+    for minutes, first_day in enumerate(missed_months(store.snapshot(), entity, since, Run(at).last_month.first)):
         month = Period.month_of(first_day)
-        runs.append(Run(at + timedelta(minutes=minutes), month.first.isoformat(), month.last.isoformat(), MANUAL))
+        days = month.first.isoformat(), month.last.isoformat()
+        runs.append(Run(at + timedelta(minutes=minutes), *days, MANUAL, retain_months=retain_months))
         run_quality_job(warehouse, store, [entity], runs[-1])
     return runs
 

@@ -5,14 +5,14 @@ unless said otherwise. To run against a lasting store, use `run_quality_job` or
 """
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftgate import defaults
 from siftgate.entities import PAYMENT, PROJECT, REQUEST, Entity
-from siftgate.functions.periods import CREATED, UPDATED, Period
+from siftgate.functions.periods import CREATED, UPDATED
 from siftgate.operators.frames import union_all
 from siftgate.operators.selection import select_incremental
 from siftgate.operators.verdicts import BAD, GOOD
@@ -119,16 +119,12 @@ def resume_interrupted_run(spark: SparkSession, data_dir: str, run: Run = defaul
 
 
 def catch_up_missed_months(spark: SparkSession, data_dir: str, at: datetime = defaults.CATCH_UP_TIME) -> DataFrame:
-    """Backfill each month that the project schedule skipped; returns each run's counts and the ledger's size after it.
-
-    Last month is left to its own scheduled run.
-    """
+    """Backfill each month that the project schedule skipped; returns each run's counts and the ledger's size after it."""
     warehouse = Warehouse.from_parquet(spark, data_dir)
     store = scratch_store(spark, warehouse, [PROJECT.name])
-    span = Period(defaults.SCHEDULE_START, Run(at).last_month.first - timedelta(days=1))
     columns = ["ingest_start_date AS month_start", "trigger_id", "goodcount", "badcount"]
     rows = [store.read(SUMMARY).where("false").selectExpr(*columns, "0L AS ledger_rows")]
-    for run in catch_up(warehouse, store, PROJECT, span, at):
+    for run in catch_up(warehouse, store, PROJECT, defaults.SCHEDULE_START, at):
         ledger_rows = store.snapshot_after(run.trigger_id(PROJECT.name)).read(LEDGER).count()
         rows.append(_summary_of(store, PROJECT, run).selectExpr(*columns, f"{ledger_rows}L AS ledger_rows"))
     return union_all(rows).distinct()

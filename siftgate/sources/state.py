@@ -71,6 +71,13 @@ class StateStore:
             )
         return attempt
 
+    def adopt_opening(self) -> None:
+        """Copy in the opening tables that no run has replaced, so that the store no longer depends on them."""
+        if attempt := self.begin("opening"):
+            for table in self.opening.keys() - attempt.before.stored.keys():
+                attempt.replace(table, attempt.before.parts(table))
+            attempt.publish()
+
     def abandon(self) -> str | None:
         """Discard the unfinished run, if any, so that others may start. Returns its id."""
         attempt = Attempt(self.snapshot(), {})
