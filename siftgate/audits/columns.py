@@ -1,42 +1,32 @@
 """What the columns of the wide tables hold, and how that changes."""
 
-from collections import defaultdict
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftgate.audits.common import ROUTED_ENTITIES, current, labelled
+from siftgate.audits.common import ROUTED_ENTITIES, labelled
 from siftgate.entities import PROJECT
 from siftgate.functions.coercion import finite
 from siftgate.functions.periods import CREATED, month_number, month_of
 from siftgate.functions.sqltext import literal, quoted
 from siftgate.functions.text import cleaned, is_blank
-from siftgate.operators.columns import aggregate_columns
+from siftgate.operators.columns import count_flags, pack_flags, summarise_columns
 from siftgate.operators.conform import READERS
 from siftgate.operators.frames import union_all
-from siftgate.sources.warehouse import Warehouse
+from siftgate.operators.versions import latest_derived
+from siftgate.sources.warehouse import Warehouse, scan_source
 
 DRIFT_BASELINE_MONTHS = 3
 DRIFT_MIN_PROJECTS = 30
 
-_PROFILE_TYPES = {
-    "row_count": "bigint",
-    "null_count": "bigint",
-    "blank_count": "bigint",
-    "max_length": "int",
-    "min_number": "double",
-    "max_number": "double",
-    "min_time": "timestamp_ntz",
-    "max_time": "timestamp_ntz",
-    "true_count": "bigint",
-}
-_MEASURES_BY_TYPE = {
-    "string": {"blank_count": f"count_if({is_blank('{}')})", "max_length": "max(length({}))"},
-    "int": {"min_number": "min({})", "max_number": "max({})"},
-    "bigint": {"min_number": "min({})", "max_number": "max({})"},
-    "double": {"min_number": f"min({finite('{}')})", "max_number": f"max({finite('{}')})"},
-    "timestamp_ntz": {"min_time": "min({})", "max_time": "max({})"},
-    "boolean": {"true_count": "count_if({})"},
+# What a profile measures about one value, with its type, and how each stored type supplies it.
+_TRAITS = {"blank": "BOOLEAN", "length": "INT", "number": "DOUBLE", "time": "TIMESTAMP_NTZ", "truth": "BOOLEAN"}
+_TRAITS_BY_TYPE = {
+    "string": {"blank": is_blank("value"), "length": "length(value)"},
+    "int": {"number": "value"},
+    "bigint": {"number": "value"},
+    "double": {"number": finite("value")},
+    "timestamp_ntz": {"time": "value"},
+    "boolean": {"truth": "value"},
 }
 
 
@@ -48,15 +38,33 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_table(table: DataFrame) -> DataFrame:
     """One row per column of any table. Measures that do not suit a column's type are null."""
-    columns_by_type = defaultdict(list)
-    for name, stored in table.dtypes:
-        columns_by_type[stored].append(name)
-    profiles = []
-    for stored, columns in columns_by_type.items():
-        measures = {"row_count": "count(*)", "null_count": "count(*) - count({})", **_MEASURES_BY_TYPE.get(stored, {})}
-        padded = (f"CAST({name if name in measures else 'NULL'} AS {kind}) AS {name}" for name, kind in _PROFILE_TYPES.items())
-        profiles.append(aggregate_columns(table, columns, measures).selectExpr("column_name", *padded))
-    return union_all(profiles)
+
+    def traits(stored: str) -> list[str]:
+        supplied = _TRAITS_BY_TYPE.get(stored, {})
+        return [f"CAST({supplied.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in _TRAITS.items()]
+
+    def only_for(kind: str, count: str) -> str:
+        names = ", ".join(["NULL", *(literal(name) for name, stored in table.dtypes if stored == kind)])
+        return f"IF(column_name IN ({names}), {count}, NULL) AS {count}"
+
+    extremes = {
+        "max_length": "max(length)",
+        "min_number": "min(number)",
+        "max_number": "max(number)",
+        "min_time": "min(time)",
+        "max_time": "max(time)",
+    }
+    aggregates = [f"{aggregate} AS {name}" for name, aggregate in extremes.items()]
+    aggregates += ["count_if(blank) AS blank_count", "count_if(truth) AS true_count"]
+    rows = table.count()
+    return summarise_columns(table, traits, aggregates).selectExpr(
+        "column_name",
+        f"{rows}L AS row_count",
+        f"{rows}L - filled AS null_count",
+        only_for("string", "blank_count"),
+        *extremes,
+        only_for("boolean", "true_count"),
+    )
 
 
 def coercion_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,23 +101,19 @@ def completeness_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A column has drifted if the shares differ by more than a fifth and both rest on enough projects.
     """
-    projects = current(Warehouse.from_parquet(spark, data_dir), PROJECT)
-    columns = [name for name in projects.columns if name not in (PROJECT.key, CREATED)]
-    counts = ", ".join(f"{literal(name)}, count({quoted(name)})" for name in columns)
-    by_month = (
-        projects.groupBy(F.expr(f"{month_of(CREATED)} AS month_start"))
-        .agg(F.count("*").alias("projects"), F.expr(f"map({counts}) AS filled"))
-        .where("month_start IS NOT NULL")
-        .selectExpr("month_start", "projects", "explode(filled) AS (column_name, filled)")
-    )
+    history = scan_source(spark, data_dir, PROJECT.source)
+    columns = [name for name in history.columns if name not in (PROJECT.key, CREATED)]
+    null_flags = pack_flags([f"{quoted(name)} IS NULL" for name in columns])
+    projects = latest_derived(history, PROJECT.key, {"month_start": month_of(CREATED), "flags": null_flags})
+    by_month = count_flags(projects.where("month_start IS NOT NULL"), ["month_start"], columns)
+    by_month = by_month.withColumnsRenamed({"flag": "column_name", "rows": "projects", "raised": "nulls"})
     baseline = (
         f"OVER (PARTITION BY column_name ORDER BY {month_number('month_start')}"
         f" RANGE BETWEEN {DRIFT_BASELINE_MONTHS} PRECEDING AND 1 PRECEDING)"
     )
     compared = by_month.selectExpr(
         "*",
-        "projects - filled AS nulls",
-        f"sum(projects - filled) {baseline} AS baseline_nulls",
+        f"sum(nulls) {baseline} AS baseline_nulls",
         f"sum(projects) {baseline} AS baseline_projects",
     )
     # The shares are cross-multiplied in decimals, so that a difference of exactly a fifth is no drift.

@@ -7,7 +7,7 @@ from siftgate.audits.common import ROUTED_ENTITIES, current, labelled
 from siftgate.entities import REQUEST
 from siftgate.functions.coercion import finite
 from siftgate.functions.periods import CREATED, UPDATED, month_of
-from siftgate.operators.columns import aggregate_columns
+from siftgate.operators.columns import summarise_columns
 from siftgate.operators.frames import union_all
 from siftgate.operators.versions import drop_null_keys
 from siftgate.sources.warehouse import Warehouse, scan_source
@@ -32,9 +32,8 @@ def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different values each request column holds, to find constant columns and candidate keys."""
     history = scan_source(spark, data_dir, REQUEST.source)
     # Sketches take few types and skip empty text, so they are fed each value's hash.
-    sketch = f"hll_sketch_agg(IF({{}} IS NULL, NULL, xxhash64({{}})), {SKETCH_BITS})"
-    measures = {"filled": "count({})", "distinct_estimate": f"least(hll_sketch_estimate({sketch}), count({{}}))"}
-    return aggregate_columns(history, history.columns, measures)
+    estimate = f"least(hll_sketch_estimate(hll_sketch_agg(hash, {SKETCH_BITS})), count(hash)) AS distinct_estimate"
+    return summarise_columns(history, lambda stored: ["xxhash64(value) AS hash"], [estimate])
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

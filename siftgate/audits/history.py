@@ -10,8 +10,10 @@ from siftgate.audits.common import current
 from siftgate.entities import PAYMENT, PROJECT, REQUEST
 from siftgate.functions.periods import CREATED, UPDATED, VERSION_TIME, date_literal
 from siftgate.functions.sqltext import literal, quoted
+from siftgate.operators.frames import narrow_to_keys
 from siftgate.operators.timeline import Timeline
 from siftgate.operators.versions import distinct_versions
+from siftgate.sources.files import materialize
 from siftgate.sources.warehouse import Warehouse, scan_source
 
 
@@ -36,7 +38,9 @@ def column_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that each edit of a budget request filled, cleared or changed, and who made the edit."""
     history = scan_source(spark, data_dir, REQUEST.source)
     tracked = [name for name in history.columns if name not in (REQUEST.key, UPDATED, "updatedby")]
-    versions = distinct_versions(history, REQUEST.key)
+    spans = history.groupBy(REQUEST.key).agg(F.expr(f"min({VERSION_TIME}) < max({VERSION_TIME}) AS edited"))
+    edited_keys = materialize(spans.where("edited").select(REQUEST.key), "edited-keys")
+    versions = distinct_versions(narrow_to_keys(history, edited_keys), REQUEST.key)
     edits = _timeline(history, REQUEST.key).scan(versions, previous={"was": "version"}).where("was IS NOT NULL")
 
     def change(name: str) -> str:

@@ -68,7 +68,7 @@ def payment_chain_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each project's newest payment, funding code and amount, or the link at which that chain breaks."""
     warehouse = Warehouse.from_parquet(spark, data_dir)
     projects = distinct_keys(warehouse[PROJECT.source], PROJECT.key)
-    return join_links(projects, PROJECT.key, PAYMENT_CHAIN, warehouse.__getitem__).selectExpr(
+    return join_links(projects, PROJECT.key, PAYMENT_CHAIN, warehouse).selectExpr(
         "projectid",
         "payment_paymentid AS paymentid",
         "source_gscodedetailid AS gscodedetailid",

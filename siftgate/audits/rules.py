@@ -6,12 +6,10 @@ from pyspark.sql import functions as F
 from siftgate import defaults
 from siftgate.audits.common import open_failures, quarantine
 from siftgate.entities import PROJECT
-from siftgate.functions.periods import UPDATED
-from siftgate.functions.sqltext import literal
 from siftgate.operators import rules
 from siftgate.operators.enrich import join_links
 from siftgate.operators.frames import union_all
-from siftgate.operators.report import rule_report, sort_rule_report
+from siftgate.operators.report import ReportRule, rule_report, sort_rule_report
 from siftgate.operators.verdicts import BAD
 from siftgate.operators.versions import DUPLICATE_COUNT, latest_per_key
 from siftgate.plans.quality_run import preview_rule_results
@@ -20,41 +18,21 @@ from siftgate.sources.catalog import LIVE_PREFIX, extract_rule_cores, scan_rule_
 from siftgate.sources.files import materialize
 from siftgate.sources.warehouse import Warehouse, scan_source
 
-# The history report's rules by id: name, field and message, as they are printed.
-_HISTORY_RULES = {
-    "unique": ("Duplicate ProjectId", "ProjectId", "the project id is on more than one row"),
-    "filled": ("Project Must contain relevant information", "PlanDays", "no planned duration"),
-    "non_negative": ("Project PlanDays shouldn't be negative number", "PlanDays", "planned duration below zero"),
-}
-
 
 def history_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each project, how many of its raw rows repeat its key, lack a planned duration or have a negative one.
 
     Rows without a key count as one project. The two times are the first and last edit among a project's rows.
     """
-    projects = (
-        scan_source(spark, data_dir, PROJECT.source)
-        .groupBy(PROJECT.key)
-        .agg(
-            F.expr(f"{DUPLICATE_COUNT} AS unique"),
-            F.sum(rules.rule_not_null("planday")).alias("filled"),
-            F.sum(rules.rule_non_negative("planday")).alias("non_negative"),
-            F.min(UPDATED).alias("createddate"),
-            F.max(UPDATED).alias("updateddate"),
-        )
-    )
-    stacked = ", ".join(f"{', '.join(map(literal, texts))}, `{rule}`" for rule, texts in _HISTORY_RULES.items())
-    findings = projects.selectExpr(
-        "'C1' AS businessrule",
-        "'D_C01_001' AS datasetcode",
-        f"'{PROJECT.name}' AS table_name",
-        f"{PROJECT.key} AS uid",
-        f"stack({len(_HISTORY_RULES)}, {stacked}) AS (businessrulename, errorfield, errordescription, recordcount)",
-        "createddate",
-        "updateddate",
-    )
-    return sort_rule_report(rule_report(findings))
+    missing, negative = F.sum(rules.rule_not_null("planday")), F.sum(rules.rule_non_negative("planday"))
+    checks = [
+        ReportRule("Duplicate ProjectId", "ProjectId", "the project id is on more than one row", F.expr(DUPLICATE_COUNT)),
+        ReportRule("Project Must contain relevant information", "PlanDays", "no planned duration", missing),
+        ReportRule("Project PlanDays shouldn't be negative number", "PlanDays", "planned duration below zero", negative),
+    ]
+    report = rule_report(scan_source(spark, data_dir, PROJECT.source), PROJECT.key, checks)
+    labels = {"businessrule": F.lit("C1"), "datasetcode": F.lit("D_C01_001"), "table_name": F.lit(PROJECT.name)}
+    return sort_rule_report(report.withColumns(labels))
 
 
 def standard_rule_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +49,7 @@ def standard_rule_results(spark: SparkSession, data_dir: str) -> DataFrame:
         "start_as_requested": rules.rule_cross_table("projectstartdate", "request_projectstartdate", "request_projectid"),
         "end_as_requested": rules.rule_cross_table("projectenddate", "request_projectenddate", "request_projectid"),
     }
-    return rules.run_column_rules(join_links(projects, PROJECT.key, PROJECT.links, warehouse.__getitem__), PROJECT.key, checks)
+    return rules.run_column_rules(join_links(projects, PROJECT.key, PROJECT.links, warehouse), PROJECT.key, checks)
 
 
 def ledger_transitions(spark: SparkSession, data_dir: str, run: Run = defaults.REPROCESS_RUN) -> DataFrame:

@@ -100,7 +100,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
     if options.source_database:
-        return Warehouse(partial(extract_table, _database(spark, options.source_database)))
+        return Warehouse(spark, partial(extract_table, _database(spark, options.source_database)))
     if options.namespace:
         return Warehouse.from_catalog(spark, options.namespace)
     return Warehouse.from_parquet(spark, options.data_dir)

@@ -33,6 +33,11 @@ class Entity:
         """The columns whose staged type is not the one that their stored type implies."""
         return {**self.typed_text, **dict.fromkeys(self.geometry, "geometry")}
 
+    @property
+    def source_tables(self) -> list[str]:
+        """The history and the tables that are linked to it."""
+        return [self.source, *(link.table for link in self.links)]
+
     def table(self, store: str) -> str:
         """The name of the entity's 'staging', 'violations', 'good' or 'bad' table."""
         return f"{store}_{self.name}"

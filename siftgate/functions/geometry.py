@@ -11,9 +11,7 @@ SOURCE_POINT_HEADER = "e6100000010c"
 EWKB_POINT_HEADER = "0101000020e6100000"
 
 _SOURCE_POINT = literal(rf"\A{SOURCE_POINT_HEADER}[0-9a-f]{{32}}\z")
-_WKB_POINT = literal(
-    r"\A(0x)?(0101000000|0000000001|(0101000020|0020000001)[0-9a-f]{8})[0-9a-f]{32}\z"
-)
+_WKB_POINT = literal(r"\A(0x)?(0101000000|0000000001|(0101000020|0020000001)[0-9a-f]{8})[0-9a-f]{32}\z")
 
 
 def normalized_hex(value: str) -> str:
@@ -35,11 +33,11 @@ def wkb_point(value: str) -> str:
     """`struct<x, y>` for a finite two-dimensional WKB or EWKB point of either byte order, else null."""
 
     def coordinate(start: int) -> str:
-        little_endian = "startswith(h, '01') OR startswith(h, '0x01')"
-        return _double(f"IF({little_endian}, {_reversed_bytes('h', start)}, substr(h, {start}, 16))")
+        digits, is_little_endian = f"substr(h, {start}, 16)", "startswith(h, '01') OR startswith(h, '0x01')"
+        return _double(f"IF({is_little_endian}, {_little_endian_bits(digits)}, {_big_endian_bits(digits)})")
 
-    point = f"CASE WHEN h RLIKE {_WKB_POINT} THEN named_struct('x', {coordinate(-32)}, 'y', {coordinate(-16)}) END"
-    decoded = let("h", f"lower({trimmed(value)})", point)
+    point = f"named_struct('x', {coordinate(-32)}, 'y', {coordinate(-16)})"
+    decoded = let("h", f"lower({trimmed(value)})", f"CASE WHEN h RLIKE {_WKB_POINT} THEN {point} END")
     return let("p", decoded, "CASE WHEN p.x IS NOT NULL AND p.y IS NOT NULL THEN p END")
 
 
@@ -53,25 +51,30 @@ def great_circle_metres(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> str:
 
 
 def _source_point(value: str, accepted: str) -> str:
+    lat, lon = "substr(h, 13, 16)", "substr(h, 29, 16)"
     point = (
-        f"named_struct('lat', {_double(_reversed_bytes('h', 13))}, 'lon', {_double(_reversed_bytes('h', 29))},"
-        f" 'ewkb', concat('{EWKB_POINT_HEADER}', substr(h, 29, 16), substr(h, 13, 16)))"
+        f"named_struct('lat', {_double(_little_endian_bits(lat))}, 'lon', {_double(_little_endian_bits(lon))},"
+        f" 'ewkb', concat('{EWKB_POINT_HEADER}', {lon}, {lat}))"
     )
     digits = f"replace(lower({trimmed(value)}), '0x', '')"
     decoded = let("h", digits, f"CASE WHEN h RLIKE {_SOURCE_POINT} THEN {point} END")
-    return let("p", decoded, f"CASE WHEN {accepted} THEN p END")
+    return f"CASE WHEN {value} IS NOT NULL THEN {let('p', decoded, f'CASE WHEN {accepted} THEN p END')} END"
 
 
-def _reversed_bytes(digits: str, start: int) -> str:
-    """The eight bytes of hex text from position `start`, last byte first."""
-    pairs = [f"substr({digits}, {start + offset}, 2)" for offset in range(14, -1, -2)]
-    return f"concat({', '.join(pairs)})"
+def _big_endian_bits(digits: str) -> str:
+    return f"CAST(conv({digits}, 16, -10) AS BIGINT)"
 
 
-def _double(big_endian_digits: str) -> str:
-    """The IEEE 754 double that 16 hex digits spell, exactly; null for NaN and the infinities."""
+def _little_endian_bits(digits: str) -> str:
+    """Reversing the text reverses the bytes, but also the two digits of each, which are then swapped back."""
+    low_digits = f"{0x0F0F0F0F0F0F0F0F}L"
+    swapped = f"shiftleft(n & {low_digits}, 4) | (shiftright(n, 4) & {low_digits})"
+    return let("n", _big_endian_bits(f"reverse({digits})"), swapped)
+
+
+def _double(bits: str) -> str:
+    """The IEEE 754 double with these 64 bits, exactly; null for NaN and the infinities."""
     exponent = "(shiftright(bits, 52) & 2047)"
     significand = f"((bits & {2**52 - 1}L) + IF({exponent} = 0, 0L, {2**52}L))"
     value = f"IF(bits < 0, -1D, 1D) * {significand} * pow(2, greatest({exponent}, 1) - 1075)"
-    bits = f"CAST(conv({big_endian_digits}, 16, -10) AS BIGINT)"
     return let("bits", bits, f"CASE WHEN {exponent} < 2047 THEN {value} END")

@@ -17,7 +17,7 @@ def trimmed(text: str) -> str:
 
 def cleaned(text: str) -> str:
     """The trimmed text, or null if nothing is left."""
-    return f"nullif({trimmed(text)}, '')"
+    return f"IF({is_blank(text)}, NULL, {trimmed(text)})"
 
 
 def is_blank(text: str) -> str:

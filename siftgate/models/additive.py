@@ -4,6 +4,7 @@ Every feature is a category, numbers being cut into bands first. A null is then
 wild value can drag a prediction far. Categories are hashed, so a model's size does not grow with the data.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
@@ -26,13 +27,16 @@ def predict_positive(rows: DataFrame, target: str, features: Sequence[str], trai
     `target`, the `features` and the `training` condition are SQL expressions. With nothing to learn from,
     the prediction is 1.
     """
-    examples, others = _split(rows, f"ln({target})", features, training)
-    count, mean, spread = examples.selectExpr("count(*)", "avg(label)", "stddev_pop(label)").first()
-    if not spread:
+    patterns, others = _split(rows, f"ln({target})", features, training)
+    moments = [f"sum(weight * pow(label, {power})) / sum(weight)" for power in (1, 2)]
+    count, mean, square = patterns.selectExpr("sum(weight)", *moments).first()
+    spread = math.sqrt(max(square - mean**2, 0.0)) if count else 0.0
+    if spread < 1e-5:
         return others.select(*rows.columns, F.exp(F.lit(mean or 0.0)).alias(output))
-    # Spark divides the penalty by the label's spread, and the normal equations need a single pass.
-    regression = LinearRegression(solver="normal", regParam=PRIOR_ROWS * spread / count, standardization=False)
-    return regression.fit(examples).transform(others).select(*rows.columns, F.exp("prediction").alias(output))
+    # Spark divides the penalty by the label's spread.
+    penalty = PRIOR_ROWS * spread / count
+    model = LinearRegression(solver="normal", regParam=penalty, standardization=False, weightCol="weight").fit(patterns)
+    return model.transform(others).select(*rows.columns, F.exp("prediction").alias(output))
 
 
 def predict_chance(rows: DataFrame, target: str, features: Sequence[str], training: str, output: str) -> DataFrame:
@@ -40,18 +44,26 @@ def predict_chance(rows: DataFrame, target: str, features: Sequence[str], traini
 
     Unless both outcomes occur in training, every row gets their smoothed overall rate.
     """
-    examples, others = _split(rows, f"CAST({target} AS DOUBLE)", features, training)
-    count, positives = examples.selectExpr("count(*)", "count_if(label = 1)").first()
+    patterns, others = _split(rows, f"CAST({target} AS DOUBLE)", features, training)
+    count, positives = patterns.selectExpr("coalesce(sum(weight), 0)", "coalesce(sum(weight * label), 0)").first()
     if positives in (0, count):
         return others.select(*rows.columns, F.lit((positives + 1) / (count + 2)).alias(output))
-    model = LogisticRegression(regParam=PRIOR_ROWS / count, standardization=False, maxIter=30, tol=1e-4).fit(examples)
-    return model.transform(others).select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(output))
+    outcomes = patterns.selectExpr("features", "stack(2, 1D, weight * label, 0D, weight * (1 - label)) AS (label, weight)")
+    regression = LogisticRegression(regParam=PRIOR_ROWS / count, standardization=False, weightCol="weight", tol=1e-3)
+    scored = regression.fit(outcomes.where("weight > 0")).transform(others)
+    return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(output))
 
 
 def _split(rows: DataFrame, label: str, features: Sequence[str], training: str) -> tuple[DataFrame, DataFrame]:
-    """Training rows and all others, with hashed `features`. Only the former carry a `label`."""
+    """The training rows' patterns and all other rows, both with hashed `features`.
+
+    A pattern stands for all rows with the same categories, by their mean `label` and their number as `weight`.
+    That gives the same fit, and spares the solver from passing over the rows again and again.
+    """
     tokens = ", ".join(f"concat_ws(':', '{place}', CAST({feature} AS STRING))" for place, feature in enumerate(features))
     prepared = rows.selectExpr("*", f"IF({training}, {label}, NULL) AS label", f"array({tokens}) AS tokens")
+    prepared = materialize(prepared, "model-rows")
+    examples = prepared.where("label IS NOT NULL").groupBy("tokens")
+    patterns = materialize(examples.agg(F.avg("label").alias("label"), F.count("*").alias("weight")), "model-patterns")
     hashing = HashingTF(numFeatures=FEATURE_BUCKETS, inputCol="tokens", outputCol="features")
-    prepared = hashing.transform(materialize(prepared, "model-rows"))
-    return prepared.where("label IS NOT NULL"), prepared.where("label IS NULL")
+    return hashing.transform(patterns), hashing.transform(prepared.where("label IS NULL"))

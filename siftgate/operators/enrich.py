@@ -5,8 +5,10 @@ Each related table is reduced to one row per key before the join, so repeated ke
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +18,14 @@ from siftgate.operators.frames import join_many_to_one
 from siftgate.operators.versions import distinct_keys, drop_null_keys, latest_per_key
 
 
+class Tables(Protocol):
+    """Anything that gives tables by name, such as a warehouse or a dictionary."""
+
+    def __getitem__(self, name: str) -> DataFrame: ...
+
+
 @dataclass(frozen=True)
-class Link:
+class Link(ABC):
     """A related table. Its key and `columns` are added as `<prefix>_<name>`, null where nothing matches.
 
     Attributes:
@@ -39,9 +47,9 @@ class Link:
         """The column of the enriched rows that is matched with `key`."""
         return self.on or self.key
 
+    @abstractmethod
     def one_per_key(self, related: DataFrame) -> DataFrame:
         """Reduce the related table to its key and `columns`."""
-        raise NotImplementedError
 
 
 class LatestChild(Link):
@@ -71,10 +79,10 @@ def project_prefixed(table: DataFrame, columns: Sequence[str], prefix: str) -> D
     return table.selectExpr(*(f"{quoted(name)} AS {quoted(f'{prefix}_{name}')}" for name in columns))
 
 
-def join_links(rows: DataFrame, key: str, links: Iterable[Link], table: Callable[[str], DataFrame]) -> DataFrame:
-    """Follow the links in order from rows that are unique in `key`; `table` opens a related table by name."""
+def join_links(rows: DataFrame, key: str, links: Iterable[Link], tables: Tables) -> DataFrame:
+    """Follow the links in order from rows that are unique in `key`."""
     for link in links:
-        related = project_prefixed(link.one_per_key(table(link.table)), [link.key, *link.columns], link.prefix)
+        related = project_prefixed(link.one_per_key(tables[link.table]), [link.key, *link.columns], link.prefix)
         related_key = f"{link.prefix}_{link.key}"
         if link.matched_column == key:
             # One to one, so nothing is skewed and both sides keep the partitioning of their aggregates.

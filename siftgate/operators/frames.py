@@ -32,6 +32,13 @@ def join_many_to_one(many: DataFrame, one: DataFrame, on: str, key: str, how: st
     return many.join(one, F.expr(f"{quoted(on)} = greatest({quoted(key)}, {quoted(key)})"), how)
 
 
-def broadcast_if_few(keys: DataFrame) -> DataFrame | None:
-    """A stored key column with a broadcast hint, or None if it has too many rows for that."""
-    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else None
+def narrow_to_keys(rows: DataFrame, keys: DataFrame, or_where: str = "false") -> DataFrame:
+    """Drop, without a shuffle, rows that neither have one of the keys nor match `or_where`.
+
+    `keys` is one stored column of distinct values, named as in `rows`. This is only a shortcut: if there are too
+    many keys to broadcast, all rows are kept, since shuffling them for a join would cost more than it saves.
+    """
+    if keys.count() > MAX_BROADCAST_KEYS:
+        return rows
+    matched = rows.join(F.broadcast(keys.toDF("_wanted")), F.expr(f"{quoted(keys.columns[0])} = _wanted"), "left")
+    return matched.where(f"_wanted IS NOT NULL OR {or_where}").drop("_wanted")

@@ -1,6 +1,7 @@
 """Finds values that do not fit their declared type or length."""
 
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -10,25 +11,26 @@ from siftgate.functions.text import trimmed
 
 BREACHES = "_breaches"
 
-_BREACH_TYPE = "STRUCT<column_name: STRING, violation: STRING, text_length: INT>"
+_NO_BREACHES = "CAST(array() AS ARRAY<STRUCT<column_name: STRING, violation: STRING, text_length: INT>>)"
+_MONEY_LIMIT = "1e16"
 
 
 def limit_breaches(table: DataFrame, types: Mapping[str, str], text_limits: Mapping[str, int]) -> str:
     """An expression over the stored values that lists one row's breaches. Nulls and junk never breach."""
-    cases = [f"CAST(NULL AS {_BREACH_TYPE})"]
+    alike = defaultdict(list)
     for name, stored in table.dtypes:
-        value, declared = quoted(name), types.get(name)
-        if declared == "string" and name in text_limits:
-            limit, length = text_limits[name], f"length({trimmed(value)})"
-            # The byte length is free and spares nearly every value the trimming.
-            cases.append(_case(f"octet_length({value}) > {limit} AND {length} > {limit}", name, "too_long", length))
-        elif declared == "int" and stored != "int":
-            overflows = f"abs({coercion.to_whole_double(value, stored)} + 0.5D) > {2**31}"
-            cases.append(_case(overflows, name, "int_overflow"))
-        elif declared == "float":
-            size = f"abs({coercion.to_double(value, stored)})"
-            cases.append(_case(f"{size} >= 1e16 AND {size} < double('Infinity')", name, "decimal_overflow"))
-    return f"filter(array({', '.join(cases)}), breach -> breach IS NOT NULL)"
+        declared = types.get(name)
+        if declared == "float" or (declared == "int" and stored != "int") or (declared == "string" and name in text_limits):
+            alike[declared, stored, text_limits.get(name)].append(name)
+
+    suspicions, lists = ["false"], [_NO_BREACHES]
+    for (declared, stored, limit), names in alike.items():
+        suspicions.append(_may_breach(list(map(quoted, names)), declared, stored, limit))
+        violation, condition, length = _breach("v", declared, stored, limit)
+        name = f"array({', '.join(map(literal, names))})[i]"
+        breach = f"named_struct('column_name', {name}, 'violation', '{violation}', 'text_length', {length})"
+        lists.append(f"transform(array({', '.join(map(quoted, names))}), (v, i) -> IF({condition}, {breach}, NULL))")
+    return f"IF({' OR '.join(suspicions)}, array_compact(concat({', '.join(lists)})), {_NO_BREACHES})"
 
 
 def list_violations(rows: DataFrame, key: str) -> DataFrame:
@@ -36,6 +38,22 @@ def list_violations(rows: DataFrame, key: str) -> DataFrame:
     return rows.selectExpr(f"{quoted(key)} AS uid", f"inline({BREACHES})")
 
 
-def _case(condition: str, name: str, violation: str, length: str = "CAST(NULL AS INT)") -> str:
-    breach = f"named_struct('column_name', {literal(name)}, 'violation', '{violation}', 'text_length', {length})"
-    return f"CASE WHEN {condition} THEN {breach} END"
+def _may_breach(values: Sequence[str], declared: str, stored: str, limit: int | None) -> str:
+    """A cheap test over columns of one kind, which spares nearly every row the exact one."""
+    if declared == "string":
+        return f"greatest(0, {', '.join(f'octet_length({value})' for value in values)}) > {limit}"
+    if declared == "float" and stored == "double":
+        return f"greatest(0D, {', '.join(f'abs({value})' for value in values)}) >= {_MONEY_LIMIT}"
+    # A number that overflows has ten digits or an exponent.
+    return f"concat_ws(' ', {', '.join(f'CAST({value} AS STRING)' for value in values)}) RLIKE '[0-9]{{10}}|[eE]'"
+
+
+def _breach(value: str, declared: str, stored: str, limit: int | None) -> tuple[str, str, str]:
+    """The kind of violation that a value can commit, its condition, and the length to report."""
+    if declared == "string":
+        length = f"length({trimmed(value)})"
+        return "too_long", f"{length} > {limit}", length
+    if declared == "int":
+        return "int_overflow", f"abs({coercion.to_whole_double(value, stored)} + 0.5D) > {2**31}", "int(NULL)"
+    size = f"abs({coercion.to_double(value, stored)})"
+    return "decimal_overflow", f"{size} >= {_MONEY_LIMIT} AND {size} < double('Infinity')", "int(NULL)"

@@ -1,21 +1,45 @@
-"""The per-record rule report."""
+"""A report of rule failures over raw rows, where a key may be on any number of them."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from siftgate.functions.periods import UPDATED
+
 REPORT_KEY = ("businessrule", "datasetcode", "table_name", "businessrulename", "uid", "errorfield")
 
 
-def rule_report(findings: DataFrame) -> DataFrame:
-    """Merge findings into one row per record and rule, with the commonest message; ties go to the least."""
-    return findings.groupBy(*REPORT_KEY).agg(
-        F.mode("errordescription", deterministic=True).alias("errordescription"),
-        F.sum("recordcount").alias("recordcount"),
-        F.min("createddate").alias("createddate"),
-        F.max("updateddate").alias("updateddate"),
-    )
+class ReportRule(NamedTuple):
+    """A rule as it is printed, and the aggregate that counts a key's failing rows.
+
+    If the message is a column, each key shows its commonest value, the least on a tie.
+    """
+
+    name: str
+    field: str
+    message: str | Column
+    recordcount: Column
+
+
+def rule_report(rows: DataFrame, key: str, rules: Sequence[ReportRule]) -> DataFrame:
+    """One row per key and rule, failing or not, with the key's first and last edit. Null keys form one group."""
+    findings = [
+        F.struct(
+            F.lit(rule.name).alias("businessrulename"),
+            F.lit(rule.field).alias("errorfield"),
+            (F.lit(rule.message) if isinstance(rule.message, str) else F.mode(rule.message, True)).alias("errordescription"),
+            rule.recordcount.cast("bigint").alias("recordcount"),
+        )
+        for rule in rules
+    ]
+    edits = [F.min(UPDATED).alias("createddate"), F.max(UPDATED).alias("updateddate")]
+    by_key = rows.groupBy(F.col(key).alias("uid")).agg(F.array(*findings).alias("findings"), *edits)
+    return by_key.select("uid", F.inline("findings"), "createddate", "updateddate")
 
 
 def sort_rule_report(report: DataFrame) -> DataFrame:
-    """The report in reading order, nulls last."""
-    return report.orderBy(*map(F.asc_nulls_last, REPORT_KEY))
+    """The report with its identifying columns first, and ordered by them with nulls last."""
+    others = [name for name in report.columns if name not in REPORT_KEY]
+    return report.select(*REPORT_KEY, *others).orderBy(*map(F.asc_nulls_last, REPORT_KEY))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftgate.functions.periods import changed_in
-from siftgate.operators.frames import broadcast_if_few
+from siftgate.operators.frames import narrow_to_keys
 from siftgate.runs import Run
 
 # Values of `recordstatus`: changed in the run's window, reprocessed from quarantine, or staged only as
@@ -31,17 +31,7 @@ def select_incremental(latest: DataFrame, key: str, run: Run, reprocess_keys: Da
     return flagged.where("recordstatus IS NOT NULL").drop("_reprocess")
 
 
-def candidate_versions(history: DataFrame, key: str, run: Run, reprocess_keys: DataFrame | None = None) -> DataFrame:
-    """Drop, without a shuffle, versions that the run could not stage even if they were the latest.
-
-    The latest row of every selected key is among those left. If the quarantine is too large to broadcast,
-    all rows are left: shuffling them for a join would cost more than it saves.
-    """
+def candidate_versions(history: DataFrame, run: Run, reprocess_keys: DataFrame | None = None) -> DataFrame:
+    """Drop versions that the run could not stage even if they were the latest. Every selected row is among the rest."""
     in_periods = " OR ".join(changed_in(period) for period in dict.fromkeys([run.window, run.last_month]))
-    if reprocess_keys is None:
-        return history.where(in_periods)
-    few_keys = broadcast_if_few(reprocess_keys.select(F.col(key).alias("_reprocess_key")))
-    if few_keys is None:
-        return history
-    matched = history.join(few_keys, F.col(key) == F.col("_reprocess_key"), "left")
-    return matched.where(f"{in_periods} OR _reprocess_key IS NOT NULL").drop("_reprocess_key")
+    return history.where(in_periods) if reprocess_keys is None else narrow_to_keys(history, reprocess_keys, in_periods)

@@ -15,10 +15,11 @@ def join_rule_metadata(results: DataFrame, rule_reference: DataFrame) -> DataFra
     return results.join(rule_reference.select("rule_id", *BUSINESS_RULE, "invalid_condition"), "rule_id", "left")
 
 
-def record_verdict(results: DataFrame) -> DataFrame:
+def record_verdict(results: DataFrame, rule_reference: DataFrame) -> DataFrame:
     """`uid`, `flag`, `recordstatus` and `errordescriptions` per record; `flag` is true if its counts sum to 0."""
     flags = results.groupBy("uid").agg((_total_count() == 0).alias("flag"), _record_status())
-    return flags.join(error_descriptions(results), "uid", "left").fillna({"errordescriptions": ""})
+    descriptions = error_descriptions(join_rule_metadata(results, rule_reference))
+    return flags.join(descriptions, "uid", "left").fillna({"errordescriptions": ""})
 
 
 def error_descriptions(results: DataFrame) -> DataFrame:
@@ -40,12 +41,9 @@ def join_verdict(staged: DataFrame, key: str, verdicts: DataFrame) -> DataFrame:
     return staged.join(verdicts.select(F.col("uid").alias(key), "flag", "errordescriptions"), key)
 
 
-def route_good_bad(staged: DataFrame, key: str, verdicts: DataFrame) -> dict[str, DataFrame]:
-    """The judged rows by destination. Rows without a verdict go to neither."""
-    return {
-        GOOD: join_verdict(staged, key, verdicts.where("flag")),
-        BAD: join_verdict(staged, key, verdicts.where("NOT flag")),
-    }
+def route_to(destination: str, staged: DataFrame, key: str, verdicts: DataFrame) -> DataFrame:
+    """The judged rows that go to `GOOD`, or those that go to `BAD`. Rows without a verdict go to neither."""
+    return join_verdict(staged, key, verdicts.where(F.col("flag") == (destination == GOOD)))
 
 
 def _total_count() -> Column:

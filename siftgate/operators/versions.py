@@ -7,17 +7,22 @@ It is an aggregate, not a ranking window: every task reduces its own rows first,
 versions sends one row per task into the shuffle. The same aggregate runs on streams.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftgate.functions.periods import VERSION_TIME
-from siftgate.functions.sqltext import quoted
+from siftgate.functions.sqltext import fingerprint, quoted
+from siftgate.operators.frames import narrow_to_keys
+from siftgate.sources.files import materialize
 
 # The number of rows of a repeated key, and 0 for a key that occurs once.
 DUPLICATE_COUNT = "IF(count(*) > 1, count(*), 0L)"
 
+# So many leading columns settle nearly every tie between versions.
+_DECIDING_COLUMNS = 16
+
 
 def drop_null_keys(rows: DataFrame, *keys: str) -> DataFrame:
     """The rows that have all the key columns."""
@@ -49,12 +54,53 @@ def latest_per_key(
 
     With `count_duplicates`, `duplicatedcount` counts the key's rows over the whole history.
     """
-    aggregates = [_winning_row(history, key, columns)]
-    values = [f"version.{quoted(name)}" for name in (history.columns if columns is None else columns) if name != key]
-    if count_duplicates:
-        aggregates.append(F.expr(f"{DUPLICATE_COUNT} AS duplicatedcount"))
-        values.append("duplicatedcount")
-    return drop_null_keys(history, key).groupBy(key).agg(*aggregates).selectExpr(quoted(key), *values)
+    return unpack_version(latest_packed(history, key, columns, count_duplicates=count_duplicates), key, columns)
+
+
+def latest_packed(
+    history: DataFrame, key: str, columns: Sequence[str] | None = None, *, count_duplicates: bool = False
+) -> DataFrame:
+    """Like `latest_per_key`, but with the row still in the struct `version`, which joins copy as one block."""
+    counts = [F.expr(f"{DUPLICATE_COUNT} AS duplicatedcount")] if count_duplicates else []
+    return drop_null_keys(history, key).groupBy(key).agg(_winning_row(history, key, columns), *counts)
+
+
+def unpack_version(rows: DataFrame, key: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """The key, then the `columns` (default: all) of the struct `version`, then the rows' other columns."""
+    if columns is None:
+        columns = rows.schema["version"].dataType.names[1:]
+    own = [name for name in columns if name != key]
+    others = [name for name in rows.columns if name not in (key, "version", *own)]
+    return rows.selectExpr(quoted(key), *(f"version.{quoted(name)}" for name in own), *map(quoted, others))
+
+
+def latest_derived(history: DataFrame, key: str, derived: Mapping[str, str]) -> DataFrame:
+    """The key and some named expressions over its latest row, for small values that depend on many columns.
+
+    The expressions are evaluated before the shuffle, which then carries only them and the first few columns.
+    Whole rows are compared just for the keys whose latest rows tie on those columns and derive different values.
+    Arrays among the values must hold no nulls, which Spark's hashes skip.
+    """
+    values = [f"{value} AS {name}" for name, value in derived.items()]
+    rank = version_rank(history, key, history.columns[:_DECIDING_COLUMNS])
+    narrow = drop_null_keys(history, key).selectExpr(quoted(key), f"{rank} AS _rank", *values)
+    # Among the rows of the top rank, one aggregate finds the greatest hash of the values and the other the least.
+    extremes = (
+        narrow.withColumn("_hash", F.expr(fingerprint(derived)))
+        .groupBy(key)
+        .agg(
+            F.max(F.struct("_rank", "_hash", *derived)).alias("top"),
+            F.expr("~max(struct(_rank, ~_hash AS inverse)).inverse AS least"),
+        )
+    )
+    winners = extremes.selectExpr(quoted(key), *(f"top.{name}" for name in derived), "top._hash <> least AS contested")
+    winners = materialize(winners, "latest-values")
+
+    settled, contested = winners.where("NOT contested").drop("contested"), winners.where("contested").select(key)
+    if contested.isEmpty():
+        return settled
+    decided = latest_per_key(narrow_to_keys(history, contested), key).selectExpr(quoted(key), *values)
+    return settled.union(materialize(decided.join(contested, key), "latest-values"))
 
 
 def distinct_versions(history: DataFrame, key: str, columns: Sequence[str] | None = None) -> DataFrame:

@@ -30,8 +30,8 @@ def expire_state(store: StateStore, at: datetime, retain_months: int = DEFAULT_R
         if policy := _policy(attempt.before, table, run):
             attempt.replace(table, [policy(part) for part in attempt.before.parts(table)])
 
-    in_parallel(store.spark, *(partial(expire, table) for table in attempt.before.tables))
-    attempt.publish()
+    with attempt:
+        in_parallel(store.spark, *(partial(expire, table) for table in attempt.before.tables))
 
 
 def missed_months(state: Snapshot, entity: Entity, since: date, before: date) -> list[date]:

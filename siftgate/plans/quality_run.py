@@ -1,8 +1,9 @@
 """The quality job for one entity: stage, check, route, summarise and expire."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 from functools import cached_property, partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +13,12 @@ from siftgate.entities import Entity
 from siftgate.functions.periods import Period
 from siftgate.operators import retention
 from siftgate.operators.frames import union_all
+from siftgate.operators.limits import BREACHES
 from siftgate.operators.rules import columns_read, filter_checked, require_distinct_rule_ids, run_sql_rules
 from siftgate.operators.summary import run_summary, with_run_header
 from siftgate.operators.upsert import LEDGER_KEY, require_unique_keys, upsert, upsert_rule_ledger
-from siftgate.operators.verdicts import BAD, GOOD, join_rule_metadata, record_verdict, route_good_bad
-from siftgate.plans.staging import conform_records, select_records, stage_run
+from siftgate.operators.verdicts import BAD, GOOD, join_rule_metadata, record_verdict, route_to
+from siftgate.plans.staging import conform_records, inspect_staging, select_records, stage_run
 from siftgate.plans.tables import LEDGER, STAGING, SUMMARY
 from siftgate.runs import Run
 from siftgate.sources.catalog import SqlRule, load_rules
@@ -43,17 +45,26 @@ def preview_rule_results(
 ) -> DataFrame:
     """The rule results that a run would give, without touching any state.
 
-    Nothing is routed, so payload columns that no rule reads are left out of the staged copy.
+    Nothing is routed, so columns that no rule reads are left out of the staged copy.
     """
+    warehouse.open(["rule_catalog", *entity.source_tables])
     rules = load_rules(warehouse["rule_catalog"], entity.name)
     needed = columns_read(rules, warehouse[entity.source].columns)
     records = select_records(entity, warehouse, run, reprocess_keys, needed)
     staged = materialize(conform_records(entity, records), "rule-preview")
-    results = materialize(filter_checked(run_sql_rules(staged, entity.table(STAGING), rules)), "rule-results")
+    results = materialize(rule_results(staged, entity, rules), "rule-results")
     require_sound_results(results)
     return results
 
 
+def rule_results(staged: DataFrame, entity: Entity, rules: Sequence[SqlRule]) -> DataFrame:
+    """One result per checked record and rule.
+
+    A record's results are brought together, so that each later grouping of them is mostly done before its shuffle.
+    """
+    return filter_checked(run_sql_rules(staged, entity.table(STAGING), rules)).hint("rebalance", "uid")
+
+
 def require_sound_results(results: DataFrame) -> None:
     """Stop unless each rule has its own id and gave at most one result per record."""
     in_parallel(
@@ -65,13 +76,21 @@ def require_sound_results(results: DataFrame) -> None:
 
 def judge_records(results: DataFrame, rule_reference: DataFrame) -> DataFrame:
     """The verdict on each record. An empty rule reference is taken for a broken one, and nothing is judged."""
-    verdicts = record_verdict(join_rule_metadata(results, rule_reference))
+    verdicts = record_verdict(results, rule_reference)
     if rule_reference.isEmpty():
         log.warning("The rule reference is empty, so no record is routed")
         return verdicts.where("false")
     return verdicts
 
 
+class Checked(NamedTuple):
+    """A run's staging table as it was loaded, one result per checked record and rule, and one verdict per record."""
+
+    staged: DataFrame
+    results: DataFrame
+    verdicts: DataFrame
+
+
 class QualityRun:
     """One entity's run. Each step is written once, so a restarted run reads it instead of repeating it.
 
@@ -90,6 +109,7 @@ class QualityRun:
     @classmethod
     def begin(cls, warehouse: Warehouse, store: StateStore, entity: Entity, run: Run) -> "QualityRun | None":
         """Start or resume the run; None if it has finished before. A faulty catalog stops it before it starts."""
+        warehouse.open(["rule_catalog", "ref_rule", *entity.source_tables])
         rules = load_rules(warehouse["rule_catalog"], entity.name)
         attempt = store.begin(run.trigger_id(entity.name), repr(run))
         if attempt is None:
@@ -98,60 +118,66 @@ class QualityRun:
         return cls(warehouse, attempt, entity, run, rules)
 
     @cached_property
-    def staged(self) -> DataFrame:
-        """The full-width staging table, as loaded."""
-        return stage_run(self.warehouse, self.attempt, self.entity, self.run)
-
-    @cached_property
-    def results(self) -> DataFrame:
-        """One result per checked record and rule."""
-        results = filter_checked(run_sql_rules(self.staged, self.entity.table(STAGING), self.rules))
-        return self.attempt.keep("results", results, require_sound_results)
-
-    @cached_property
-    def verdicts(self) -> DataFrame:
-        """One verdict per checked record."""
-        return self.attempt.keep("verdicts", judge_records(self.results, self.warehouse["ref_rule"]))
+    def checked(self) -> Checked:
+        """Stage the records, run the rules and judge. Each table is inspected while the next one is written."""
+        attempt, entity = self.attempt, self.entity
+        loaded = stage_run(self.warehouse, attempt, entity, self.run)
+        staged = loaded.drop(BREACHES)
+        _, results = in_parallel(
+            attempt.spark,
+            lambda: inspect_staging(attempt, entity, loaded),
+            lambda: attempt.keep("results", rule_results(staged, entity, self.rules)),
+        )
+        _, verdicts = in_parallel(
+            attempt.spark,
+            lambda: require_sound_results(results),
+            lambda: attempt.keep("verdicts", judge_records(results, self.warehouse["ref_rule"])),
+        )
+        return Checked(staged, results, verdicts)
 
     def route(self, *, expire: bool = True) -> None:
-        """Write the next ledger, good and bad tables. A verdict replaces its key's rows in both of the latter."""
-        entity, before = self.entity, self.attempt.before
-        judged_keys = self.verdicts.select(F.col("uid").alias(entity.key))
-        tables = {LEDGER: upsert_rule_ledger(before.parts(LEDGER), self.results)}
-        for store, rows in route_good_bad(self.staged, entity.key, self.verdicts).items():
-            tables[entity.table(store)] = upsert(before.parts(entity.table(store)), rows, [entity.key], judged_keys)
-        if expire:
-            tables = self._after_retention(tables)
-        in_parallel(self.attempt.spark, *(partial(self.attempt.replace, *table) for table in tables.items()))
-
-    def summarise(self) -> None:
-        """Write the next summary, with this run's rows in place of any that have its id."""
-        described = join_rule_metadata(self.results, self.warehouse["ref_rule"])
-        own_rows = run_summary(described, self.verdicts, self.entity.name, self.run)
-        self.attempt.replace(SUMMARY, [*self._other_runs(), own_rows])
+        """Write the next ledger, good and bad tables, but neither summarise nor publish."""
+        in_parallel(self.attempt.spark, *self._routing_steps(self.checked, expire))
 
     def complete(self) -> None:
         """Do all steps that are left and publish the run's tables together."""
-        self.route()
-        self.summarise()
-        self.attempt.publish()
+        with self.attempt:
+            checked, _ = in_parallel(self.attempt.spark, lambda: self.checked, lambda: self._manual_window)
+            closing_steps = [partial(self._expire_staging, checked), partial(self._write_summary, checked)]
+            in_parallel(self.attempt.spark, *self._routing_steps(checked, expire=True), *closing_steps)
         log.info("Run %s has finished", self.trigger_id)
 
-    def _after_retention(self, tables: dict[str, list[DataFrame]]) -> dict[str, list[DataFrame]]:
-        entity, run = self.entity, self.run
-        policies = {
-            LEDGER: retention.prune_rule_ledger,
-            entity.table(BAD): retention.release_quarantine,
-            entity.table(GOOD): partial(
-                retention.retain_good, as_of=run.at, months=run.retain_months, manual_window=self._manual_window()
-            ),
-        }
-        retained = {table: [policies[table](part) for part in parts] for table, parts in tables.items()}
-        # An ordinary monthly run stages nothing but last month, so its staging table has nothing to expire.
-        if run.reprocess or run.window != run.last_month:
-            retained[entity.table(STAGING)] = [retention.retain_staging(self.staged, run.at)]
-        return retained
+    def _routing_steps(self, checked: Checked, expire: bool) -> list[Callable[[], None]]:
+        routes = [partial(self._write_routed, checked, destination, expire) for destination in (GOOD, BAD)]
+        return [*routes, partial(self._write_ledger, checked, expire)]
+
+    def _write_ledger(self, checked: Checked, expire: bool) -> None:
+        parts = upsert_rule_ledger(self.attempt.before.parts(LEDGER), checked.results)
+        self.attempt.replace(LEDGER, list(map(retention.prune_rule_ledger, parts)) if expire else parts)
+
+    def _write_routed(self, checked: Checked, destination: str, expire: bool) -> None:
+        """A verdict replaces its key's stored rows in both good and bad, so a key moves between them."""
+        key, table = self.entity.key, self.entity.table(destination)
+        rows = route_to(destination, checked.staged, key, checked.verdicts)
+        parts = upsert(self.attempt.before.parts(table), rows, [key], checked.verdicts.select(F.col("uid").alias(key)))
+        if expire and destination == GOOD:
+            window = self._manual_window
+            parts = [retention.retain_good(part, self.run.at, self.run.retain_months, window) for part in parts]
+        elif expire:
+            parts = list(map(retention.release_quarantine, parts))
+        self.attempt.replace(table, parts)
+
+    def _expire_staging(self, checked: Checked) -> None:
+        # An ordinary monthly run stages nothing but last month, so it has nothing to expire.
+        if self.run.reprocess or self.run.window != self.run.last_month:
+            self.attempt.replace(self.entity.table(STAGING), [retention.retain_staging(checked.staged, self.run.at)])
+
+    def _write_summary(self, checked: Checked) -> None:
+        described = join_rule_metadata(checked.results, self.warehouse["ref_rule"])
+        own_rows = run_summary(described, checked.verdicts, self.entity.name, self.run)
+        self.attempt.replace(SUMMARY, [*self._other_runs(), own_rows])
 
+    @cached_property
     def _manual_window(self) -> Period:
         """The newest manual window in the summary as it will be, that is, with this run in it."""
         this_run = with_run_header(self.attempt.spark.range(1), self.entity.name, self.run)

@@ -73,7 +73,7 @@ def project_reprocess_run(spark: SparkSession, data_dir: str, run: Run = default
         return store.read(PROJECT.table(table)).selectExpr(f"{PROJECT.key} AS uid", f"true AS in_{table}")
 
     return (
-        quarantined.join(job.verdicts, "uid", "left")
+        quarantined.join(job.checked.verdicts, "uid", "left")
         .join(held_in(GOOD), "uid", "left")
         .join(held_in(BAD), "uid", "left")
         .selectExpr(
@@ -100,10 +100,10 @@ def check_and_route_projects(spark: SparkSession, data_dir: str, run: Run = defa
     warehouse = Warehouse.from_parquet(spark, data_dir)
     store = scratch_store(spark, warehouse, [PROJECT.name])
     job = QualityRun.begin(warehouse, store, PROJECT, run)
-    job.route(expire=False)
-    job.attempt.publish()
+    with job.attempt:
+        job.route(expire=False)
     routed = routed_rows(store.snapshot(), PROJECT, ["flag", "errordescriptions", "recordstatus", "duplicatedcount"])
-    return routed.join(job.verdicts.select(F.col("uid").alias(PROJECT.key)), PROJECT.key, "left_semi")
+    return routed.join(job.checked.verdicts.select(F.col("uid").alias(PROJECT.key)), PROJECT.key, "left_semi")
 
 
 def resume_interrupted_run(spark: SparkSession, data_dir: str, run: Run = defaults.REPROCESS_RUN) -> DataFrame:
@@ -135,7 +135,7 @@ def full_history_check(spark: SparkSession, data_dir: str, run: Run = defaults.F
     warehouse, store = Warehouse.from_parquet(spark, data_dir), scratch_store(spark)
     job = QualityRun.begin(warehouse, store, PROJECT, run)
     job.complete()
-    outcomes = job.results.groupBy("rule_id").agg(
+    outcomes = job.checked.results.groupBy("rule_id").agg(
         F.expr("count(*) AS checked"),
         F.expr("count_if(recordcount > 0) AS failed"),
         F.expr("count_if(recordcount IS NULL) AS undecided"),
@@ -159,7 +159,7 @@ def empty_window_run(spark: SparkSession, data_dir: str, run: Run = defaults.IDL
     job = QualityRun.begin(warehouse, store, REQUEST, run)
     job.complete()
     return _summary_of(store, REQUEST, run).selectExpr(
-        "*", f"{job.staged.count()}L AS staged_rows", f"{store.read(REQUEST.table(GOOD)).count()}L AS good_rows"
+        "*", f"{job.checked.staged.count()}L AS staged_rows", f"{store.read(REQUEST.table(GOOD)).count()}L AS good_rows"
     )
 
 
@@ -182,9 +182,8 @@ def retention_run(
     warehouse = Warehouse.from_parquet(spark, data_dir)
     store = scratch_store(spark, warehouse)
     latest = latest_per_key(warehouse[PROJECT.source], PROJECT.key, [CREATED, UPDATED])
-    backfill = store.begin(defaults.BACKFILL_RUN.trigger_id(PROJECT.table(STAGING)))
-    backfill.replace(PROJECT.table(STAGING), [select_incremental(latest, PROJECT.key, defaults.BACKFILL_RUN)])
-    backfill.publish()
+    with store.begin(defaults.BACKFILL_RUN.trigger_id(PROJECT.table(STAGING))) as backfill:
+        backfill.replace(PROJECT.table(STAGING), [select_incremental(latest, PROJECT.key, defaults.BACKFILL_RUN)])
 
     expire_state(store, at, retain_months)
     return stored_keys(store.snapshot())

@@ -5,18 +5,18 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from siftgate.concurrency import in_parallel
 from siftgate.entities import Entity
 from siftgate.functions.periods import CREATED, UPDATED
 from siftgate.functions.sqltext import quoted
 from siftgate.operators.conform import conform_schema, declared_types
 from siftgate.operators.enrich import join_links
-from siftgate.operators.frames import broadcast_if_few
+from siftgate.operators.frames import narrow_to_keys
 from siftgate.operators.limits import BREACHES, limit_breaches, list_violations
 from siftgate.operators.selection import CHANGED, candidate_versions, select_incremental
 from siftgate.operators.upsert import require_unique_keys
-from siftgate.operators.versions import latest_per_key, leading_columns
+from siftgate.operators.versions import distinct_keys, latest_packed, latest_per_key, unpack_version
 from siftgate.plans.tables import STAGING, VIOLATIONS, scan_reprocess_keys
 from siftgate.runs import Run
 from siftgate.sources.files import materialize
@@ -28,9 +28,10 @@ log = logging.getLogger(__name__)
 
 def stage_entity(warehouse: Warehouse, store: StateStore, entity: Entity, run: Run) -> DataFrame:
     """Replace only the staging table, as the run would, and read it back."""
+    warehouse.open(entity.source_tables)
     if attempt := store.begin(run.trigger_id(entity.table(STAGING)), repr(run)):
-        stage_run(warehouse, attempt, entity, run)
-        attempt.publish()
+        with attempt:
+            inspect_staging(attempt, entity, stage_run(warehouse, attempt, entity, run))
     return store.read(entity.table(STAGING))
 
 
@@ -47,28 +48,25 @@ def select_records(
     reprocess_keys: DataFrame | None = None,
     columns: Sequence[str] | None = None,
 ) -> DataFrame:
-    """The rows that a run stages, with their values as stored.
+    """The rows that a run stages, with their values as stored; `columns` picks some of the record's own.
 
     Which records are due, their duplicate counts and their links follow from a few columns, and are worked
     out on those alone. The wide rows are filtered at the scan, shuffled once by key and joined last.
-    `columns` limits the record's own columns to at least these.
     """
     history = warehouse[entity.source]
-    linked = [link.matched_column for link in entity.links]
-    deciding = [CREATED, UPDATED, *(name for name in history.columns if name in linked and name != entity.key)]
-    if columns is not None:
-        history = history.selectExpr(*map(quoted, leading_columns(history, [entity.key, *deciding, *columns])))
-
+    deciding = [CREATED, UPDATED, *_link_columns(entity, history)]
     heads = latest_per_key(history, entity.key, deciding, count_duplicates=True)
     selected = select_incremental(heads, entity.key, run, reprocess_keys)
-    context = join_links(selected, entity.key, entity.links, warehouse.__getitem__).drop(*deciding)
-    payload = latest_per_key(candidate_versions(history, entity.key, run, reprocess_keys), entity.key)
-    return payload.join(context, entity.key)
+    context = join_links(selected, entity.key, entity.links, warehouse).drop(*deciding)
+    payload = latest_packed(candidate_versions(history, run, reprocess_keys), entity.key, columns)
+    return unpack_version(payload.join(context, entity.key), entity.key, columns)
 
 
 def select_all(entity: Entity, warehouse: Warehouse, latest: DataFrame) -> DataFrame:
-    """Like `select_records`, but for all of the given latest rows, each counting as changed."""
-    return join_links(latest.withColumn("recordstatus", F.lit(CHANGED)), entity.key, entity.links, warehouse.__getitem__)
+    """Like `select_records`, but for all the given rows of `latest_packed`, each counting as changed."""
+    linked = [f"version.{quoted(name)}" for name in _link_columns(entity, latest.select("version.*"))]
+    changed = latest.selectExpr("*", *linked, f"'{CHANGED}' AS recordstatus")
+    return unpack_version(join_links(changed, entity.key, entity.links, warehouse), entity.key)
 
 
 def conform_records(entity: Entity, records: DataFrame, *, note_breaches: bool = False) -> DataFrame:
@@ -83,18 +81,25 @@ def conform_records(entity: Entity, records: DataFrame, *, note_breaches: bool =
 
 
 def load_staging(attempt: Attempt, entity: Entity, records: DataFrame) -> DataFrame:
-    """Replace the entity's staging table with the records, even if there are none, and read it back.
+    """Replace the entity's staging table with the records, even if there are none.
 
-    Values beyond their limits do not stop the load. They are listed in the entity's violations table.
+    Returns the rows as read back, with their `BREACHES` for `inspect_staging`.
     """
     name = entity.table("loaded")
-    check_keys = partial(require_unique_keys, key=[entity.key], what=entity.table(STAGING))
-    loaded = attempt.keep(name, conform_records(entity, records, note_breaches=True), check_keys)
-    if breaches := _store_violations(attempt, entity, list_violations(loaded, entity.key)).count():
+    loaded = attempt.keep(name, conform_records(entity, records, note_breaches=True))
+    attempt.expose(entity.table(STAGING), {name: loaded.drop(BREACHES)})
+    return loaded
+
+
+def inspect_staging(attempt: Attempt, entity: Entity, loaded: DataFrame) -> None:
+    """Stop unless the loaded keys are unique. Values beyond their limits only go into the violations table."""
+    _, breaches = in_parallel(
+        attempt.spark,
+        partial(require_unique_keys, loaded, [entity.key], entity.table(STAGING)),
+        partial(_store_violations, attempt, entity, list_violations(loaded, entity.key)),
+    )
+    if breaches:
         log.warning("%d staged value(s) are beyond their limits; see %s", breaches, entity.table(VIOLATIONS))
-    staged = loaded.drop(BREACHES)
-    attempt.expose(entity.table(STAGING), {name: staged})
-    return staged
 
 
 def load_staging_strictly(attempt: Attempt, entity: Entity, warehouse: Warehouse) -> bool:
@@ -103,10 +108,11 @@ def load_staging_strictly(attempt: Attempt, entity: Entity, warehouse: Warehouse
     The violations table is replaced either way. A refused load leaves the earlier staging table as it is.
     """
     history = warehouse[entity.source]
-    if breaches := _store_violations(attempt, entity, current_violations(entity, history)).count():
+    if breaches := _store_violations(attempt, entity, current_violations(entity, history)):
         log.error("Refusing to stage %s: %d value(s) are beyond their limits", entity.name, breaches)
         return False
-    load_staging(attempt, entity, select_all(entity, warehouse, latest_per_key(history, entity.key, count_duplicates=True)))
+    records = select_all(entity, warehouse, latest_packed(history, entity.key, count_duplicates=True))
+    require_unique_keys(load_staging(attempt, entity, records), [entity.key], entity.table(STAGING))
     return True
 
 
@@ -114,15 +120,16 @@ def current_violations(entity: Entity, history: DataFrame) -> DataFrame:
     """The values beyond their limits in the latest version of every record."""
     breaches = limit_breaches(history, declared_types(history, entity.type_exceptions), entity.text_limits)
     # Breaches are rare, so finding their keys first usually saves shuffling the wide rows of all others.
-    suspects = materialize(history.where(f"size({breaches}) > 0").select(entity.key).distinct(), "suspect-keys")
-    if (few_suspects := broadcast_if_few(suspects)) is not None:
-        history = history.join(few_suspects.toDF("_suspect"), F.col(entity.key) == F.col("_suspect"), "left_semi")
-    latest = latest_per_key(history, entity.key)
+    suspects = materialize(distinct_keys(history.where(f"size({breaches}) > 0"), entity.key), "suspect-keys")
+    latest = latest_per_key(narrow_to_keys(history, suspects), entity.key)
     return list_violations(latest.selectExpr(quoted(entity.key), f"{breaches} AS {BREACHES}"), entity.key)
 
 
-def _store_violations(attempt: Attempt, entity: Entity, violations: DataFrame) -> DataFrame:
-    name = entity.table(VIOLATIONS)
-    stored = attempt.keep(name, violations)
-    attempt.expose(name, {name: stored})
-    return stored
+def _link_columns(entity: Entity, own: DataFrame) -> list[str]:
+    """The record's own columns, other than its key, that its links start from."""
+    matched = {link.matched_column for link in entity.links} - {entity.key}
+    return [name for name in own.columns if name in matched]
+
+
+def _store_violations(attempt: Attempt, entity: Entity, violations: DataFrame) -> int:
+    return attempt.replace(entity.table(VIOLATIONS), [violations])[0].count()

@@ -19,7 +19,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from siftgate.concurrency import in_parallel
-from siftgate.errors import StateError
+from siftgate.errors import QualityError, StateError
 from siftgate.operators.frames import union_all
 from siftgate.sources.files import Folder
 
@@ -135,7 +135,11 @@ class Snapshot:
 
 
 class Attempt:
-    """One try at the turn after `before`. Nothing that it writes is visible until `publish`."""
+    """One try at the turn after `before`. Nothing that it writes is visible until `publish`.
+
+    As a context manager it publishes on success. After a refusal, which a restart would only repeat, it gives up
+    the turn with no change. After any other failure it keeps the turn and its progress for a restart.
+    """
 
     def __init__(self, before: Snapshot, finishes: dict[str, dict[str, Any]]) -> None:
         self.before = before
@@ -144,9 +148,18 @@ class Attempt:
         self._finishes = finishes
         self._replaced: dict[str, list[dict[str, Any]]] = {}
 
-    def keep(self, name: str, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    def __enter__(self) -> Attempt:
+        return self
+
+    def __exit__(self, error_type: type[BaseException] | None, *details: object) -> None:
+        if error_type is None:
+            self.publish()
+        elif issubclass(error_type, QualityError):
+            Attempt(self.before, {}).publish()
+
+    def keep(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a step's rows and read them back; after a restart they are only read."""
-        return (self.folder / name).write_table(rows, check)
+        return (self.folder / name).write_table(rows)
 
     def expose(self, table: str, kept: Mapping[str, DataFrame]) -> None:
         """Let the table consist of rows kept under these names, with the columns of the given frames."""
@@ -154,14 +167,15 @@ class Attempt:
             {"turn": self.before.turn + 1, "name": name, "schema": rows.schema.toDDL()} for name, rows in kept.items()
         ]
 
-    def replace(self, table: str, parts: Sequence[DataFrame]) -> None:
-        """Replace the table, even with no rows. Older, narrower rows are not padded to the newest schema."""
+    def replace(self, table: str, parts: Sequence[DataFrame]) -> list[DataFrame]:
+        """Replace the table, even with no rows, and read it back. Narrower parts are not padded with nulls."""
         by_schema: dict[tuple, list[DataFrame]] = {}
         for part in parts:
             by_schema.setdefault(tuple(sorted(part.dtypes)), []).append(part)
         named = {f"{table}-{number}": union_all(alike) for number, alike in enumerate(by_schema.values())}
         written = in_parallel(self.spark, *(partial(self.keep, name, rows) for name, rows in named.items()))
         self.expose(table, dict(zip(named, written)))
+        return written
 
     def publish(self) -> None:
         """Make all replaced tables visible at once and give up the turn."""

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siftgate.concurrency import in_parallel
 from siftgate.errors import SchemaError
 from siftgate.operators.conform import lowercase_columns
 from siftgate.sources.schemas import NARROWER_TYPES, REQUIRED_COLUMNS
@@ -15,19 +17,24 @@ from siftgate.sources.schemas import NARROWER_TYPES, REQUIRED_COLUMNS
 class Warehouse:
     """Source tables by name: `warehouse["project_history"]`. Each is opened once."""
 
-    def __init__(self, open_table: Callable[[str], DataFrame]) -> None:
+    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]) -> None:
+        self.spark = spark
         self._open_table = open_table
         self._tables: dict[str, DataFrame] = {}
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, data_dir: str) -> Warehouse:
         """Tables stored as `<data_dir>/<name>.parquet`, each a file or a folder."""
-        return cls(lambda name: spark.read.parquet(parquet_path(data_dir, name)))
+        return cls(spark, lambda name: spark.read.parquet(parquet_path(data_dir, name)))
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, namespace: str) -> Warehouse:
         """Tables of one database in the session's catalog, such as a Hive metastore."""
-        return cls(lambda name: spark.table(f"{namespace}.{name}"))
+        return cls(spark, lambda name: spark.table(f"{namespace}.{name}"))
+
+    def open(self, names: Iterable[str]) -> None:
+        """Open several tables side by side, so that a job fails early if one is missing or mistyped."""
+        in_parallel(self.spark, *(partial(self.__getitem__, name) for name in set(names) - self._tables.keys()))
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:

@@ -12,7 +12,7 @@ from siftgate.operators.enrich import join_links
 from siftgate.operators.frames import join_many_to_one
 from siftgate.operators.upsert import LEDGER_KEY
 from siftgate.operators.verdicts import BAD, GOOD, join_verdict
-from siftgate.operators.versions import drop_null_keys, latest_per_key, version_rank
+from siftgate.operators.versions import drop_null_keys, latest_packed, latest_per_key, version_rank
 from siftgate.plans.quality_run import judge_records
 from siftgate.plans.staging import conform_records, select_all
 from siftgate.plans.tables import STAGING
@@ -82,7 +82,7 @@ class RequestQuality(StreamJob):
     tables = {"routed": (REQUEST.key,), STAGING: (REQUEST.key,)}
 
     def aggregate(self, versions: DataFrame) -> DataFrame:
-        return latest_per_key(versions, REQUEST.key, count_duplicates=True)
+        return latest_packed(versions, REQUEST.key, count_duplicates=True)
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
         staging = self.table(STAGING)
@@ -93,7 +93,7 @@ class RequestQuality(StreamJob):
             staged = materialize(staging.read(through=batch_id), "all-staged")
             results = rules.run_sql_rules(staged, REQUEST.table(STAGING), self._rules)
         verdicts = judge_records(rules.filter_checked(results), self.warehouse["ref_rule"])
-        routed = join_verdict(staged, REQUEST.key, verdicts)
+        routed = join_verdict(staged, REQUEST.key, materialize(verdicts, "verdicts"))
         self.table("routed").upsert(batch_id, routed.withColumn("routed_to", F.expr(f"IF(flag, '{GOOD}', '{BAD}')")))
 
     @cached_property
@@ -158,7 +158,7 @@ class PaymentChain(StreamJob):
         refunded = join_many_to_one(payments(newest), lines(changed), "paymentid", "funded", "left_semi")
         affected = payments(changed).union(refunded).distinct()
         coded = join_many_to_one(affected, lines(newest), "paymentid", "funded")
-        chain = join_links(coded, "projectid", [FUNDING_CODE], self.warehouse.__getitem__).selectExpr(
+        chain = join_links(coded, "projectid", [FUNDING_CODE], self.warehouse).selectExpr(
             "projectid", "paymentid", "source_gscodedetailid AS gscodedetailid", "code_amount AS amount"
         )
         self.table("chain").upsert(batch_id, chain)
