@@ -48,14 +48,14 @@ def profile_table(table: DataFrame) -> DataFrame:
         return f"IF(column_name IN ({names}), {count}, NULL) AS {count}"
 
     extremes = {
-        "max_length": "max(length)",
-        "min_number": "min(number)",
-        "max_number": "max(number)",
-        "min_time": "min(time)",
-        "max_time": "max(time)",
+        "max_length": F.max("length"),
+        "min_number": F.min("number"),
+        "max_number": F.max("number"),
+        "min_time": F.min("time"),
+        "max_time": F.max("time"),
     }
-    aggregates = [f"{aggregate} AS {name}" for name, aggregate in extremes.items()]
-    aggregates += ["count_if(blank) AS blank_count", "count_if(truth) AS true_count"]
+    measures = {**extremes, "blank_count": F.count_if("blank"), "true_count": F.count_if("truth")}
+    aggregates = [measure.alias(name) for name, measure in measures.items()]
     rows = table.count()
     return summarise_columns(table, traits, aggregates).selectExpr(
         "column_name",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftgate.entities import PROJECT, REQUEST, Entity
+from siftgate.functions.periods import VERSION_TIME
 from siftgate.operators.verdicts import BAD, GOOD
 from siftgate.operators.versions import latest_per_key
 from siftgate.sources.warehouse import Warehouse
@@ -48,6 +49,13 @@ def open_failures(warehouse: Warehouse) -> DataFrame:
 
 
 def earlier_verdicts(warehouse: Warehouse, entity: Entity) -> DataFrame:
-    """The key of each exported record and `was_quarantined`: true if it is in bad, false if only in good."""
-    routed = warehouse["routed_records"].where((F.col("table_name") == entity.name) & F.col("routed_to").isin(GOOD, BAD))
-    return routed.groupBy(F.col("uid").alias(entity.key)).agg(F.expr(f"bool_or(routed_to = '{BAD}') AS was_quarantined"))
+    """The key of each exported record, whether it `was_quarantined`, and the time of its `judged_version`."""
+    routed = warehouse["routed_records"].where(F.col("table_name") == entity.name)
+    return (
+        routed.where(F.col("routed_to").isin(GOOD, BAD))
+        .groupBy(F.col("uid").alias(entity.key))
+        .agg(
+            F.expr(f"bool_or(routed_to = '{BAD}') AS was_quarantined"),
+            F.expr(f"max({VERSION_TIME}) AS judged_version"),
+        )
+    )

@@ -17,7 +17,12 @@ from siftgate.functions.duckdb_sql import (
     trim,
     with_coordinates,
 )
-from siftgate.plans.duckdb_sql import EXTRACT_CATALOG_RULES, REPROCESS_RULE_RESULTS
+from siftgate.plans.duckdb_sql import (
+    CHECK_AND_ROUTE_PROJECTS,
+    EXTRACT_CATALOG_RULES,
+    REPROCESS_RULE_RESULTS,
+    REQUEST_RULE_RESULTS,
+)
 
 _LOWER, _UPPER = "'abcdefghijklmnopqrstuvwxyz'", "'ABCDEFGHIJKLMNOPQRSTUVWXYZ'"
 _CODE = f"translate({clean('projectcode')}, {_LOWER}, {_UPPER})"
@@ -57,7 +62,8 @@ DUPLICATE_KEY_AUDIT = " UNION ALL ".join(
     SELECT '{name}' AS table_name, {key} AS uid, CAST(sum(copies) AS BIGINT) AS row_count, count(*) AS distinct_rows,
            count(DISTINCT time) AS version_times, count(*) FILTER (time IS NOT DISTINCT FROM newest) AS tied_latest,
            CASE WHEN distinct_rows = 1 THEN 'copies' WHEN tied_latest > 1 THEN 'conflict' ELSE 'versions' END AS finding
-    FROM (SELECT {key}, copies, coalesce(updateddate, createddate) AS time, max(time) OVER (PARTITION BY {key}) AS newest
+    FROM (SELECT {key}, copies, coalesce(updateddate, createddate) AS time,
+                 max(time) OVER (PARTITION BY {key}) AS newest
           FROM (SELECT *, count(*) AS copies FROM {table} WHERE {key} IS NOT NULL GROUP BY ALL))
     GROUP BY {key} HAVING row_count > 1"""
     for name, table, key in (
@@ -75,25 +81,29 @@ DUPLICATE_PROJECT_CODES = f"""
 DUPLICATE_PROJECT_CLUSTERS = f"""
     WITH RECURSIVE traits AS (
         SELECT projectid, unnest(['code ' || nullif({_CODE}, 'TBD'),
-                                  IF(is_point AND (lat <> 0 OR lon <> 0), concat(lat + 0, ' ', lon + 0), NULL)]) AS trait
+                                  IF(is_point AND (lat <> 0 OR lon <> 0), concat(lat + 0, ' ', lon + 0), NULL)])
+                                      AS trait
         FROM {_SITED_PROJECTS}),
     reachable(projectid, other) AS (
         SELECT projectid, projectid FROM traits
         UNION SELECT reachable.projectid, there.projectid
         FROM reachable JOIN traits here ON here.projectid = other JOIN traits there USING (trait))
-    SELECT projectid, min(other) AS cluster_id, count(*) AS cluster_size FROM reachable GROUP BY ALL HAVING count(*) > 1"""
+    SELECT projectid, min(other) AS cluster_id, count(*) AS cluster_size FROM reachable
+    GROUP BY ALL HAVING count(*) > 1"""
 
 COLUMN_PROFILE = " UNION ALL ".join(
     f"""
-    SELECT '{name}' AS table_name, column_name, count(*) AS row_count, count(*) - count(text) AS null_count,
+    SELECT '{name}' AS table_name, column_name, count(seen) AS row_count,
+           row_count - count(text) AS null_count,
            IF(column_type = 'VARCHAR', count(*) FILTER ({trim("text")} = ''), NULL) AS blank_count,
            IF(column_type = 'VARCHAR', CAST(max(length(text)) AS INT), NULL) AS max_length,
            min(number) FILTER (isfinite(number)) AS min_number, max(number) FILTER (isfinite(number)) AS max_number,
            min(time) AS min_time, max(time) AS max_time,
            IF(column_type = 'BOOLEAN', count(*) FILTER (text = 'true'), NULL) AS true_count
-    FROM (SELECT *, CAST(IF(column_type IN ('INTEGER', 'BIGINT', 'DOUBLE'), text, NULL) AS DOUBLE) AS number,
+    FROM (SELECT *, cell.column_name AS seen,
+                 CAST(IF(column_type IN ('INTEGER', 'BIGINT', 'DOUBLE'), text, NULL) AS DOUBLE) AS number,
                  CAST(IF(column_type = 'TIMESTAMP', text, NULL) AS TIMESTAMP) AS time
-          FROM {_cells(f"{name}_history")} JOIN (DESCRIBE {name}_history) USING (column_name))
+          FROM {_cells(f"{name}_history")} cell RIGHT JOIN (DESCRIBE {name}_history) USING (column_name))
     GROUP BY column_name, column_type"""
     for name in ("project", "request")
 )
@@ -172,7 +182,8 @@ ORPHAN_REFERENCES = " UNION ALL ".join(
     f"""
     SELECT '{table}.{column}' AS source_column, {column} AS missing_id, count(*) AS referring_rows,
            max(coalesce(updateddate, createddate)) AS last_seen
-    FROM {table} WHERE {column} IS NOT NULL AND NOT EXISTS (FROM {target} WHERE {key} = {table}.{column}) GROUP BY ALL"""
+    FROM {table} WHERE {column} IS NOT NULL AND NOT EXISTS (FROM {target} WHERE {key} = {table}.{column})
+    GROUP BY ALL"""
     for table, column, target, key in (
         ("request_history", "projectid", "project_history", "projectid"),
         ("request_history", "pastprojectid", "project_history", "projectid"),
@@ -194,7 +205,8 @@ PROJECT_REQUEST_DATE_MISMATCH = f"""
 PAYMENT_CHAIN_BREAKS = f"""
     SELECT projectid, payment_paymentid AS paymentid, source_gscodedetailid AS gscodedetailid, amount,
            CASE WHEN amount IS NOT NULL THEN 'complete' WHEN code_gscodedetailid IS NOT NULL THEN 'no_amount'
-                WHEN source_gscodedetailid IS NOT NULL THEN 'unknown_code' WHEN source_paymentid IS NOT NULL THEN 'no_code'
+                WHEN source_gscodedetailid IS NOT NULL THEN 'unknown_code'
+                WHEN source_paymentid IS NOT NULL THEN 'no_code'
                 WHEN payment_projectid IS NOT NULL THEN 'no_source' ELSE 'no_payment' END AS chain_state
     FROM (SELECT DISTINCT projectid FROM project_history WHERE projectid IS NOT NULL)
     LEFT JOIN {PAYMENT_CHAINS} ON payment_projectid = projectid"""
@@ -211,7 +223,8 @@ _WALKS = f"""
     WITH RECURSIVE links AS (SELECT projectid AS here, pastprojectid AS past FROM {NEWEST_REQUESTS}),
     walks(projectid, here, trail) AS (
         SELECT projectid, projectid, [projectid]
-        FROM (SELECT projectid FROM project_history UNION SELECT projectid FROM request_history) WHERE projectid IS NOT NULL
+        FROM (SELECT projectid FROM project_history UNION SELECT projectid FROM request_history)
+        WHERE projectid IS NOT NULL
         UNION ALL SELECT projectid, past, list_append(trail, past)
         FROM walks JOIN links USING (here) WHERE NOT list_contains(trail, past))"""
 
@@ -232,7 +245,8 @@ SITE_LOCATION_AUDIT = f"""
     FROM (SELECT *, CASE WHEN {clean("sitelocation")} IS NULL THEN 'missing'
                          WHEN lat IS NULL OR lon IS NULL THEN 'malformed'
                          WHEN lat BETWEEN 5 AND 21 AND lon BETWEEN 97 AND 106 THEN 'ok'
-                         WHEN lon BETWEEN 5 AND 21 AND lat BETWEEN 97 AND 106 THEN 'swapped' ELSE 'outside' END AS finding
+                         WHEN lon BETWEEN 5 AND 21 AND lat BETWEEN 97 AND 106 THEN 'swapped'
+                         ELSE 'outside' END AS finding
           FROM {_SITED_PROJECTS}) sites"""
 
 NEARBY_PROJECT_SITES = f"""
@@ -273,7 +287,8 @@ BACKFILL_PREVIEW = f"""
                       WHEN reprocess AND routed_to = 'bad' THEN 'RE'
                       WHEN {touches("last_month", "last_day(last_month)")} THEN 'NA' END AS status
           FROM {_RUN_HEADERS} LEFT JOIN {_RECORDS} USING (table_name)
-          LEFT JOIN (SELECT table_name, uid, routed_to FROM routed_records WHERE routed_to = 'bad') USING (table_name, uid)
+          LEFT JOIN (SELECT table_name, uid, routed_to FROM routed_records WHERE routed_to = 'bad')
+              USING (table_name, uid)
           WHERE is_valid AND table_name IN ('project', 'request'))
     GROUP BY ALL"""
 
@@ -284,7 +299,8 @@ LATEST_MANUAL_WINDOWS = f"""
         FROM (SELECT table_name FROM routed_records UNION SELECT unnest(['project', 'request', 'payment']))
         LEFT JOIN (FROM run_summary WHERE trigger_type = 'manual') USING (table_name)
         ORDER BY trigger_timestamp DESC, ingest_start_date DESC, ingest_end_date DESC)
-    SELECT windows.*, count(*) FILTER (routed_to = 'good' AND {touches("window_start", "window_last")}) AS good_rows_inside
+    SELECT windows.*, count(*) FILTER (routed_to = 'good' AND {touches("window_start", "window_last")})
+               AS good_rows_inside
     FROM windows LEFT JOIN routed_records USING (table_name) GROUP BY ALL"""
 
 RETENTION_PREVIEW = f"""
@@ -353,16 +369,18 @@ STATE_RECONCILIATION = f"""
     LEFT JOIN failing USING (table_name, uid)"""
 
 UNIT_QUALITY_SCORECARD = f"""
-    SELECT CASE grouping(responsibleprovinceid, responsibleunitid) WHEN 0 THEN 'unit' WHEN 1 THEN 'province' ELSE 'total' END
+    SELECT CASE grouping(responsibleprovinceid, responsibleunitid) WHEN 0 THEN 'unit' WHEN 1 THEN 'province'
+               ELSE 'total' END
                AS grain, responsibleprovinceid, responsibleunitid, count(*) AS projects,
-           count(*) FILTER (held) AS quarantined, quarantined / projects AS quarantined_share,
+           count(*) FILTER (held) AS quarantined, quarantined / nullif(projects, 0) AS quarantined_share,
            coalesce(sum(amount), 0) AS budget, coalesce(sum(amount) FILTER (held), 0) AS quarantined_budget
     FROM (SELECT *, projectid IN {_BAD_PROJECTS} AS held,
                  IF(isfinite(investbudgetamount), investbudgetamount, NULL) AS amount FROM {PROJECTS})
     GROUP BY ROLLUP (responsibleprovinceid, responsibleunitid)"""
 
 TOP_FAILING_EDITORS = f"""
-    SELECT rule_id, CAST(row_number() OVER (PARTITION BY rule_id ORDER BY count(*) DESC, editor) AS INT) AS place, editor,
+    SELECT rule_id, CAST(row_number() OVER (PARTITION BY rule_id ORDER BY count(*) DESC, editor) AS INT) AS place,
+           editor,
            count(*) AS open_failures, count(*) / sum(count(*)) OVER (PARTITION BY rule_id) AS rule_share
     FROM rule_ledger
     JOIN (SELECT budgetrequestid AS uid,
@@ -387,18 +405,30 @@ HISTORY_RULE_REPORT = " UNION ALL ".join(
 STANDARD_RULE_RESULTS = f"""
     UNPIVOT (
         SELECT project.projectid AS uid, project.duplicatedcount AS key_unique,
-               IF(project.planday IS NULL, 1, 0) AS planday_filled, IF(project.planday < 0, 1, 0) AS planday_not_negative,
+               IF(project.planday IS NULL, 1, 0) AS planday_filled,
+               IF(project.planday < 0, 1, 0) AS planday_not_negative,
                IF(progressreportstatusid IS NULL OR progressreportstatusid IN (
                    SELECT progressreportstatusid FROM progress_statuses), 0, 1) AS status_known,
                IF(source_gscodedetailid IS DISTINCT FROM code_gscodedetailid, 1, 0) AS funding_code_known,
-               IF(request.projectid IS NOT NULL AND project.projectstartdate IS DISTINCT FROM request.projectstartdate, 1, 0)
+               IF(request.projectid IS NOT NULL AND project.projectstartdate IS DISTINCT
+               FROM request.projectstartdate, 1, 0)
                    AS start_as_requested,
-               IF(request.projectid IS NOT NULL AND project.projectenddate IS DISTINCT FROM request.projectenddate, 1, 0)
+               IF(request.projectid IS NOT NULL AND project.projectenddate IS DISTINCT
+               FROM request.projectenddate, 1, 0)
                    AS end_as_requested
         FROM {PROJECTS} project LEFT JOIN {NEWEST_REQUESTS} request ON request.projectid = project.projectid
         LEFT JOIN {PAYMENT_CHAINS} ON payment_projectid = project.projectid)
     ON COLUMNS(* EXCLUDE (uid)) INTO NAME rule_id VALUE recordcount"""
 
+BUSINESS_RULE_VERDICTS = f"""
+    SELECT dataset_id, business_rule_id, uid, coalesce(sum(recordcount), 0) > 0 AS failed, recordstatus
+    FROM ({REQUEST_RULE_RESULTS}) LEFT JOIN ref_rule USING (rule_id) GROUP BY ALL"""
+
+# The sandbox's one project rule, X99, fails every record.
+SANDBOX_RULE_TRIAL = f"""
+    SELECT 'X99' AS rule_id, count(*) AS checked, count(*) AS failed, count(*) FILTER (flag) AS newly_quarantined
+    FROM ({CHECK_AND_ROUTE_PROJECTS}) HAVING count(*) > 0"""
+
 LEDGER_TRANSITIONS = f"""
     SELECT rule_id, count(*) FILTER (result.recordcount > 0 AND entry.uid IS NULL) AS opened,
            count(entry.uid) FILTER (result.recordcount > 0) AS persisting,
@@ -421,13 +451,15 @@ RULE_COVERAGE_AUDIT = f"""
 
 RULE_COFAILURE = """
     WITH failures AS (SELECT *, count(*) OVER (PARTITION BY rule_id) AS failed FROM rule_ledger WHERE recordcount > 0)
-    SELECT a.rule_id AS rule_a, b.rule_id AS rule_b, count(*) AS both_failed, a.failed AS a_failed, b.failed AS b_failed,
+    SELECT a.rule_id AS rule_a, b.rule_id AS rule_b, count(*) AS both_failed, a.failed AS a_failed,
+           b.failed AS b_failed,
            count(*) / (a.failed + b.failed - count(*)) AS overlap_share
     FROM failures a JOIN failures b ON a.uid = b.uid AND a.rule_id[1] = b.rule_id[1] AND a.rule_id < b.rule_id
     GROUP BY a.rule_id, b.rule_id, a.failed, b.failed"""
 
 RULE_RETIREMENT_IMPACT = f"""
-    WITH held AS (FROM {_OPEN_FAILURES} SEMI JOIN (FROM routed_records WHERE routed_to = 'bad') USING (table_name, uid)),
+    WITH held AS (FROM {_OPEN_FAILURES} SEMI JOIN (FROM routed_records WHERE routed_to = 'bad')
+        USING (table_name, uid)),
     sole AS (SELECT table_name, uid FROM held GROUP BY ALL HAVING count(*) = 1)
     SELECT table_name, rule_id, invalid_condition, count(*) AS held_records, count(sole.uid) AS sole_cause,
            CAST(row_number() OVER (PARTITION BY table_name ORDER BY sole_cause DESC, rule_id) AS INT) AS impact_rank

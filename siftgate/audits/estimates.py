@@ -1,6 +1,6 @@
 """Cheap estimates for sizing and for setting thresholds. Tasks exchange small summaries instead of values."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from siftgate.audits.common import ROUTED_ENTITIES, current, labelled
@@ -33,7 +33,7 @@ def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     history = scan_source(spark, data_dir, REQUEST.source)
     # Sketches take few types and skip empty text, so they are fed each value's hash.
     estimate = f"least(hll_sketch_estimate(hll_sketch_agg(hash, {SKETCH_BITS})), count(hash)) AS distinct_estimate"
-    return summarise_columns(history, lambda stored: ["xxhash64(value) AS hash"], [estimate])
+    return summarise_columns(history, lambda stored: ["xxhash64(value) AS hash"], [F.expr(estimate)])
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,8 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     values = drop_null_keys(values, "key_value").withColumn("bucket", F.pmod(F.hash("key_value"), F.lit(_HASH_BUCKETS)))
     is_hot = f"count * 100 >= filled * {HOT_PERCENT}"
-    buckets = values.groupBy("place", "bucket").count().selectExpr("*", "sum(count) OVER (PARTITION BY place) AS filled")
+    buckets = values.groupBy("place", "bucket").count()
+    buckets = buckets.withColumn("filled", F.sum("count").over(Window.partitionBy("place")))
     # At most a hundred buckets of a column can each hold one percent of it.
     hot_buckets = F.broadcast(buckets.where(is_hot).drop("count"))
     return (

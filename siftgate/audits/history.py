@@ -9,7 +9,7 @@ from siftgate import defaults
 from siftgate.audits.common import current
 from siftgate.entities import PAYMENT, PROJECT, REQUEST
 from siftgate.functions.periods import CREATED, UPDATED, VERSION_TIME, date_literal
-from siftgate.functions.sqltext import literal, quoted
+from siftgate.functions.sqltext import quoted, sql_array, text_array
 from siftgate.operators.frames import narrow_to_keys
 from siftgate.operators.timeline import Timeline
 from siftgate.operators.versions import distinct_versions
@@ -22,7 +22,9 @@ def version_validity_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     values = ["planday", "progressreportstatusid", "investbudgetamount"]
     history = scan_source(spark, data_dir, PROJECT.source)
     versions = _timeline(history, PROJECT.key).scan(
-        distinct_versions(history, PROJECT.key, values), totals={"version_no": "1"}, following={"valid_to": "version_time"}
+        distinct_versions(history, PROJECT.key, values),
+        totals={"version_no": "1"},
+        following={"valid_to": "version_time"},
     )
     return versions.selectExpr(
         PROJECT.key,
@@ -38,21 +40,20 @@ def column_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that each edit of a budget request filled, cleared or changed, and who made the edit."""
     history = scan_source(spark, data_dir, REQUEST.source)
     tracked = [name for name in history.columns if name not in (REQUEST.key, UPDATED, "updatedby")]
+    # Most requests were never edited, and their wide rows need not be shuffled.
     spans = history.groupBy(REQUEST.key).agg(F.expr(f"min({VERSION_TIME}) < max({VERSION_TIME}) AS edited"))
     edited_keys = materialize(spans.where("edited").select(REQUEST.key), "edited-keys")
     versions = distinct_versions(narrow_to_keys(history, edited_keys), REQUEST.key)
     edits = _timeline(history, REQUEST.key).scan(versions, previous={"was": "version"}).where("was IS NOT NULL")
 
-    def change(name: str) -> str:
-        was, now = f"was.{quoted(name)}", f"version.{quoted(name)}"
-        return f"CASE WHEN {was} <=> {now} THEN NULL WHEN {was} IS NULL THEN 'filled' WHEN {now} IS NULL THEN 'cleared' ELSE 'changed' END"
-
-    kinds = f"array({', '.join(map(change, tracked))})"
-    changes = edits.selectExpr(REQUEST.key, "version_time", "version.updatedby", f"posexplode({kinds}) AS (place, change_kind)")
+    kinds = sql_array(_change_kind(f"was.{quoted(name)}", f"version.{quoted(name)}") for name in tracked)
+    changes = edits.selectExpr(
+        REQUEST.key, "version_time", "version.updatedby", f"posexplode({kinds}) AS (place, change_kind)"
+    )
     return changes.where("change_kind IS NOT NULL").selectExpr(
         REQUEST.key,
         "version_time AS changed_at",
-        f"array({', '.join(map(literal, tracked))})[place] AS column_name",
+        f"{text_array(tracked)}[place] AS column_name",
         "change_kind",
         "updatedby",
     )
@@ -96,20 +97,20 @@ def payment_period_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = Warehouse.from_parquet(spark, data_dir)
     period = ["projectstartdate", "projectenddate"]
-    # A version comes before a payment of the same instant, and so is in force for it.
+    # A version sorts before a payment of the same instant, and so is in force for it.
+    order = ["at", "is_payment", "paymentid"]
     version_place = ["projectid", "version_time AS at", "false AS is_payment", "0L AS paymentid"]
     payment_place = ["projectid", f"{CREATED} AS at", "true AS is_payment", "paymentid"]
-    shape = warehouse[PROJECT.source].selectExpr("projectid", f"{VERSION_TIME} AS version_time").selectExpr(*version_place)
-    timeline = Timeline(
-        shape.union(warehouse[PAYMENT.source].selectExpr(*payment_place)), "projectid", ["at", "is_payment", "paymentid"]
-    )
+    project_rows = warehouse[PROJECT.source].selectExpr("projectid", f"{VERSION_TIME} AS version_time")
+    shape = project_rows.selectExpr(*version_place).union(warehouse[PAYMENT.source].selectExpr(*payment_place))
 
-    versions = distinct_versions(warehouse[PROJECT.source], PROJECT.key, period)
-    versions = versions.selectExpr(*version_place, "struct(version_time, version.projectstartdate, version.projectenddate) AS version")
+    versions = distinct_versions(warehouse[PROJECT.source], PROJECT.key, period).selectExpr(
+        *version_place, "struct(version_time, version.projectstartdate, version.projectenddate) AS version"
+    )
     payments = current(warehouse, PAYMENT, ["projectid", CREATED]).selectExpr(*payment_place)
     placeable = "projectid IS NOT NULL AND at IS NOT NULL"
     events = versions.unionByName(payments.where(placeable), allowMissingColumns=True)
-    matched = timeline.scan(events, previous={"in_force": "version"}).where("is_payment")
+    matched = Timeline(shape, "projectid", order).scan(events, previous={"in_force": "version"}).where("is_payment")
     return matched.unionByName(payments.where(f"NOT ({placeable})"), allowMissingColumns=True).selectExpr(
         "paymentid",
         "projectid",
@@ -124,3 +125,10 @@ def payment_period_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _timeline(history: DataFrame, key: str) -> Timeline:
     return Timeline(history.selectExpr(key, f"{VERSION_TIME} AS version_time"), key, ["version_time"])
+
+
+def _change_kind(was: str, now: str) -> str:
+    return (
+        f"CASE WHEN {was} <=> {now} THEN NULL WHEN {was} IS NULL THEN 'filled'"
+        f" WHEN {now} IS NULL THEN 'cleared' ELSE 'changed' END"
+    )

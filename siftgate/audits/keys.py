@@ -71,18 +71,12 @@ def duplicate_project_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The placeholder code and the point at latitude 0, longitude 0 link nothing.
     """
+    code = f"nullif({_PROJECT_CODE}, '{PLACEHOLDER_CODE}')"
     site = let("site", source_point("sitelocation"), "IF(site.lat <> 0 OR site.lon <> 0, (site.lat, site.lon), NULL)")
     projects = current(Warehouse.from_parquet(spark, data_dir), PROJECT, ["projectcode", "sitelocation"])
-    traits = projects.selectExpr("projectid", f"nullif({_PROJECT_CODE}, '{PLACEHOLDER_CODE}') AS code", f"{site} AS site")
-    traits = materialize(traits, "project-traits")
+    traits = materialize(projects.selectExpr("projectid", f"{code} AS code", f"{site} AS site"), "project-traits")
 
-    def links_by(trait: str) -> DataFrame:
-        """Link each project to the smallest with the same trait: one edge per project instead of one per pair."""
-        holders = traits.where(f"{trait} IS NOT NULL")
-        leaders = holders.groupBy(F.col(trait).alias("shared")).agg(F.min("projectid").alias("b"), F.count("*").alias("n"))
-        return join_many_to_one(holders, leaders.where("n > 1"), trait, "shared", "inner").selectExpr("projectid AS a", "b")
-
-    followers = connected_components(links_by("code").unionByName(links_by("site")))
+    followers = connected_components(_links_by(traits, "code").unionByName(_links_by(traits, "site")))
     clusters = followers.groupBy(F.col("component").alias("cluster_id")).agg((F.count("*") + 1).alias("cluster_size"))
     members = join_many_to_one(followers, clusters, "component", "cluster_id", "inner")
     return members.selectExpr("node AS projectid", "cluster_id", "cluster_size").unionByName(
@@ -90,6 +84,13 @@ def duplicate_project_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _links_by(projects: DataFrame, trait: str) -> DataFrame:
+    """Link each project to the smallest with the same trait: one edge per project instead of one per pair."""
+    holders = projects.where(f"{trait} IS NOT NULL").withColumnRenamed("projectid", "a")
+    leaders = holders.groupBy(F.col(trait).alias("shared")).agg(F.min("a").alias("b"), F.count("*").alias("holders"))
+    return join_many_to_one(holders, leaders.where("holders > 1"), trait, "shared", "inner").select("a", "b")
+
+
 def _repeated_keys(history: DataFrame, entity: Entity) -> DataFrame:
     # Rows are told apart by a 128-bit fingerprint, so the shuffle carries four numbers instead of a wide row.
     rows = drop_null_keys(history, entity.key).selectExpr(

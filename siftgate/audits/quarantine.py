@@ -79,13 +79,15 @@ def unit_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr(f"sum(IF(quarantined, {amount}, 0D)) AS quarantined_budget"),
         )
     )
-    sums = [F.sum(name).alias(name) for name in units.columns if name not in owners]
-    return units.rollup(*owners).agg(F.grouping_id().alias("level"), *sums).selectExpr(
-        "decode(level, 0L, 'unit', 1L, 'province', 'total') AS grain",
+    sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in units.columns if name not in owners]
+    grains = {"unit": owners, "province": owners[:1], "total": []}
+    levels = (units.groupBy(*keys).agg(F.lit(grain).alias("grain"), *sums) for grain, keys in grains.items())
+    return union_all(levels, pad=True).selectExpr(
+        "grain",
         *owners,
         "projects",
         "quarantined",
-        "quarantined / projects AS quarantined_share",
+        "try_divide(quarantined, projects) AS quarantined_share",
         "budget",
         "quarantined_budget",
     )

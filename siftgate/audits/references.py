@@ -29,14 +29,16 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     orphans = []
     for source, target in REFERENCES.items():
         (table, column), (target_table, target_column) = source.split("."), target.split(".")
-        # Both sides are reduced to one row per id first, so a catch-all id cannot skew the join.
+        # Both sides are reduced to one row per id first, so a catch-all id cannot skew the join. It is an outer
+        # join because Spark would move an anti join below that reduction.
         referred = (
             drop_null_keys(warehouse[table], column)
             .groupBy(F.col(column).alias("missing_id"))
             .agg(F.count("*").alias("referring_rows"), F.expr(f"max({VERSION_TIME}) AS last_seen"))
         )
         known = distinct_keys(warehouse[target_table], target_column)
-        missing = referred.join(known, F.col("missing_id") == F.col(target_column), "left").where(f"{target_column} IS NULL")
+        matched = referred.join(known, F.col("missing_id") == F.col(target_column), "left")
+        missing = matched.where(F.col(target_column).isNull())
         orphans.append(missing.selectExpr(f"'{source}' AS source_column", *referred.columns))
     return union_all(orphans)
 
@@ -47,11 +49,12 @@ def project_request_date_mismatch(spark: SparkSession, data_dir: str) -> DataFra
     dates = ["projectstartdate", "projectenddate"]
     requests = latest_per_key(warehouse[REQUEST.source], "projectid", [REQUEST.key, *dates])
     pairs = ", ".join(f"'{name}', project.{name}, request.{name}" for name in dates)
+    stacked = f"stack({len(dates)}, {pairs}) AS (column_name, project_value, request_value)"
     return (
         current(warehouse, PROJECT, dates)
         .alias("project")
         .join(requests.alias("request"), "projectid")
-        .selectExpr("projectid", REQUEST.key, f"stack({len(dates)}, {pairs}) AS (column_name, project_value, request_value)")
+        .selectExpr("projectid", REQUEST.key, stacked)
         .where("project_value IS DISTINCT FROM request_value")
         .selectExpr(
             "projectid",

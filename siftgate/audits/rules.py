@@ -5,16 +5,24 @@ from pyspark.sql import functions as F
 
 from siftgate import defaults
 from siftgate.audits.common import open_failures, quarantine
-from siftgate.entities import PROJECT
+from siftgate.entities import PROJECT, REQUEST, Entity
 from siftgate.operators import rules
 from siftgate.operators.enrich import join_links
 from siftgate.operators.frames import union_all
 from siftgate.operators.report import ReportRule, rule_report, sort_rule_report
-from siftgate.operators.verdicts import BAD
+from siftgate.operators.verdicts import BAD, business_rule_verdict, join_rule_metadata, record_verdict
 from siftgate.operators.versions import DUPLICATE_COUNT, latest_per_key
 from siftgate.plans.quality_run import preview_rule_results
 from siftgate.runs import Run
-from siftgate.sources.catalog import LIVE_PREFIX, extract_rule_cores, scan_rule_catalog, with_stated_rule_id
+from siftgate.sources.catalog import (
+    LIVE_PREFIX,
+    SANDBOX_PREFIX,
+    extract_rule_cores,
+    load_rules,
+    read_rules,
+    scan_rule_catalog,
+    with_stated_rule_id,
+)
 from siftgate.sources.files import materialize
 from siftgate.sources.warehouse import Warehouse, scan_source
 
@@ -24,11 +32,25 @@ def history_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Rows without a key count as one project. The two times are the first and last edit among a project's rows.
     """
-    missing, negative = F.sum(rules.rule_not_null("planday")), F.sum(rules.rule_non_negative("planday"))
     checks = [
-        ReportRule("Duplicate ProjectId", "ProjectId", "the project id is on more than one row", F.expr(DUPLICATE_COUNT)),
-        ReportRule("Project Must contain relevant information", "PlanDays", "no planned duration", missing),
-        ReportRule("Project PlanDays shouldn't be negative number", "PlanDays", "planned duration below zero", negative),
+        ReportRule(
+            name="Duplicate ProjectId",
+            field="ProjectId",
+            message="the project id is on more than one row",
+            recordcount=F.expr(DUPLICATE_COUNT),
+        ),
+        ReportRule(
+            name="Project Must contain relevant information",
+            field="PlanDays",
+            message="no planned duration",
+            recordcount=F.sum(rules.rule_not_null("planday")),
+        ),
+        ReportRule(
+            name="Project PlanDays shouldn't be negative number",
+            field="PlanDays",
+            message="planned duration below zero",
+            recordcount=F.sum(rules.rule_non_negative("planday")),
+        ),
     ]
     report = rule_report(scan_source(spark, data_dir, PROJECT.source), PROJECT.key, checks)
     labels = {"businessrule": F.lit("C1"), "datasetcode": F.lit("D_C01_001"), "table_name": F.lit(PROJECT.name)}
@@ -46,17 +68,46 @@ def standard_rule_results(spark: SparkSession, data_dir: str) -> DataFrame:
         "planday_not_negative": rules.rule_non_negative("planday"),
         "status_known": rules.rule_reference_exists("progressreportstatusid", "status_progressreportstatusid"),
         "funding_code_known": rules.rule_reference_exists("source_gscodedetailid", "code_gscodedetailid"),
-        "start_as_requested": rules.rule_cross_table("projectstartdate", "request_projectstartdate", "request_projectid"),
-        "end_as_requested": rules.rule_cross_table("projectenddate", "request_projectenddate", "request_projectid"),
+        "start_as_requested": rules.rule_cross_table("projectstartdate", "request", "projectid"),
+        "end_as_requested": rules.rule_cross_table("projectenddate", "request", "projectid"),
     }
     return rules.run_column_rules(join_links(projects, PROJECT.key, PROJECT.links, warehouse), PROJECT.key, checks)
 
 
+def business_rule_verdicts(spark: SparkSession, data_dir: str, run: Run = defaults.MONTHLY_RUN) -> DataFrame:
+    """Whether each request that the run would check fails each business rule: the records behind its summary."""
+    warehouse = Warehouse.from_parquet(spark, data_dir)
+    results = preview_rule_results(warehouse, REQUEST, run, _reprocess_keys(warehouse, REQUEST, run))
+    return business_rule_verdict(join_rule_metadata(results, warehouse["ref_rule"]))
+
+
+def sandbox_rule_trial(spark: SparkSession, data_dir: str, run: Run = defaults.MONTHLY_RUN) -> DataFrame:
+    """What each project rule in the catalog's sandbox would do if it went live.
+
+    `newly_quarantined` counts the records that it fails and that pass all live rules.
+    """
+    warehouse = Warehouse.from_parquet(spark, data_dir)
+    live = load_rules(warehouse["rule_catalog"], PROJECT.name)
+    trials = read_rules(warehouse["rule_catalog"], SANDBOX_PREFIX + PROJECT.name)
+    results = preview_rule_results(warehouse, PROJECT, run, _reprocess_keys(warehouse, PROJECT, run), live + trials)
+    is_trial = F.col("position") >= len(live)
+    live_verdicts = record_verdict(results.where(~is_trial), warehouse["ref_rule"]).select("uid", "flag")
+    return (
+        results.where(is_trial)
+        .join(live_verdicts, "uid", "left")
+        .groupBy("rule_id")
+        .agg(
+            F.expr("count(*) AS checked"),
+            F.expr("count_if(recordcount > 0) AS failed"),
+            F.expr("count_if(recordcount > 0 AND flag) AS newly_quarantined"),
+        )
+    )
+
+
 def ledger_transitions(spark: SparkSession, data_dir: str, run: Run = defaults.REPROCESS_RUN) -> DataFrame:
     """A dry run over projects: per rule, the failures that it would open, keep, clear or leave unchecked."""
     warehouse = Warehouse.from_parquet(spark, data_dir)
-    keys = quarantine(warehouse, PROJECT).selectExpr(f"uid AS {PROJECT.key}") if run.reprocess else None
-    results = preview_rule_results(warehouse, PROJECT, run, keys)
+    results = preview_rule_results(warehouse, PROJECT, run, _reprocess_keys(warehouse, PROJECT, run))
     results = results.selectExpr("uid", "rule_id", "(recordcount > 0) IS TRUE AS fails")
     entries = open_failures(warehouse).where(F.col("table_name") == PROJECT.name).withColumn("is_open", F.lit(True))
     return (
@@ -102,7 +153,8 @@ def rule_cofailure(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     failures = scan_source(spark, data_dir, "rule_ledger").where("recordcount > 0")
     # The ledger is keyed, so a record's set is no larger than the list of rules.
-    rule_sets = failures.groupBy("uid", F.substring("rule_id", 1, 1)).agg(F.expr("sort_array(collect_set(rule_id)) AS rules"))
+    by_record = failures.groupBy("uid", F.substring("rule_id", 1, 1))
+    rule_sets = by_record.agg(F.sort_array(F.collect_set("rule_id")).alias("rules"))
     patterns = materialize(rule_sets.groupBy("rules").count(), "failure-patterns")
     members = patterns.selectExpr("*", "posexplode(rules) AS (place, rule_a)")
     failed = members.groupBy("rule_a").agg(F.sum("count").alias("a_failed"))
@@ -143,3 +195,7 @@ def rule_retirement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
             "row_number() OVER (PARTITION BY table_name ORDER BY sole_cause DESC, rule_id) AS impact_rank",
         )
     )
+
+
+def _reprocess_keys(warehouse: Warehouse, entity: Entity, run: Run) -> DataFrame | None:
+    return quarantine(warehouse, entity).select(F.col("uid").alias(entity.key)) if run.reprocess else None

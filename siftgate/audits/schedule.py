@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from siftgate import defaults
 from siftgate.audits.common import ROUTED_ENTITIES, current, labelled, with_quarantined
 from siftgate.entities import ENTITIES
-from siftgate.functions.periods import CREATED, UPDATED, VERSION_TIME, changed_between, date_literal, month_of, month_start
+from siftgate.functions.periods import (
+    CREATED,
+    UPDATED,
+    VERSION_TIME,
+    changed_between,
+    date_literal,
+    month_of,
+    month_start,
+)
 from siftgate.operators.frames import join_many_to_one, union_all
 from siftgate.operators.retention import good_row_is_retained, with_manual_window
 from siftgate.operators.summary import resolve_windows, run_header
@@ -112,27 +120,9 @@ def backfill_preview(spark: SparkSession, data_dir: str) -> DataFrame:
         for entity in ROUTED_ENTITIES
     )
     counts = materialize(_count_by_days(records, "table_name", "quarantined"), "records-by-days")
-
-    window_months = f"sequence({month_of('ingest_start_date')}, greatest(ingest_start_date, ingest_end_date), INTERVAL 1 MONTH)"
-    run_months = runs.selectExpr("*", f"explode(array_union({window_months}, array(last_month))) AS month")
-    count_months = counts.selectExpr("*", f"explode(array_distinct(array({month_of(CREATED)}, {month_of(UPDATED)}))) AS month")
-    # A record can meet a run in two months. It counts in that of its creation if that day matters to the run.
-    creation_matters = f"{CREATED} BETWEEN ingest_start_date AND ingest_end_date OR {month_of(CREATED)} = last_month"
-    in_window = changed_between("ingest_start_date", "ingest_end_date")
-    is_context = f"{changed_between('last_month', 'last_day(last_month)')} AND NOT (reprocess AND quarantined)"
-    met = (
-        count_months.join(run_months, ["table_name", "month"])
-        .where(f"month = {month_of(f'IF({creation_matters}, {CREATED}, {UPDATED})')}")
-        .groupBy("run_id")
-        .agg(
-            F.expr(f"sum(IF({in_window}, records, 0)) AS changed"),
-            F.expr(f"sum(IF({in_window} AND quarantined, records, 0)) AS changed_in_quarantine"),
-            F.expr(f"sum(IF({in_window} IS NOT TRUE AND {is_context}, records, 0)) AS context"),
-        )
-    )
     backlog = counts.where("quarantined").groupBy("table_name").agg(F.sum("records").alias("backlog"))
     return (
-        runs.join(met, "run_id", "left")
+        runs.join(_matches_per_run(counts, runs), "run_id", "left")
         .join(backlog, "table_name", "left")
         .fillna(0, ["changed", "changed_in_quarantine", "context", "backlog"])
         .selectExpr(
@@ -145,6 +135,31 @@ def backfill_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _matches_per_run(counts: DataFrame, runs: DataFrame) -> DataFrame:
+    """The records that each run finds `changed` in its window, those of them in quarantine, and its `context`."""
+    last_day = "greatest(ingest_start_date, ingest_end_date)"
+    window_months = f"sequence({month_of('ingest_start_date')}, {last_day}, INTERVAL 1 MONTH)"
+    runs_by_month = runs.selectExpr("*", f"explode(array_union({window_months}, array(last_month))) AS month")
+    own_months = f"array_distinct(array({month_of(CREATED)}, {month_of(UPDATED)}))"
+    counts_by_month = counts.selectExpr("*", f"explode({own_months}) AS month")
+
+    # A record can meet a run in two months. It counts in that of its creation if that day matters to the run.
+    creation_matters = f"{CREATED} BETWEEN ingest_start_date AND ingest_end_date OR {month_of(CREATED)} = last_month"
+    counted_month = month_of(f"IF({creation_matters}, {CREATED}, {UPDATED})")
+    in_window = changed_between("ingest_start_date", "ingest_end_date")
+    is_context = f"{changed_between('last_month', 'last_day(last_month)')} AND NOT (reprocess AND quarantined)"
+    return (
+        counts_by_month.join(runs_by_month, ["table_name", "month"])
+        .where(f"month = {counted_month}")
+        .groupBy("run_id")
+        .agg(
+            F.expr(f"sum(IF({in_window}, records, 0)) AS changed"),
+            F.expr(f"sum(IF({in_window} AND quarantined, records, 0)) AS changed_in_quarantine"),
+            F.expr(f"sum(IF({in_window} IS NOT TRUE AND {is_context}, records, 0)) AS context"),
+        )
+    )
+
+
 def _count_by_days(rows: DataFrame, *groups: str) -> DataFrame:
     """Count `records` by the days of their two times. Periods consist of whole days, so no more is needed."""
     days = [F.col(time).cast("date").alias(time) for time in (CREATED, UPDATED)]

@@ -41,7 +41,8 @@ def nearby_project_sites(spark: SparkSession, data_dir: str, metres: float = 100
     Latitude 0, longitude 0 stands for an unknown site and is nobody's neighbour.
     """
     # A generator keeps the filter above the decoding, which a plain projection would repeat for it.
-    points = _current_sites(spark, data_dir).selectExpr("projectid AS id", f"inline(array({source_point('sitelocation')}))")
+    coordinates = f"inline(array({source_point('sitelocation')}))"
+    points = _current_sites(spark, data_dir).selectExpr("projectid AS id", coordinates)
     return neighbours_within(points.where("lat <> 0 OR lon <> 0"), metres).withColumnRenamed("id", "projectid")
 
 

@@ -25,7 +25,7 @@ def business_rule_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = _counted_runs(rows).selectExpr(*run_key, "goodcount + badcount AS checked").where("checked > 0")
     baseline = _months_before(REGRESSION_BASELINE_MONTHS, "table_name", *BUSINESS_RULE)
     # The rates are cross-multiplied in decimals, so that exactly 1.5 times is no regression.
-    regressed = "CAST(2 * failcount AS DECIMAL(18)) * earlier_checked > CAST(3 * earlier_failed AS DECIMAL(18)) * checked"
+    regressed = "2BD * failcount * earlier_checked > 3BD * earlier_failed * checked"
     return (
         rows.dropna(subset=list(BUSINESS_RULE))
         .join(runs, run_key)

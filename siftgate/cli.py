@@ -126,7 +126,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--source-database", type=Path, help=database_help)
     state.add_argument("--state", required=True, help="shared folder in which the job keeps its tables")
     clock.add_argument("--at", required=True, type=datetime.fromisoformat, help="local run time, which names the run")
-    retention.add_argument("--retain-months", type=int, default=DEFAULT_RETAIN_MONTHS, help="months of good rows to keep")
+    retention.add_argument("--retain-months", type=int, default=DEFAULT_RETAIN_MONTHS, help="how long good rows stay")
     output.add_argument("--output", help="new folder for all rows as Parquet; otherwise the first are printed")
 
     parser = argparse.ArgumentParser(prog="siftgate", description="Incremental data-quality checks on Spark.")

@@ -73,8 +73,8 @@ def to_boolean(value: str, stored: str) -> str:
     """A boolean; text is true, false, 1 or 0, in any letter case."""
     if stored == "boolean":
         return value
-    text = trimmed(_as_string(value, stored))
-    return f"decode(lower({text}), 'true', true, '1', true, 'false', false, '0', false)"
+    spellings = "WHEN 'true' THEN true WHEN '1' THEN true WHEN 'false' THEN false WHEN '0' THEN false"
+    return _from_text(value, stored, f"CASE lower(t) {spellings} END")
 
 
 def _as_string(value: str, stored: str) -> str:

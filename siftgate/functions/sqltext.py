@@ -13,6 +13,16 @@ def literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def sql_array(expressions: Iterable[str]) -> str:
+    """An array of the expressions."""
+    return f"array({', '.join(expressions)})"
+
+
+def text_array(texts: Iterable[str]) -> str:
+    """A constant array of the texts."""
+    return sql_array(map(literal, texts))
+
+
 def let(name: str, value: str, body: str) -> str:
     """Evaluate `value` once and use it as `name` within `body`.
 

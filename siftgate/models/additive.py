@@ -14,6 +14,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from siftgate.functions.sqltext import sql_array
 from siftgate.sources.files import materialize
 
 FEATURE_BUCKETS = 1_024
@@ -48,7 +49,8 @@ def predict_chance(rows: DataFrame, target: str, features: Sequence[str], traini
     count, positives = patterns.selectExpr("coalesce(sum(weight), 0)", "coalesce(sum(weight * label), 0)").first()
     if positives in (0, count):
         return others.select(*rows.columns, F.lit((positives + 1) / (count + 2)).alias(output))
-    outcomes = patterns.selectExpr("features", "stack(2, 1D, weight * label, 0D, weight * (1 - label)) AS (label, weight)")
+    by_outcome = "stack(2, 1D, weight * label, 0D, weight * (1 - label)) AS (label, weight)"
+    outcomes = patterns.selectExpr("features", by_outcome)
     regression = LogisticRegression(regParam=PRIOR_ROWS / count, standardization=False, weightCol="weight", tol=1e-3)
     scored = regression.fit(outcomes.where("weight > 0")).transform(others)
     return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(output))
@@ -60,8 +62,8 @@ def _split(rows: DataFrame, label: str, features: Sequence[str], training: str)
     A pattern stands for all rows with the same categories, by their mean `label` and their number as `weight`.
     That gives the same fit, and spares the solver from passing over the rows again and again.
     """
-    tokens = ", ".join(f"concat_ws(':', '{place}', CAST({feature} AS STRING))" for place, feature in enumerate(features))
-    prepared = rows.selectExpr("*", f"IF({training}, {label}, NULL) AS label", f"array({tokens}) AS tokens")
+    tokens = sql_array(f"concat_ws(':', '{place}', string({feature}))" for place, feature in enumerate(features))
+    prepared = rows.selectExpr("*", f"IF({training}, {label}, NULL) AS label", f"{tokens} AS tokens")
     prepared = materialize(prepared, "model-rows")
     examples = prepared.where("label IS NOT NULL").groupBy("tokens")
     patterns = materialize(examples.agg(F.avg("label").alias("label"), F.count("*").alias("weight")), "model-patterns")

@@ -47,7 +47,7 @@ def predict_quarantine_risk(spark: SparkSession, data_dir: str, cutoff: date = d
 
 
 def suggest_plan_days(spark: SparkSession, data_dir: str, cutoff: date = defaults.TRAINING_CUTOFF) -> DataFrame:
-    """A planned duration, learned from kind of work and budget, for recent projects and for those without a sound one."""
+    """A planned duration, learned from kind of work and budget, for recent projects and those without a sound one."""
     warehouse = Warehouse.from_parquet(spark, data_dir)
     projects = current(warehouse, PROJECT, [CREATED, "planday", "investbudgetamount", "activitytypeid"])
     features = ["activitytypeid", f"(activitytypeid, {_band('investbudgetamount', 2)})"]
@@ -59,12 +59,14 @@ def suggest_plan_days(spark: SparkSession, data_dir: str, cutoff: date = default
 
 def unusual_budget_amounts(spark: SparkSession, data_dir: str, cutoff: date = defaults.TRAINING_CUTOFF) -> DataFrame:
     """The budget expected of each recent project, flagging those that are so far off as to suggest a slip of units."""
+    warehouse = Warehouse.from_parquet(spark, data_dir)
     traits = ["activitytypeid", "responsibleunitid", "responsibleprovinceid"]
-    projects = current(Warehouse.from_parquet(spark, data_dir), PROJECT, [CREATED, "planday", "investbudgetamount", *traits])
-    projects = projects.where(f"{finite('investbudgetamount')} > 0")
+    projects = current(warehouse, PROJECT, [CREATED, "planday", "investbudgetamount", *traits])
+    funded = projects.where(f"{finite('investbudgetamount')} > 0")
     features = [*traits, f"(activitytypeid, {_band('planday', 4)})"]
+    predicted = predict_positive(funded, "investbudgetamount", features, _created_before(cutoff), "expected_amount")
     amounts = "investbudgetamount, expected_amount"
-    return predict_positive(projects, "investbudgetamount", features, _created_before(cutoff), "expected_amount").selectExpr(
+    return predicted.selectExpr(
         PROJECT.key,
         "investbudgetamount",
         "expected_amount",

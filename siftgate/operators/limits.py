@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from siftgate.functions import coercion
-from siftgate.functions.sqltext import literal, quoted
+from siftgate.functions.sqltext import quoted, sql_array, text_array
 from siftgate.functions.text import trimmed
 
 BREACHES = "_breaches"
@@ -20,16 +20,17 @@ def limit_breaches(table: DataFrame, types: Mapping[str, str], text_limits: Mapp
     alike = defaultdict(list)
     for name, stored in table.dtypes:
         declared = types.get(name)
-        if declared == "float" or (declared == "int" and stored != "int") or (declared == "string" and name in text_limits):
+        can_breach = {"string": name in text_limits, "int": stored != "int", "float": True}.get(declared)
+        if can_breach:
             alike[declared, stored, text_limits.get(name)].append(name)
 
     suspicions, lists = ["false"], [_NO_BREACHES]
     for (declared, stored, limit), names in alike.items():
-        suspicions.append(_may_breach(list(map(quoted, names)), declared, stored, limit))
+        values = list(map(quoted, names))
         violation, condition, length = _breach("v", declared, stored, limit)
-        name = f"array({', '.join(map(literal, names))})[i]"
-        breach = f"named_struct('column_name', {name}, 'violation', '{violation}', 'text_length', {length})"
-        lists.append(f"transform(array({', '.join(map(quoted, names))}), (v, i) -> IF({condition}, {breach}, NULL))")
+        breach = f"struct({text_array(names)}[i] AS column_name, '{violation}' AS violation, {length} AS text_length)"
+        suspicions.append(_may_breach(values, declared, stored, limit))
+        lists.append(f"transform({sql_array(values)}, (v, i) -> IF({condition}, {breach}, NULL))")
     return f"IF({' OR '.join(suspicions)}, array_compact(concat({', '.join(lists)})), {_NO_BREACHES})"
 
 

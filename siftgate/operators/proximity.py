@@ -41,7 +41,7 @@ def neighbours_within(points: DataFrame, metres: float) -> DataFrame:
     site_of_place = sites.selectExpr("struct(lat, lon) AS site_place", "site AS own_site", "points")
     placed = join_many_to_one(points, site_of_place, "place", "site_place", "inner")
     # A site is named after its smallest id, so the point with that id needs the second smallest.
-    runners_up = placed.where("id <> own_site").groupBy(F.col("own_site").alias("site")).agg(F.min("id").alias("second"))
+    runners_up = placed.where("id <> own_site").groupBy("own_site").min("id").toDF("site", "second")
     surroundings = surroundings.where("neighbours > 0").join(runners_up, "site", "left")
     return join_many_to_one(placed, surroundings, "own_site", "site", "inner").selectExpr(
         "id",
@@ -85,8 +85,12 @@ def _sightings(sites: DataFrame, metres: float) -> DataFrame:
         visits = materialize(_visits(probes, crowds, chord), "crowd-visits")
         sightings.append(_compare(probes, members.join(crowds, "cell", "left_anti"), metres, reach))
         sightings.append(visits.where("whole AND NOT counted").select("site", "points", "other_site"))
-        searches = visits.where("NOT (whole OR counted) OR may_be_nearest")
-        searches = searches.withColumn("counted", F.expr("whole OR counted"))
+        searches = visits.where("near <= radius").selectExpr(
+            *_SITE,
+            "whole OR counted AS counted",
+            *(f"greatest(min_{axis}, least({axis} - radius, max_{axis})) AS min_{axis}" for axis in _AXES),
+            *(f"least(max_{axis}, greatest({axis} + radius, min_{axis})) AS max_{axis}" for axis in _AXES),
+        )
         members = members.join(crowds, "cell", "left_semi")
         # Sides are powers of two, so that each finer cell lies within exactly one coarser cell.
         side = 2.0 ** (math.ceil(math.log2(widest)) - 1)
@@ -101,42 +105,48 @@ def _probes(searches: DataFrame, side: float) -> DataFrame:
 
 
 def _crowded_cells(members: DataFrame) -> DataFrame:
-    """Cells that hold many sites and can still be divided, with their totals and bounding boxes."""
+    """Cells that hold many sites and can still be divided, with their totals, bounding box and first site."""
     bounds = [F.expr(f"{end}({axis}) AS {end}_{axis}") for axis in _AXES for end in ("min", "max")]
+    first = [F.min("site").alias("other_site"), *(F.min_by(axis, "site").alias(f"other_{axis}") for axis in _AXES)]
     return (
         members.groupBy("cell")
-        .agg(F.count("*").alias("sites"), F.sum("points").alias("points"), F.min("site").alias("other_site"), *bounds)
+        .agg(F.count("*").alias("sites"), F.sum("points").alias("points"), *first, *bounds)
         .withColumn("width", F.expr("greatest(max_x - min_x, max_y - min_y, max_z - min_z)"))
         .where(f"sites > {MAX_SITES_PER_CELL} AND width > {_MARGIN_METRES / 10}")
     )
 
 
 def _visits(probes: DataFrame, crowds: DataFrame, chord: float) -> DataFrame:
-    """Pairs of a site and a crowded cell in its reach, judged by the cell's nearest and farthest corner."""
-    near = " + ".join(f"pow(greatest(min_{axis} - {axis}, {axis} - max_{axis}, 0D), 2)" for axis in _AXES)
-    far = " + ".join(f"pow(greatest({axis} - min_{axis}, max_{axis} - {axis}), 2)" for axis in _AXES)
+    """Pairs of a site and a crowded cell in its reach.
+
+    `whole` says that all of the cell is in reach, and `radius` how far the site must still search within it.
+    """
+    near = _length("greatest(min_{0} - {0}, {0} - max_{0}, 0D)")
+    far = _length("greatest({0} - min_{0}, max_{0} - {0})")
+    # The nearest neighbour is no farther than any cell's first site or, if that is the site itself, its far corner.
+    nearest_at_most = f"min(IF(other_site = site, far, {_length('{0} - other_{0}')})) OVER (PARTITION BY site)"
     return (
         probes.join(crowds, "cell")
-        .selectExpr("*", f"sqrt({near}) - {_MARGIN_METRES} AS near", f"sqrt({far}) + {_MARGIN_METRES} AS far")
-        .where(f"near <= {chord}D")
-        .selectExpr(
-            "* EXCEPT (cell, sites, width, near, far)",
-            # The site that gives a cell its smallest id must look inside for the next smallest.
-            f"far <= {chord}D AND other_site <> site AS whole",
-            # A crowded cell holds another site, so the nearest one is no farther than any such cell's far corner.
-            "near <= min(far) OVER (PARTITION BY site) AS may_be_nearest",
-        )
+        .selectExpr("*", f"{near} AS near", f"{far} + {_MARGIN_METRES} AS far")
+        .where(f"near <= {chord + _MARGIN_METRES}D")
+        # The site that gives a cell its smallest id must look inside for the next smallest.
+        .selectExpr("*", f"far <= {chord}D AND other_site <> site AS whole", f"{nearest_at_most} AS bound")
+        .selectExpr("*", f"IF(whole OR counted, bound, {chord}D) + {_MARGIN_METRES} AS radius")
     )
 
 
+def _length(offset: str) -> str:
+    """The length of a vector, given its component along the axis `{0}`."""
+    return f"sqrt({' + '.join(f'({offset}) * ({offset})'.format(axis) for axis in _AXES)})"
+
+
 def _compare(probes: DataFrame, members: DataFrame, metres: float, reach: float) -> DataFrame:
     """Measure from each probing site to the few sites of the probed cell."""
     others = members.selectExpr("cell", "points", *(f"{name} AS other_{name}" for name in _SITE))
-    squared_chord = " + ".join(f"({axis} - other_{axis}) * ({axis} - other_{axis})" for axis in _AXES)
     distance = great_circle_metres("lat", "lon", "other_lat", "other_lon")
     return (
         probes.join(others, "cell")
-        .where(f"{squared_chord} <= {reach**2}D AND {distance} <= {metres}D")
+        .where(f"{_length('{0} - other_{0}')} <= {reach}D AND {distance} <= {metres}D")
         .selectExpr(
             "site",
             "IF(counted, 0L, points) AS points",

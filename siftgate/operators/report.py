@@ -29,7 +29,7 @@ def rule_report(rows: DataFrame, key: str, rules: Sequence[ReportRule]) -> DataF
         F.struct(
             F.lit(rule.name).alias("businessrulename"),
             F.lit(rule.field).alias("errorfield"),
-            (F.lit(rule.message) if isinstance(rule.message, str) else F.mode(rule.message, True)).alias("errordescription"),
+            _commonest(rule.message).alias("errordescription"),
             rule.recordcount.cast("bigint").alias("recordcount"),
         )
         for rule in rules
@@ -43,3 +43,7 @@ def sort_rule_report(report: DataFrame) -> DataFrame:
     """The report with its identifying columns first, and ordered by them with nulls last."""
     others = [name for name in report.columns if name not in REPORT_KEY]
     return report.select(*REPORT_KEY, *others).orderBy(*map(F.asc_nulls_last, REPORT_KEY))
+
+
+def _commonest(message: str | Column) -> Column:
+    return F.lit(message) if isinstance(message, str) else F.mode(message, deterministic=True)

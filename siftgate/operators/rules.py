@@ -104,9 +104,10 @@ def rule_reference_exists(reference: str, found_key: str) -> Column:
     return fails_if(F.col(reference).isNotNull() & F.col(found_key).isNull())
 
 
-def rule_cross_table(column: str, related_column: str, found_key: str) -> Column:
-    """Fails if a related row was found and holds another value; two nulls agree."""
-    return fails_if(F.col(found_key).isNotNull() & ~F.col(column).eqNullSafe(F.col(related_column)))
+def rule_cross_table(column: str, link_prefix: str, link_key: str) -> Column:
+    """Fails if the link found a row that has another value in the same column; two nulls agree."""
+    was_found = F.col(f"{link_prefix}_{link_key}").isNotNull()
+    return fails_if(was_found & ~F.col(column).eqNullSafe(F.col(f"{link_prefix}_{column}")))
 
 
 def _select_results(rule: SqlRule, position: int) -> str:

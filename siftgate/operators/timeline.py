@@ -6,6 +6,7 @@ and edge values across. The sample only balances the work: any cuts give the sam
 """
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,11 +14,19 @@ from pyspark.sql import functions as F
 from siftgate.functions.sqltext import literal
 
 MIN_ROWS_TO_SLICE = 50_000
-MAX_SLICES = 4_096
+MAX_PARTITIONS = 1_024
 SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 16
 
 
+class _Cuts(NamedTuple):
+    """The sorted cut points as a constant array, their number, and the condition that a row's key has any."""
+
+    array: str
+    size: int
+    is_hot: str
+
+
 class Timeline:
     """Rows that are grouped by `key` and ordered, without ties, by the non-null `order` columns.
 
@@ -28,7 +37,16 @@ class Timeline:
     def __init__(self, shape: DataFrame, key: str, order: Sequence[str]) -> None:
         self.key = key
         self.order = ", ".join(order)
-        self._slice = self._slice_expression(shape.select(key, *order))
+        self._cuts = self._find_cuts(shape.select(key, *order))
+
+    def with_slices(self, rows: DataFrame) -> DataFrame:
+        """Add `_slice`: for the rows of hot keys, the number of cuts up to them, found by binary search."""
+        if self._cuts is None:
+            return rows.selectExpr("*", "int(NULL) AS _slice")
+        steps = ", ".join(str(2**power) for power in reversed(range(self._cuts.size.bit_length())))
+        is_passed = f"get({self._cuts.array}, place + step - 1) <= struct({self.key}, {self.order})"
+        search = f"aggregate(array({steps}), 0, (place, step) -> IF({is_passed}, place + step, place))"
+        return rows.selectExpr("*", f"IF({self._cuts.is_hot}, {search}, NULL) AS _slice")
 
     def scan(
         self,
@@ -46,19 +64,18 @@ class Timeline:
             following: Its first non-null value after this row.
         """
         totals, previous, following = totals or {}, previous or {}, following or {}
-        group = self.key if self._slice is None else f"{self.key}, _slice"
+        group = self.key if self._cuts is None else f"{self.key}, _slice"
         window = f"PARTITION BY {group} ORDER BY {self.order}"
         scanned = [
             *(f"sum({value}) OVER ({window} ROWS UNBOUNDED PRECEDING) AS {name}" for name, value in totals.items()),
             *(f"lag({value}) IGNORE NULLS OVER ({window}) AS {name}" for name, value in previous.items()),
             *(f"lead({value}) IGNORE NULLS OVER ({window}) AS {name}" for name, value in following.items()),
         ]
-        if self._slice is None:
+        if self._cuts is None:
             return rows.selectExpr("*", *scanned)
 
-        hot, slice_number = self._slice
-        within = rows.selectExpr("*", f"IF({hot}, {slice_number}, NULL) AS _slice").selectExpr("*", *scanned)
-        hot_rows = rows.where(hot).selectExpr("*", f"{slice_number} AS _slice")
+        within = self.with_slices(rows).selectExpr("*", *scanned)
+        hot_rows = self.with_slices(rows.where(self._cuts.is_hot))
         # There is one carry row per slice, and the number of slices is bounded by the size of the sample.
         carry = F.broadcast(self._carry(hot_rows, totals, previous, following))
         added = [*totals, *previous, *following]
@@ -89,28 +106,26 @@ class Timeline:
         ]
         return summaries.selectExpr(self.key, "_slice", f"struct({', '.join(carried)}) AS _carry")
 
-    def _slice_expression(self, positions: DataFrame) -> tuple[str, str] | None:
-        """Expressions for whether a row's key is hot and for the row's slice; None if no key is hot."""
+    def _find_cuts(self, positions: DataFrame) -> _Cuts | None:
+        """Evenly spaced sample points of each key that alone would overfill an average shuffle partition."""
         total = positions.count()
         if total < MIN_ROWS_TO_SLICE:
             return None
-        partitions = int(positions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        size = min(partitions * SLICES_PER_PARTITION, MAX_SLICES) * SAMPLES_PER_SLICE
-        position = f"struct({self.key}, {self.order})"
-        ranked = positions.sample(min(1.0, size / total), seed=0).dropna().selectExpr(
-            f"{position} AS cut",
+        partitions = min(int(positions.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_PARTITIONS)
+        size = min(partitions * SLICES_PER_PARTITION * SAMPLES_PER_SLICE, total)
+        sample = positions.sample(size / total, seed=0).dropna()
+        ranked = sample.selectExpr(
+            f"struct({self.key}, {self.order}) AS cut",
             f"count(*) OVER (PARTITION BY {self.key}) AS samples",
             f"row_number() OVER (PARTITION BY {self.key} ORDER BY {self.order}) DIV {SAMPLES_PER_SLICE} AS slice",
         )
-        # A key is hot if it alone would fill more than an average shuffle partition.
-        hot = ranked.where(f"samples * {min(partitions, MAX_SLICES // SLICES_PER_PARTITION)} > {min(size, total)}")
-        first_of_slices = hot.groupBy(f"cut.{self.key}", "slice").agg(F.min("cut").alias("cut"))
-        found = first_of_slices.selectExpr("count(*) AS size", "to_json(collect_list(cut)) AS cuts").first()
-        if not found.size:
+        slices = ranked.where(f"samples * {partitions} > {size}").groupBy(f"cut.{self.key}", "slice")
+        cuts = slices.agg(F.min("cut").alias("cut"))
+        count, as_json, keys = cuts.selectExpr(
+            "count(*)", "to_json(collect_list(cut))", f"collect_set(string({self.key}))"
+        ).first()
+        if not count:
             return None
-
-        # The cuts fold to a constant array, in which each row of a hot key finds its place by binary search.
-        cuts = f"sort_array(from_json({literal(found.cuts)}, 'array<{positions.schema.simpleString()}>'))"
-        steps = ", ".join(str(2**power) for power in reversed(range(found.size.bit_length())))
-        advance = f"(place, step) -> IF(get({cuts}, place + step - 1) <= {position}, place + step, place)"
-        return f"array_contains(array_distinct({cuts}.{self.key}), {self.key})", f"aggregate(array({steps}), 0, {advance})"
+        array = f"sort_array(from_json({literal(as_json)}, 'array<{positions.schema.simpleString()}>'))"
+        hot_keys = ", ".join(f"CAST({literal(key)} AS {positions.dtypes[0][1]})" for key in keys)
+        return _Cuts(array, count, f"{self.key} IN ({hot_keys})")

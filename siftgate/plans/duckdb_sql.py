@@ -127,7 +127,9 @@ def _expiry(routed: str, summary: str, this_month: str) -> str:
         WHERE IF(routed_to = 'good', (flag AND ({recent} OR {manual})) IS NOT FALSE, flag IS NOT TRUE)"""
 
 
-def _run(entity: str, at: str = "2026-02-05 01:00:00", window: tuple[str, str] | None = None, *, reprocess=False) -> str:
+def _run(
+    entity: str, at: str = "2026-02-05 01:00:00", window: tuple[str, str] | None = None, *, reprocess: bool = False
+) -> str:
     """A WITH clause for one run, manual if it has a window: `staged`, `verdicts`, `summary`, `ledger`, `routed`."""
     this_month = f"DATE '{at[:7]}-01'"
     last_month = (f"CAST({this_month} - INTERVAL 1 MONTH AS DATE)", f"{this_month} - 1")
@@ -189,6 +191,8 @@ RESUME_INTERRUPTED_RUN = _run("project", reprocess=True) + "FROM whole_summary"
 
 CATALOG_RULE_RESULTS = _run("project") + "SELECT uid, rule_id, recordcount, recordstatus FROM results"
 
+REQUEST_RULE_RESULTS = _run("request") + "SELECT uid, rule_id, recordcount, recordstatus FROM results"
+
 REPROCESS_RULE_RESULTS = _run("project", reprocess=True) + "SELECT uid, rule_id, recordcount, recordstatus FROM results"
 
 PROJECT_REPROCESS_RUN = f"""{_run("project", reprocess=True)}
@@ -256,7 +260,8 @@ CATCH_UP_MISSED_MONTHS = f"""
                             WHERE table_name = 'project' AND trigger_type = 'scheduled')),
     staged AS (
         SELECT *, IF({touches("month_start", "last_day(month_start)")}, 'DM', 'NA') AS recordstatus
-        FROM ({RECORDS["project"]}) JOIN runs ON {touches("month_start", "last_day(month_start)")} OR {touches(*_JANUARY)}),
+        FROM ({RECORDS["project"]}) JOIN runs
+            ON {touches("month_start", "last_day(month_start)")} OR {touches(*_JANUARY)}),
     {checking("project")},
     entries AS (SELECT '' AS written_by, * FROM rule_ledger
                 UNION ALL SELECT trigger_id, uid, rule_id, recordcount FROM results),
@@ -299,7 +304,8 @@ CONFORM_DECLARED_TYPES = f"""
 
 CLEAN_FREE_TEXT = f"""
     SELECT column_name, count(raw) AS filled_before, count(tidy) AS filled_after,
-           count(*) FILTER (tidy <> raw) AS trimmed_values, CAST(coalesce(sum(length(tidy)), 0) AS BIGINT) AS chars_after
+           count(*) FILTER (tidy <> raw) AS trimmed_values,
+           CAST(coalesce(sum(length(tidy)), 0) AS BIGINT) AS chars_after
     FROM (DESCRIBE request_history)
     LEFT JOIN (SELECT *, {clean("raw")} AS tidy
                FROM (UNPIVOT (SELECT CAST(COLUMNS(*) AS VARCHAR) FROM request_history)
@@ -307,28 +313,31 @@ CLEAN_FREE_TEXT = f"""
     WHERE column_type = 'VARCHAR' GROUP BY ALL"""
 
 
-def _geometry_values(table: str, key: str, columns: str) -> str:
+def _geometry_values(table: str, key: str, sites: str) -> str:
+    columns = f"{sites}, startlocation, endlocation, polygon"
     rows = f"(SELECT {key}, updateddate, {columns} FROM {table} WHERE {key} IS NOT NULL)"
     return f"(UNPIVOT {rows} ON {columns} INTO NAME column_name VALUE raw)"
 
 
+_PROJECT_GEOMETRY = _geometry_values("project_history", "projectid", "sitelocation")
+_REQUEST_GEOMETRY = _geometry_values("request_history", "budgetrequestid", "siteposition, integrationposition")
+
 DECODE_GEOMETRY_POINTS = f"""
     SELECT projectid, updateddate, column_name, IF(is_point, lat, NULL) AS lat, IF(is_point, lon, NULL) AS lon,
            IF(is_point, ewkb, NULL) AS ewkb
-    FROM {with_coordinates(
-        _geometry_values("project_history", "projectid", "sitelocation, startlocation, endlocation, polygon"), "raw")}"""
+    FROM {with_coordinates(_PROJECT_GEOMETRY, "raw")}"""
 
 NORMALIZE_GEOMETRY_HEX = f"""
     SELECT budgetrequestid, updateddate, column_name, IF(bare ^@ 'e6100000', bare[9:], bare) AS normalized_hex
-    FROM (SELECT *, replace(lower(raw), '0x', '') AS bare FROM {_geometry_values(
-        "request_history", "budgetrequestid", "siteposition, integrationposition, startlocation, endlocation, polygon")})"""
+    FROM (SELECT *, replace(lower(raw), '0x', '') AS bare FROM {_REQUEST_GEOMETRY})"""
 
 UPSERT_CURRENT_REQUESTS = f"""
     WITH stored AS (FROM request_history WHERE (coalesce(updateddate, createddate) >= '2026-01-01') IS NOT TRUE),
     batch AS (FROM request_history WHERE coalesce(updateddate, createddate) >= '2026-01-01')
     SELECT budgetrequestid, merge_action, createddate, updateddate, projectid, budgetrequested, approvedbudgetamount,
            isdeleted
-    FROM (SELECT *, 'kept' AS merge_action FROM {latest("stored", "budgetrequestid")} ANTI JOIN batch USING (budgetrequestid)
+    FROM (SELECT *, 'kept' AS merge_action FROM {latest("stored", "budgetrequestid")} ANTI JOIN batch
+        USING (budgetrequestid)
           UNION ALL
           SELECT *, IF(budgetrequestid IN (SELECT budgetrequestid FROM stored), 'updated', 'inserted')
           FROM {latest("batch", "budgetrequestid")})"""

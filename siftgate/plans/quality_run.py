@@ -41,14 +41,18 @@ def run_quality_job(warehouse: Warehouse, store: StateStore, entities: Iterable[
 
 
 def preview_rule_results(
-    warehouse: Warehouse, entity: Entity, run: Run, reprocess_keys: DataFrame | None = None
+    warehouse: Warehouse,
+    entity: Entity,
+    run: Run,
+    reprocess_keys: DataFrame | None = None,
+    rules: Sequence[SqlRule] | None = None,
 ) -> DataFrame:
-    """The rule results that a run would give, without touching any state.
+    """The results that a run would give for the `rules`, by default the live ones, without touching any state.
 
     Nothing is routed, so columns that no rule reads are left out of the staged copy.
     """
     warehouse.open(["rule_catalog", *entity.source_tables])
-    rules = load_rules(warehouse["rule_catalog"], entity.name)
+    rules = rules or load_rules(warehouse["rule_catalog"], entity.name)
     needed = columns_read(rules, warehouse[entity.source].columns)
     records = select_records(entity, warehouse, run, reprocess_keys, needed)
     staged = materialize(conform_records(entity, records), "rule-preview")

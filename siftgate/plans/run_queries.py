@@ -4,7 +4,6 @@ Every call works on a new state store in the shared folder, which opens with the
 unless said otherwise. To run against a lasting store, use `run_quality_job` or the command line.
 """
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,27 +37,27 @@ _ROUTED_COLUMNS = (CREATED, UPDATED, "flag", "errordescriptions")
 
 def project_monthly_run(spark: SparkSession, data_dir: str, run: Run = defaults.MONTHLY_RUN) -> DataFrame:
     """Stage, check, route and expire last month's projects; returns the run's summary rows."""
-    return _summary_of(_run_job(spark, data_dir, [PROJECT], run), PROJECT, run)
+    return _summary_of(_run_job(spark, data_dir, PROJECT, run), PROJECT, run)
 
 
 def request_monthly_run(spark: SparkSession, data_dir: str, run: Run = defaults.MONTHLY_RUN) -> DataFrame:
     """The monthly job for budget requests; returns all that is in good and bad afterwards."""
-    return _good_and_bad(_run_job(spark, data_dir, [REQUEST], run), REQUEST)
+    return _good_and_bad(_run_job(spark, data_dir, REQUEST, run), REQUEST)
 
 
 def project_backfill_run(spark: SparkSession, data_dir: str, run: Run = defaults.BACKFILL_RUN) -> DataFrame:
     """Check the projects of a past range by hand; returns good and bad, where that range is now safe from expiry."""
-    return _good_and_bad(_run_job(spark, data_dir, [PROJECT], run), PROJECT)
+    return _good_and_bad(_run_job(spark, data_dir, PROJECT, run), PROJECT)
 
 
 def request_backfill_run(spark: SparkSession, data_dir: str, run: Run = defaults.REPROCESS_BACKFILL_RUN) -> DataFrame:
     """Backfill requests and recheck their quarantine; returns the summary, which counts the two apart."""
-    return _summary_of(_run_job(spark, data_dir, [REQUEST], run), REQUEST, run)
+    return _summary_of(_run_job(spark, data_dir, REQUEST, run), REQUEST, run)
 
 
 def request_reprocess_run(spark: SparkSession, data_dir: str, run: Run = defaults.REPROCESS_RUN) -> DataFrame:
     """Recheck quarantined requests along with last month's; returns the ledger of failures still open."""
-    return _run_job(spark, data_dir, [REQUEST], run).read(LEDGER)
+    return _run_job(spark, data_dir, REQUEST, run).read(LEDGER)
 
 
 def project_reprocess_run(spark: SparkSession, data_dir: str, run: Run = defaults.REPROCESS_RUN) -> DataFrame:
@@ -89,7 +88,10 @@ def project_reprocess_run(spark: SparkSession, data_dir: str, run: Run = default
 
 def all_entities_run(spark: SparkSession, data_dir: str, run: Run = defaults.MONTHLY_RUN) -> DataFrame:
     """Run projects and requests over one ledger and summary; returns the stored rows counted by store and scope."""
-    state = _run_job(spark, data_dir, [PROJECT, REQUEST], run).snapshot()
+    warehouse = Warehouse.from_parquet(spark, data_dir)
+    store = scratch_store(spark, warehouse)
+    run_quality_job(warehouse, store, [PROJECT, REQUEST], run)
+    state = store.snapshot()
     summary = state.read(SUMMARY).selectExpr(f"'{SUMMARY}' AS store", "table_name AS scope")
     rows = stored_keys(state).drop("uid").unionByName(summary)
     return rows.groupBy("store", "scope").agg(F.count("*").alias("row_count"))
@@ -119,7 +121,7 @@ def resume_interrupted_run(spark: SparkSession, data_dir: str, run: Run = defaul
 
 
 def catch_up_missed_months(spark: SparkSession, data_dir: str, at: datetime = defaults.CATCH_UP_TIME) -> DataFrame:
-    """Backfill each month that the project schedule skipped; returns each run's counts and the ledger's size after it."""
+    """Backfill each month that the project schedule skipped; returns the counts and ledger size after each."""
     warehouse = Warehouse.from_parquet(spark, data_dir)
     store = scratch_store(spark, warehouse, [PROJECT.name])
     columns = ["ingest_start_date AS month_start", "trigger_id", "goodcount", "badcount"]
@@ -167,7 +169,8 @@ def onboard_payment_entity(spark: SparkSession, data_dir: str, run: Run = defaul
     """The first run of payments, which have a declaration but no code of their own; returns the routed payments."""
     store = scratch_store(spark)
     run_quality_job(Warehouse.from_parquet(spark, data_dir), store, [PAYMENT], run)
-    staged_columns, verdict_columns = ["projectid", "project_projectid", "duplicatedcount"], ["flag", "errordescriptions"]
+    staged_columns = ["projectid", "project_projectid", "duplicatedcount"]
+    verdict_columns = ["flag", "errordescriptions"]
     routed = routed_rows(store.snapshot(), PAYMENT, [*staged_columns, *verdict_columns])
     return routed.select(PAYMENT.key, *staged_columns, "routed_to", *verdict_columns)
 
@@ -189,10 +192,10 @@ def retention_run(
     return stored_keys(store.snapshot())
 
 
-def _run_job(spark: SparkSession, data_dir: str, entities: Sequence[Entity], run: Run) -> StateStore:
+def _run_job(spark: SparkSession, data_dir: str, entity: Entity, run: Run) -> StateStore:
     warehouse = Warehouse.from_parquet(spark, data_dir)
-    store = scratch_store(spark, warehouse, [entity.name for entity in entities])
-    run_quality_job(warehouse, store, entities, run)
+    store = scratch_store(spark, warehouse, [entity.name])
+    run_quality_job(warehouse, store, [entity], run)
     return store
 
 

@@ -14,6 +14,7 @@ from siftgate.functions.text import trimmed
 log = logging.getLogger(__name__)
 
 LIVE_PREFIX = "dq.main.staging."
+SANDBOX_PREFIX = "dq.main.sandbox."
 MAX_RULES_PER_TABLE = 5_000
 USABLE, NO_SQL, NO_MARKERS = "usable", "no_sql", "no_markers"
 
@@ -76,8 +77,14 @@ def warn_about_unmarked(cores: DataFrame) -> None:
 
 
 def load_rules(pages: DataFrame, table_name: str) -> list[SqlRule]:
-    """The live rules of one table from all its pages, in catalog order."""
-    table_fqn = LIVE_PREFIX + table_name
+    """The live rules of one entity. Having none is an error, since nothing would be checked."""
+    if rules := read_rules(pages, LIVE_PREFIX + table_name):
+        return rules
+    raise RuleError(f"the catalog has no usable rule for {LIVE_PREFIX}{table_name}")
+
+
+def read_rules(pages: DataFrame, table_fqn: str) -> list[SqlRule]:
+    """The usable rules from all pages of one table, in catalog order."""
     cores = extract_rule_cores(scan_rule_catalog(pages.where(F.col("table_fqn") == table_fqn)))
     cases = with_stated_rule_id(cores).orderBy("page_id", "case_no").take(MAX_RULES_PER_TABLE + 1)
     if len(cases) > MAX_RULES_PER_TABLE:
@@ -86,8 +93,6 @@ def load_rules(pages: DataFrame, table_name: str) -> list[SqlRule]:
         if case.outcome == NO_MARKERS:
             _warn_unmarked(table_fqn, case.case_name)
     rules = [SqlRule(case.case_name, case.core_sql, case.rule_id) for case in cases if case.outcome == USABLE]
-    if not rules:
-        raise RuleError(f"the catalog has no usable rule for {table_fqn}")
     stated_ids = [rule.rule_id for rule in rules if rule.rule_id is not None]
     if shared := sorted({rule_id for rule_id in stated_ids if stated_ids.count(rule_id) > 1}):
         raise RuleError(f"several rules of {table_fqn} share the id {', '.join(shared)}")

@@ -1,7 +1,7 @@
 """Write-once folders on the cluster's shared file system.
 
 A folder is filled under a hidden name and then renamed, so it is seen whole or not at all. Like Structured
-Streaming's checkpoints, this needs a file system with atomic renames. Nothing is overwritten or deleted.
+Streaming's checkpoints, this needs a file system with atomic renames. Nothing is ever overwritten.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from siftgate.errors import StateError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SCRATCH_NAME = f"siftgate-{uuid4().hex}"
+
 
 class Folder:
     """A path on any file system that Spark can reach."""
@@ -94,15 +96,16 @@ class Folder:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
-    """A new folder under the one that the cluster shares for checkpoints."""
-    context = spark.sparkContext
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not shared:
-        if not context.master.startswith("local"):
-            raise StateError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="siftgate-"))
-        shared = context.getCheckpointDir()
-    return Folder(spark, shared) / f"siftgate-{context.applicationId}" / f"{purpose}-{uuid4().hex}"
+    """A new folder for intermediate tables, which lasts as long as the application.
+
+    All of them lie in one randomly named folder that this process makes where the cluster shares checkpoints.
+    """
+    own = Folder(spark, _shared_path(spark)) / _SCRATCH_NAME
+    file_system, path = own._resolve()
+    if not file_system.exists(path):
+        file_system.mkdirs(path)
+        file_system.deleteOnExit(path)
+    return own / f"{purpose}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -113,3 +116,13 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     path = scratch_folder(rows.sparkSession, purpose).path
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _shared_path(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    if configured := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
+        return configured
+    if not context.master.startswith("local"):
+        raise StateError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="siftgate-"))
+    return context.getCheckpointDir()

@@ -39,44 +39,57 @@ class KeyedTable:
         A batch that was applied before changes nothing. Rows that match `delete_where` remove their key.
         Only `columns` are stored, so that the condition may use others.
         """
-        changes = rows.select(*columns, F.expr(f"{batch_id}L AS _batch"), F.expr(f"({delete_where}) IS TRUE AS _deleted"))
+        marks = [F.expr(f"{batch_id}L AS _batch"), F.expr(f"({delete_where}) IS TRUE AS _deleted")]
+        changes = rows.select(*columns, *marks)
         check = partial(require_unique_keys, key=self.key, what=f"batch {batch_id}") if self.check_keys else None
         stored = self._part(_CHANGES, batch_id).write_table(changes, check)
-        if len(parts := self._parts_through(batch_id)) > self.compact_every:
-            self._part(_WHOLE, batch_id).write_table(self._merge(parts))
+        whole, later = self._parts_through(batch_id)
+        if len(later) >= self.compact_every:
+            self._part(_WHOLE, batch_id).write_table(self._merge(whole, later))
         return stored.drop("_batch", "_deleted")
 
     def read(self, through: int | None = None) -> DataFrame:
         """The table as it is now, or as it was after batch `through`."""
-        parts = self._parts_through(through)
-        if not parts:
+        whole, later = self._parts_through(through)
+        if whole is None and not later:
             raise StateError(f"nothing has been written to {self.folder.path}")
-        return self._merge(parts).drop("_batch", "_deleted")
+        return self._merge(whole, later)
 
     def exists(self, through: int | None = None) -> bool:
         """Whether any batch has been applied, or any up to batch `through`."""
-        return bool(self._parts_through(through))
+        return any(self._parts_through(through))
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether this batch has been applied."""
         return self._part(_CHANGES, batch_id).exists()
 
-    def _merge(self, parts: list[Folder]) -> DataFrame:
-        rows = self.folder.spark.read.parquet(*(part.path for part in parts))
-        if len(parts) > 1:
-            # A key has at most one row in each part, so these groups are tiny whatever the data.
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_batch"))
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
-        return rows.where("NOT _deleted")
+    def _merge(self, whole: str | None, later: list[str]) -> DataFrame:
+        reader = self.folder.spark.read
+        if not later:
+            return reader.parquet(whole)
+        newest = changes = reader.parquet(*later)
+        if len(later) > 1:
+            # A key has at most one row in each batch, so these groups are tiny whatever the data.
+            age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_batch")))
+            newest = changes.withColumn("_age", age).where("_age = 1")
+        rows = newest.where("NOT _deleted").drop("_age", "_batch", "_deleted")
+        if whole is None:
+            return rows
+        # While few keys have changed, Spark broadcasts them and the bulk of the table is not shuffled.
+        earlier = reader.parquet(whole)
+        same_key = [earlier[name].eqNullSafe(changes[name]) for name in self.key]
+        return earlier.join(changes, same_key, "left_anti").unionByName(rows)
+
+    def _parts_through(self, last_batch: int | None) -> tuple[str | None, list[str]]:
+        """The paths of the newest whole copy, if there is one, and of the batches after it."""
 
-    def _parts_through(self, last_batch: int | None) -> list[Folder]:
         def batches(prefix: str) -> list[int]:
             numbers = (int(name.removeprefix(prefix)) for name in self.folder.children(prefix))
             return [number for number in numbers if last_batch is None or number <= last_batch]
 
-        whole = batches(_WHOLE)[-1:]
-        later = [number for number in batches(_CHANGES) if not whole or number > whole[0]]
-        return [self._part(_WHOLE, number) for number in whole] + [self._part(_CHANGES, number) for number in later]
+        compacted = max(batches(_WHOLE), default=-1)
+        later = [self._part(_CHANGES, number).path for number in batches(_CHANGES) if number > compacted]
+        return (self._part(_WHOLE, compacted).path if compacted >= 0 else None), later
 
     def _part(self, prefix: str, batch_id: int) -> Folder:
         return self.folder / f"{prefix}{batch_id:012d}"

@@ -64,13 +64,18 @@ class StreamJob(ABC):
         """The job's result as it is now."""
         return self.table().read()
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Process all that has arrived and stop; or, with an interval such as '5 minutes', keep running."""
+    def start(self, *streams: DataFrame, every: str | None = None, partitions: int | None = None) -> StreamingQuery:
+        """Process all that has arrived and stop; or, with an interval such as '5 minutes', keep running.
+
+        The first start fixes the number of state `partitions`, by default to the session's shuffle partitions.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.aggregate(*streams).writeStream.outputMode("update").trigger(**trigger)
         writer = writer.option("checkpointLocation", (self.root / "checkpoint").path).foreachBatch(self._on_batch)
-        unset = {name: value for name, value in _STATE_SETTINGS.items() if self.spark.conf.get(name, None) is None}
-        with scoped_settings(self.spark, unset):
+        settings = {name: self.spark.conf.get(name, None) or value for name, value in _STATE_SETTINGS.items()}
+        if partitions:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
+        with scoped_settings(self.spark, settings):
             return writer.start()
 
     def _on_batch(self, changes: DataFrame, batch_id: int) -> None:

@@ -23,7 +23,8 @@ STREAM_RULE_LEDGER = f"""
 STREAM_MONTHLY_DEFECT_COUNTS = """
     SELECT CAST(date_trunc('month', coalesce(updateddate, createddate)) AS DATE) AS month_start, requesterunit,
            count(*) AS versions, count(*) - count(budgetrequestid) AS missing_key,
-           count(*) - count(budgetrequested) AS missing_amount, count(*) FILTER (budgetrequested < 0) AS negative_amount,
+           count(*) - count(budgetrequested) AS missing_amount,
+           count(*) FILTER (budgetrequested < 0) AS negative_amount,
            count(*) FILTER (projectenddate < projectstartdate) AS reversed_dates
     FROM request_history GROUP BY ALL"""
 
@@ -32,5 +33,6 @@ STREAM_ORPHAN_REQUESTS = f"""
     FROM {REQUESTS} ANTI JOIN project_history USING (projectid) WHERE projectid IS NOT NULL"""
 
 STREAM_PAYMENT_CHAIN = f"""
-    SELECT payment_projectid AS projectid, payment_paymentid AS paymentid, source_gscodedetailid AS gscodedetailid, amount
+    SELECT payment_projectid AS projectid, payment_paymentid AS paymentid, source_gscodedetailid AS gscodedetailid,
+           amount
     FROM {PAYMENT_CHAINS}"""

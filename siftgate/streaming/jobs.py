@@ -17,7 +17,6 @@ from siftgate.plans.quality_run import judge_records
 from siftgate.plans.staging import conform_records, select_all
 from siftgate.plans.tables import STAGING
 from siftgate.sources.catalog import SqlRule, load_rules
-from siftgate.sources.files import materialize
 from siftgate.streaming.base import StreamJob
 
 
@@ -79,7 +78,7 @@ class RequestQuality(StreamJob):
     """
 
     sources = (REQUEST.source,)
-    tables = {"routed": (REQUEST.key,), STAGING: (REQUEST.key,)}
+    tables = {"routed": (REQUEST.key,), STAGING: (REQUEST.key,), "verdicts": ("uid",)}
 
     def aggregate(self, versions: DataFrame) -> DataFrame:
         return latest_packed(versions, REQUEST.key, count_duplicates=True)
@@ -90,10 +89,11 @@ class RequestQuality(StreamJob):
         results = rules.run_sql_rules(staged, REQUEST.table(STAGING), self._rules)
         if not rules.is_row_by_row(results):
             # A rule that compares records can change its verdict on keys that this batch did not touch.
-            staged = materialize(staging.read(through=batch_id), "all-staged")
+            staged = staging.read(through=batch_id)
             results = rules.run_sql_rules(staged, REQUEST.table(STAGING), self._rules)
         verdicts = judge_records(rules.filter_checked(results), self.warehouse["ref_rule"])
-        routed = join_verdict(staged, REQUEST.key, materialize(verdicts, "verdicts"))
+        verdicts = self.table("verdicts").upsert(batch_id, verdicts)
+        routed = join_verdict(staged, REQUEST.key, verdicts)
         self.table("routed").upsert(batch_id, routed.withColumn("routed_to", F.expr(f"IF(flag, '{GOOD}', '{BAD}')")))
 
     @cached_property
@@ -155,8 +155,8 @@ class PaymentChain(StreamJob):
         def lines(rows: DataFrame) -> DataFrame:
             return rows.where("NOT is_payment").selectExpr("owner AS funded", "target AS source_gscodedetailid")
 
-        refunded = join_many_to_one(payments(newest), lines(changed), "paymentid", "funded", "left_semi")
-        affected = payments(changed).union(refunded).distinct()
+        recoded = join_many_to_one(payments(newest), lines(changed), "paymentid", "funded", "left_semi")
+        affected = payments(changed).union(recoded).distinct()
         coded = join_many_to_one(affected, lines(newest), "paymentid", "funded")
         chain = join_links(coded, "projectid", [FUNDING_CODE], self.warehouse).selectExpr(
             "projectid", "paymentid", "source_gscodedetailid AS gscodedetailid", "code_amount AS amount"

@@ -1,7 +1,8 @@
-"""Feeds a job from stored tables, to fill it with the history that came before its live stream."""
+"""File streams, and running a job over stored tables as if their rows were just arriving."""
 
 import math
 import re
+from dataclasses import dataclass
 from functools import partial
 from urllib.parse import unquote
 
@@ -11,19 +12,26 @@ from pyspark.sql.types import StructType
 from siftgate.concurrency import in_parallel
 from siftgate.functions.sqltext import quoted
 from siftgate.operators.versions import leading_columns
-from siftgate.sources.files import Folder, scratch_folder
+from siftgate.sources.files import scratch_folder
 from siftgate.sources.warehouse import Warehouse, check_schema, parquet_path
 from siftgate.streaming.base import StreamJob
 
 BATCHES = 3
 
-_MIN_ROWS_PER_FILE = 20_000
+_MIN_ROWS_PER_TASK = 20_000
 _MAX_FIRST_FILES = 200
 
 
-def stream_table(spark: SparkSession, path: str, name: str, **options: str | int) -> DataFrame:
-    """The Parquet files that are in a folder, or land there later, as a stream of the named table."""
-    return check_schema(_stream_files(spark, path, spark.read.parquet(path).schema, **options), name)
+def stream_table(
+    spark: SparkSession, path: str, name: str, schema: StructType | None = None, **options: str | int
+) -> DataFrame:
+    """The Parquet files that are in a folder, or land there later, as a stream of the named table.
+
+    Without a `schema`, that of the files which are there now is used.
+    """
+    reader = spark.readStream.schema(schema or spark.read.parquet(path).schema)
+    # By default Spark ignores files that are a week older than the newest one that it has seen.
+    return check_schema(reader.options(maxFileAge="36500d", **options).parquet(path), name)
 
 
 def replay(spark: SparkSession, data_dir: str, job_type: type[StreamJob], batches: int = BATCHES) -> StreamJob:
@@ -32,41 +40,50 @@ def replay(spark: SparkSession, data_dir: str, job_type: type[StreamJob], batche
     The job is shut down after its first batch and resumed from its checkpoint, as after a deployment.
     """
     warehouse, root = Warehouse.from_parquet(spark, data_dir), scratch_folder(spark, "stream")
-    feeds = in_parallel(
-        spark, *(partial(_legs, root / "feed" / name, data_dir, name, job_type, batches) for name in job_type.sources)
-    )
-    for streams in zip(*feeds):
+    prepare = partial(_prepare_feed, spark, data_dir, job_type, batches)
+    feeds = in_parallel(spark, *(partial(prepare, name) for name in job_type.sources))
+    # Every state partition costs a store and an output file in each batch, so small tables get fewer.
+    needed = max(sum(feed.rows for feed in feeds) // _MIN_ROWS_PER_TASK, spark.sparkContext.defaultParallelism // 2, 1)
+    partitions = min(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    for first_batch_only in (True, False):
         job = job_type(spark, root.path, warehouse)
-        job.start(*streams).awaitTermination()
+        job.start(*(feed.stream(first_batch_only) for feed in feeds), partitions=partitions).awaitTermination()
     return job
 
 
-def _legs(feed: Folder, data_dir: str, name: str, job_type: type[StreamJob], batches: int) -> list[DataFrame]:
-    """Two streams over the same files: one that ends after the first batch, and one that has them all."""
-    spark, path = feed.spark, parquet_path(data_dir, name)
+@dataclass(frozen=True)
+class _Feed:
+    """A table's rows in enough `files` for all batches."""
+
+    name: str
+    path: str
+    files: DataFrame
+    rows: int
+    batches: int
+
+    def stream(self, first_batch_only: bool) -> DataFrame:
+        names = sorted(unquote(file.rpartition("/")[2]) for file in self.files.inputFiles())
+        per_batch = math.ceil(len(names) / self.batches)
+        options = {"maxFilesPerTrigger": per_batch}
+        if first_batch_only:
+            escaped = (re.sub(r"\W", r"\\\g<0>", name) for name in names[: min(per_batch, _MAX_FIRST_FILES)])
+            options["pathGlobFilter"] = "{" + ",".join(escaped) + "}"
+        return stream_table(self.files.sparkSession, self.path, self.name, self.files.schema, **options)
+
+
+def _prepare_feed(spark: SparkSession, data_dir: str, job_type: type[StreamJob], batches: int, name: str) -> _Feed:
+    """Stream the table where it lies if it has a file for each batch; otherwise deal its rows out, in order."""
+    path = parquet_path(data_dir, name)
     stored = spark.read.parquet(path)
-    files = stored.inputFiles()
-    if len(files) < batches:
-        # A file source cannot split a file between batches, so the rows are dealt into more files, in order.
-        rows = check_schema(stored, name)
-        if name in job_type.columns_used:
-            used = leading_columns(rows, job_type.columns_used[name])
-            rows = rows.selectExpr(*map(quoted, used))
-        per_batch = math.ceil(max(rows.count(), 1) / batches)
-        files_per_batch = min(spark.sparkContext.defaultParallelism, math.ceil(per_batch / _MIN_ROWS_PER_FILE))
-        rows.write.option("maxRecordsPerFile", math.ceil(per_batch / files_per_batch)).parquet(feed.path)
-        path, stored = feed.path, spark.read.schema(check_schema(stored, name).schema).parquet(feed.path)
-        files = stored.inputFiles()
-
-    per_trigger = math.ceil(len(files) / batches)
-    first_names = sorted(unquote(file.rpartition("/")[2]) for file in files)[: min(per_trigger, _MAX_FIRST_FILES)]
-    first_batch = "{" + ",".join(re.sub(r"[\\{}\[\]*?,]", r"\\\g<0>", file) for file in first_names) + "}"
-    return [
-        check_schema(_stream_files(spark, path, stored.schema, pathGlobFilter=glob, maxFilesPerTrigger=per_trigger), name)
-        for glob in (first_batch, "*")
-    ]
-
-
-def _stream_files(spark: SparkSession, path: str, schema: StructType, **options: str | int) -> DataFrame:
-    # By default Spark ignores files that are a week older than the newest one that it has seen.
-    return spark.readStream.schema(schema).options(maxFileAge="36500d", **options).parquet(path)
+    rows = stored.count()
+    if len(stored.inputFiles()) >= batches:
+        return _Feed(name, path, stored, rows, batches)
+
+    table = check_schema(stored, name)
+    used = leading_columns(table, job_type.columns_used.get(name, table.columns))
+    rows_per_batch = math.ceil(max(rows, 1) / batches)
+    files_per_batch = min(math.ceil(rows_per_batch / _MIN_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
+    copy = scratch_folder(spark, "feed").path
+    writer = table.selectExpr(*map(quoted, used)).write
+    writer.option("maxRecordsPerFile", math.ceil(rows_per_batch / files_per_batch)).parquet(copy)
+    return _Feed(name, copy, spark.read.schema(table.schema).parquet(copy), rows, batches)
