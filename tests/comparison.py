@@ -5,6 +5,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from siftgate.sources.schemas import REQUIRED_COLUMNS
 
@@ -40,3 +41,15 @@ def _same(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-11) or (math.isnan(got) and math.isnan(wanted))
     return got == wanted
+
+
+def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
+    """The rows, or some of their columns, as sorted tuples with nulls first."""
+    collected = map(tuple, (rows.select(*columns) if columns else rows).collect())
+    return sorted(collected, key=lambda row: [(value is not None, value) for value in row])
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """Run the query and return the plan that Spark ended up with."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
