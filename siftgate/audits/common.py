@@ -11,9 +11,10 @@ from siftgate.operators.verdicts import BAD, GOOD
 from siftgate.operators.versions import latest_per_key
 from siftgate.sources.warehouse import Warehouse
 
-# The entities whose earlier runs are in the exported state, by the first letter of their rule ids.
-ENTITY_OF_RULE_PREFIX = {"P": PROJECT, "R": REQUEST}
-ROUTED_ENTITIES = tuple(ENTITY_OF_RULE_PREFIX.values())
+# The entities whose earlier runs are in the exported state.
+ROUTED_ENTITIES = (PROJECT, REQUEST)
+# In the ledger, only the first letter of a rule id tells which entity a uid belongs to.
+ENTITY_OF_RULE = f"CASE left(rule_id, 1) WHEN 'P' THEN '{PROJECT.name}' WHEN 'R' THEN '{REQUEST.name}' END"
 
 
 def current(warehouse: Warehouse, entity: Entity, columns: Sequence[str] | None = None) -> DataFrame:
@@ -39,11 +40,10 @@ def with_quarantined(rows: DataFrame, warehouse: Warehouse, entity: Entity) -> D
 
 def open_failures(warehouse: Warehouse) -> DataFrame:
     """`table_name`, `uid` and `rule_id` of the ledger's open entries for projects and requests."""
-    names = ", ".join(f"'{prefix}', '{entity.name}'" for prefix, entity in ENTITY_OF_RULE_PREFIX.items())
     return (
         warehouse["rule_ledger"]
         .where("recordcount > 0")
-        .selectExpr(f"decode(left(rule_id, 1), {names}) AS table_name", "uid", "rule_id")
+        .selectExpr(f"{ENTITY_OF_RULE} AS table_name", "uid", "rule_id")
         .where("table_name IS NOT NULL")
     )
 

@@ -21,9 +21,10 @@ _PROBLEMS = {
     "in_both": "in_good AND in_bad",
     "good_with_failure": "in_good AND open_failures > 0",
     "bad_without_failure": "in_bad AND open_failures = 0",
-    "failure_not_routed": "NOT (in_good OR in_bad)",
+    "failure_not_routed": "open_failures > 0 AND NOT (in_good OR in_bad)",
     "wrong_flag": "wrong_flag",
 }
+_WRONG_FLAG = f"CASE routed_to WHEN '{GOOD}' THEN flag IS NOT TRUE WHEN '{BAD}' THEN flag IS NOT FALSE END"
 
 
 def quarantine_aging(spark: SparkSession, data_dir: str, as_of: date = defaults.AS_OF) -> DataFrame:
@@ -55,7 +56,7 @@ def state_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.expr(f"bool_or(routed_to <=> '{GOOD}') AS in_good"),
             F.expr(f"bool_or(routed_to <=> '{BAD}') AS in_bad"),
-            F.expr(f"bool_or(flag IS DISTINCT FROM (routed_to = '{GOOD}')) AS wrong_flag"),
+            F.expr(f"bool_or({_WRONG_FLAG}) AS wrong_flag"),
             F.count("rule_id").alias("open_failures"),
         )
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftgate import defaults
-from siftgate.audits.common import open_failures, quarantine
+from siftgate.audits.common import ENTITY_OF_RULE, open_failures, quarantine
 from siftgate.entities import PROJECT, REQUEST, Entity
 from siftgate.operators import rules
 from siftgate.operators.enrich import join_links
@@ -109,7 +109,7 @@ def ledger_transitions(spark: SparkSession, data_dir: str, run: Run = defaults.R
     warehouse = Warehouse.from_parquet(spark, data_dir)
     results = preview_rule_results(warehouse, PROJECT, run, _reprocess_keys(warehouse, PROJECT, run))
     results = results.selectExpr("uid", "rule_id", "(recordcount > 0) IS TRUE AS fails")
-    entries = open_failures(warehouse).where(F.col("table_name") == PROJECT.name).withColumn("is_open", F.lit(True))
+    entries = warehouse["rule_ledger"].where("recordcount > 0").withColumn("is_open", F.lit(True))
     return (
         results.join(entries, ["uid", "rule_id"], "full")
         .groupBy("rule_id")
@@ -118,7 +118,10 @@ def ledger_transitions(spark: SparkSession, data_dir: str, run: Run = defaults.R
             F.expr("count_if(fails AND is_open) AS persisting"),
             F.expr("count_if(NOT fails AND is_open) AS cleared"),
             F.expr("count_if(fails IS NULL) AS unchecked"),
+            F.count("fails").alias("results"),
         )
+        .where(f"results > 0 OR {ENTITY_OF_RULE} = '{PROJECT.name}'")
+        .drop("results")
     )
 
 

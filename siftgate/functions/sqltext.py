@@ -35,6 +35,6 @@ def let(name: str, value: str, body: str) -> str:
 def fingerprint(columns: Iterable[str], seed: int = 0) -> str:
     """A 64-bit hash of the columns' values; different seeds give independent hashes.
 
-    Spark's hashes skip nulls, so each value follows its position, or (null, 1) would equal (1, null).
+    Spark's hashes skip nulls, so each value follows a flag for whether it is there, or (null, 1) would equal (1, null).
     """
-    return f"xxhash64({seed}, {', '.join(f'{place}, {quoted(name)}' for place, name in enumerate(columns))})"
+    return f"xxhash64({seed}, {', '.join(f'isnull({name}), {name}' for name in map(quoted, columns))})"

@@ -21,6 +21,9 @@ FEATURE_BUCKETS = 1_024
 # Each category's weight is shrunk as if this many further rows had shown it to have no effect.
 PRIOR_ROWS = 2.0
 
+# Beyond this, a double would round to zero or to infinity.
+_MAX_LOGARITHM = 700
+
 
 def predict_positive(rows: DataFrame, target: str, features: Sequence[str], training: str, output: str) -> DataFrame:
     """Learn a positive amount as a product of one factor per feature; returns the other rows with `output`.
@@ -37,7 +40,8 @@ def predict_positive(rows: DataFrame, target: str, features: Sequence[str], trai
     # Spark divides the penalty by the label's spread.
     penalty = PRIOR_ROWS * spread / count
     model = LinearRegression(solver="normal", regParam=penalty, standardization=False, weightCol="weight").fit(patterns)
-    return model.transform(others).select(*rows.columns, F.exp("prediction").alias(output))
+    amount = F.expr(f"exp(least(greatest(prediction, -{_MAX_LOGARITHM}), {_MAX_LOGARITHM}))")
+    return model.transform(others).select(*rows.columns, amount.alias(output))
 
 
 def predict_chance(rows: DataFrame, target: str, features: Sequence[str], training: str, output: str) -> DataFrame:

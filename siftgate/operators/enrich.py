@@ -85,8 +85,8 @@ def join_links(rows: DataFrame, key: str, links: Iterable[Link], tables: Tables)
         related = project_prefixed(link.one_per_key(tables[link.table]), [link.key, *link.columns], link.prefix)
         related_key = f"{link.prefix}_{link.key}"
         if link.matched_column == key:
-            # One to one, so nothing is skewed and both sides keep the partitioning of their aggregates.
-            rows = rows.join(related, F.col(key) == F.col(related_key), "left")
+            # Both sides come out of aggregates by this key, partitioned and sorted, so merging them is free.
+            rows = rows.join(related.hint("merge"), F.col(key) == F.col(related_key), "left")
         else:
             rows = join_many_to_one(rows, related, link.matched_column, related_key)
     return rows

@@ -10,6 +10,9 @@ from siftgate.functions.sqltext import quoted
 # A hash table of this many 64-bit keys stays under about 150 MB.
 MAX_BROADCAST_KEYS = 2_000_000
 
+# A shuffle pays off only if it multiplies the number of busy tasks by at least this.
+_IDLE_FACTOR = 4
+
 
 def union_all(frames: Iterable[DataFrame], *, pad: bool = False) -> DataFrame:
     """Union by name; with `pad`, columns that a frame lacks are null. Pairing up keeps analysis quick."""
@@ -42,3 +45,12 @@ def narrow_to_keys(rows: DataFrame, keys: DataFrame, or_where: str = "false") ->
         return rows
     matched = rows.join(F.broadcast(keys.toDF("_wanted")), F.expr(f"{quoted(keys.columns[0])} = _wanted"), "left")
     return matched.where(f"_wanted IS NOT NULL OR {or_where}").drop("_wanted")
+
+
+def spread(table: DataFrame, *by: str) -> DataFrame:
+    """Deal a stored table out by some columns if it is in too few pieces to keep the cores busy."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    if len(table.inputFiles()) * _IDLE_FACTOR > cores:
+        return table
+    pieces = table.select(F.spark_partition_id()).distinct().count()
+    return table if pieces * _IDLE_FACTOR > cores else table.repartition(cores, *by)

@@ -59,7 +59,7 @@ def select_records(
     selected = select_incremental(heads, entity.key, run, reprocess_keys)
     context = join_links(selected, entity.key, entity.links, warehouse).drop(*deciding)
     payload = latest_packed(candidate_versions(history, run, reprocess_keys), entity.key, columns)
-    return unpack_version(payload.join(context, entity.key), entity.key, columns)
+    return unpack_version(payload.join(context.hint("merge"), entity.key), entity.key, columns)
 
 
 def select_all(entity: Entity, warehouse: Warehouse, latest: DataFrame) -> DataFrame:
