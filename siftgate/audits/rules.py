@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from siftgate import defaults
 from siftgate.audits.common import ENTITY_OF_RULE, open_failures, quarantine
 from siftgate.entities import PROJECT, REQUEST, Entity
-from siftgate.operators import rules
+from siftgate.operators import column_rules
 from siftgate.operators.enrich import join_links
 from siftgate.operators.frames import union_all
 from siftgate.operators.report import ReportRule, rule_report, sort_rule_report
@@ -43,13 +43,13 @@ def history_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
             name="Project Must contain relevant information",
             field="PlanDays",
             message="no planned duration",
-            recordcount=F.sum(rules.rule_not_null("planday")),
+            recordcount=F.sum(column_rules.rule_not_null("planday")),
         ),
         ReportRule(
             name="Project PlanDays shouldn't be negative number",
             field="PlanDays",
             message="planned duration below zero",
-            recordcount=F.sum(rules.rule_non_negative("planday")),
+            recordcount=F.sum(column_rules.rule_non_negative("planday")),
         ),
     ]
     report = rule_report(scan_source(spark, data_dir, PROJECT.source), PROJECT.key, checks)
@@ -63,22 +63,23 @@ def standard_rule_results(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = ["planday", "progressreportstatusid", "projectstartdate", "projectenddate"]
     projects = latest_per_key(warehouse[PROJECT.source], PROJECT.key, columns, count_duplicates=True)
     checks = {
-        "key_unique": rules.rule_unique(),
-        "planday_filled": rules.rule_not_null("planday"),
-        "planday_not_negative": rules.rule_non_negative("planday"),
-        "status_known": rules.rule_reference_exists("progressreportstatusid", "status_progressreportstatusid"),
-        "funding_code_known": rules.rule_reference_exists("source_gscodedetailid", "code_gscodedetailid"),
-        "start_as_requested": rules.rule_cross_table("projectstartdate", "request", "projectid"),
-        "end_as_requested": rules.rule_cross_table("projectenddate", "request", "projectid"),
+        "key_unique": column_rules.rule_unique(),
+        "planday_filled": column_rules.rule_not_null("planday"),
+        "planday_not_negative": column_rules.rule_non_negative("planday"),
+        "status_known": column_rules.rule_reference_exists("progressreportstatusid", "status_progressreportstatusid"),
+        "funding_code_known": column_rules.rule_reference_exists("source_gscodedetailid", "code_gscodedetailid"),
+        "start_as_requested": column_rules.rule_cross_table("projectstartdate", "request", "projectid"),
+        "end_as_requested": column_rules.rule_cross_table("projectenddate", "request", "projectid"),
     }
-    return rules.run_column_rules(join_links(projects, PROJECT.key, PROJECT.links, warehouse), PROJECT.key, checks)
+    linked = join_links(projects, PROJECT.key, PROJECT.links, warehouse)
+    return column_rules.run_column_rules(linked, PROJECT.key, checks)
 
 
 def business_rule_verdicts(spark: SparkSession, data_dir: str, run: Run = defaults.MONTHLY_RUN) -> DataFrame:
     """Whether each request that the run would check fails each business rule: the records behind its summary."""
     warehouse = Warehouse.from_parquet(spark, data_dir)
     results = preview_rule_results(warehouse, REQUEST, run, _reprocess_keys(warehouse, REQUEST, run))
-    return business_rule_verdict(join_rule_metadata(results, warehouse["ref_rule"]))
+    return business_rule_verdict(join_rule_metadata(results, warehouse.rule_reference))
 
 
 def sandbox_rule_trial(spark: SparkSession, data_dir: str, run: Run = defaults.MONTHLY_RUN) -> DataFrame:
@@ -91,7 +92,7 @@ def sandbox_rule_trial(spark: SparkSession, data_dir: str, run: Run = defaults.M
     trials = read_rules(warehouse["rule_catalog"], SANDBOX_PREFIX + PROJECT.name)
     results = preview_rule_results(warehouse, PROJECT, run, _reprocess_keys(warehouse, PROJECT, run), live + trials)
     is_trial = F.col("position") >= len(live)
-    live_verdicts = record_verdict(results.where(~is_trial), warehouse["ref_rule"]).select("uid", "flag")
+    live_verdicts = record_verdict(results.where(~is_trial), warehouse.rule_reference).select("uid", "flag")
     return (
         results.where(is_trial)
         .join(live_verdicts, "uid", "left")

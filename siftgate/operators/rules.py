@@ -1,14 +1,14 @@
-"""Evaluates rules over staged rows.
+"""Runs the stewards' SQL rules over staged rows.
 
 A rule gives every record a `recordcount`: 0 if it passes, above 0 if it fails, null if it cannot tell.
 Passing results matter too, because they clear earlier failures from the ledger.
 """
 
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftgate.errors import RuleError
@@ -19,6 +19,8 @@ from siftgate.sources.catalog import SqlRule
 RESULT_COLUMNS = ("uid", "rule_id", "recordcount", "recordstatus")
 
 _ROW_BY_ROW_OPERATORS = {"Scan", "BatchScan", "ColumnarToRow", "Filter", "Project", "Union"}
+_COUNT_ALL = r"\bcount\s*\(\s*\*\s*\)"
+_GROUP_SIZE = re.compile(rf"{_COUNT_ALL}\s*over\s*\(\s*partition\s+by\s+([a-z]\w*(?:\s*,\s*[a-z]\w*)*)\s*\)", re.I)
 
 
 def run_sql_rules(staged: DataFrame, view_name: str, rules: Sequence[SqlRule]) -> DataFrame:
@@ -28,28 +30,15 @@ def run_sql_rules(staged: DataFrame, view_name: str, rules: Sequence[SqlRule]) -
     """
     # Spark would prune the other columns too, but only after analysing every rule over all of them.
     visible = staged.selectExpr(*map(quoted, columns_read(rules, staged.columns) or staged.columns))
-
-    def analysed(selects: Sequence[str]) -> DataFrame:
-        body = " UNION ALL ".join(selects).replace("{", "{{").replace("}", "}}")
-        return staged.sparkSession.sql(f"WITH {quoted(view_name)} AS (SELECT * FROM {{rows}}) {body}", rows=visible)
-
-    selects = [_select_results(rule, position) for position, rule in enumerate(rules)]
     try:
-        return analysed(selects)
+        return _union_rule_results(visible, view_name, rules)
     except AnalysisException as error:
-        culprit = next((rule for rule, select in zip(rules, selects) if _is_refused(analysed, select)), None)
+        culprit = next((rule for rule in rules if not _is_accepted(visible, view_name, rule)), None)
         subject = f"rule {culprit.name}" if culprit else "every rule"
         reason = error.getMessage().strip().splitlines()[0]
         raise RuleError(f"{subject} must be a query for {', '.join(RESULT_COLUMNS)}: {reason}") from error
 
 
-def is_row_by_row(results: DataFrame) -> bool:
-    """Whether Spark computes each result from a single staged row, with no join, window, grouping or subquery."""
-    plan = results.sparkSession.sql("EXPLAIN FORMATTED SELECT * FROM {results}", results=results).first()[0]
-    operators = set(re.findall(r"^\(\d+\) (\w+)", plan, flags=re.MULTILINE))
-    return bool(operators) and operators <= _ROW_BY_ROW_OPERATORS and "Subquery" not in plan
-
-
 def filter_checked(results: DataFrame) -> DataFrame:
     """Drop the results of context rows. It follows the rules, so that they can compare against those rows."""
     return results.where(F.col("recordstatus").isin(CHANGED, REPROCESSED))
@@ -58,68 +47,55 @@ def filter_checked(results: DataFrame) -> DataFrame:
 def require_distinct_rule_ids(results: DataFrame) -> None:
     """Stop if two rules gave the same id, which would make their ledger entries collide."""
     sources = results.groupBy("rule_id").agg((F.min("position") != F.max("position")).alias("shared"))
-    if shared := sources.where("shared").first():
+    if shared := sources.where("shared").orderBy("rule_id").first():
         raise RuleError(f"several rules share the id {shared.rule_id}")
 
 
 def columns_read(rules: Sequence[SqlRule], columns: Sequence[str]) -> list[str]:
     """The columns that the rules may read: those that they name, or all if one can reach unnamed columns."""
-    text = re.sub(r"count\s*\(\s*\*\s*\)", "", "\n".join(rule.sql for rule in rules).lower())
+    text = re.sub(_COUNT_ALL, "", "\n".join(rule.sql for rule in rules).lower())
     if re.search(r"\*|\b(natural|pivot|table|identifier)\b|\|>", text):
         return list(columns)
     return [name for name in columns if re.search(rf"(?<!\w){re.escape(name)}(?!\w)", text)]
 
 
-def run_column_rules(rows: DataFrame, key: str, rules: Mapping[str, Column], carry: Sequence[str] = ()) -> DataFrame:
-    """Evaluate rules written as columns, by rule id, all in one pass over the rows."""
-    results = [
-        F.struct(F.lit(rule_id).alias("rule_id"), recordcount.cast("bigint").alias("recordcount"))
-        for rule_id, recordcount in rules.items()
-    ]
-    return rows.select(F.col(key).alias("uid"), F.inline(F.array(*results)), *carry)
-
-
-def fails_if(condition: Column) -> Column:
-    """A rule that fails where the condition is true; null passes."""
-    return F.when(condition, 1).otherwise(0)
-
-
-def rule_unique() -> Column:
-    """Fails once for each stored row of a repeated key. It needs the rows' `duplicatedcount`."""
-    return F.col("duplicatedcount")
-
-
-def rule_not_null(column: str) -> Column:
-    """Fails if the value is missing."""
-    return fails_if(F.col(column).isNull())
-
-
-def rule_non_negative(column: str) -> Column:
-    """Fails if the value is below zero."""
-    return fails_if(F.col(column) < 0)
-
-
-def rule_reference_exists(reference: str, found_key: str) -> Column:
-    """Fails if a reference is set but its link found no row."""
-    return fails_if(F.col(reference).isNotNull() & F.col(found_key).isNull())
-
+def is_row_by_row(results: DataFrame) -> bool:
+    """Whether Spark computes each result from a single staged row, with no join, window, grouping or subquery."""
+    plan = results.sparkSession.sql("EXPLAIN FORMATTED SELECT * FROM {results}", results=results).first()[0]
+    operators = set(re.findall(r"^\(\d+\) (\w+)", plan, flags=re.MULTILINE))
+    return bool(operators) and operators <= _ROW_BY_ROW_OPERATORS and "Subquery" not in plan
 
-def rule_cross_table(column: str, link_prefix: str, link_key: str) -> Column:
-    """Fails if the link found a row that has another value in the same column; two nulls agree."""
-    was_found = F.col(f"{link_prefix}_{link_key}").isNotNull()
-    return fails_if(was_found & ~F.col(column).eqNullSafe(F.col(f"{link_prefix}_{column}")))
 
+def with_joined_group_size(sql: str, view_name: str) -> str:
+    """Restate a uniqueness rule's `COUNT(*) OVER (PARTITION BY ...)` as a join to the same counts.
 
-def _select_results(rule: SqlRule, position: int) -> str:
-    return (
-        "SELECT uid AS uid, CAST(rule_id AS STRING) AS rule_id, CAST(recordcount AS BIGINT) AS recordcount,"
-        f" CAST(recordstatus AS STRING) AS recordstatus, {position} AS position FROM (\n{rule.sql}\n)"
+    As a window it would put all rows with a common value, such as a placeholder code, into one task. Only a plain
+    `SELECT ... FROM <view>` with one such count is restated, where the two are sure to agree.
+    """
+    plain = re.fullmatch(rf"\s*select\s(.*)\sfrom\s+{re.escape(view_name)}\s*", sql, flags=re.I | re.S)
+    if not plain or len(pieces := _GROUP_SIZE.split(plain[1])) != 3:
+        return sql
+    before, columns, after = pieces
+    if before.count("'") % 2 or re.search(r"\b(select|from)\b|--|[*\"`\\]", f"{before} {after}", flags=re.I):
+        return sql
+    # As structs, null values match each other, as they do in a window.
+    sizes = f"SELECT struct({columns}) AS _group, count(*) AS _group_size FROM {view_name} GROUP BY {columns}"
+    return f"SELECT {before} _group_size {after} FROM {view_name} LEFT JOIN ({sizes}) ON struct({columns}) = _group"
+
+
+def _union_rule_results(staged: DataFrame, view_name: str, rules: Sequence[SqlRule]) -> DataFrame:
+    columns = "uid AS uid, string(rule_id) AS rule_id, bigint(recordcount) AS recordcount, recordstatus AS recordstatus"
+    union = " UNION ALL ".join(
+        f"SELECT {columns}, {position} AS position FROM (\n{with_joined_group_size(rule.sql, view_name)}\n)"
+        for position, rule in enumerate(rules)
     )
+    template = f"WITH {quoted(view_name)} AS (SELECT * FROM {{staged}}) " + union.replace("{", "{{").replace("}", "}}")
+    return staged.sparkSession.sql(template, staged=staged)
 
 
-def _is_refused(analysed: Callable[[Sequence[str]], DataFrame], select: str) -> bool:
+def _is_accepted(staged: DataFrame, view_name: str, rule: SqlRule) -> bool:
     try:
-        analysed([select])
+        _union_rule_results(staged, view_name, [rule])
     except AnalysisException:
-        return True
-    return False
+        return False
+    return True

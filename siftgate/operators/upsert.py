@@ -14,7 +14,8 @@ LEDGER_KEY = ("uid", "rule_id")
 def require_unique_keys(rows: DataFrame, key: Sequence[str], what: str) -> None:
     """Stop if a key is null or occurs twice, since no winner would be the right one."""
     broken = " OR ".join(["_rows > 1", *(f"{quoted(name)} IS NULL" for name in key)])
-    if example := rows.groupBy(*key).agg(F.count("*").alias("_rows")).where(broken).first():
+    counts = rows.groupBy(*key).agg(F.count("*").alias("_rows"))
+    if example := counts.where(broken).orderBy(*key).first():
         values = ", ".join(f"{name}={example[name]}" for name in key)
         raise KeyViolationError(f"{what} must have unique, non-null keys: {values} is on {example['_rows']} row(s)")
 

@@ -12,7 +12,7 @@ BUSINESS_RULE = ("dataset_id", "business_rule_id")
 
 def join_rule_metadata(results: DataFrame, rule_reference: DataFrame) -> DataFrame:
     """Add each rule's dataset, business rule and message. Results of unlisted rules stay."""
-    return results.join(rule_reference.select("rule_id", *BUSINESS_RULE, "invalid_condition"), "rule_id", "left")
+    return results.join(rule_reference, "rule_id", "left")
 
 
 def record_verdict(results: DataFrame, rule_reference: DataFrame) -> DataFrame:

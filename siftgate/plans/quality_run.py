@@ -135,7 +135,7 @@ class QualityRun:
         _, verdicts = in_parallel(
             attempt.spark,
             lambda: require_sound_results(results),
-            lambda: attempt.keep("verdicts", judge_records(results, self.warehouse["ref_rule"])),
+            lambda: attempt.keep("verdicts", judge_records(results, self.warehouse.rule_reference)),
         )
         return Checked(staged, results, verdicts)
 
@@ -146,7 +146,8 @@ class QualityRun:
     def complete(self) -> None:
         """Do all steps that are left and publish the run's tables together."""
         with self.attempt:
-            checked, _ = in_parallel(self.attempt.spark, lambda: self.checked, lambda: self._manual_window)
+            lookups = [lambda: self._manual_window, lambda: self.warehouse.rule_reference]
+            checked, *_ = in_parallel(self.attempt.spark, lambda: self.checked, *lookups)
             closing_steps = [partial(self._expire_staging, checked), partial(self._write_summary, checked)]
             in_parallel(self.attempt.spark, *self._routing_steps(checked, expire=True), *closing_steps)
         log.info("Run %s has finished", self.trigger_id)
@@ -177,7 +178,7 @@ class QualityRun:
             self.attempt.replace(self.entity.table(STAGING), [retention.retain_staging(checked.staged, self.run.at)])
 
     def _write_summary(self, checked: Checked) -> None:
-        described = join_rule_metadata(checked.results, self.warehouse["ref_rule"])
+        described = join_rule_metadata(checked.results, self.warehouse.rule_reference)
         own_rows = run_summary(described, checked.verdicts, self.entity.name, self.run)
         self.attempt.replace(SUMMARY, [*self._other_runs(), own_rows])
 

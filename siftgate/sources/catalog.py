@@ -1,4 +1,4 @@
-"""Reads the stewards' SQL rules from exported pages of the rule catalog."""
+"""Reads the stewards' SQL rules from exported pages of the rule catalog, and their descriptions."""
 
 import logging
 import re
@@ -16,6 +16,7 @@ log = logging.getLogger(__name__)
 LIVE_PREFIX = "dq.main.staging."
 SANDBOX_PREFIX = "dq.main.sandbox."
 MAX_RULES_PER_TABLE = 5_000
+MAX_BROADCAST_RULES = 100_000
 USABLE, NO_SQL, NO_MARKERS = "usable", "no_sql", "no_markers"
 
 # The parameter that holds a test case's SQL, and the comments that enclose the part to run.
@@ -35,6 +36,15 @@ class SqlRule:
     rule_id: str | None = None
 
 
+def scan_rule_reference(table: DataFrame) -> DataFrame:
+    """Each rule's dataset, business rule and message, marked for broadcast unless there are very many.
+
+    Results have only a few different rule ids, so a shuffle by them would keep only a few tasks busy.
+    """
+    listed = table.select("rule_id", "dataset_id", "business_rule_id", "invalid_condition")
+    return F.broadcast(listed) if listed.count() <= MAX_BROADCAST_RULES else listed
+
+
 def scan_rule_catalog(pages: DataFrame) -> DataFrame:
     """One row per test case, with the value of its first SQL parameter. Unreadable pages give none."""
     page = F.from_json("page_json", "data ARRAY<STRING>", {"allowSingleQuotes": "false"})

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from siftgate.concurrency import in_parallel
 from siftgate.errors import SchemaError
 from siftgate.operators.conform import lowercase_columns
+from siftgate.sources.catalog import scan_rule_reference
 from siftgate.sources.schemas import NARROWER_TYPES, REQUIRED_COLUMNS
 
 
@@ -36,6 +37,11 @@ class Warehouse:
         """Open several tables side by side, so that a job fails early if one is missing or mistyped."""
         in_parallel(self.spark, *(partial(self.__getitem__, name) for name in set(names) - self._tables.keys()))
 
+    @cached_property
+    def rule_reference(self) -> DataFrame:
+        """The descriptions of the rules, ready to be joined to their results."""
+        return scan_rule_reference(self["ref_rule"])
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
             self._tables[name] = check_schema(self._open_table(name), name)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from siftgate.entities import FUNDING_CODE, PAYMENT, PROJECT, REQUEST
 from siftgate.functions.periods import CREATED, UPDATED, VERSION_TIME, month_of
-from siftgate.operators import rules
+from siftgate.operators import column_rules, rules
 from siftgate.operators.enrich import join_links
 from siftgate.operators.frames import join_many_to_one
 from siftgate.operators.upsert import LEDGER_KEY
@@ -63,11 +63,11 @@ class ProjectLedger(StreamJob):
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
         checks = {
-            "P01": rules.rule_unique(),
-            "P02": rules.rule_not_null("planday"),
-            "P03": rules.rule_non_negative("planday"),
+            "P01": column_rules.rule_unique(),
+            "P02": column_rules.rule_not_null("planday"),
+            "P03": column_rules.rule_non_negative("planday"),
         }
-        results = rules.run_column_rules(changes, PROJECT.key, checks)
+        results = column_rules.run_column_rules(changes, PROJECT.key, checks)
         self.table("ledger").upsert(batch_id, results, delete_where="recordcount = 0")
 
 
@@ -91,7 +91,7 @@ class RequestQuality(StreamJob):
             # A rule that compares records can change its verdict on keys that this batch did not touch.
             staged = staging.read(through=batch_id)
             results = rules.run_sql_rules(staged, REQUEST.table(STAGING), self._rules)
-        verdicts = judge_records(rules.filter_checked(results), self.warehouse["ref_rule"])
+        verdicts = judge_records(rules.filter_checked(results), self.warehouse.rule_reference)
         verdicts = self.table("verdicts").upsert(batch_id, verdicts)
         routed = join_verdict(staged, REQUEST.key, verdicts)
         self.table("routed").upsert(batch_id, routed.withColumn("routed_to", F.expr(f"IF(flag, '{GOOD}', '{BAD}')")))

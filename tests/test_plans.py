@@ -5,12 +5,21 @@ import re
 from siftgate import PROJECT, REQUEST, Warehouse, defaults
 from siftgate.audits.references import budget_reconciliation
 from siftgate.operators.enrich import Lookup, join_links
+from siftgate.operators.rules import run_sql_rules
 from siftgate.operators.versions import latest_per_key
 from siftgate.plans.staging import select_records
 from siftgate.session import scoped_settings
+from siftgate.sources.catalog import SqlRule
+from tests.builders import rule_sql
 from tests.comparison import executed_plan
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "10000"}
+SMALL_SKEW = {
+    **NO_BROADCASTS,
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+    "spark.sql.shuffle.partitions": "32",
+}
 
 
 def test_latest_rows_are_reduced_before_the_shuffle(spark, sample_dir):
@@ -41,11 +50,15 @@ def test_wide_rows_are_filtered_at_the_scan_and_shuffled_once(spark, sample_dir)
 def test_a_hot_reference_is_split_across_tasks(spark):
     rows = spark.range(0, 90_000, 1, 8).selectExpr("id", "IF(id % 3 = 0, 7, id) AS parent", "md5(string(id)) AS note")
     parents = spark.range(90_000).selectExpr("id AS parent", "id AS amount")
-    small_skew = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
-        "spark.sql.shuffle.partitions": "32",
-    }
-    with scoped_settings(spark, {**NO_BROADCASTS, **small_skew}):
+    with scoped_settings(spark, SMALL_SKEW):
         enriched = join_links(rows, "id", [Lookup("owner", "parents", "parent", ("amount",))], {"parents": parents})
         assert "skew=true" in executed_plan(enriched)
+
+
+def test_a_uniqueness_rule_is_split_across_tasks_for_a_placeholder_code(spark):
+    code = "IF(id % 3 = 0, 'TBD', string(id)) AS code"
+    staged = spark.range(0, 180_000, 1, 8).selectExpr("xxhash64(id) AS projectid", code, "'DM' AS recordstatus")
+    rule = SqlRule("unique", rule_sql("P1", "COUNT(*) OVER (PARTITION BY code) > 1"))
+    with scoped_settings(spark, SMALL_SKEW):
+        plan = executed_plan(run_sql_rules(staged, "staging_project", [rule]))
+    assert "skew=true" in plan and "Window" not in plan

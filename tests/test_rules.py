@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from siftgate.audits.rules import history_rule_report
 from siftgate.errors import KeyViolationError, RuleError
-from siftgate.operators import rules
+from siftgate.operators import column_rules, rules
 from siftgate.operators.report import ReportRule, rule_report
 from siftgate.operators.summary import business_rule_failcounts
 from siftgate.operators.verdicts import join_rule_metadata, record_verdict
@@ -86,6 +86,26 @@ def test_rules_see_context_rows_but_give_them_no_result(staged):
     assert tuples(results, "uid", "recordcount") == [(1, 1), (2, 0)]
 
 
+@pytest.mark.parametrize(
+    ("query", "restated"),
+    [
+        ("SELECT id, COUNT(*) OVER (PARTITION BY code) FROM codes", True),
+        ("select id, 'a' as b, count( * ) over (partition by code , amount) > 1\nfrom codes", True),
+        ("SELECT id, COUNT(*) OVER (PARTITION BY code) FROM codes WHERE id > 1", False),
+        ("SELECT id, COUNT(*) OVER (PARTITION BY code ORDER BY id) FROM codes", False),
+        ("SELECT *, COUNT(*) OVER (PARTITION BY code) FROM codes", False),
+        ("SELECT id, 'COUNT(*) OVER (PARTITION BY code)' FROM codes", False),
+        ("SELECT id, COUNT(*) OVER (PARTITION BY code) FROM codes WHERE id > 1 UNION SELECT 0, 0 FROM codes", False),
+    ],
+)
+def test_group_sizes_are_restated_only_where_the_result_is_the_same(spark, query, restated):
+    rows = [(1, None, 0.0), (2, None, -0.0), (3, "A", None), (4, "A", None), (5, "A", 1.0), (6, "B", 1.0)]
+    spark.createDataFrame(rows, "id long, code string, amount double").createOrReplaceTempView("codes")
+    joined = rules.with_joined_group_size(query, "codes")
+    assert (joined != query) is restated
+    assert tuples(spark.sql(joined)) == tuples(spark.sql(query))
+
+
 def test_a_rule_may_use_any_query_syntax(staged):
     query = """WITH all_rows AS (SELECT * FROM staging_project)
                SELECT recordstatus, 'P1' AS RULE_ID, int(code RLIKE 'A{1}') AS recordcount, projectid AS UID, 0 AS extra
@@ -123,8 +143,8 @@ def test_rules_that_compare_rows_are_recognised(staged, condition, row_by_row):
 
 
 def test_column_rules_agree_with_sql_rules_and_scan_once(staged):
-    checks = {"P1": rules.rule_not_null("planday"), "P2": rules.rule_non_negative("planday")}
-    fused = rules.run_column_rules(staged, "projectid", checks)
+    checks = {"P1": column_rules.rule_not_null("planday"), "P2": column_rules.rule_non_negative("planday")}
+    fused = column_rules.run_column_rules(staged, "projectid", checks)
     from_sql = results_of(staged, rule_sql("P1", "planday IS NULL"), rule_sql("P2", "planday < 0"))
     assert tuples(fused) == tuples(from_sql, *fused.columns)
     assert executed_plan(fused).count("FileScan") == 1
