@@ -380,8 +380,7 @@ UNIT_QUALITY_SCORECARD = f"""
 
 TOP_FAILING_EDITORS = f"""
     SELECT rule_id, CAST(row_number() OVER (PARTITION BY rule_id ORDER BY count(*) DESC, editor) AS INT) AS place,
-           editor,
-           count(*) AS open_failures, count(*) / sum(count(*)) OVER (PARTITION BY rule_id) AS rule_share
+           editor, count(*) AS open_failures, count(*) / sum(count(*)) OVER (PARTITION BY rule_id) AS rule_share
     FROM rule_ledger
     JOIN (SELECT budgetrequestid AS uid,
                  translate(coalesce({clean("updatedby")}, {clean("createdby")}), {_UPPER}, {_LOWER}) AS editor
@@ -410,12 +409,10 @@ STANDARD_RULE_RESULTS = f"""
                IF(progressreportstatusid IS NULL OR progressreportstatusid IN (
                    SELECT progressreportstatusid FROM progress_statuses), 0, 1) AS status_known,
                IF(source_gscodedetailid IS DISTINCT FROM code_gscodedetailid, 1, 0) AS funding_code_known,
-               IF(request.projectid IS NOT NULL AND project.projectstartdate IS DISTINCT
-               FROM request.projectstartdate, 1, 0)
-                   AS start_as_requested,
-               IF(request.projectid IS NOT NULL AND project.projectenddate IS DISTINCT
-               FROM request.projectenddate, 1, 0)
-                   AS end_as_requested
+               IF(request.projectid IS NOT NULL
+                  AND project.projectstartdate IS DISTINCT FROM request.projectstartdate, 1, 0) AS start_as_requested,
+               IF(request.projectid IS NOT NULL
+                  AND project.projectenddate IS DISTINCT FROM request.projectenddate, 1, 0) AS end_as_requested
         FROM {PROJECTS} project LEFT JOIN {NEWEST_REQUESTS} request ON request.projectid = project.projectid
         LEFT JOIN {PAYMENT_CHAINS} ON payment_projectid = project.projectid)
     ON COLUMNS(* EXCLUDE (uid)) INTO NAME rule_id VALUE recordcount"""
@@ -452,8 +449,7 @@ RULE_COVERAGE_AUDIT = f"""
 RULE_COFAILURE = """
     WITH failures AS (SELECT *, count(*) OVER (PARTITION BY rule_id) AS failed FROM rule_ledger WHERE recordcount > 0)
     SELECT a.rule_id AS rule_a, b.rule_id AS rule_b, count(*) AS both_failed, a.failed AS a_failed,
-           b.failed AS b_failed,
-           count(*) / (a.failed + b.failed - count(*)) AS overlap_share
+           b.failed AS b_failed, count(*) / (a.failed + b.failed - count(*)) AS overlap_share
     FROM failures a JOIN failures b ON a.uid = b.uid AND a.rule_id[1] = b.rule_id[1] AND a.rule_id < b.rule_id
     GROUP BY a.rule_id, b.rule_id, a.failed, b.failed"""
 

@@ -12,7 +12,7 @@ from siftgate.operators.frames import union_all
 from siftgate.operators.report import ReportRule, rule_report, sort_rule_report
 from siftgate.operators.verdicts import BAD, business_rule_verdict, join_rule_metadata, record_verdict
 from siftgate.operators.versions import DUPLICATE_COUNT, latest_per_key
-from siftgate.plans.quality_run import preview_rule_results
+from siftgate.plans.checking import preview_rule_results, rule_results, stage_for_rules
 from siftgate.runs import Run
 from siftgate.sources.catalog import (
     LIVE_PREFIX,
@@ -90,7 +90,8 @@ def sandbox_rule_trial(spark: SparkSession, data_dir: str, run: Run = defaults.M
     warehouse = Warehouse.from_parquet(spark, data_dir)
     live = load_rules(warehouse["rule_catalog"], PROJECT.name)
     trials = read_rules(warehouse["rule_catalog"], SANDBOX_PREFIX + PROJECT.name)
-    results = preview_rule_results(warehouse, PROJECT, run, _reprocess_keys(warehouse, PROJECT, run), live + trials)
+    staged = stage_for_rules(warehouse, PROJECT, run, live + trials, _reprocess_keys(warehouse, PROJECT, run))
+    results = rule_results(staged, PROJECT, live + trials)
     is_trial = F.col("position") >= len(live)
     live_verdicts = record_verdict(results.where(~is_trial), warehouse.rule_reference).select("uid", "flag")
     return (

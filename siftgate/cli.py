@@ -21,6 +21,8 @@ from siftgate.registry import named_queries
 from siftgate.runs import DEFAULT_RETAIN_MONTHS, MANUAL, SCHEDULED, Run
 from siftgate.session import build_session
 from siftgate.sources.database import Database
+from siftgate.sources.files import Folder
+from siftgate.sources.keyed_table import KeyedTable
 from siftgate.sources.state import StateStore
 from siftgate.sources.warehouse import Warehouse, parquet_path
 from siftgate.streaming.jobs import STREAM_JOBS
@@ -72,7 +74,14 @@ def _abandon(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
     """List the folders of old table versions, which may be deleted once no reader needs them."""
-    print(*StateStore(spark, options.state).superseded_folders(), sep="\n")
+    if options.stream:
+        tables = STREAM_JOBS[options.stream].tables
+        owners = [KeyedTable(Folder(spark, options.state) / name, key) for name, key in tables.items()]
+    else:
+        owners = [StateStore(spark, options.state)]
+    for owner in owners:
+        for path in owner.superseded_folders():
+            print(path)
 
 
 def _show(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -152,7 +161,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_expire, state, clock, retention)
     add(_import_state, sources, state)
     add(_abandon, state)
-    add(_superseded, state)
+    add(_superseded, state).add_argument("--stream", choices=STREAM_JOBS, help="the job, if it is a stream's folder")
     add(_show, state, output).add_argument("table")
 
     load = add(_load_database, state)

@@ -1,14 +1,15 @@
 """Linear models over categorical features, fitted with Spark ML.
 
 Every feature is a category, numbers being cut into bands first. A null is then just another category, and no
-wild value can drag a prediction far. Categories are hashed, so a model's size does not grow with the data.
+wild value can drag a prediction far. A category that training did not see has no effect.
 """
 
 import math
 from collections.abc import Sequence
 
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 from siftgate.functions.sqltext import sql_array
 from siftgate.sources.files import materialize
 
-FEATURE_BUCKETS = 1_024
+# Only the most widespread categories get a weight, so that a model's size does not grow with the data.
+MAX_CATEGORIES = 2_048
 # Each category's weight is shrunk as if this many further rows had shown it to have no effect.
 PRIOR_ROWS = 2.0
 
@@ -39,9 +41,9 @@ def predict_positive(rows: DataFrame, target: str, features: Sequence[str], trai
         return others.select(*rows.columns, F.exp(F.lit(mean or 0.0)).alias(output))
     # Spark divides the penalty by the label's spread.
     penalty = PRIOR_ROWS * spread / count
-    model = LinearRegression(solver="normal", regParam=penalty, standardization=False, weightCol="weight").fit(patterns)
+    regression = LinearRegression(solver="normal", regParam=penalty, standardization=False, weightCol="weight")
     amount = F.expr(f"exp(least(greatest(prediction, -{_MAX_LOGARITHM}), {_MAX_LOGARITHM}))")
-    return model.transform(others).select(*rows.columns, amount.alias(output))
+    return _fit(regression, patterns).transform(others).select(*rows.columns, amount.alias(output))
 
 
 def predict_chance(rows: DataFrame, target: str, features: Sequence[str], training: str, output: str) -> DataFrame:
@@ -54,22 +56,26 @@ def predict_chance(rows: DataFrame, target: str, features: Sequence[str], traini
     if positives in (0, count):
         return others.select(*rows.columns, F.lit((positives + 1) / (count + 2)).alias(output))
     by_outcome = "stack(2, 1D, weight * label, 0D, weight * (1 - label)) AS (label, weight)"
-    outcomes = patterns.selectExpr("features", by_outcome)
+    outcomes = patterns.selectExpr("categories", by_outcome).where("weight > 0")
     regression = LogisticRegression(regParam=PRIOR_ROWS / count, standardization=False, weightCol="weight", tol=1e-3)
-    scored = regression.fit(outcomes.where("weight > 0")).transform(others)
-    return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(output))
+    chance = vector_to_array(F.col("probability"))[1]
+    return _fit(regression, outcomes).transform(others).select(*rows.columns, chance.alias(output))
 
 
 def _split(rows: DataFrame, label: str, features: Sequence[str], training: str) -> tuple[DataFrame, DataFrame]:
-    """The training rows' patterns and all other rows, both with hashed `features`.
+    """The training rows' patterns and all other rows, both with their `categories`.
 
     A pattern stands for all rows with the same categories, by their mean `label` and their number as `weight`.
     That gives the same fit, and spares the solver from passing over the rows again and again.
     """
-    tokens = sql_array(f"concat_ws(':', '{place}', string({feature}))" for place, feature in enumerate(features))
-    prepared = rows.selectExpr("*", f"IF({training}, {label}, NULL) AS label", f"{tokens} AS tokens")
+    categories = sql_array(f"concat_ws(':', '{place}', string({feature}))" for place, feature in enumerate(features))
+    prepared = rows.selectExpr("*", f"IF({training}, {label}, NULL) AS label", f"{categories} AS categories")
     prepared = materialize(prepared, "model-rows")
-    examples = prepared.where("label IS NOT NULL").groupBy("tokens")
-    patterns = materialize(examples.agg(F.avg("label").alias("label"), F.count("*").alias("weight")), "model-patterns")
-    hashing = HashingTF(numFeatures=FEATURE_BUCKETS, inputCol="tokens", outputCol="features")
-    return hashing.transform(patterns), hashing.transform(prepared.where("label IS NULL"))
+    examples = prepared.where("label IS NOT NULL").groupBy("categories")
+    patterns = examples.agg(F.avg("label").alias("label"), F.count("*").alias("weight"))
+    return materialize(patterns, "model-patterns"), prepared.where("label IS NULL")
+
+
+def _fit(estimator: Estimator, patterns: DataFrame) -> PipelineModel:
+    encoder = CountVectorizer(vocabSize=MAX_CATEGORIES, inputCol="categories", outputCol="features")
+    return Pipeline(stages=[encoder, estimator]).fit(patterns)

@@ -50,7 +50,8 @@ def narrow_to_keys(rows: DataFrame, keys: DataFrame, or_where: str = "false") ->
 def spread(table: DataFrame, *by: str) -> DataFrame:
     """Deal a stored table out by some columns if it is in too few pieces to keep the cores busy."""
     cores = table.sparkSession.sparkContext.defaultParallelism
-    if len(table.inputFiles()) * _IDLE_FACTOR > cores:
+    tasks = table.select(F.spark_partition_id())
+    # A file with a single row group is split into several tasks, of which only one gets any rows.
+    if tasks.rdd.getNumPartitions() > _IDLE_FACTOR * cores or tasks.distinct().count() * _IDLE_FACTOR > cores:
         return table
-    pieces = table.select(F.spark_partition_id()).distinct().count()
-    return table if pieces * _IDLE_FACTOR > cores else table.repartition(cores, *by)
+    return table.repartition(cores, *by)

@@ -1,7 +1,9 @@
 """The quality job for one entity: stage, check, route, summarise and expire."""
 
+from __future__ import annotations
+
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
 from functools import cached_property, partial
 from typing import NamedTuple
 
@@ -14,15 +16,14 @@ from siftgate.functions.periods import Period
 from siftgate.operators import retention
 from siftgate.operators.frames import union_all
 from siftgate.operators.limits import BREACHES
-from siftgate.operators.rules import columns_read, filter_checked, require_distinct_rule_ids, run_sql_rules
 from siftgate.operators.summary import run_summary, with_run_header
-from siftgate.operators.upsert import LEDGER_KEY, require_unique_keys, upsert, upsert_rule_ledger
-from siftgate.operators.verdicts import BAD, GOOD, join_rule_metadata, record_verdict, route_to
-from siftgate.plans.staging import conform_records, inspect_staging, select_records, stage_run
+from siftgate.operators.upsert import upsert, upsert_rule_ledger
+from siftgate.operators.verdicts import BAD, GOOD, join_rule_metadata, route_to
+from siftgate.plans.checking import judge_records, require_sound_results, rule_results
+from siftgate.plans.staging import inspect_staging, stage_run
 from siftgate.plans.tables import LEDGER, STAGING, SUMMARY
 from siftgate.runs import Run
 from siftgate.sources.catalog import SqlRule, load_rules
-from siftgate.sources.files import materialize
 from siftgate.sources.state import Attempt, StateStore
 from siftgate.sources.warehouse import Warehouse
 
@@ -40,53 +41,6 @@ def run_quality_job(warehouse: Warehouse, store: StateStore, entities: Iterable[
             job.complete()
 
 
-def preview_rule_results(
-    warehouse: Warehouse,
-    entity: Entity,
-    run: Run,
-    reprocess_keys: DataFrame | None = None,
-    rules: Sequence[SqlRule] | None = None,
-) -> DataFrame:
-    """The results that a run would give for the `rules`, by default the live ones, without touching any state.
-
-    Nothing is routed, so columns that no rule reads are left out of the staged copy.
-    """
-    warehouse.open(["rule_catalog", *entity.source_tables])
-    rules = rules or load_rules(warehouse["rule_catalog"], entity.name)
-    needed = columns_read(rules, warehouse[entity.source].columns)
-    records = select_records(entity, warehouse, run, reprocess_keys, needed)
-    staged = materialize(conform_records(entity, records), "rule-preview")
-    results = materialize(rule_results(staged, entity, rules), "rule-results")
-    require_sound_results(results)
-    return results
-
-
-def rule_results(staged: DataFrame, entity: Entity, rules: Sequence[SqlRule]) -> DataFrame:
-    """One result per checked record and rule.
-
-    A record's results are brought together, so that each later grouping of them is mostly done before its shuffle.
-    """
-    return filter_checked(run_sql_rules(staged, entity.table(STAGING), rules)).hint("rebalance", "uid")
-
-
-def require_sound_results(results: DataFrame) -> None:
-    """Stop unless each rule has its own id and gave at most one result per record."""
-    in_parallel(
-        results.sparkSession,
-        partial(require_distinct_rule_ids, results),
-        partial(require_unique_keys, results, LEDGER_KEY, "rule results"),
-    )
-
-
-def judge_records(results: DataFrame, rule_reference: DataFrame) -> DataFrame:
-    """The verdict on each record. An empty rule reference is taken for a broken one, and nothing is judged."""
-    verdicts = record_verdict(results, rule_reference)
-    if rule_reference.isEmpty():
-        log.warning("The rule reference is empty, so no record is routed")
-        return verdicts.where("false")
-    return verdicts
-
-
 class Checked(NamedTuple):
     """A run's staging table as it was loaded, one result per checked record and rule, and one verdict per record."""
 
@@ -111,7 +65,7 @@ class QualityRun:
         self.trigger_id = run.trigger_id(entity.name)
 
     @classmethod
-    def begin(cls, warehouse: Warehouse, store: StateStore, entity: Entity, run: Run) -> "QualityRun | None":
+    def begin(cls, warehouse: Warehouse, store: StateStore, entity: Entity, run: Run) -> QualityRun | None:
         """Start or resume the run; None if it has finished before. A faulty catalog stops it before it starts."""
         warehouse.open(["rule_catalog", "ref_rule", *entity.source_tables])
         rules = load_rules(warehouse["rule_catalog"], entity.name)
@@ -135,7 +89,7 @@ class QualityRun:
         _, verdicts = in_parallel(
             attempt.spark,
             lambda: require_sound_results(results),
-            lambda: attempt.keep("verdicts", judge_records(results, self.warehouse.rule_reference)),
+            lambda: attempt.keep("verdicts", judge_records(results, self.warehouse)),
         )
         return Checked(staged, results, verdicts)
 
@@ -146,6 +100,7 @@ class QualityRun:
     def complete(self) -> None:
         """Do all steps that are left and publish the run's tables together."""
         with self.attempt:
+            # Two small lookups that the later steps need are made while the records are checked.
             lookups = [lambda: self._manual_window, lambda: self.warehouse.rule_reference]
             checked, *_ = in_parallel(self.attempt.spark, lambda: self.checked, *lookups)
             closing_steps = [partial(self._expire_staging, checked), partial(self._write_summary, checked)]

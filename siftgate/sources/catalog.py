@@ -47,7 +47,10 @@ def scan_rule_reference(table: DataFrame) -> DataFrame:
 
 def scan_rule_catalog(pages: DataFrame) -> DataFrame:
     """One row per test case, with the value of its first SQL parameter. Unreadable pages give none."""
-    page = F.from_json("page_json", "data ARRAY<STRING>", {"allowSingleQuotes": "false"})
+    # Spark ignores whatever follows a JSON value. Within brackets, that is an error or a second element.
+    bracketed = F.concat(F.lit("["), "page_json", F.lit("]"))
+    values = F.from_json(bracketed, "ARRAY<STRUCT<data: ARRAY<STRING>>>", {"allowSingleQuotes": "false"})
+    page = F.when(F.size(values) == 1, values[0])
     cases = pages.select("page_id", "table_fqn", F.posexplode(page["data"]).alias("place", "case_json"))
     # Each level is parsed apart, so that one malformed case does not hide the rest of its page.
     case = F.from_json("case_json", "name STRING, parameterValues ARRAY<STRING>")

@@ -63,6 +63,14 @@ class KeyedTable:
         """Whether this batch has been applied."""
         return self._part(_CHANGES, batch_id).exists()
 
+    def superseded_folders(self) -> list[str]:
+        """Folders that neither readers nor a replay of the last batch need. They are listed, never deleted here."""
+        last_batch = max(self._batches(_CHANGES), default=0)
+        whole = max((number for number in self._batches(_WHOLE) if number < last_batch), default=-1)
+        older = [self._part(_WHOLE, number) for number in self._batches(_WHOLE) if number < whole]
+        merged = [self._part(_CHANGES, number) for number in self._batches(_CHANGES) if number <= whole]
+        return [folder.path for folder in older + merged]
+
     def _merge(self, whole: str | None, later: list[str]) -> DataFrame:
         reader = self.folder.spark.read
         if not later:
@@ -82,14 +90,14 @@ class KeyedTable:
 
     def _parts_through(self, last_batch: int | None) -> tuple[str | None, list[str]]:
         """The paths of the newest whole copy, if there is one, and of the batches after it."""
-
-        def batches(prefix: str) -> list[int]:
-            numbers = (int(name.removeprefix(prefix)) for name in self.folder.children(prefix))
-            return [number for number in numbers if last_batch is None or number <= last_batch]
-
-        compacted = max(batches(_WHOLE), default=-1)
-        later = [self._part(_CHANGES, number).path for number in batches(_CHANGES) if number > compacted]
+        compacted = max(self._batches(_WHOLE, last_batch), default=-1)
+        numbers = [number for number in self._batches(_CHANGES, last_batch) if number > compacted]
+        later = [self._part(_CHANGES, number).path for number in numbers]
         return (self._part(_WHOLE, compacted).path if compacted >= 0 else None), later
 
+    def _batches(self, prefix: str, last_batch: int | None = None) -> list[int]:
+        numbers = (int(name.removeprefix(prefix)) for name in self.folder.children(prefix))
+        return [number for number in numbers if last_batch is None or number <= last_batch]
+
     def _part(self, prefix: str, batch_id: int) -> Folder:
         return self.folder / f"{prefix}{batch_id:012d}"

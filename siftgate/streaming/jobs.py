@@ -13,7 +13,7 @@ from siftgate.operators.frames import join_many_to_one
 from siftgate.operators.upsert import LEDGER_KEY
 from siftgate.operators.verdicts import BAD, GOOD, join_verdict
 from siftgate.operators.versions import drop_null_keys, latest_packed, latest_per_key, version_rank
-from siftgate.plans.quality_run import judge_records
+from siftgate.plans.checking import judge_records
 from siftgate.plans.staging import conform_records, select_all
 from siftgate.plans.tables import STAGING
 from siftgate.sources.catalog import SqlRule, load_rules
@@ -91,7 +91,7 @@ class RequestQuality(StreamJob):
             # A rule that compares records can change its verdict on keys that this batch did not touch.
             staged = staging.read(through=batch_id)
             results = rules.run_sql_rules(staged, REQUEST.table(STAGING), self._rules)
-        verdicts = judge_records(rules.filter_checked(results), self.warehouse.rule_reference)
+        verdicts = judge_records(rules.filter_checked(results), self.warehouse)
         verdicts = self.table("verdicts").upsert(batch_id, verdicts)
         routed = join_verdict(staged, REQUEST.key, verdicts)
         self.table("routed").upsert(batch_id, routed.withColumn("routed_to", F.expr(f"IF(flag, '{GOOD}', '{BAD}')")))

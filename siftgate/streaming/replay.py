@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from siftgate.concurrency import in_parallel
 from siftgate.functions.sqltext import quoted
 from siftgate.operators.versions import leading_columns
-from siftgate.sources.files import scratch_folder
+from siftgate.sources.files import Folder, scratch_folder
 from siftgate.sources.warehouse import Warehouse, check_schema, parquet_path
 from siftgate.streaming.base import StreamJob
 
@@ -47,37 +47,38 @@ def replay(spark: SparkSession, data_dir: str, job_type: type[StreamJob], batche
     partitions = min(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
     for first_batch_only in (True, False):
         job = job_type(spark, root.path, warehouse)
-        job.start(*(feed.stream(first_batch_only) for feed in feeds), partitions=partitions).awaitTermination()
+        streams = [feed.stream(spark, batches, first_batch_only) for feed in feeds]
+        job.start(*streams, partitions=partitions).awaitTermination()
     return job
 
 
 @dataclass(frozen=True)
 class _Feed:
-    """A table's rows in enough `files` for all batches."""
+    """A table's rows in enough files for all batches."""
 
     name: str
     path: str
-    files: DataFrame
+    schema: StructType
+    files: list[str]
     rows: int
-    batches: int
 
-    def stream(self, first_batch_only: bool) -> DataFrame:
-        names = sorted(unquote(file.rpartition("/")[2]) for file in self.files.inputFiles())
-        per_batch = math.ceil(len(names) / self.batches)
+    def stream(self, spark: SparkSession, batches: int, first_batch_only: bool) -> DataFrame:
+        names = sorted(unquote(file.rpartition("/")[2]) for file in self.files)
+        per_batch = math.ceil(len(names) / batches)
         options = {"maxFilesPerTrigger": per_batch}
         if first_batch_only:
             escaped = (re.sub(r"\W", r"\\\g<0>", name) for name in names[: min(per_batch, _MAX_FIRST_FILES)])
             options["pathGlobFilter"] = "{" + ",".join(escaped) + "}"
-        return stream_table(self.files.sparkSession, self.path, self.name, self.files.schema, **options)
+        return stream_table(spark, self.path, self.name, self.schema, **options)
 
 
 def _prepare_feed(spark: SparkSession, data_dir: str, job_type: type[StreamJob], batches: int, name: str) -> _Feed:
     """Stream the table where it lies if it has a file for each batch; otherwise deal its rows out, in order."""
     path = parquet_path(data_dir, name)
     stored = spark.read.parquet(path)
-    rows = stored.count()
-    if len(stored.inputFiles()) >= batches:
-        return _Feed(name, path, stored, rows, batches)
+    files, rows = stored.inputFiles(), stored.count()
+    if len(files) >= batches:
+        return _Feed(name, path, stored.schema, files, rows)
 
     table = check_schema(stored, name)
     used = leading_columns(table, job_type.columns_used.get(name, table.columns))
@@ -86,4 +87,4 @@ def _prepare_feed(spark: SparkSession, data_dir: str, job_type: type[StreamJob],
     copy = scratch_folder(spark, "feed").path
     writer = table.selectExpr(*map(quoted, used)).write
     writer.option("maxRecordsPerFile", math.ceil(rows_per_batch / files_per_batch)).parquet(copy)
-    return _Feed(name, copy, spark.read.schema(table.schema).parquet(copy), rows, batches)
+    return _Feed(name, copy, table.schema, Folder(spark, copy).children(), rows)

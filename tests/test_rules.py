@@ -6,14 +6,14 @@ import logging
 import pytest
 from pyspark.sql import functions as F
 
-from siftgate.audits.rules import history_rule_report
+from siftgate.audits.rules import history_rule_report, sandbox_rule_trial
 from siftgate.errors import KeyViolationError, RuleError
 from siftgate.operators import column_rules, rules
 from siftgate.operators.report import ReportRule, rule_report
 from siftgate.operators.summary import business_rule_failcounts
 from siftgate.operators.verdicts import join_rule_metadata, record_verdict
+from siftgate.plans.checking import require_sound_results
 from siftgate.plans.load_queries import extract_catalog_rules
-from siftgate.plans.quality_run import require_sound_results
 from siftgate.sources.catalog import CORE_END, CORE_START, SqlRule, load_rules
 from siftgate.sources.files import materialize
 from tests.builders import catalog_page, rule_sql, write_warehouse
@@ -47,6 +47,7 @@ def test_cases_are_extracted_or_skipped_with_a_reason(spark, tmp_path, caplog):
         "text",
     ]
     without_cases = ["timed out", "{}", '{"data": null}', '{"data": {}}', '{"data": [{"name": "cut"}]', "[]"]
+    without_cases += ['{"data": [{"name": "a"}]} and more', '[{"data": [{"name": "a"}]}]', "{'data': [{}]}"]
     texts = [json.dumps({"data": cases}), *without_cases]
     pages = [{"page_id": at, "table_fqn": "t", "page_json": text} for at, text in enumerate(texts)]
     with caplog.at_level(logging.WARNING, "siftgate"):
@@ -178,6 +179,16 @@ def test_verdicts_and_business_rule_counts(spark):
     ]
 
 
+def test_a_stricter_draft_of_a_live_rule_can_be_tried_out(spark, tmp_path):
+    live = catalog_page([rule_sql("P1", "planday < 0")])
+    draft = {**catalog_page([rule_sql("P1", "planday < 10")], page_id=2), "table_fqn": "dq.main.sandbox.project"}
+    history = [{"projectid": days, "planday": days, "createddate": "2026-01-10"} for days in (-1, 5, 20)]
+    with_draft = write_warehouse(tmp_path / "a", project_history=history, rule_catalog=[live, draft])
+    assert tuples(sandbox_rule_trial(spark, with_draft)) == [("P1", 3, 2, 1)]
+    without = write_warehouse(tmp_path / "b", project_history=history, rule_catalog=[live])
+    assert sandbox_rule_trial(spark, without).isEmpty()
+
+
 def test_history_report_counts_raw_rows_and_is_ordered(spark, tmp_path):
     rows = [(None, 1), (8, None), (8, 30), (8, 30), (2, -4), (None, 1)]
     data_dir = write_warehouse(tmp_path, project_history=[{"projectid": key, "planday": days} for key, days in rows])

@@ -97,3 +97,7 @@ def test_keyed_table_matches_a_dictionary_through_deletes_and_compactions(spark,
         expected = {key: value for key, value in (expected | changes).items() if value != "gone"}
         assert dict(tuples(table.read())) == expected
     assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) <= 2
+
+    in_use = table.read().inputFiles() + table.read(through=4).inputFiles()
+    superseded = table.superseded_folders()
+    assert len(superseded) == 5 and not any(folder in file for folder in superseded for file in in_use)
