@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from siftgate.entities import PROJECT, REQUEST, Entity
 from siftgate.functions.periods import VERSION_TIME
+from siftgate.operators.frames import never_broadcast
 from siftgate.operators.verdicts import BAD, GOOD
 from siftgate.operators.versions import latest_per_key
 from siftgate.sources.warehouse import Warehouse
@@ -35,7 +36,7 @@ def quarantine(warehouse: Warehouse, entity: Entity) -> DataFrame:
 def with_quarantined(rows: DataFrame, warehouse: Warehouse, entity: Entity) -> DataFrame:
     """Add whether each row's key is `quarantined`, whatever its flag there. The rows must be unique in the key."""
     keys = quarantine(warehouse, entity).selectExpr(f"uid AS {entity.key}", "true AS quarantined")
-    return rows.join(keys, entity.key, "left").fillna({"quarantined": False})
+    return rows.join(never_broadcast(keys), entity.key, "left").fillna({"quarantined": False})
 
 
 def open_failures(warehouse: Warehouse) -> DataFrame:

@@ -9,7 +9,7 @@ from siftgate.functions.geometry import source_point
 from siftgate.functions.periods import CREATED, VERSION_TIME
 from siftgate.functions.sqltext import fingerprint, let
 from siftgate.functions.text import ascii_upper, cleaned
-from siftgate.operators.frames import join_many_to_one, union_all
+from siftgate.operators.frames import join_many_to_one, never_broadcast, union_all
 from siftgate.operators.graph import connected_components
 from siftgate.operators.versions import drop_null_keys
 from siftgate.sources.files import materialize
@@ -35,7 +35,7 @@ def lookup_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         repeated = values.groupBy(key).agg(F.sum("count").alias("lookup_rows"), F.count("*").alias("distinct_values"))
         reports.append(
             repeated.where("lookup_rows > 1")
-            .join(warehouse[user].groupBy(key).count(), key, "left")
+            .join(never_broadcast(warehouse[user].groupBy(key).count()), key, "left")
             .selectExpr(
                 f"'{lookup}' AS lookup_table",
                 f"{key} AS lookup_key",

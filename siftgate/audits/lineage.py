@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from siftgate.audits.common import current, quarantine
 from siftgate.entities import PROJECT, REQUEST
-from siftgate.operators.frames import join_many_to_one
+from siftgate.operators.frames import join_many_to_one, never_broadcast
 from siftgate.operators.graph import follow_chains
 from siftgate.operators.versions import distinct_keys, latest_per_key
 from siftgate.sources.warehouse import Warehouse
@@ -15,7 +15,7 @@ def project_lineage_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.from_parquet(spark, data_dir)
     projects = distinct_keys(warehouse[PROJECT.source], PROJECT.key)
     chains = follow_chains(_predecessors(warehouse))
-    walked = projects.join(chains, projects.projectid == chains.node, "left").selectExpr(
+    walked = projects.join(never_broadcast(chains), projects.projectid == chains.node, "left").selectExpr(
         "projectid", "IF(node IS NULL, projectid, root) AS root_projectid", "IF(node IS NULL, 0L, hops) AS hops"
     )
     return join_many_to_one(walked, projects.toDF("known"), "root_projectid", "known").selectExpr(
@@ -33,7 +33,8 @@ def inherited_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantined = quarantine(warehouse, PROJECT).select("uid")
     # With the links out of quarantined projects cut, a walk ends at the first such project that it meets.
     links = _predecessors(warehouse)
-    chains = follow_chains(links.join(quarantined, links.node == quarantined.uid, "left").where("uid IS NULL"))
+    marked = links.join(never_broadcast(quarantined), links.node == quarantined.uid, "left")
+    chains = follow_chains(marked.where("uid IS NULL"))
     tainted = (
         join_many_to_one(chains, quarantined, "root", "uid", "inner")
         .select("node", "root", "hops")

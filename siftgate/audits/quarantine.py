@@ -11,7 +11,7 @@ from siftgate.entities import PROJECT, REQUEST
 from siftgate.functions.coercion import finite
 from siftgate.functions.periods import VERSION_TIME, date_literal, month_number
 from siftgate.functions.text import ascii_lower, cleaned
-from siftgate.operators.frames import union_all
+from siftgate.operators.frames import never_broadcast, union_all
 from siftgate.operators.verdicts import BAD, GOOD
 from siftgate.sources.files import materialize
 from siftgate.sources.warehouse import Warehouse
@@ -35,7 +35,7 @@ def quarantine_aging(spark: SparkSession, data_dir: str, as_of: date = defaults.
         newest = warehouse[entity.source].groupBy(F.col(entity.key).alias("source_key"))
         newest = newest.agg(F.expr(f"max({VERSION_TIME}) AS source_time"))
         held = quarantine(warehouse, entity).where("flag IS NOT TRUE")
-        backlog.append(held.join(newest, F.col("uid") == F.col("source_key"), "left"))
+        backlog.append(held.join(never_broadcast(newest), F.col("uid") == F.col("source_key"), "left"))
     aged = union_all(backlog).selectExpr(
         "table_name",
         f"{month_number(date_literal(as_of))} - {month_number(VERSION_TIME)} AS age_months",
@@ -102,7 +102,7 @@ def top_failing_editors(spark: SparkSession, data_dir: str, places: int = 5) ->
     counts = (
         open_failures(warehouse)
         .where(F.col("table_name") == REQUEST.name)
-        .join(requests, "uid")
+        .join(never_broadcast(requests), "uid")
         .groupBy("rule_id", F.expr(f"{editor} AS editor"))
         .agg(F.count("*").alias("open_failures"))
         .where("editor IS NOT NULL")

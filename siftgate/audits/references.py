@@ -8,7 +8,7 @@ from siftgate.entities import PAYMENT_CHAIN, PROJECT, REQUEST
 from siftgate.functions.coercion import to_money
 from siftgate.functions.periods import VERSION_TIME
 from siftgate.operators.enrich import join_links
-from siftgate.operators.frames import union_all
+from siftgate.operators.frames import never_broadcast, union_all
 from siftgate.operators.versions import distinct_keys, drop_null_keys, latest_per_key
 from siftgate.sources.warehouse import Warehouse
 
@@ -37,7 +37,7 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count("*").alias("referring_rows"), F.expr(f"max({VERSION_TIME}) AS last_seen"))
         )
         known = distinct_keys(warehouse[target_table], target_column)
-        matched = referred.join(known, F.col("missing_id") == F.col(target_column), "left")
+        matched = referred.join(never_broadcast(known), F.col("missing_id") == F.col(target_column), "left")
         missing = matched.where(F.col(target_column).isNull())
         orphans.append(missing.selectExpr(f"'{source}' AS source_column", *referred.columns))
     return union_all(orphans)
@@ -53,7 +53,7 @@ def project_request_date_mismatch(spark: SparkSession, data_dir: str) -> DataFra
     return (
         current(warehouse, PROJECT, dates)
         .alias("project")
-        .join(requests.alias("request"), "projectid")
+        .join(never_broadcast(requests).alias("request"), "projectid")
         .selectExpr("projectid", REQUEST.key, stacked)
         .where("project_value IS DISTINCT FROM request_value")
         .selectExpr(
@@ -97,7 +97,7 @@ def budget_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     budgets = current(warehouse, PROJECT, ["investbudgetamount"]).selectExpr(
         "projectid", f"{to_money('investbudgetamount', 'double')} AS budget"
     )
-    return budgets.join(requested, "projectid", "left").selectExpr(
+    return budgets.join(never_broadcast(requested), "projectid", "left").selectExpr(
         "projectid",
         "budget",
         "coalesce(requests, 0) AS live_requests",

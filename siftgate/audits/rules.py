@@ -8,7 +8,7 @@ from siftgate.audits.common import ENTITY_OF_RULE, open_failures, quarantine
 from siftgate.entities import PROJECT, REQUEST, Entity
 from siftgate.operators import column_rules
 from siftgate.operators.enrich import join_links
-from siftgate.operators.frames import union_all
+from siftgate.operators.frames import never_broadcast, union_all
 from siftgate.operators.report import ReportRule, rule_report, sort_rule_report
 from siftgate.operators.verdicts import BAD, business_rule_verdict, join_rule_metadata, record_verdict
 from siftgate.operators.versions import DUPLICATE_COUNT, latest_per_key
@@ -96,7 +96,7 @@ def sandbox_rule_trial(spark: SparkSession, data_dir: str, run: Run = defaults.M
     live_verdicts = record_verdict(results.where(~is_trial), warehouse.rule_reference).select("uid", "flag")
     return (
         results.where(is_trial)
-        .join(live_verdicts, "uid", "left")
+        .join(never_broadcast(live_verdicts), "uid", "left")
         .groupBy("rule_id")
         .agg(
             F.expr("count(*) AS checked"),
@@ -186,7 +186,7 @@ def rule_retirement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     bad = warehouse["routed_records"].where(F.col("routed_to") == BAD)
     return (
         open_failures(warehouse)
-        .join(bad, ["table_name", "uid"], "left_semi")
+        .join(never_broadcast(bad), ["table_name", "uid"], "left_semi")
         .selectExpr("*", "count(*) OVER (PARTITION BY table_name, uid) AS failures")
         .groupBy("table_name", "rule_id")
         .agg(F.count("*").alias("held_records"), F.expr("count_if(failures = 1) AS sole_cause"))

@@ -10,6 +10,7 @@ from siftgate.entities import PROJECT, REQUEST
 from siftgate.functions.coercion import finite, to_timestamp
 from siftgate.functions.periods import CREATED, date_literal
 from siftgate.models.additive import predict_chance, predict_positive
+from siftgate.operators.frames import never_broadcast
 from siftgate.sources.warehouse import Warehouse
 
 UNUSUAL_FACTOR = 30
@@ -39,7 +40,7 @@ def predict_quarantine_risk(spark: SparkSession, data_dir: str, cutoff: date = d
     warehouse = Warehouse.from_parquet(spark, data_dir)
     is_old = _created_before(cutoff)
     requests = current(warehouse, REQUEST, [CREATED, *_RISK_COLUMNS])
-    requests = requests.join(earlier_verdicts(warehouse, REQUEST), REQUEST.key, "left")
+    requests = requests.join(never_broadcast(earlier_verdicts(warehouse, REQUEST)), REQUEST.key, "left")
     usable = requests.where(f"NOT {is_old} OR was_quarantined IS NOT NULL")
     return predict_chance(usable, "was_quarantined", _RISK_FEATURES, is_old, "risk").select(
         REQUEST.key, "was_quarantined", "risk"

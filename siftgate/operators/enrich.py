@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftgate.functions.sqltext import quoted
-from siftgate.operators.frames import join_many_to_one
+from siftgate.operators.frames import join_many_to_one, never_broadcast
 from siftgate.operators.versions import distinct_keys, drop_null_keys, latest_per_key
 
 
@@ -86,7 +86,7 @@ def join_links(rows: DataFrame, key: str, links: Iterable[Link], tables: Tables)
         related_key = f"{link.prefix}_{link.key}"
         if link.matched_column == key:
             # Both sides come out of aggregates by this key, partitioned and sorted, so merging them is free.
-            rows = rows.join(related.hint("merge"), F.col(key) == F.col(related_key), "left")
+            rows = rows.join(never_broadcast(related), F.col(key) == F.col(related_key), "left")
         else:
             rows = join_many_to_one(rows, related, link.matched_column, related_key)
     return rows

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from siftgate.functions.sqltext import quoted
 
-# A hash table of this many 64-bit keys stays under about 150 MB.
+# A hash table of this many 64-bit keys, or of this many short rows, takes about 100 MB.
 MAX_BROADCAST_KEYS = 2_000_000
+MAX_BROADCAST_ROWS = 1_000_000
 
 # A shuffle pays off only if it multiplies the number of busy tasks by at least this.
 _IDLE_FACTOR = 4
@@ -24,6 +25,19 @@ def union_all(frames: Iterable[DataFrame], *, pad: bool = False) -> DataFrame:
     return first.unionByName(second, allowMissingColumns=pad)
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark one side of a join between growing tables for a sort-merge join.
+
+    Spark judges Parquet by its compressed size, which for a few key columns can be a hundredth of that in memory.
+    """
+    return rows.hint("merge")
+
+
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Mark a stored table of short rows for broadcast if its count allows, and otherwise for a sort-merge join."""
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else never_broadcast(rows)
+
+
 def join_many_to_one(many: DataFrame, one: DataFrame, on: str, key: str, how: str = "left") -> DataFrame:
     """Join `many.on` to `one.key`, two different names, where one value may be on any share of `many`.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from siftgate.errors import KeyViolationError
 from siftgate.functions.sqltext import quoted
+from siftgate.operators.frames import never_broadcast
 
 LEDGER_KEY = ("uid", "rule_id")
 
@@ -27,7 +28,7 @@ def upsert(
 
     `replaced_keys` names all keys whose stored rows must go, if there are more than those of `updates`.
     """
-    keys = (updates if replaced_keys is None else replaced_keys).select(*key)
+    keys = (never_broadcast(updates) if replaced_keys is None else replaced_keys).select(*key)
     return [*(part.join(keys, list(key), "left_anti") for part in stored), updates]
 
 

@@ -22,7 +22,7 @@ from siftgate.sources.warehouse import Warehouse
 def expire_state(store: StateStore, at: datetime, retain_months: int = DEFAULT_RETAIN_MONTHS) -> None:
     """Apply retention to every staging, good and bad table and to the ledger, all or nothing."""
     run = Run(at, retain_months=retain_months)
-    attempt = store.begin(run.trigger_id("retention"), repr(run))
+    attempt = store.begin(run.trigger_id("retention"), str(run))
     if attempt is None:
         return
 

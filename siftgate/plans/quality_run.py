@@ -14,7 +14,7 @@ from siftgate.concurrency import in_parallel
 from siftgate.entities import Entity
 from siftgate.functions.periods import Period
 from siftgate.operators import retention
-from siftgate.operators.frames import union_all
+from siftgate.operators.frames import broadcast_if_few, union_all
 from siftgate.operators.limits import BREACHES
 from siftgate.operators.summary import run_summary, with_run_header
 from siftgate.operators.upsert import upsert, upsert_rule_ledger
@@ -69,7 +69,7 @@ class QualityRun:
         """Start or resume the run; None if it has finished before. A faulty catalog stops it before it starts."""
         warehouse.open(["rule_catalog", "ref_rule", *entity.source_tables])
         rules = load_rules(warehouse["rule_catalog"], entity.name)
-        attempt = store.begin(run.trigger_id(entity.name), repr(run))
+        attempt = store.begin(run.trigger_id(entity.name), str(run))
         if attempt is None:
             log.info("Run %s has already finished", run.trigger_id(entity.name))
             return None
@@ -118,8 +118,9 @@ class QualityRun:
     def _write_routed(self, checked: Checked, destination: str, expire: bool) -> None:
         """A verdict replaces its key's stored rows in both good and bad, so a key moves between them."""
         key, table = self.entity.key, self.entity.table(destination)
-        rows = route_to(destination, checked.staged, key, checked.verdicts)
-        parts = upsert(self.attempt.before.parts(table), rows, [key], checked.verdicts.select(F.col("uid").alias(key)))
+        verdicts = broadcast_if_few(checked.verdicts)
+        rows = route_to(destination, checked.staged, key, verdicts)
+        parts = upsert(self.attempt.before.parts(table), rows, [key], verdicts.select(F.col("uid").alias(key)))
         if expire and destination == GOOD:
             window = self._manual_window
             parts = [retention.retain_good(part, self.run.at, self.run.retain_months, window) for part in parts]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from siftgate import defaults
 from siftgate.entities import PAYMENT, PROJECT, REQUEST, Entity
 from siftgate.functions.periods import CREATED, UPDATED
-from siftgate.operators.frames import union_all
+from siftgate.operators.frames import never_broadcast, union_all
 from siftgate.operators.selection import select_incremental
 from siftgate.operators.verdicts import BAD, GOOD
 from siftgate.operators.versions import latest_per_key
@@ -69,10 +69,11 @@ def project_reprocess_run(spark: SparkSession, data_dir: str, run: Run = default
     job.complete()
 
     def held_in(table: str) -> DataFrame:
-        return store.read(PROJECT.table(table)).selectExpr(f"{PROJECT.key} AS uid", f"true AS in_{table}")
+        rows = never_broadcast(store.read(PROJECT.table(table)))
+        return rows.selectExpr(f"{PROJECT.key} AS uid", f"true AS in_{table}")
 
     return (
-        quarantined.join(job.checked.verdicts, "uid", "left")
+        quarantined.join(never_broadcast(job.checked.verdicts), "uid", "left")
         .join(held_in(GOOD), "uid", "left")
         .join(held_in(BAD), "uid", "left")
         .selectExpr(
@@ -105,7 +106,8 @@ def check_and_route_projects(spark: SparkSession, data_dir: str, run: Run = defa
     with job.attempt:
         job.route(expire=False)
     routed = routed_rows(store.snapshot(), PROJECT, ["flag", "errordescriptions", "recordstatus", "duplicatedcount"])
-    return routed.join(job.checked.verdicts.select(F.col("uid").alias(PROJECT.key)), PROJECT.key, "left_semi")
+    # Rows of the exported state were not staged now, and so have no status.
+    return routed.where("recordstatus IS NOT NULL")
 
 
 def resume_interrupted_run(spark: SparkSession, data_dir: str, run: Run = defaults.REPROCESS_RUN) -> DataFrame:

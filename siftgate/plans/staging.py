@@ -12,7 +12,7 @@ from siftgate.functions.periods import CREATED, UPDATED
 from siftgate.functions.sqltext import quoted
 from siftgate.operators.conform import conform_schema, declared_types
 from siftgate.operators.enrich import join_links
-from siftgate.operators.frames import narrow_to_keys
+from siftgate.operators.frames import narrow_to_keys, never_broadcast
 from siftgate.operators.limits import BREACHES, limit_breaches, list_violations
 from siftgate.operators.selection import CHANGED, candidate_versions, select_incremental
 from siftgate.operators.upsert import require_unique_keys
@@ -29,7 +29,7 @@ log = logging.getLogger(__name__)
 def stage_entity(warehouse: Warehouse, store: StateStore, entity: Entity, run: Run) -> DataFrame:
     """Replace only the staging table, as the run would, and read it back."""
     warehouse.open(entity.source_tables)
-    if attempt := store.begin(run.trigger_id(entity.table(STAGING)), repr(run)):
+    if attempt := store.begin(run.trigger_id(entity.table(STAGING)), str(run)):
         with attempt:
             inspect_staging(attempt, entity, stage_run(warehouse, attempt, entity, run))
     return store.read(entity.table(STAGING))
@@ -59,7 +59,7 @@ def select_records(
     selected = select_incremental(heads, entity.key, run, reprocess_keys)
     context = join_links(selected, entity.key, entity.links, warehouse).drop(*deciding)
     payload = latest_packed(candidate_versions(history, run, reprocess_keys), entity.key, columns)
-    return unpack_version(payload.join(context.hint("merge"), entity.key), entity.key, columns)
+    return unpack_version(payload.join(never_broadcast(context), entity.key), entity.key, columns)
 
 
 def select_all(entity: Entity, warehouse: Warehouse, latest: DataFrame) -> DataFrame:

@@ -44,6 +44,12 @@ class Run:
         if self.window.first > self.window.last:
             raise InvalidRunError(f"start date {self.start_date} is after end date {self.end_date}")
 
+    def __str__(self) -> str:
+        return (
+            f"{self.trigger_type}, {self.window.first} to {self.window.last},"
+            f" reprocessing {'on' if self.reprocess else 'off'}, retaining {self.retain_months} month(s)"
+        )
+
     @property
     def last_month(self) -> Period:
         """The calendar month before the run's."""

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from siftgate.errors import RuleError
 from siftgate.functions.sqltext import literal
 from siftgate.functions.text import trimmed
+from siftgate.operators.frames import broadcast_if_few
 
 log = logging.getLogger(__name__)
 
 LIVE_PREFIX = "dq.main.staging."
 SANDBOX_PREFIX = "dq.main.sandbox."
 MAX_RULES_PER_TABLE = 5_000
-MAX_BROADCAST_RULES = 100_000
 USABLE, NO_SQL, NO_MARKERS = "usable", "no_sql", "no_markers"
 
 # The parameter that holds a test case's SQL, and the comments that enclose the part to run.
@@ -41,8 +41,7 @@ def scan_rule_reference(table: DataFrame) -> DataFrame:
 
     Results have only a few different rule ids, so a shuffle by them would keep only a few tasks busy.
     """
-    listed = table.select("rule_id", "dataset_id", "business_rule_id", "invalid_condition")
-    return F.broadcast(listed) if listed.count() <= MAX_BROADCAST_RULES else listed
+    return broadcast_if_few(table.select("rule_id", "dataset_id", "business_rule_id", "invalid_condition"))
 
 
 def scan_rule_catalog(pages: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from siftgate.entities import FUNDING_CODE, PAYMENT, PROJECT, REQUEST
 from siftgate.functions.periods import CREATED, UPDATED, VERSION_TIME, month_of
 from siftgate.operators import column_rules, rules
 from siftgate.operators.enrich import join_links
-from siftgate.operators.frames import join_many_to_one
+from siftgate.operators.frames import broadcast_if_few, join_many_to_one
 from siftgate.operators.upsert import LEDGER_KEY
 from siftgate.operators.verdicts import BAD, GOOD, join_verdict
 from siftgate.operators.versions import drop_null_keys, latest_packed, latest_per_key, version_rank
@@ -93,7 +93,7 @@ class RequestQuality(StreamJob):
             results = rules.run_sql_rules(staged, REQUEST.table(STAGING), self._rules)
         verdicts = judge_records(rules.filter_checked(results), self.warehouse)
         verdicts = self.table("verdicts").upsert(batch_id, verdicts)
-        routed = join_verdict(staged, REQUEST.key, verdicts)
+        routed = join_verdict(staged, REQUEST.key, broadcast_if_few(verdicts))
         self.table("routed").upsert(batch_id, routed.withColumn("routed_to", F.expr(f"IF(flag, '{GOOD}', '{BAD}')")))
 
     @cached_property

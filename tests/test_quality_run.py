@@ -18,6 +18,7 @@ from siftgate import (
     run_quality_job,
 )
 from siftgate.errors import RuleError, StateError
+from siftgate.operators import frames
 from siftgate.plans import quality_run
 from siftgate.plans.quality_run import QualityRun
 from siftgate.plans.tables import stored_keys
@@ -57,7 +58,9 @@ def store(spark, tmp_path):
     return StateStore(spark, str(tmp_path / "state"))
 
 
-def test_records_move_between_good_and_bad_as_they_break_and_are_repaired(warehouse_of, store):
+@pytest.mark.parametrize("broadcast_limit", [0, 1_000])
+def test_records_move_between_good_and_bad_as_they_change(warehouse_of, store, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", broadcast_limit)
     january = [
         project(1, None, "2026-01-01"),
         project(2, 5, "2026-01-31 23:59:59.999999", pipelength="1.005", sitelocation=source_hex(13.75, 100.5)),
