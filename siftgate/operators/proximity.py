@@ -91,7 +91,7 @@ def _sightings(sites: DataFrame, metres: float) -> DataFrame:
             *(f"greatest(min_{axis}, least({axis} - radius, max_{axis})) AS min_{axis}" for axis in _AXES),
             *(f"least(max_{axis}, greatest({axis} + radius, min_{axis})) AS max_{axis}" for axis in _AXES),
         )
-        members = members.join(crowds, "cell", "left_semi")
+        members = materialize(members.join(crowds, "cell", "left_semi"), "crowd-members")
         # Sides are powers of two, so that each finer cell lies within exactly one coarser cell.
         side = 2.0 ** (math.ceil(math.log2(widest)) - 1)
 

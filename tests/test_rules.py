@@ -196,6 +196,18 @@ def test_history_report_counts_raw_rows_and_is_ordered(spark, tmp_path):
     assert report == [(2, 0), (8, 3), (None, 2), (2, 0), (8, 1), (None, 0), (2, 1), (8, 0), (None, 0)]
 
 
+def test_history_report_of_the_six_row_example(spark, tmp_path):
+    days_and_minutes = [(1, None, 1), (1, 240, 2), (3, None, 3), (4, 240, 4), (1, 240, 5), (5, -2, None)]
+    history = [
+        {"projectid": key, "planday": days, "updateddate": minute and f"2026-01-02 22:0{minute}"}
+        for key, days, minute in days_and_minutes
+    ]
+    report = history_rule_report(spark, write_warehouse(tmp_path, project_history=history))
+    assert [row.recordcount for row in report.collect()] == [3, 0, 0, 0] + [1, 1, 0, 0] + [0, 0, 0, 1]
+    edits = report.selectExpr("uid", "minute(createddate)", "minute(updateddate)").distinct()
+    assert tuples(edits) == [(1, 1, 5), (3, 3, 3), (4, 4, 4), (5, None, None)]
+
+
 def test_report_shows_the_commonest_message_and_the_least_on_a_tie(spark):
     rows = spark.createDataFrame([(1, "b"), (1, "b"), (1, "a"), (2, "z"), (2, "y")], "id long, text string")
     rule = ReportRule("rule", "field", F.col("text"), F.count("*"))
