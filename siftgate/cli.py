@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from siftgate.entities import ENTITIES
-from siftgate.errors import QualityError
+from siftgate.errors import QualityError, StateError
 from siftgate.plans.database_load import extract_table, load_state
 from siftgate.plans.maintenance import catch_up, expire_state
 from siftgate.plans.quality_run import run_quality_job
@@ -74,11 +74,7 @@ def _abandon(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
     """List the folders of old table versions, which may be deleted once no reader needs them."""
-    if options.stream:
-        tables = STREAM_JOBS[options.stream].tables
-        owners = [KeyedTable(Folder(spark, options.state) / name, key) for name, key in tables.items()]
-    else:
-        owners = [StateStore(spark, options.state)]
+    owners = _stream_tables(spark, options).values() if options.stream else [StateStore(spark, options.state)]
     for owner in owners:
         for path in owner.superseded_folders():
             print(path)
@@ -86,7 +82,13 @@ def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _show(spark: SparkSession, options: argparse.Namespace) -> None:
     """Print or export a stored table, such as summary, ledger or bad_project."""
-    _deliver(StateStore(spark, options.state).read(options.table), options.output)
+    if not options.stream:
+        rows = StateStore(spark, options.state).read(options.table)
+    elif table := _stream_tables(spark, options).get(options.table):
+        rows = table.read()
+    else:
+        raise StateError(f"the job {options.stream} has no table {options.table}")
+    _deliver(rows, options.output)
 
 
 def _load_database(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -115,6 +117,11 @@ def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
     return Warehouse.from_parquet(spark, options.data_dir)
 
 
+def _stream_tables(spark: SparkSession, options: argparse.Namespace) -> dict[str, KeyedTable]:
+    root = Folder(spark, options.state)
+    return {name: KeyedTable(root / name, key) for name, key in STREAM_JOBS[options.stream].tables.items()}
+
+
 def _database(spark: SparkSession, settings: Path) -> Database:
     return Database(spark, **json.loads(settings.read_text()))
 
@@ -127,7 +134,7 @@ def _deliver(rows: DataFrame, output: str | None) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    sources, state, clock, retention, output = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    sources, state, clock, retention, output, owner = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     database_help = 'JSON file with a JDBC "url" and, optionally, "properties" and "connections"'
     source = sources.add_mutually_exclusive_group(required=True)
     source.add_argument("--data-dir", help="folder with the source tables as <name>.parquet")
@@ -137,6 +144,7 @@ def _parser() -> argparse.ArgumentParser:
     clock.add_argument("--at", required=True, type=datetime.fromisoformat, help="local run time, which names the run")
     retention.add_argument("--retain-months", type=int, default=DEFAULT_RETAIN_MONTHS, help="how long good rows stay")
     output.add_argument("--output", help="new folder for all rows as Parquet; otherwise the first are printed")
+    owner.add_argument("--stream", choices=STREAM_JOBS, help="the streaming job, if the state folder is that of one")
 
     parser = argparse.ArgumentParser(prog="siftgate", description="Incremental data-quality checks on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -161,8 +169,8 @@ def _parser() -> argparse.ArgumentParser:
     add(_expire, state, clock, retention)
     add(_import_state, sources, state)
     add(_abandon, state)
-    add(_superseded, state).add_argument("--stream", choices=STREAM_JOBS, help="the job, if it is a stream's folder")
-    add(_show, state, output).add_argument("table")
+    add(_superseded, state, owner)
+    add(_show, state, owner, output).add_argument("table")
 
     load = add(_load_database, state)
     load.add_argument("--quality-database", required=True, type=Path, help=database_help)

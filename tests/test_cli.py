@@ -1,28 +1,74 @@
-"""The command line, from importing earlier state to exporting a table."""
+"""The command line, from importing earlier state to exporting tables."""
+
+import json
+import shutil
+from uuid import uuid4
 
 import pytest
 
 from siftgate.cli import main
 from siftgate.plans import duckdb_sql
-from tests.comparison import differences, run_sql
+from siftgate.sources.database import Database
+from siftgate.streaming.duckdb_sql import STREAM_RULE_LEDGER
+from tests.builders import catalog_page, rule_sql, write_warehouse
+from tests.comparison import differences, run_sql, tuples
+
+pytestmark = pytest.mark.usefixtures("spark")
+
+
+@pytest.fixture
+def state(tmp_path):
+    return ["--state", str(tmp_path / "state")]
+
+
+def test_a_backfill_on_imported_state(spark, awkward_dir, tmp_path, state):
+    sources, window = ["--data-dir", awkward_dir], ["--start-date", "2025-03-01", "--end-date", "2025-05-31"]
+    assert main(["import-state", *sources, *state]) == 0
+    assert main(["run", "request", "--at", "2026-02-05T09:30", "--reprocess", *window, *sources, *state]) == 0
+    assert main(["show", "summary", "--output", str(tmp_path / "export"), *state]) == 0
+
+    summary = spark.read.parquet(str(tmp_path / "export")).where("trigger_id = 'request_20260205093000000'")
+    assert not differences(summary.toArrow(), run_sql(duckdb_sql.REQUEST_BACKFILL_RUN, awkward_dir))
+
+
+def test_catching_up_expiring_and_loading_a_database(spark, tmp_path, state, capsys):
+    data_dir = write_warehouse(
+        tmp_path / "tables",
+        monthly_payments=[{"paymentid": 1, "createddate": "2025-12-24"}],
+        rule_catalog=[catalog_page([rule_sql("M1", "projectid IS NULL", "payment", "paymentid")], "payment")],
+        ref_rule=[{"rule_id": "M1"}],
+    )
+    url = f"jdbc:derby:memory:{uuid4().hex};create=true"
+    (tmp_path / "database.json").write_text(json.dumps({"url": url, "connections": 2}))
+
+    dates = ["--since", "2025-12-01", "--at", "2026-02-05"]
+    assert main(["catch-up", "payment", *dates, "--data-dir", data_dir, *state]) == 0
+    assert main(["expire", "--at", "2026-02-06", *state]) == 0
+    assert main(["load-database", "--quality-database", str(tmp_path / "database.json"), *state]) == 0
+    assert main(["superseded", *state]) == main(["abandon", *state]) == 0
+
+    assert tuples(Database(spark, url).read("bad_payment"), "paymentid", "errordescriptions") == [(1, "M1")]
+    printed = capsys.readouterr().out
+    assert "2025-12-01 2025-12-31" in printed and "run-000001/bad_payment-0" in printed and "run-000002" not in printed
+
+
+def test_a_stream_drains_its_landing_folder(spark, awkward_dir, tmp_path, state, capsys):
+    landing = tmp_path / "landing" / "project_history.parquet"
+    landing.mkdir(parents=True)
+    shutil.copy(f"{awkward_dir}/project_history.parquet", landing)
+    assert main(["stream", "project-ledger", "--landing", str(landing.parent), "--data-dir", awkward_dir, *state]) == 0
+    assert main(["superseded", "--stream", "project-ledger", *state]) == 0 and not capsys.readouterr().out
+    assert main(["show", "ledger", "--stream", "project-ledger", "--output", str(tmp_path / "export"), *state]) == 0
 
+    ledger = spark.read.parquet(str(tmp_path / "export"))
+    assert not differences(ledger.toArrow(), run_sql(STREAM_RULE_LEDGER, awkward_dir))
 
-@pytest.mark.usefixtures("spark")
-class TestCommands:
-    def test_a_backfill_on_imported_state(self, spark, awkward_dir, tmp_path):
-        state, sources = ["--state", str(tmp_path / "state")], ["--data-dir", awkward_dir]
-        window = ["--start-date", "2025-03-01", "--end-date", "2025-05-31"]
-        assert main(["import-state", *sources, *state]) == 0
-        assert main(["run", "request", "--at", "2026-02-05T09:30", "--reprocess", *window, *sources, *state]) == 0
-        assert main(["show", "summary", "--output", str(tmp_path / "export"), *state]) == 0
 
-        summary = spark.read.parquet(str(tmp_path / "export")).where("trigger_id = 'request_20260205093000000'")
-        assert not differences(summary.toArrow(), run_sql(duckdb_sql.REQUEST_BACKFILL_RUN, awkward_dir))
+def test_a_refusal_is_reported_without_a_traceback(empty_dir, state, capsys):
+    assert main(["run", "payment", "--at", "2026-02-05", "--data-dir", empty_dir, *state]) == 1
+    assert "no usable rule for dq.main.staging.payment" in capsys.readouterr().err
 
-    def test_a_refusal_is_reported_without_a_traceback(self, empty_dir, tmp_path, capsys):
-        assert main(["run", "payment", "--at", "2026-02-05", "--data-dir", empty_dir, "--state", str(tmp_path)]) == 1
-        assert "no usable rule for dq.main.staging.payment" in capsys.readouterr().err
 
-    def test_a_named_query_is_printed(self, awkward_dir, capsys):
-        assert main(["query", "latest_manual_windows", "--data-dir", awkward_dir]) == 0
-        assert "2025-04-10" in capsys.readouterr().out
+def test_a_named_query_is_printed(awkward_dir, capsys):
+    assert main(["query", "latest_manual_windows", "--data-dir", awkward_dir]) == 0
+    assert "2025-04-10" in capsys.readouterr().out

@@ -5,6 +5,7 @@ import re
 from siftgate import PROJECT, REQUEST, Warehouse, defaults
 from siftgate.audits.references import budget_reconciliation
 from siftgate.operators.enrich import Lookup, join_links
+from siftgate.operators.frames import spread
 from siftgate.operators.rules import run_sql_rules
 from siftgate.operators.versions import latest_per_key
 from siftgate.plans.staging import select_records
@@ -62,3 +63,9 @@ def test_a_uniqueness_rule_is_split_across_tasks_for_a_placeholder_code(spark):
     with scoped_settings(spark, SMALL_SKEW):
         plan = executed_plan(run_sql_rules(staged, "staging_project", [rule]))
     assert "skew=true" in plan and "Window" not in plan
+
+
+def test_only_a_table_in_too_few_pieces_is_shuffled_to_spread_it(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    assert spread(spark.range(100, numPartitions=1), "id").rdd.getNumPartitions() == 8
+    assert "Exchange" not in executed_plan(spread(spark.range(100, numPartitions=6), "id"))

@@ -1,4 +1,4 @@
-"""Selecting records, checking source schemas and enforcing limits."""
+"""Selecting records, checking source schemas and enforcing limits. The junk values are made up for the tests."""
 
 import math
 from datetime import datetime

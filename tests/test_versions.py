@@ -1,11 +1,13 @@
 """The latest row of each key, against a brute-force choice."""
 
+import itertools
 import math
 import random
 from collections import defaultdict
 
 import pytest
 
+from siftgate.functions.sqltext import fingerprint
 from siftgate.operators import frames, versions
 from siftgate.operators.versions import latest_derived, latest_per_key
 from tests.comparison import tuples
@@ -53,3 +55,9 @@ def test_derived_values_are_those_of_the_latest_row_even_for_late_ties(spark, ro
     monkeypatch.setattr(frames, "MAX_BROADCAST_KEYS", broadcast_limit)
     derived = latest_derived(spark.createDataFrame(rows, SCHEMA), "id", {"no_note": "note IS NULL", "state": "done"})
     assert tuples(derived) == [(key, group[-1][4] is None, group[-1][5]) for key, group in by_key(rows)]
+
+
+def test_fingerprints_tell_apart_rows_that_differ_only_in_where_their_nulls_are(spark):
+    values = [None, 0, 1, 2]
+    rows = spark.createDataFrame(list(itertools.product(values, repeat=4)), "a int, b int, c int, d int")
+    assert rows.selectExpr(fingerprint(rows.columns)).distinct().count() == len(values) ** 4
