@@ -84,6 +84,7 @@ class RequestQuality(StreamJob):
         return latest_packed(versions, REQUEST.key, count_duplicates=True)
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
+        """Stage, check and route the touched keys. The rules are read once each time the job starts."""
         staging = self.table(STAGING)
         staged = staging.upsert(batch_id, conform_records(REQUEST, select_all(REQUEST, self.warehouse, changes)))
         results = rules.run_sql_rules(staged, REQUEST.table(STAGING), self._rules)
@@ -109,6 +110,7 @@ class OrphanRequests(StreamJob):
     columns_used = {REQUEST.source: (REQUEST.key, CREATED, UPDATED, "projectid"), PROJECT.source: (PROJECT.key,)}
 
     def aggregate(self, requests: DataFrame, projects: DataFrame) -> DataFrame:
+        """One state for both streams: a request's latest parent, and the bare fact that a project has arrived."""
         version = f"{version_rank(requests, REQUEST.key, ['projectid'])} AS version"
         arrivals = requests.selectExpr("true AS is_request", f"{REQUEST.key} AS id", version).unionByName(
             projects.selectExpr("false AS is_request", f"{PROJECT.key} AS id"), allowMissingColumns=True
@@ -117,6 +119,7 @@ class OrphanRequests(StreamJob):
         return latest.selectExpr("is_request", "id", "version.projectid", "version._version_time AS version_time")
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
+        """Recheck the requests that changed, and the waiting ones whose project has just arrived."""
         arrivals, orphans = self.table("arrivals"), self.table("orphans")
         arrived = arrivals.upsert(batch_id, changes)
         requests = arrived.where("is_request").selectExpr(f"id AS {REQUEST.key}", "projectid", "version_time")
@@ -146,6 +149,7 @@ class PaymentChain(StreamJob):
         return drop_null_keys(arrivals, "owner").groupBy("is_payment", "owner").agg(target)
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
+        """Rebuild the chain of each project whose newest payment changed or got another funding line."""
         changed = self.table("newest").upsert(batch_id, changes)
         newest = self.table("newest").read(through=batch_id)
 
