@@ -32,6 +32,11 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{quote(name, safe='')}")
 
+    def uri(self) -> str:
+        """The path with its scheme, as programs other than Spark need it."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toString()
+
     def exists(self) -> bool:
         """Whether anything is stored at this path."""
         file_system, path = self._resolve()
