@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from siftgate.llm.arrays import list_array, text_slices
 from siftgate.llm.corpus import column, task_count, text_of
-from siftgate.llm.vocabulary import Vocabulary, broadcast_vocabulary
+from siftgate.llm.vocabulary import Vocabulary, broadcast_vocabulary, load_tokenizer, spell, spellings_of
 from siftgate.operators.frames import spread
 
 LEAF_CHARS = 32_768
@@ -67,14 +67,12 @@ def bpe_decode(
 
     Special tokens are spelled out, null and unknown ids are skipped, and bytes that are not UTF-8 become U+FFFD.
     """
-    definition = broadcast_vocabulary(encoded.sparkSession, tokenizer_path)
+    spellings = encoded.sparkSession.sparkContext.broadcast(spellings_of(load_tokenizer(tokenizer_path)))
 
     @F.arrow_udf("string")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        vocabulary = Vocabulary(definition.value)
-        for lists in batches:
-            spelled = (vocabulary.spell(ids.values.drop_null().to_numpy()) if ids.is_valid else b"" for ids in lists)
-            yield pa.array((text.decode(errors="replace") for text in spelled), pa.string(), size=len(lists))
+    def decode(lists: pa.Array) -> pa.Array:
+        spelled = (spell(spellings.value, ids.values.drop_null().to_numpy()) if ids.is_valid else b"" for ids in lists)
+        return pa.array((text.decode(errors="replace") for text in spelled), pa.string(), size=len(lists))
 
     return encoded.withColumn(output_col, decode(column(ids_col)))
 
@@ -96,7 +94,7 @@ def concatenate(vocabulary: Vocabulary, left: np.ndarray, right: np.ndarray) ->
             start -= 1
         while stop < len(right) and not vocabulary.starts_character[right[stop]]:
             stop += 1
-        window = vocabulary.encode_bytes(vocabulary.spell(np.concatenate([left[start:], right[:stop]])))
+        window = vocabulary.encode_bytes(spell(vocabulary.spellings, np.concatenate([left[start:], right[:stop]])))
         margin = reach // 2
         left_agrees = start == 0 or np.array_equal(window[:margin], left[start : start + margin])
         right_agrees = stop == len(right) or np.array_equal(window[-margin:], right[stop - margin : stop])
@@ -115,9 +113,8 @@ def _cut_leaves(batches: Iterator[pa.RecordBatch], leaf_chars: int) -> Iterator[
 
 
 def _encode_texts(batches: Iterator[pa.RecordBatch], definition: Broadcast) -> Iterator[pa.RecordBatch]:
-    vocabulary = None
+    vocabulary = Vocabulary(*definition.value)
     for batch in batches:
-        vocabulary = vocabulary or Vocabulary(definition.value)
         for rows in text_slices(batch["text"]):
             ids = list_array(*vocabulary.encode(batch["text"][rows]))
             yield batch[rows].drop_columns("text").append_column("ids", ids)
@@ -125,10 +122,9 @@ def _encode_texts(batches: Iterator[pa.RecordBatch], definition: Broadcast) -> I
 
 def _join_trees(batches: Iterator[pa.RecordBatch], definition: Broadcast) -> Iterator[pa.RecordBatch]:
     """Join the sorted leaves of each text. Repeated rows share one tree, whose result is given once for each."""
-    vocabulary = None
+    vocabulary = Vocabulary(*definition.value)
     rows = (row for batch in batches for row in zip(*batch.columns))
     for (doc_id, _, leaves), members in groupby(rows, key=lambda row: tuple(value.as_py() for value in row[:3])):
-        vocabulary = vocabulary or Vocabulary(definition.value)
         by_leaf, received = {}, 0
         for *_, leaf, ids in members:
             by_leaf[leaf.as_py()] = ids.values.to_numpy()

@@ -132,9 +132,8 @@ def _encode(
     batches: Iterator[pa.RecordBatch], definition: Broadcast, end_id: int, shard_tokens: int
 ) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     """The document ids, token offsets and tokens of one shard after another."""
-    vocabulary, doc_ids, lengths, tokens = None, [], [], []
+    vocabulary, doc_ids, lengths, tokens = Vocabulary(*definition.value), [], [], []
     for batch in batches:
-        vocabulary = vocabulary or Vocabulary(definition.value)
         for rows in text_slices(batch["text"], min(shard_tokens, SHARD_TOKENS)):
             ids, offsets = vocabulary.encode(batch["text"][rows])
             doc_ids.append(pa.concat_arrays([batch["doc_id"][rows]]))

@@ -20,15 +20,35 @@ _CHUNKS_PER_CALL = 256
 _MAX_ADDED_TOKEN_BYTES = 32
 
 
-def broadcast_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
-    """Send a tokenizer file, by default the byte-level one in `TOKENIZER_DIR`, to the executors.
+def load_tokenizer(path: str | None = None) -> Tokenizer:
+    """A tokenizer file, by default the byte-level one in `TOKENIZER_DIR`, without truncation or padding.
 
     Raises `ValueError` for a tokenizer whose result could change when a text is cut between words.
     """
     definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_text(encoding="utf-8")
     if not _is_plain_byte_level(json.loads(definition)):
         raise ValueError("only byte-level BPE without normalisation, prefix space or dropout is supported")
-    return spark.sparkContext.broadcast(definition)
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+def broadcast_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
+    """Send the arguments of a `Vocabulary` to the executors."""
+    tokenizer = load_tokenizer(path)
+    return spark.sparkContext.broadcast((tokenizer, spellings_of(tokenizer)))
+
+
+def spellings_of(tokenizer: Tokenizer) -> pa.Array:
+    """The bytes that each id stands for."""
+    letters, names = _bytes_by_letter(), map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
+    return pa.array([name.translate(letters).encode("latin-1") for name in names], pa.large_binary())
+
+
+def spell(spellings: pa.Array, ids: np.ndarray) -> bytes:
+    """The bytes of a sequence of ids. Ids outside the vocabulary stand for nothing."""
+    return byte_view(spellings.take(ids[(ids >= 0) & (ids < len(spellings))]))[0].tobytes()
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
@@ -66,15 +86,10 @@ def _chunk_offsets(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 class Vocabulary:
     """Encodes and decodes exactly as the tokenizers library does, but asks it only once for each distinct word."""
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, tokenizer: Tokenizer, spellings: pa.Array) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        letters = _bytes_by_letter()
-        names = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
-        self._spellings = pa.array([name.translate(letters).encode("latin-1") for name in names], pa.large_binary())
-        data, offsets = byte_view(self._spellings)
+        self._tokenizer, self.spellings = tokenizer, spellings
+        data, offsets = byte_view(spellings)
         self._byte_lengths = np.diff(offsets)
         self.starts_character = data[offsets[:-1]] & 0xC0 != 0x80
         self._forget()
@@ -92,10 +107,6 @@ class Vocabulary:
         """The ids of one text in UTF-8."""
         return self.encode(pa.array([text], pa.large_binary()))[0]
 
-    def spell(self, ids: np.ndarray) -> bytes:
-        """The bytes that the ids stand for. Ids outside the vocabulary stand for nothing."""
-        return byte_view(self._spellings.take(ids[(ids >= 0) & (ids < len(self._spellings))]))[0].tobytes()
-
     def _forget(self) -> None:
         self._slots: dict[bytes, int] = {}
         self._known_ids, self._known_offsets = np.empty(0, np.int32), np.zeros(1, np.int64)
