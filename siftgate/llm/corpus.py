@@ -1,5 +1,6 @@
 """Reading a corpus and storing the steps of a job over it."""
 
+from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +10,6 @@ from siftgate.functions.sqltext import quoted
 from siftgate.session import scoped_settings
 from siftgate.sources.files import materialize
 
-WHITE_SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 FOLDS = 5
 
@@ -31,9 +31,19 @@ def text_of(name: str) -> Column:
     return F.coalesce(column(name).cast("string"), F.lit(""))
 
 
+def plainly_spaced(text: Column, others: str = "\t\n\v\f\r") -> Column:
+    """The text with spaces for the other ASCII white space, since splitting at a pattern is far slower."""
+    return reduce(lambda spaced, other: F.replace(spaced, F.lit(other), F.lit(" ")), others, text)
+
+
+def words_of(text: Column) -> Column:
+    """The matches of `WORD` in a text."""
+    return F.array_remove(F.split(plainly_spaced(text), " "), "")
+
+
 def unused_name(purpose: str) -> str:
     """A name for a working column that cannot clash with any of the caller's."""
-    return f"_{purpose}_{uuid4().hex[:12].translate(str.maketrans('0123456789', 'ghijklmnop'))}"
+    return f"_{purpose}_{uuid4().hex[:12]}"
 
 
 def in_fold(id_col: str, fold: int) -> Column:

@@ -15,8 +15,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from siftgate.functions.sqltext import literal
-from siftgate.llm.corpus import WHITE_SPACE, WORD, column, store, text_of
+from siftgate.llm.corpus import WORD, column, store, text_of, words_of
 from siftgate.operators.frames import broadcast_if_few, never_broadcast, spread
 
 MIN_WORDS = 50
@@ -37,6 +36,8 @@ RULES = {
 }
 LADDER = tuple(2 ** (step / 8) for step in range(-16, 49))
 
+_USUAL_CHARS = r"[a-z\x20\x09-\x0D]+"
+
 
 def text_signals(
     docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", stratum_col: str | None = None
@@ -48,32 +49,26 @@ def text_signals(
     fails the base rules if it is too short or mostly repeats itself. A null text has no words and so fails them.
     """
     stratum = column(stratum_col) if stratum_col else F.lit(None)
-    rows = docs.select(
-        column(id_col).cast("long").alias("doc_id"), stratum.cast("string").alias("stratum"), text_of(text_col).alias("text")
-    )
-    rows = spread(rows, "doc_id").withColumns(
+    rows = docs.select(column(id_col).cast("long"), stratum.cast("string"), text_of(text_col))
+    rows = spread(rows.toDF("doc_id", "stratum", "text"), "doc_id").withColumns(
         {
-            "words": F.array_remove(F.split("text", f"{WHITE_SPACE}+"), ""),
+            "words": words_of(F.col("text")),
             "lines": F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)),
+            "unusual": F.regexp_replace("text", _USUAL_CHARS, ""),
         }
     )
-    windows = """sort_array(transform(
-        slice(words, 1, greatest(size(words) - 2, 0)),
-        (word, at) -> struct(concat_ws(' ', word, words[at + 1], words[at + 2]) AS gram, at AS at)))"""
-    repeated = """filter(windows, (this, i) -> this.gram = get(windows, i - 1).gram OR this.gram = get(windows, i + 1).gram)"""
     counts = {
-        "n_words": "size(words)",
-        "word_chars": "length(concat_ws('', words))",
-        "n_symbols": f"regexp_count(text, {literal(SYMBOL)})",
-        "n_dup_lines": "size(lines) - size(array_distinct(lines))",
-        "n_repeat_words": f"size(array_distinct(flatten(transform({repeated}, w -> array(w.at, w.at + 1, w.at + 2)))))",
-        "n_lines": "size(lines)",
-        "n_capitals": "regexp_count(text, " + literal(r"\p{Lu}") + ")",
-        "n_non_letters": "regexp_count(text, " + literal(r"[^\p{L}\x20\x09-\x0D\p{M}]") + ")",
+        "n_words": F.size("words"),
+        "word_chars": F.length(F.concat_ws("", "words")),
+        "n_symbols": F.regexp_count("unusual", F.lit(SYMBOL)),
+        "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
+        "n_repeat_words": F.expr("size(array_distinct(flatten(transform(repeats, at -> array(at, at + 1, at + 2)))))"),
+        "n_lines": F.size("lines"),
+        "n_capitals": F.regexp_count("unusual", F.lit(r"\p{Lu}")),
+        "n_non_letters": F.regexp_count("unusual", F.lit(r"[^\p{L}\p{M}]")),
     }
-    counted = rows.withColumn("windows", F.expr(windows)).selectExpr(
-        "doc_id", "stratum", *(f"CAST({count} AS LONG) AS {name}" for name, count in counts.items())
-    )
+    counts = {name: count.cast("long") for name, count in counts.items()}
+    counted = _with_repeats(rows).withColumns(counts).select("doc_id", "stratum", *counts)
     too_poor = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEATED_PERCENT} * n_words"
     return store(counted, "text-signals").withColumn("base_failed", F.expr(too_poor))
 
@@ -146,6 +141,24 @@ def binomial_cdf(successes: Column, trials: Column, chance: float) -> Column:
     return F.when(k < n * chance, total).otherwise(1.0)
 
 
+def _with_repeats(rows: DataFrame) -> DataFrame:
+    """Add `repeats`: where the three-word windows start that occur more than once in `words`.
+
+    Sorting brings equal windows together. Numbers sort fastest, so each window's hash is first sorted with its
+    position in the low bits, and only the windows whose hash recurs are compared as text.
+    """
+    keyed = "(word, at) -> (xxhash64(word, words[at + 1], words[at + 2]) << 31) | at"
+    hash_recurs = "(key, n) -> ((key ^ get(keys, n - 1)) >>> 31) = 0 OR ((key ^ get(keys, n + 1)) >>> 31) = 0"
+    suspects = f"transform(filter(keys, {hash_recurs}), key -> int(key & {2**31 - 1}))"
+    spelled = "at -> struct(concat_ws(' ', words[at], words[at + 1], words[at + 2]) AS gram, at AS at)"
+    text_recurs = "(this, n) -> this.gram = get(windows, n - 1).gram OR this.gram = get(windows, n + 1).gram"
+    return (
+        rows.selectExpr("*", f"sort_array(transform(slice(words, 1, greatest(size(words) - 2, 0)), {keyed})) AS keys")
+        .selectExpr("*", f"sort_array(transform({suspects}, {spelled})) AS windows")
+        .selectExpr("*", f"filter(windows, {text_recurs}).at AS repeats")
+    )
+
+
 def _log_factorial(n: Column) -> Column:
     """Beyond 20!, four terms of Stirling's series are exact to double precision."""
     x = n.cast("double")
