@@ -45,18 +45,20 @@ class Window:
 
 
 def windows(
-    symbols: np.ndarray, offsets: np.ndarray, lanes: tuple[np.ndarray, np.ndarray], steps: int
+    symbols: np.ndarray, offsets: np.ndarray, lanes: tuple[np.ndarray, np.ndarray], steps: int, min_size: int = 0
 ) -> Iterator[Window]:
     """Read lanes a window at a time. They are given as their positions, lane after lane, and their falling lengths.
 
     Every document ends in the end symbol, which is therefore also the input at the start of each.
+    Once few lanes are left, a window takes more steps, so that it still has `min_size` positions.
     """
     inputs, continues = np.roll(symbols, 1), np.ones(len(symbols), np.float32)
     continues[offsets[:-1]] = 0
     positions, lengths = lanes
-    starts = offsets_of(lengths)[:-1]
-    for first in range(0, lengths[0], steps):
-        busy, at = lengths > first, np.arange(first, min(first + steps, lengths[0]))[:, None]
+    starts, done = offsets_of(lengths)[:-1], 0
+    while (busy := lengths > done).any():
+        at = np.arange(done, min(done + max(steps, min_size // busy.sum()), lengths[0]))[:, None]
+        done += len(at)
         places = np.where(at < lengths[busy], positions.take(starts[busy] + at, mode="clip"), -1)
         yield Window(inputs[places].astype(np.intp), symbols[places], continues[places], places)
 

@@ -31,7 +31,7 @@ SMOOTHING = 0.5
 BROADCAST_WORDS = 1 << 18
 
 _SCORING_LANES = 512
-_SCORING_STEPS = 16
+_SCORING_WINDOW = 4_096
 _SLICE_BYTES = 1 << 23
 
 
@@ -210,7 +210,7 @@ def _score_slice(rows: pa.RecordBatch, network: Gru, common: pa.Table, symbol_ma
     symbols = _symbols(distinct, ranks, network.shape)[codes]
 
     log_network, state = -np.log(symbol_mass[symbols]), np.zeros((network.shape.hidden, _SCORING_LANES), np.float32)
-    for window in windows(symbols, offsets, document_lanes(offsets, _SCORING_LANES), _SCORING_STEPS):
+    for window in windows(symbols, offsets, document_lanes(offsets, _SCORING_LANES), 1, _SCORING_WINDOW):
         places, log_probabilities, state = network.log_likelihoods(window, state)
         log_network[places] += log_probabilities
 
