@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 from siftgate.functions.sqltext import sql_array
 from siftgate.sources.files import materialize
 
-# Only the most widespread categories get a weight, so that a model's size does not grow with the data.
-MAX_CATEGORIES = 2_048
 # Each category's weight is shrunk as if this many further rows had shown it to have no effect.
 PRIOR_ROWS = 2.0
 
 # Beyond this, a double would round to zero or to infinity.
 _MAX_LOGARITHM = 700
+# The longest vector that Spark has. Without it, the encoder would keep only the commonest categories.
+_EVERY_CATEGORY = 2**31 - 1
 
 
 def predict_positive(rows: DataFrame, target: str, features: Sequence[str], training: str, output: str) -> DataFrame:
@@ -41,7 +41,7 @@ def predict_positive(rows: DataFrame, target: str, features: Sequence[str], trai
         return others.select(*rows.columns, F.exp(F.lit(mean or 0.0)).alias(output))
     # Spark divides the penalty by the label's spread.
     penalty = PRIOR_ROWS * spread / count
-    regression = LinearRegression(solver="normal", regParam=penalty, standardization=False, weightCol="weight")
+    regression = LinearRegression(solver="l-bfgs", regParam=penalty, standardization=False, weightCol="weight")
     amount = F.expr(f"exp(least(greatest(prediction, -{_MAX_LOGARITHM}), {_MAX_LOGARITHM}))")
     return _fit(regression, patterns).transform(others).select(*rows.columns, amount.alias(output))
 
@@ -77,5 +77,5 @@ def _split(rows: DataFrame, label: str, features: Sequence[str], training: str)
 
 
 def _fit(estimator: Estimator, patterns: DataFrame) -> PipelineModel:
-    encoder = CountVectorizer(vocabSize=MAX_CATEGORIES, inputCol="categories", outputCol="features")
+    encoder = CountVectorizer(vocabSize=_EVERY_CATEGORY, inputCol="categories", outputCol="features")
     return Pipeline(stages=[encoder, estimator]).fit(patterns)
