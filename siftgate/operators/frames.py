@@ -1,6 +1,6 @@
 """Small helpers for combining DataFrames at scale."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,10 @@ from siftgate.functions.sqltext import quoted
 MAX_BROADCAST_KEYS = 2_000_000
 MAX_BROADCAST_ROWS = 1_000_000
 
+# Beyond that, keys travel as a Bloom filter of at most this many blocks, which takes about as much.
+BLOOM_BLOCKS = 1 << 20
+_BLOOM_WORDS = 8
+
 # A shuffle pays off only if it multiplies the number of busy tasks by at least this.
 _IDLE_FACTOR = 4
 
@@ -25,6 +29,13 @@ def union_all(frames: Iterable[DataFrame], *, pad: bool = False) -> DataFrame:
     return first.unionByName(second, allowMissingColumns=pad)
 
 
+def with_steps(rows: DataFrame, name: str, steps: Mapping[str, str]) -> DataFrame:
+    """Add the last of some named expressions as `name`. As successive projections, each is generated code, run once."""
+    for step, value in steps.items():
+        rows = rows.selectExpr("*", f"{value} AS {step}")
+    return rows.withColumnRenamed(step, name).drop(*steps)
+
+
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Mark one side of a join between growing tables for a sort-merge join.
 
@@ -33,9 +44,10 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
-def broadcast_if_few(rows: DataFrame) -> DataFrame:
+def broadcast_if_few(rows: DataFrame, count: int | None = None) -> DataFrame:
     """Mark a stored table of short rows for broadcast if its count allows, and otherwise for a sort-merge join."""
-    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else never_broadcast(rows)
+    count = rows.count() if count is None else count
+    return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else never_broadcast(rows)
 
 
 def join_many_to_one(many: DataFrame, one: DataFrame, on: str, key: str, how: str = "left") -> DataFrame:
@@ -52,13 +64,30 @@ def join_many_to_one(many: DataFrame, one: DataFrame, on: str, key: str, how: st
 def narrow_to_keys(rows: DataFrame, keys: DataFrame, or_where: str = "false") -> DataFrame:
     """Drop, without a shuffle, rows that neither have one of the keys nor match `or_where`.
 
-    `keys` is one stored column of distinct values, named as in `rows`. This is only a shortcut: if there are too
-    many keys to broadcast, all rows are kept, since shuffling them for a join would cost more than it saves.
+    `keys` is one stored column of distinct values, named and typed as in `rows`. If they are too many to broadcast,
+    a Bloom filter of them is sent instead, so a few other rows may remain.
     """
-    if keys.count() > MAX_BROADCAST_KEYS:
-        return rows
-    matched = rows.join(F.broadcast(keys.toDF("_wanted")), F.expr(f"{quoted(keys.columns[0])} = _wanted"), "left")
-    return matched.where(f"_wanted IS NOT NULL OR {or_where}").drop("_wanted")
+    return key_filter(keys)(rows, or_where)
+
+
+def key_filter(keys: DataFrame) -> Callable[..., DataFrame]:
+    """`narrow_to_keys` for several tables, with the keys counted once."""
+    key = quoted(keys.columns[0])
+    if keys.count() <= MAX_BROADCAST_KEYS:
+        wanted, slot, is_wanted = keys.toDF("_slot"), key, "_slot IS NOT NULL"
+    else:
+        # A key sets one bit in each word of its block.
+        slot = f"pmod(xxhash64(1, {key}), {BLOOM_BLOCKS})"
+        bits = {f"_word{n}": f"(1L << int((xxhash64({key}) >> {6 * n}) & 63))" for n in range(_BLOOM_WORDS)}
+        words = [F.expr(f"bit_or({bit}) AS {word}") for word, bit in bits.items()]
+        wanted = keys.groupBy(F.expr(f"{slot} AS _slot")).agg(*words)
+        is_wanted = " AND ".join(f"({word} & {bit}) <> 0" for word, bit in bits.items())
+
+    def narrow(rows: DataFrame, or_where: str = "false") -> DataFrame:
+        matched = rows.join(F.broadcast(wanted), F.expr(f"{slot} = _slot"), "left")
+        return matched.where(f"({is_wanted}) OR {or_where}").drop(*wanted.columns)
+
+    return narrow
 
 
 def spread(table: DataFrame, *by: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from siftgate.functions.sqltext import literal
 
 MIN_ROWS_TO_SLICE = 50_000
-MAX_PARTITIONS = 1_024
+MAX_ROWS_PER_TASK = 2_000_000
 SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 16
 
@@ -107,11 +107,12 @@ class Timeline:
         return summaries.selectExpr(self.key, "_slice", f"struct({', '.join(carried)}) AS _carry")
 
     def _find_cuts(self, positions: DataFrame) -> _Cuts | None:
-        """Evenly spaced sample points of each key that alone would overfill an average shuffle partition."""
+        """Evenly spaced sample points of each key that alone would overfill a shuffle partition or a task."""
         total = positions.count()
         if total < MIN_ROWS_TO_SLICE:
             return None
-        partitions = min(int(positions.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_PARTITIONS)
+        configured = int(positions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = max(configured, total // MAX_ROWS_PER_TASK)
         size = min(partitions * SLICES_PER_PARTITION * SAMPLES_PER_SLICE, total)
         sample = positions.sample(size / total, seed=0).dropna()
         ranked = sample.selectExpr(

@@ -37,6 +37,13 @@ def test_a_hot_key_within_one_instant_is_spread_evenly(spark):
     assert sliced.groupBy("owner", "_slice").count().agg(F.max("count")).first()[0] < 3_000
 
 
+def test_a_key_that_is_too_large_for_a_task_is_sliced_however_small_its_share(spark, monkeypatch):
+    monkeypatch.setattr(timeline, "MAX_ROWS_PER_TASK", 100)
+    frame = spark.range(30_000).selectExpr("IF(id < 300, 7, id) AS owner", "id")
+    sliced = Timeline(frame, "owner", ["id"]).with_slices(frame)
+    assert sliced.groupBy("owner", "_slice").count().agg(F.max("count")).first()[0] < 100
+
+
 @pytest.mark.parametrize(
     "name", ["version_validity_intervals", "column_change_log", "defect_repair_times", "payment_period_check"]
 )
