@@ -1,6 +1,6 @@
 """Points held as hex text: the source system's format and standard WKB."""
 
-from siftgate.functions.sqltext import let, literal
+from siftgate.functions.sqltext import literal, nested
 from siftgate.functions.text import trimmed
 
 EARTH_RADIUS_METRES = 6_371_000.0
@@ -12,6 +12,7 @@ EWKB_POINT_HEADER = "0101000020e6100000"
 
 _SOURCE_POINT = literal(rf"\A{SOURCE_POINT_HEADER}[0-9a-f]{{32}}\z")
 _WKB_POINT = literal(r"\A(0x)?(0101000000|0000000001|(0101000020|0020000001)[0-9a-f]{8})[0-9a-f]{32}\z")
+_ON_THE_GLOBE = "abs(_lat) <= 90 AND abs(_lon) <= 180"
 
 
 def normalized_hex(value: str) -> str:
@@ -21,24 +22,37 @@ def normalized_hex(value: str) -> str:
 
 def source_coordinates(value: str) -> str:
     """`struct<lat, lon, ewkb>` for a well-formed source point with finite numbers, on the globe or not."""
-    return _source_point(value, "p.lat IS NOT NULL AND p.lon IS NOT NULL")
+    return source_point(value, "_lat IS NOT NULL AND _lon IS NOT NULL")
 
 
-def source_point(value: str) -> str:
+def source_point(value: str, accepted: str = _ON_THE_GLOBE) -> str:
     """`struct<lat, lon, ewkb>` for a well-formed source point on the globe, else null."""
-    return _source_point(value, "abs(p.lat) <= 90 AND abs(p.lon) <= 180")
-
-
-def wkb_point(value: str) -> str:
-    """`struct<x, y>` for a finite two-dimensional WKB or EWKB point of either byte order, else null."""
-
-    def coordinate(start: int) -> str:
-        digits, is_little_endian = f"substr(h, {start}, 16)", "startswith(h, '01') OR startswith(h, '0x01')"
-        return _double(f"IF({is_little_endian}, {_little_endian_bits(digits)}, {_big_endian_bits(digits)})")
-
-    point = f"named_struct('x', {coordinate(-32)}, 'y', {coordinate(-16)})"
-    decoded = let("h", f"lower({trimmed(value)})", f"CASE WHEN h RLIKE {_WKB_POINT} THEN {point} END")
-    return let("p", decoded, "CASE WHEN p.x IS NOT NULL AND p.y IS NOT NULL THEN p END")
+    return f"CASE WHEN {value} IS NOT NULL THEN {nested(source_point_steps(value, accepted))} END"
+
+
+def source_point_steps(value: str, accepted: str = _ON_THE_GLOBE) -> dict[str, str]:
+    """The named steps that lead to `source_point`."""
+    lat, lon = "substr(_digits, 13, 16)", "substr(_digits, 29, 16)"
+    point = f"named_struct('lat', _lat, 'lon', _lon, 'ewkb', concat('{EWKB_POINT_HEADER}', {lon}, {lat}))"
+    return {
+        "_hex": f"replace(lower({trimmed(value)}), '0x', '')",
+        "_digits": f"CASE WHEN _hex RLIKE {_SOURCE_POINT} THEN _hex END",
+        **_double_steps("_lat", lat),
+        **_double_steps("_lon", lon),
+        "_point": f"CASE WHEN {accepted} THEN {point} END",
+    }
+
+
+def wkb_point_steps(value: str) -> dict[str, str]:
+    """Steps to `struct<x, y>` for a finite two-dimensional WKB or EWKB point of either byte order, else null."""
+    is_little_endian = "startswith(_digits, '01') OR startswith(_digits, '0x01')"
+    return {
+        "_hex": f"lower({trimmed(value)})",
+        "_digits": f"CASE WHEN _hex RLIKE {_WKB_POINT} THEN _hex END",
+        **_double_steps("_x", "substr(_digits, -32, 16)", is_little_endian),
+        **_double_steps("_y", "substr(_digits, -16, 16)", is_little_endian),
+        "_point": "CASE WHEN _x IS NOT NULL AND _y IS NOT NULL THEN named_struct('x', _x, 'y', _y) END",
+    }
 
 
 def great_circle_metres(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> str:
@@ -50,31 +64,16 @@ def great_circle_metres(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> str:
     return f"({2 * EARTH_RADIUS_METRES}D * asin(least(1D, sqrt({haversine}))))"
 
 
-def _source_point(value: str, accepted: str) -> str:
-    lat, lon = "substr(h, 13, 16)", "substr(h, 29, 16)"
-    point = (
-        f"named_struct('lat', {_double(_little_endian_bits(lat))}, 'lon', {_double(_little_endian_bits(lon))},"
-        f" 'ewkb', concat('{EWKB_POINT_HEADER}', {lon}, {lat}))"
-    )
-    digits = f"replace(lower({trimmed(value)}), '0x', '')"
-    decoded = let("h", digits, f"CASE WHEN h RLIKE {_SOURCE_POINT} THEN {point} END")
-    return f"CASE WHEN {value} IS NOT NULL THEN {let('p', decoded, f'CASE WHEN {accepted} THEN p END')} END"
-
-
-def _big_endian_bits(digits: str) -> str:
-    return f"CAST(conv({digits}, 16, -10) AS BIGINT)"
-
-
-def _little_endian_bits(digits: str) -> str:
-    """Reversing the text reverses the bytes, but also the two digits of each, which are then swapped back."""
-    low_digits = f"{0x0F0F0F0F0F0F0F0F}L"
-    swapped = f"shiftleft(n & {low_digits}, 4) | (shiftright(n, 4) & {low_digits})"
-    return let("n", _big_endian_bits(f"reverse({digits})"), swapped)
-
-
-def _double(bits: str) -> str:
-    """The IEEE 754 double with these 64 bits, exactly; null for NaN and the infinities."""
-    exponent = "(shiftright(bits, 52) & 2047)"
-    significand = f"((bits & {2**52 - 1}L) + IF({exponent} = 0, 0L, {2**52}L))"
-    value = f"IF(bits < 0, -1D, 1D) * {significand} * pow(2, greatest({exponent}, 1) - 1075)"
-    return let("bits", bits, f"CASE WHEN {exponent} < 2047 THEN {value} END")
+def _double_steps(name: str, digits: str, is_little_endian: str = "true") -> dict[str, str]:
+    """Steps to the IEEE 754 double that 16 hex digits spell, exactly; null for NaN and the infinities."""
+    read, bits, low_digits = f"{name}_read", f"{name}_bits", f"{0x0F0F0F0F0F0F0F0F}L"
+    # Reversing the text reverses the bytes, but also the two digits of each, which are then swapped back.
+    swapped = f"shiftleft({read} & {low_digits}, 4) | (shiftright({read}, 4) & {low_digits})"
+    exponent = f"(shiftright({bits}, 52) & 2047)"
+    significand = f"(({bits} & {2**52 - 1}L) + IF({exponent} = 0, 0L, {2**52}L))"
+    value = f"IF({bits} < 0, -1D, 1D) * {significand} * pow(2, greatest({exponent}, 1) - 1075)"
+    return {
+        read: f"CAST(conv(IF({is_little_endian}, reverse({digits}), {digits}), 16, -10) AS BIGINT)",
+        bits: f"IF({is_little_endian}, {swapped}, {read})",
+        name: f"CASE WHEN {exponent} < 2047 THEN {value} END",
+    }

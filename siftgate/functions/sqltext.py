@@ -1,6 +1,6 @@
 """Quoting, binding and hashing for SQL expression text."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 
 def quoted(name: str) -> str:
@@ -32,6 +32,17 @@ def let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
+def nested(steps: Mapping[str, str]) -> str:
+    """The last of some named expressions, each of which may use those before it, as one expression.
+
+    This suits tables too wide for whole-stage code generation. For others, see `with_steps` among the frame helpers.
+    """
+    *earlier, (_, body) = steps.items()
+    for name, value in reversed(earlier):
+        body = let(name, value, body)
+    return body
+
+
 def fingerprint(columns: Iterable[str], seed: int = 0) -> str:
     """A 64-bit hash of the columns' values; different seeds give independent hashes.
 

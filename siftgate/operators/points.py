@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from siftgate.functions.geometry import wkb_point
+from siftgate.functions.geometry import wkb_point_steps
 from siftgate.functions.sqltext import literal, quoted
 from siftgate.functions.text import is_blank
+from siftgate.operators.frames import with_steps
 
 
 def points_to_wkt(rows: DataFrame, column: str, *, strict: bool = False) -> DataFrame:
@@ -13,10 +14,10 @@ def points_to_wkt(rows: DataFrame, column: str, *, strict: bool = False) -> Data
     Blank values give nulls. So does anything else that is not a point, unless `strict`, which fails the job.
     """
     value = quoted(column)
-    point = wkb_point(value)
+    steps = wkb_point_steps(value)
     if strict:
         refusal = f"raise_error(concat({literal(f'{column} is not a WKB point: ')}, {value}))"
-        point = f"coalesce({point}, CASE WHEN NOT {is_blank(value)} THEN {refusal} END)"
-    return rows.selectExpr("*", f"{point} AS _point").selectExpr(
-        "* EXCEPT (_point)", "_point.x", "_point.y", "concat('POINT (', _point.x, ' ', _point.y, ')') AS wkt"
+        steps["_checked"] = f"coalesce(_point, CASE WHEN NOT {is_blank(value)} THEN {refusal} END)"
+    return with_steps(rows, "_xy", steps).selectExpr(
+        "* EXCEPT (_xy)", "_xy.x", "_xy.y", "concat('POINT (', _xy.x, ' ', _xy.y, ')') AS wkt"
     )
