@@ -14,7 +14,8 @@ class Entity:
         name: Names the entity in the catalog, the summary and its stored tables.
         source: The history table, which must have `createddate` and `updateddate`.
         key: The column that identifies a record.
-        typed_text: Declared types of columns that arrive as text. All others are declared as stored.
+        typed_text: Declared types of columns that arrive as text.
+        narrow_types: Declared types of columns that a warehouse may store as any integer. Others are as stored.
         geometry: Columns that hold hex points.
         text_limits: Greatest lengths of text columns, in code points.
         links: Related tables whose columns are staged beside the record's own.
@@ -24,14 +25,15 @@ class Entity:
     source: str
     key: str
     typed_text: Mapping[str, str] = field(default_factory=dict)
+    narrow_types: Mapping[str, str] = field(default_factory=dict)
     geometry: tuple[str, ...] = ()
     text_limits: Mapping[str, int] = field(default_factory=dict)
     links: tuple[Link, ...] = ()
 
     @property
     def type_exceptions(self) -> dict[str, str]:
-        """The columns whose staged type is not the one that their stored type implies."""
-        return {**self.typed_text, **dict.fromkeys(self.geometry, "geometry")}
+        """The columns whose staged type may not be the one that their stored type implies."""
+        return {**self.narrow_types, **self.typed_text, **dict.fromkeys(self.geometry, "geometry")}
 
     @property
     def source_tables(self) -> list[str]:
@@ -71,6 +73,30 @@ _COLUMNS_BY_LIMIT = {
 }
 _TEXT_LIMITS = {name: limit for limit, names in _COLUMNS_BY_LIMIT.items() for name in names.split()}
 
+# The 32-bit and boolean columns of projects and requests.
+_COLUMNS_BY_NARROW_TYPE = {
+    "int": """
+        activitytypecustomid activitytypeid addwateruseramount approveduserid budgetdroughtglcodeid
+        budgetrequeststatusid budgetrequesttypeid budgetrequestyearlytypeid budgetyearno costcenterid
+        disbursestatusid durablegoodsid durablegoodsnewid endpaymentyear entitystatusid existpiperepairamount
+        existpipetypeid existpipeyear existwateruseramount goodsnewamount goodsreasonitemtypeid havebudgetrequest
+        imageid installmeteramount installmetersize installmetertypeid integrationamphoeid integrationplanid
+        integrationprojecttypeid integrationprovinceid integrationtambonid integrationunderprovinceid
+        investbudgetrequestid investwbsid itnewamount itreasonitemtypeid landenteryear leasingtypeid
+        nationstrategicplanitemid newlandtypeid newpipetypeid operationbudgetrequestid planday procurementtypeid
+        progressreportissuetypegroupid progressreportissuetypeid progressreportstepid
+        progressreportsummarystatusid projectboqtypeid projectdurationtypeid projectformattypeid projectjobtypeid
+        projectpipetypeid projecttortypeid projecttransitionid projecttypeid projectwatertypeid
+        provincialallocationstate referdocumentid requestid reserveofurgenttypeid responsibleamphoeid
+        responsibleprovinceid responsibletambonid sapstatusid startpaymentyear strategicplanitemid
+        strategicplaniteminworkid supportingdocumentid uselandtypeid""",
+    "boolean": """
+        changebudgetyearlytype hasexistland hasnewland hasprojectlimit1m1 hasprojectlimit1m2 hasuseland
+        integrationispresident integrationisresolution integrationisstatusother integrationisunderprovince
+        isdeleted istracking waterproblemconform""",
+}
+_NARROW_TYPES = {name: kind for kind, names in _COLUMNS_BY_NARROW_TYPE.items() for name in names.split()}
+
 FUNDING_CODE = Lookup("code", "code_details", "gscodedetailid", ("amount",), on="source_gscodedetailid")
 
 # From a project to its newest payment, that payment's newest funding line, and the line's code.
@@ -91,6 +117,7 @@ PROJECT = Entity(
         "approvedate": "timestamp",
         "isfinish": "boolean",
     },
+    narrow_types=_NARROW_TYPES,
     geometry=("sitelocation", "startlocation", "endlocation", "polygon"),
     text_limits={**_TEXT_LIMITS, "request_integrationareatext": 2048, "status_statusname": 256},
     links=(
@@ -107,6 +134,7 @@ REQUEST = Entity(
     source="request_history",
     key="budgetrequestid",
     typed_text={"processingtimedays": "int", "score": "float", "approveddate": "timestamp", "hasexistland": "boolean"},
+    narrow_types=_NARROW_TYPES,
     geometry=("siteposition", "integrationposition", "startlocation", "endlocation", "polygon"),
     text_limits=_TEXT_LIMITS,
     links=(ParentProbe("project", "project_history", "projectid"),),

@@ -4,6 +4,7 @@ Each reader takes the value and the name of its stored Spark type. A value that
 kind is only range-checked; anything else is read from its text.
 """
 
+from siftgate.functions.periods import LOCAL_ZONE
 from siftgate.functions.sqltext import let, literal
 from siftgate.functions.text import cleaned, trimmed
 
@@ -24,6 +25,12 @@ def finite(number: str) -> str:
     return f"CASE WHEN abs({number}) < double('Infinity') THEN {number} END"
 
 
+def wall_time(instant: str) -> str:
+    """The local wall time of an instant. A cast would use the session's time zone instead."""
+    in_utc = f"timestampadd(MICROSECOND, unix_micros({instant}), TIMESTAMP_NTZ '1970-01-01 00:00:00')"
+    return f"convert_timezone('UTC', '{LOCAL_ZONE}', {in_utc})"
+
+
 def to_text(value: str, stored: str) -> str:
     """Trimmed text, with blanks as null."""
     return cleaned(_as_string(value, stored))
@@ -38,7 +45,8 @@ def to_double(value: str, stored: str) -> str:
 
 def to_money(value: str, stored: str) -> str:
     """The number's shortest decimal form rounded to cents, halves away from zero."""
-    return f"try_cast({to_double(value, stored)} AS {MONEY})"
+    is_exact = stored.startswith("decimal") or stored in INTEGRAL_TYPES
+    return f"try_cast({value if is_exact else to_double(value, stored)} AS {MONEY})"
 
 
 def to_whole_double(value: str, stored: str) -> str:
@@ -61,10 +69,12 @@ def to_bigint(value: str, stored: str) -> str:
 
 
 def to_timestamp(value: str, stored: str) -> str:
-    """A zoneless time; text is yyyy-MM-dd or yyyy/MM/dd, optionally with a time of day."""
+    """A local wall time, midnight for a date; text is yyyy-MM-dd or yyyy/MM/dd, optionally with a time of day."""
     in_range = f"CASE WHEN {{0}} >= {_EARLIEST} AND {{0}} < {_TOO_LATE} THEN {{0}} END"
     if stored == "timestamp_ntz":
         return in_range.format(value)
+    if stored in ("timestamp", "date"):
+        return in_range.format(wall_time(value) if stored == "timestamp" else f"CAST({value} AS TIMESTAMP_NTZ)")
     parse = f"CASE WHEN t RLIKE {_TIMESTAMP} THEN try_cast(replace(t, '/', '-') AS TIMESTAMP_NTZ) END"
     return let("parsed", _from_text(value, stored, parse), in_range.format("parsed"))
 

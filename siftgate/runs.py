@@ -7,7 +7,6 @@ from datetime import date, datetime
 from siftgate.errors import InvalidRunError
 from siftgate.functions.periods import Period
 
-LOCAL_ZONE = "Asia/Bangkok"
 SCHEDULED = "scheduled"
 MANUAL = "manual"
 DEFAULT_RETAIN_MONTHS = 3

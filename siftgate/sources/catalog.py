@@ -2,6 +2,8 @@
 
 import logging
 import re
+from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -16,7 +18,6 @@ log = logging.getLogger(__name__)
 
 LIVE_PREFIX = "dq.main.staging."
 SANDBOX_PREFIX = "dq.main.sandbox."
-MAX_RULES_PER_TABLE = 5_000
 USABLE, NO_SQL, NO_MARKERS = "usable", "no_sql", "no_markers"
 
 # The parameter that holds a test case's SQL, and the comments that enclose the part to run.
@@ -35,13 +36,17 @@ class SqlRule:
     sql: str
     rule_id: str | None = None
 
+    def may_read(self, table: str) -> bool:
+        """Whether the rule's text holds the name of the table."""
+        return table in self.sql.lower()
 
-def scan_rule_reference(table: DataFrame) -> DataFrame:
+
+def scan_rule_reference(table: DataFrame, count: int | None = None) -> DataFrame:
     """Each rule's dataset, business rule and message, marked for broadcast unless there are very many.
 
     Results have only a few different rule ids, so a shuffle by them would keep only a few tasks busy.
     """
-    return broadcast_if_few(table.select("rule_id", "dataset_id", "business_rule_id", "invalid_condition"))
+    return broadcast_if_few(table.select("rule_id", "dataset_id", "business_rule_id", "invalid_condition"), count)
 
 
 def scan_rule_catalog(pages: DataFrame) -> DataFrame:
@@ -88,27 +93,32 @@ def warn_about_unmarked(cores: DataFrame) -> None:
         _warn_unmarked(case.table_fqn, case.case_name)
 
 
-def load_rules(pages: DataFrame, table_name: str) -> list[SqlRule]:
-    """The live rules of one entity. Having none is an error, since nothing would be checked."""
-    if rules := read_rules(pages, LIVE_PREFIX + table_name):
-        return rules
-    raise RuleError(f"the catalog has no usable rule for {LIVE_PREFIX}{table_name}")
+def load_rules(pages: DataFrame, table_name: str, drafts: DataFrame | None = None) -> list[SqlRule]:
+    """The live rules of one entity, then its approved `drafts`. Having none is an error: nothing would be checked."""
+    rules = read_rules(pages, LIVE_PREFIX + table_name)
+    if drafts is not None:
+        rules += read_rules(drafts.where("approved"), SANDBOX_PREFIX + table_name)
+    if not rules:
+        raise RuleError(f"the catalog has no usable rule for {LIVE_PREFIX}{table_name}")
+    require_distinct_stated_ids(rules)
+    return rules
 
 
 def read_rules(pages: DataFrame, table_fqn: str) -> list[SqlRule]:
     """The usable rules from all pages of one table, in catalog order."""
     cores = extract_rule_cores(scan_rule_catalog(pages.where(F.col("table_fqn") == table_fqn)))
-    cases = with_stated_rule_id(cores).orderBy("page_id", "case_no").take(MAX_RULES_PER_TABLE + 1)
-    if len(cases) > MAX_RULES_PER_TABLE:
-        raise RuleError(f"{table_fqn} has more than {MAX_RULES_PER_TABLE} test cases, too many for one plan")
+    cases = sorted(with_stated_rule_id(cores).collect(), key=lambda case: (case.page_id, case.case_no))
     for case in cases:
         if case.outcome == NO_MARKERS:
             _warn_unmarked(table_fqn, case.case_name)
-    rules = [SqlRule(case.case_name, case.core_sql, case.rule_id) for case in cases if case.outcome == USABLE]
-    stated_ids = [rule.rule_id for rule in rules if rule.rule_id is not None]
-    if shared := sorted({rule_id for rule_id in stated_ids if stated_ids.count(rule_id) > 1}):
-        raise RuleError(f"several rules of {table_fqn} share the id {', '.join(shared)}")
-    return rules
+    return [SqlRule(case.case_name, case.core_sql, case.rule_id) for case in cases if case.outcome == USABLE]
+
+
+def require_distinct_stated_ids(rules: Iterable[SqlRule]) -> None:
+    """Stop if two rules state the same id, which would make their ledger entries collide."""
+    stated = Counter(rule.rule_id for rule in rules if rule.rule_id is not None)
+    if shared := sorted(rule_id for rule_id, times in stated.items() if times > 1):
+        raise RuleError(f"several rules share the id {', '.join(shared)}")
 
 
 def _warn_unmarked(table_fqn: str, case_name: str | None) -> None:

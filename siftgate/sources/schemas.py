@@ -28,6 +28,7 @@ REQUIRED_COLUMNS = {
     "code_details": _columns("gscodedetailid bigint, amount double"),
     "progress_statuses": _columns("progressreportstatusid bigint, statusname string"),
     "rule_catalog": _columns("page_id bigint, table_fqn string, page_json string"),
+    "draft_catalog": _columns("page_id bigint, table_fqn string, page_json string, approved boolean"),
     "ref_rule": _columns("rule_id string, dataset_id string, business_rule_id string, invalid_condition string"),
     "routed_records": _columns("""
         uid bigint, table_name string, routed_to string, createddate timestamp_ntz, updateddate timestamp_ntz,
@@ -43,10 +44,17 @@ REQUIRED_COLUMNS = {
         start_date string, end_date string, reprocess string"""),
 }
 
-# Stored types that can be read as a required type without loss.
-NARROWER_TYPES = {
-    "int": ("tinyint", "smallint"),
-    "bigint": ("tinyint", "smallint", "int"),
-    "double": ("float",),
-    "timestamp_ntz": ("date",),
+# The tables whose rows are versions, dated by `updateddate` or else `createddate`.
+VERSIONED_TABLES = ("project_history", "request_history", "monthly_payments", "payment_sources")
+
+# Stored types that are converted to a required type as soon as a table is opened.
+CONVERTED_TYPES = {
+    "int": ("tinyint", "smallint", "decimal"),
+    "bigint": ("tinyint", "smallint", "int", "decimal"),
+    "double": ("tinyint", "smallint", "int", "bigint", "float"),
+    "boolean": ("tinyint", "smallint", "int", "bigint"),
+    "timestamp_ntz": ("date", "timestamp"),
 }
+
+# Stored types that hold more than the required one. They stay as they are until staging, which reports overflows.
+WIDER_TYPES = {"int": "bigint", "double": "decimal"}

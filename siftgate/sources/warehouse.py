@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from datetime import datetime
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +11,11 @@ from pyspark.sql import functions as F
 
 from siftgate.concurrency import in_parallel
 from siftgate.errors import SchemaError
+from siftgate.functions import coercion
+from siftgate.functions.periods import VERSION_TIME
 from siftgate.operators.conform import lowercase_columns
 from siftgate.sources.catalog import scan_rule_reference
-from siftgate.sources.schemas import NARROWER_TYPES, REQUIRED_COLUMNS
+from siftgate.sources.schemas import CONVERTED_TYPES, REQUIRED_COLUMNS, VERSIONED_TABLES, WIDER_TYPES
 
 
 class Warehouse:
@@ -33,6 +36,11 @@ class Warehouse:
         """Tables of one database in the session's catalog, such as a Hive metastore."""
         return cls(spark, lambda name: spark.table(f"{namespace}.{name}"))
 
+    def as_of(self, time: datetime) -> Warehouse:
+        """The warehouse as it stood at a local time: without the versions dated then or later. Undated ones stay."""
+        had_arrived = f"({VERSION_TIME} < TIMESTAMP_NTZ '{time.isoformat()}') IS NOT FALSE"
+        return Warehouse(self.spark, lambda name: self[name].where(had_arrived if name in VERSIONED_TABLES else "true"))
+
     def open(self, names: Iterable[str]) -> None:
         """Open several tables side by side, so that a job fails early if one is missing or mistyped."""
         in_parallel(self.spark, *(partial(self.__getitem__, name) for name in set(names) - self._tables.keys()))
@@ -40,7 +48,16 @@ class Warehouse:
     @cached_property
     def rule_reference(self) -> DataFrame:
         """The descriptions of the rules, ready to be joined to their results."""
-        return scan_rule_reference(self["ref_rule"])
+        return scan_rule_reference(self["ref_rule"], self._described_rules)
+
+    @property
+    def has_rule_reference(self) -> bool:
+        """Whether any rule is described."""
+        return self._described_rules > 0
+
+    @cached_property
+    def _described_rules(self) -> int:
+        return self["ref_rule"].count()
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
@@ -59,17 +76,27 @@ def scan_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def check_schema(table: DataFrame, name: str) -> DataFrame:
-    """Lower-case the column names, widen narrow types, and stop if a required column is absent or mistyped."""
+    """Lower-case the column names, convert related types, and stop if a required column is absent or mistyped."""
     table = lowercase_columns(table)
-    stored = dict(table.dtypes)
-    differing = {column: kind for column, kind in REQUIRED_COLUMNS.get(name, {}).items() if stored.get(column) != kind}
+    stored = {column: kind.partition("(")[0] for column, kind in table.dtypes}
+    differing = {
+        column: kind
+        for column, kind in REQUIRED_COLUMNS.get(name, {}).items()
+        if stored.get(column) not in (kind, WIDER_TYPES.get(kind, kind))
+    }
     problems = [
         f"{column} must be {kind} but is {stored.get(column, 'missing')}"
         for column, kind in differing.items()
-        if stored.get(column) not in NARROWER_TYPES.get(kind, ())
+        if stored.get(column) not in CONVERTED_TYPES.get(kind, ())
     ]
     if problems:
         raise SchemaError(f"table {name}: " + "; ".join(problems))
-    if differing:
-        return table.withColumns({column: F.col(column).cast(kind) for column, kind in differing.items()})
-    return table
+    converted = {column: F.expr(_converted(column, stored[column], kind)) for column, kind in differing.items()}
+    return table.withColumns(converted) if converted else table
+
+
+def _converted(column: str, stored: str, kind: str) -> str:
+    if stored == "timestamp":
+        return coercion.wall_time(column)
+    readers = {"int": coercion.to_int, "bigint": coercion.to_bigint, "boolean": coercion.to_boolean}
+    return readers[kind](column, stored) if kind in readers else f"CAST({column} AS {kind})"
