@@ -10,9 +10,10 @@ from siftgate.operators import column_rules
 from siftgate.operators.enrich import join_links
 from siftgate.operators.frames import never_broadcast, union_all
 from siftgate.operators.report import ReportRule, rule_report, sort_rule_report
-from siftgate.operators.verdicts import BAD, business_rule_verdict, join_rule_metadata, record_verdict
+from siftgate.operators.rules import run_sql_rules
+from siftgate.operators.verdicts import BAD, business_rule_verdict, join_rule_metadata
 from siftgate.operators.versions import DUPLICATE_COUNT, latest_per_key
-from siftgate.plans.checking import preview_rule_results, rule_results, stage_for_rules
+from siftgate.plans.checking import judge_results, preview_rule_results, stage_for_rules
 from siftgate.runs import Run
 from siftgate.sources.catalog import (
     LIVE_PREFIX,
@@ -90,13 +91,12 @@ def sandbox_rule_trial(spark: SparkSession, data_dir: str, run: Run = defaults.M
     warehouse = Warehouse.from_parquet(spark, data_dir)
     live = load_rules(warehouse["rule_catalog"], PROJECT.name)
     trials = read_rules(warehouse["rule_catalog"], SANDBOX_PREFIX + PROJECT.name)
-    staged = stage_for_rules(warehouse, PROJECT, run, live + trials, _reprocess_keys(warehouse, PROJECT, run))
-    results = rule_results(staged, PROJECT, live + trials)
-    is_trial = F.col("position") >= len(live)
-    live_verdicts = record_verdict(results.where(~is_trial), warehouse.rule_reference).select("uid", "flag")
+    staging = stage_for_rules(warehouse, PROJECT, run, live + trials, _reprocess_keys(warehouse, PROJECT, run))
+    # The two are judged apart, since a draft may have the id of the live rule that it is to replace.
+    today = judge_results(run_sql_rules(staging, live), warehouse)
+    results = judge_results(run_sql_rules(staging, trials), warehouse).results if trials else today.results.limit(0)
     return (
-        results.where(is_trial)
-        .join(never_broadcast(live_verdicts), "uid", "left")
+        results.join(never_broadcast(today.records.select("uid", "flag")), "uid", "left")
         .groupBy("rule_id")
         .agg(
             F.expr("count(*) AS checked"),

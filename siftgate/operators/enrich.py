@@ -74,6 +74,13 @@ class ParentProbe(Link):
         return distinct_keys(related, self.key)
 
 
+class Reduced(Link):
+    """A table that has one row per key already, such as the stored result of another link's reduction."""
+
+    def one_per_key(self, related: DataFrame) -> DataFrame:
+        return related
+
+
 def project_prefixed(table: DataFrame, columns: Sequence[str], prefix: str) -> DataFrame:
     """The listed columns, renamed to `<prefix>_<name>`."""
     return table.selectExpr(*(f"{quoted(name)} AS {quoted(f'{prefix}_{name}')}" for name in columns))

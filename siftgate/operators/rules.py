@@ -4,39 +4,46 @@ A rule gives every record a `recordcount`: 0 if it passes, above 0 if it fails,
 Passing results matter too, because they clear earlier failures from the ledger.
 """
 
+import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
+from itertools import batched
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from siftgate.concurrency import in_parallel
 from siftgate.errors import RuleError
+from siftgate.functions.coercion import INTEGRAL_TYPES
 from siftgate.functions.sqltext import quoted
+from siftgate.operators.frames import union_all
 from siftgate.operators.selection import CHANGED, REPROCESSED
 from siftgate.sources.catalog import SqlRule
+from siftgate.sources.files import materialize
+
+log = logging.getLogger(__name__)
 
 RESULT_COLUMNS = ("uid", "rule_id", "recordcount", "recordstatus")
+RULES_PER_PLAN = 200
 
 _ROW_BY_ROW_OPERATORS = {"Scan", "BatchScan", "ColumnarToRow", "Filter", "Project", "Union"}
 _COUNT_ALL = r"\bcount\s*\(\s*\*\s*\)"
 _GROUP_SIZE = re.compile(rf"{_COUNT_ALL}\s*over\s*\(\s*partition\s+by\s+([a-z]\w*(?:\s*,\s*[a-z]\w*)*)\s*\)", re.I)
 
 
-def run_sql_rules(staged: DataFrame, view_name: str, rules: Sequence[SqlRule]) -> DataFrame:
-    """The results of all rules, which see `staged` as `view_name`; `position` is each rule's place in the list.
+def run_sql_rules(staging: Mapping[str, DataFrame], rules: Sequence[SqlRule]) -> DataFrame:
+    """The results of all rules, which see the staging tables by name; `position` is each rule's place in the list.
 
-    A rule runs as a subquery, so it cannot be a command, and it reads only the columns that it names.
+    A rule runs as a subquery, so it cannot be a command. It is refused by name unless it gives the result columns,
+    with whole numbers as `uid` and `recordcount`. A long list is run in groups, to keep each plan small.
     """
-    # Spark would prune the other columns too, but only after analysing every rule over all of them.
-    visible = staged.selectExpr(*map(quoted, columns_read(rules, staged.columns) or staged.columns))
-    try:
-        return _union_rule_results(visible, view_name, rules)
-    except AnalysisException as error:
-        culprit = next((rule for rule in rules if not _is_accepted(visible, view_name, rule)), None)
-        subject = f"rule {culprit.name}" if culprit else "every rule"
-        reason = error.getMessage().strip().splitlines()[0]
-        raise RuleError(f"{subject} must be a query for {', '.join(RESULT_COLUMNS)}: {reason}") from error
+    spark = next(iter(staging.values())).sparkSession
+    results = in_parallel(spark, *(partial(_rule_results, staging, rule, at) for at, rule in enumerate(rules)))
+    if len(results) <= RULES_PER_PLAN:
+        return union_all(results)
+    return union_all(materialize(union_all(group), "rule-results") for group in batched(results, RULES_PER_PLAN))
 
 
 def filter_checked(results: DataFrame) -> DataFrame:
@@ -44,21 +51,6 @@ def filter_checked(results: DataFrame) -> DataFrame:
     return results.where(F.col("recordstatus").isin(CHANGED, REPROCESSED))
 
 
-def require_distinct_rule_ids(results: DataFrame) -> None:
-    """Stop if two rules gave the same id, which would make their ledger entries collide."""
-    sources = results.groupBy("rule_id").agg((F.min("position") != F.max("position")).alias("shared"))
-    if shared := sources.where("shared").orderBy("rule_id").first():
-        raise RuleError(f"several rules share the id {shared.rule_id}")
-
-
-def columns_read(rules: Sequence[SqlRule], columns: Sequence[str]) -> list[str]:
-    """The columns that the rules may read: those that they name, or all if one can reach unnamed columns."""
-    text = re.sub(_COUNT_ALL, "", "\n".join(rule.sql for rule in rules).lower())
-    if re.search(r"\*|\b(natural|pivot|table|identifier)\b|\|>", text):
-        return list(columns)
-    return [name for name in columns if re.search(rf"(?<!\w){re.escape(name)}(?!\w)", text)]
-
-
 def is_row_by_row(results: DataFrame) -> bool:
     """Whether Spark computes each result from a single staged row, with no join, window, grouping or subquery."""
     plan = results.sparkSession.sql("EXPLAIN FORMATTED SELECT * FROM {results}", results=results).first()[0]
@@ -83,19 +75,29 @@ def with_joined_group_size(sql: str, view_name: str) -> str:
     return f"SELECT {before} _group_size {after} FROM {view_name} LEFT JOIN ({sizes}) ON struct({columns}) = _group"
 
 
-def _union_rule_results(staged: DataFrame, view_name: str, rules: Sequence[SqlRule]) -> DataFrame:
-    columns = "uid AS uid, string(rule_id) AS rule_id, bigint(recordcount) AS recordcount, recordstatus AS recordstatus"
-    union = " UNION ALL ".join(
-        f"SELECT {columns}, {position} AS position FROM (\n{with_joined_group_size(rule.sql, view_name)}\n)"
-        for position, rule in enumerate(rules)
-    )
-    template = f"WITH {quoted(view_name)} AS (SELECT * FROM {{staged}}) " + union.replace("{", "{{").replace("}", "}}")
-    return staged.sparkSession.sql(template, staged=staged)
-
+def _rule_results(staging: Mapping[str, DataFrame], rule: SqlRule, position: int) -> DataFrame:
+    tables = {name: rows for name, rows in staging.items() if rule.may_read(name)} or staging
+    sql = rule.sql
+    for name in tables:
+        sql = with_joined_group_size(sql, name)
+    if re.search(r"\)\s*over\b", sql, flags=re.I):
+        log.warning("Rule %s has a window, which puts all rows with one partition value into one task", rule.name)
 
-def _is_accepted(staged: DataFrame, view_name: str, rule: SqlRule) -> bool:
+    views = ", ".join(f"{quoted(name)} AS (SELECT * FROM {{{name}}})" for name in tables)
+    escaped = sql.replace("{", "{{").replace("}", "}}")
+    refusal = f"rule {rule.name} must be a query for {', '.join(RESULT_COLUMNS)}"
     try:
-        _union_rule_results(staged, view_name, [rule])
-    except AnalysisException:
-        return False
-    return True
+        spark = next(iter(tables.values())).sparkSession
+        results = spark.sql(f"WITH {views} SELECT {', '.join(RESULT_COLUMNS)} FROM (\n{escaped}\n)", **tables)
+    except AnalysisException as error:
+        raise RuleError(f"{refusal}: {error.getMessage().strip().splitlines()[0]}") from error
+    for name, (_, kind) in zip(RESULT_COLUMNS, results.dtypes):
+        if kind not in (INTEGRAL_TYPES if name in ("uid", "recordcount") else ("string",)):
+            raise RuleError(f"{refusal}: {name} must not be {kind}")
+    return results.selectExpr(
+        "bigint(uid) AS uid",
+        "rule_id AS rule_id",
+        "bigint(recordcount) AS recordcount",
+        "recordstatus AS recordstatus",
+        f"{position} AS position",
+    )

@@ -1,15 +1,25 @@
 """Run headers and the summary that records each run."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftgate.functions.periods import date_literal, month_of
+from siftgate.functions.periods import LOCAL_ZONE, date_literal, month_of
 from siftgate.functions.sqltext import literal
 from siftgate.operators.selection import CHANGED, REPROCESSED
 from siftgate.operators.verdicts import BUSINESS_RULE, business_rule_verdict
-from siftgate.runs import DAY_PATTERN, LOCAL_ZONE, MANUAL, Run
+from siftgate.runs import DAY_PATTERN, MANUAL, Run
 from siftgate.sources.schemas import REQUIRED_COLUMNS
 
+# The verdicts that each of a run's totals counts.
+TOTALS = {
+    "goodcount": f"flag AND recordstatus = '{CHANGED}'",
+    "badcount": f"NOT flag AND recordstatus = '{CHANGED}'",
+    "reprocess_goodcount": f"flag AND recordstatus = '{REPROCESSED}'",
+    "reprocess_badcount": f"NOT flag AND recordstatus = '{REPROCESSED}'",
+}
+
 
 def resolve_windows(triggers: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Read run requests as they were typed: local time, switch, and the window's first and last day.
@@ -65,14 +75,9 @@ def with_run_header(rows: DataFrame, table_name: str, run: Run) -> DataFrame:
     return run_header(settings)
 
 
-def run_counts(verdicts: DataFrame) -> DataFrame:
-    """One row with the numbers of good and bad records, reprocessed ones apart."""
-    return verdicts.selectExpr(
-        f"count_if(flag AND recordstatus = '{CHANGED}') AS goodcount",
-        f"count_if(NOT flag AND recordstatus = '{CHANGED}') AS badcount",
-        f"count_if(flag AND recordstatus = '{REPROCESSED}') AS reprocess_goodcount",
-        f"count_if(NOT flag AND recordstatus = '{REPROCESSED}') AS reprocess_badcount",
-    )
+def run_counts(verdicts: DataFrame, *others: str) -> DataFrame:
+    """One row with the numbers of good and bad records, reprocessed ones apart, and any `others` aggregates."""
+    return verdicts.selectExpr(*(f"count_if({counted}) AS {name}" for name, counted in TOTALS.items()), *others)
 
 
 def business_rule_failcounts(results: DataFrame) -> DataFrame:
@@ -90,12 +95,11 @@ def business_rule_failcounts(results: DataFrame) -> DataFrame:
     )
 
 
-def run_summary(results: DataFrame, verdicts: DataFrame, table_name: str, run: Run) -> DataFrame:
+def run_summary(results: DataFrame, totals: Mapping[str, int], table_name: str, run: Run) -> DataFrame:
     """A run's summary: one row per business rule, or a single row of zeros if nothing got a verdict.
 
     The header and the totals repeat on each row, so totals must not be summed over rows.
     """
-    totals = run_counts(verdicts).first().asDict()
     rows = business_rule_failcounts(results) if any(totals.values()) else _no_failcounts(results.sparkSession)
     rows = with_run_header(rows.withColumns({name: F.lit(count) for name, count in totals.items()}), table_name, run)
     return rows.selectExpr(*(f"CAST({name} AS {kind})" for name, kind in REQUIRED_COLUMNS["run_summary"].items()))

@@ -21,17 +21,21 @@ def require_unique_keys(rows: DataFrame, key: Sequence[str], what: str) -> None:
         raise KeyViolationError(f"{what} must have unique, non-null keys: {values} is on {example['_rows']} row(s)")
 
 
-def upsert(
-    stored: Sequence[DataFrame], updates: DataFrame, key: Sequence[str], replaced_keys: DataFrame | None = None
-) -> list[DataFrame]:
-    """The parts of a table after whole rows were inserted or overwritten by key.
+def upsert(stored: Sequence[DataFrame], updates: DataFrame, key: Sequence[str]) -> list[DataFrame]:
+    """The parts of a table after whole rows were inserted or overwritten by key."""
+    return [*without_keys(stored, never_broadcast(updates).select(*key)), updates]
 
-    `replaced_keys` names all keys whose stored rows must go, if there are more than those of `updates`.
-    """
-    keys = (never_broadcast(updates) if replaced_keys is None else replaced_keys).select(*key)
-    return [*(part.join(keys, list(key), "left_anti") for part in stored), updates]
+
+def without_keys(stored: Sequence[DataFrame], keys: DataFrame) -> list[DataFrame]:
+    """The parts of a table without the rows of these keys."""
+    return [part.join(keys, keys.columns, "left_anti") for part in stored]
 
 
-def upsert_rule_ledger(ledger: Sequence[DataFrame], results: DataFrame) -> list[DataFrame]:
-    """The ledger with every result in it, passing and undecided ones included."""
-    return upsert(ledger, results.select(*LEDGER_KEY, "recordcount"), LEDGER_KEY)
+def upsert_rule_ledger(ledger: Sequence[DataFrame], results: DataFrame, rule_ids: tuple[str, str]) -> list[DataFrame]:
+    """The ledger with every result in it, passing and undecided ones included.
+
+    `rule_ids` are the results' lowest and highest. Entries outside that range pass through without a shuffle.
+    """
+    may_change = F.col("rule_id").between(*rule_ids)
+    merged = upsert([part.where(may_change) for part in ledger], results.select(*LEDGER_KEY, "recordcount"), LEDGER_KEY)
+    return [*merged, *(part.where(~may_change.eqNullSafe(True)) for part in ledger)]

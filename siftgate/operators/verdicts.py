@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from siftgate.errors import KeyViolationError, RuleError
 from siftgate.operators.selection import CHANGED, REPROCESSED
 
 GOOD = "good"
@@ -16,19 +17,42 @@ def join_rule_metadata(results: DataFrame, rule_reference: DataFrame) -> DataFra
 
 
 def record_verdict(results: DataFrame, rule_reference: DataFrame) -> DataFrame:
-    """`uid`, `flag`, `recordstatus` and `errordescriptions` per record; `flag` is true if its counts sum to 0."""
-    flags = results.groupBy("uid").agg((_total_count() == 0).alias("flag"), _record_status())
-    descriptions = error_descriptions(join_rule_metadata(results, rule_reference))
-    return flags.join(descriptions, "uid", "left").fillna({"errordescriptions": ""})
+    """All that is known about each record, from a single grouping of the results.
+
+    `flag` is true if its counts sum to 0. `results` lists them by rule, and `received` says how many there were.
+    """
+    result = F.struct("position", "rule_id", "recordcount")
+    # Each rule's results come from tasks of their own, so there is nothing to combine before the shuffle.
+    described = join_rule_metadata(results.repartition("uid"), rule_reference)
+    return described.groupBy("uid").agg(
+        (_total_count() == 0).alias("flag"),
+        _record_status(),
+        error_descriptions(),
+        F.sort_array(F.collect_set(result)).alias("results"),
+        F.count("*").alias("received"),
+    )
+
+
+def error_descriptions() -> Column:
+    """The distinct messages of a record's failing rules, in rule order. A rule without one shows its id."""
+    failure = F.struct("position", F.coalesce("invalid_condition", "rule_id").alias("message"))
+    messages = F.sort_array(F.collect_set(F.when(F.col("recordcount") > 0, failure)))["message"]
+    return F.array_join(F.array_distinct(messages), ", ").alias("errordescriptions")
 
 
-def error_descriptions(results: DataFrame) -> DataFrame:
-    """The distinct messages of each record's failing rules, in rule order. A rule without one shows its id."""
-    failure = F.struct("position", F.coalesce("invalid_condition", "rule_id").alias("message"))
-    # The set holds at most one entry per rule.
-    messages = F.sort_array(F.collect_set(failure))["message"]
-    described = F.array_join(F.array_distinct(messages), ", ").alias("errordescriptions")
-    return results.where("recordcount > 0").groupBy("uid").agg(described)
+def require_sound_results(verdicts: DataFrame) -> None:
+    """Stop unless each rule has its own id and gave at most one result for each record, and none without a key."""
+    is_sound = "uid IS NOT NULL AND received = size(array_distinct(array_compact(results.rule_id)))"
+    results = verdicts.selectExpr("uid", f"{is_sound} AS is_sound", "inline(results)")
+    by_rule = results.groupBy("rule_id").agg(
+        F.expr("min(position) <> max(position) AS is_shared"),
+        F.expr("bool_and(is_sound) AS is_sound"),
+        F.expr("min(uid) FILTER (WHERE NOT is_sound) AS uid"),
+    )
+    if fault := by_rule.where("is_shared OR NOT is_sound").orderBy(F.desc("is_shared"), "rule_id").first():
+        if fault.is_shared:
+            raise RuleError(f"several rules share the id {fault.rule_id}")
+        raise KeyViolationError(f"rule results must have unique, non-null keys, but those of uid={fault.uid} do not")
 
 
 def business_rule_verdict(results: DataFrame) -> DataFrame:
@@ -41,9 +65,9 @@ def join_verdict(staged: DataFrame, key: str, verdicts: DataFrame) -> DataFrame:
     return staged.join(verdicts.select(F.col("uid").alias(key), "flag", "errordescriptions"), key)
 
 
-def route_to(destination: str, staged: DataFrame, key: str, verdicts: DataFrame) -> DataFrame:
-    """The judged rows that go to `GOOD`, or those that go to `BAD`. Rows without a verdict go to neither."""
-    return join_verdict(staged, key, verdicts.where(F.col("flag") == (destination == GOOD)))
+def route(staged: DataFrame, key: str, verdicts: DataFrame) -> DataFrame:
+    """The judged rows, with `GOOD` or `BAD` as `routed_to`. Rows without a verdict go to neither."""
+    return join_verdict(staged, key, verdicts).withColumn("routed_to", F.expr(f"IF(flag, '{GOOD}', '{BAD}')"))
 
 
 def _total_count() -> Column:

@@ -1,50 +1,70 @@
-"""Checks staged records with the catalog's rules, for runs, streams and dry runs alike."""
+"""Checks staged records with the catalog's rules. Runs, dry runs, trials and streams all go through here."""
 
 import logging
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
-from siftgate.concurrency import in_parallel
-from siftgate.entities import Entity
-from siftgate.operators.rules import columns_read, filter_checked, require_distinct_rule_ids, run_sql_rules
-from siftgate.operators.upsert import LEDGER_KEY, require_unique_keys
-from siftgate.operators.verdicts import record_verdict
+from siftgate.entities import ENTITIES, Entity
+from siftgate.operators.rules import filter_checked, run_sql_rules
+from siftgate.operators.summary import TOTALS, run_counts
+from siftgate.operators.verdicts import record_verdict, require_sound_results
 from siftgate.plans.staging import conform_records, select_records
 from siftgate.plans.tables import STAGING
 from siftgate.runs import Run
 from siftgate.sources.catalog import SqlRule, load_rules
-from siftgate.sources.files import materialize
+from siftgate.sources.files import materialize, scratch_folder
 from siftgate.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def rule_results(staged: DataFrame, entity: Entity, rules: Sequence[SqlRule]) -> DataFrame:
-    """One result per checked record and rule.
+@dataclass
+class Judgement:
+    """The stored outcome of a check, one row per record. Without `routes`, it has results but no verdicts."""
 
-    A record's results are brought together, so that each later grouping of them is mostly done before its shuffle.
-    """
-    return filter_checked(run_sql_rules(staged, entity.table(STAGING), rules)).hint("rebalance", "uid")
+    records: DataFrame
+    routes: bool
+
+    @property
+    def results(self) -> DataFrame:
+        """One row per checked record and rule."""
+        return self.records.selectExpr("uid", "inline(results)", "recordstatus")
+
+    @property
+    def verdicts(self) -> DataFrame:
+        """`uid`, `flag`, `recordstatus` and `errordescriptions` of each record."""
+        return self.records.drop("results", "received").where(str(self.routes))
+
+    @property
+    def totals(self) -> dict[str, int]:
+        """The numbers of good and bad verdicts, reprocessed ones apart."""
+        return {name: self._overview[name] * self.routes for name in TOTALS}
+
+    @property
+    def rule_ids(self) -> tuple[str, str]:
+        """The lowest and highest rule id among the results."""
+        return self._overview.lowest, self._overview.highest
 
+    @cached_property
+    def _overview(self) -> Row:
+        extremes = ["min(array_min(results.rule_id)) AS lowest", "max(array_max(results.rule_id)) AS highest"]
+        return run_counts(self.records, *extremes).first()
 
-def require_sound_results(results: DataFrame) -> None:
-    """Stop unless each rule has its own id and gave at most one result per record."""
-    in_parallel(
-        results.sparkSession,
-        partial(require_distinct_rule_ids, results),
-        partial(require_unique_keys, results, LEDGER_KEY, "rule results"),
-    )
 
+def judge_results(results: DataFrame, warehouse: Warehouse, write: Callable[..., DataFrame] | None = None) -> Judgement:
+    """Judge each checked record by the rules' results, and refuse results that are not sound.
 
-def judge_records(results: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """The verdict on each record. An empty rule reference is taken for a broken one, and nothing is judged."""
-    verdicts = record_verdict(results, warehouse.rule_reference)
-    if warehouse["ref_rule"].isEmpty():
+    `write(rows, check)` stores the outcome, by default in a scratch folder. An empty rule reference is taken for a
+    broken one, and gives no verdicts.
+    """
+    write = write or scratch_folder(warehouse.spark, "verdicts").write_table
+    records = write(record_verdict(filter_checked(results), warehouse.rule_reference), require_sound_results)
+    if not warehouse.has_rule_reference:
         log.warning("The rule reference is empty, so no record is routed")
-        return verdicts.where("false")
-    return verdicts
+    return Judgement(records, warehouse.has_rule_reference)
 
 
 def preview_rule_results(
@@ -52,17 +72,23 @@ def preview_rule_results(
 ) -> DataFrame:
     """The rule results that a run would give, without touching any state."""
     rules = load_rules(warehouse["rule_catalog"], entity.name)
-    staged = stage_for_rules(warehouse, entity, run, rules, reprocess_keys)
-    results = materialize(rule_results(staged, entity, rules), "rule-results")
-    require_sound_results(results)
-    return results
+    staging = stage_for_rules(warehouse, entity, run, rules, reprocess_keys)
+    return judge_results(run_sql_rules(staging, rules), warehouse).results
 
 
 def stage_for_rules(
     warehouse: Warehouse, entity: Entity, run: Run, rules: Sequence[SqlRule], reprocess_keys: DataFrame | None = None
-) -> DataFrame:
-    """A scratch copy of what the run would stage. Nothing is routed from it, so it lacks what no rule reads."""
-    warehouse.open(entity.source_tables)
-    needed = columns_read(rules, warehouse[entity.source].columns)
-    records = select_records(entity, warehouse, run, reprocess_keys, needed)
-    return materialize(conform_records(entity, records), "dry-run-staging")
+) -> dict[str, DataFrame]:
+    """Scratch copies, at full width, of what the run would stage for the entity and for any other that a rule reads."""
+    staging = {}
+    for staged in (entity, *entities_read(rules, ENTITIES, besides=entity)):
+        warehouse.open(staged.source_tables)
+        records = select_records(staged, warehouse, run, reprocess_keys if staged is entity else None)
+        staging[staged.table(STAGING)] = materialize(conform_records(staged, records), "dry-run-staging")
+    return staging
+
+
+def entities_read(rules: Sequence[SqlRule], entities: Mapping[str, Entity], besides: Entity) -> list[Entity]:
+    """The other entities whose staging table one of the rules may read."""
+    others = (entity for name, entity in entities.items() if name != besides.name)
+    return [entity for entity in others if any(rule.may_read(entity.table(STAGING)) for rule in rules)]

@@ -12,41 +12,59 @@ from pyspark.sql import functions as F
 
 from siftgate.concurrency import in_parallel
 from siftgate.entities import Entity
-from siftgate.functions.periods import Period
+from siftgate.functions.periods import Period, changed_in
 from siftgate.operators import retention
 from siftgate.operators.frames import broadcast_if_few, union_all
 from siftgate.operators.limits import BREACHES
+from siftgate.operators.rules import run_sql_rules
 from siftgate.operators.summary import run_summary, with_run_header
-from siftgate.operators.upsert import upsert, upsert_rule_ledger
-from siftgate.operators.verdicts import BAD, GOOD, join_rule_metadata, route_to
-from siftgate.plans.checking import judge_records, require_sound_results, rule_results
-from siftgate.plans.staging import inspect_staging, stage_run
-from siftgate.plans.tables import LEDGER, STAGING, SUMMARY
+from siftgate.operators.upsert import upsert_rule_ledger, without_keys
+from siftgate.operators.verdicts import BAD, GOOD, join_rule_metadata, route
+from siftgate.plans.checking import Judgement, entities_read, judge_results
+from siftgate.plans.staging import inspect_staging, stage_entity, stage_run, staged_earlier
+from siftgate.plans.tables import LEDGER, STAGING, SUMMARY, split_name
 from siftgate.runs import Run
-from siftgate.sources.catalog import SqlRule, load_rules
+from siftgate.sources.catalog import SqlRule, load_rules, require_distinct_stated_ids
+from siftgate.sources.files import Buckets
 from siftgate.sources.state import Attempt, StateStore
 from siftgate.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def run_quality_job(warehouse: Warehouse, store: StateStore, entities: Iterable[Entity], run: Run) -> None:
-    """Run the whole job for each entity in turn, on their shared state.
+def run_quality_job(
+    warehouse: Warehouse, store: StateStore, entities: Iterable[Entity], run: Run, *, with_drafts: bool = False
+) -> list[QualityRun]:
+    """Run the whole job for each entity in turn, on their shared state; returns the runs that this call finished.
+
+    `with_drafts` adds the approved rules of the draft catalog. A rule may read any staging table: those of the given
+    entities are loaded before any rule runs, and others are read as they are stored.
 
     Call it again with the same arguments after any failure: finished entities are skipped, and the
     interrupted one goes on from the last table that it wrote.
     """
-    for entity in entities:
-        if job := QualityRun.begin(warehouse, store, entity, run):
+    entities = {entity.name: entity for entity in entities}
+    warehouse.open(["rule_catalog", "ref_rule", *(name for each in entities.values() for name in each.source_tables)])
+    drafts = warehouse["draft_catalog"] if with_drafts else None
+    rules = {name: load_rules(warehouse["rule_catalog"], name, drafts) for name in entities}
+    require_distinct_stated_ids(rule for own in rules.values() for rule in own)
+    for name, entity in entities.items():
+        for other in entities_read(rules[name], entities, besides=entity):
+            stage_entity(warehouse, store, other, run)
+
+    finished = []
+    for name, entity in entities.items():
+        if job := QualityRun.begin(warehouse, store, entity, run, rules[name]):
             job.complete()
+            finished.append(job)
+    return finished
 
 
 class Checked(NamedTuple):
-    """A run's staging table as it was loaded, one result per checked record and rule, and one verdict per record."""
+    """A run's staging table as it was loaded, and what the rules made of it."""
 
     staged: DataFrame
-    results: DataFrame
-    verdicts: DataFrame
+    judgement: Judgement
 
 
 class QualityRun:
@@ -54,6 +72,7 @@ class QualityRun:
 
     Every step starts from the state before the run, which is why a restart reprocesses the same keys.
     Retention is applied to the rows on their way out, so no table is rewritten a second time for it.
+    Good and bad are stored in buckets by key, so only the narrow verdicts are shuffled to meet them.
     """
 
     def __init__(self, warehouse: Warehouse, attempt: Attempt, entity: Entity, run: Run, rules: list[SqlRule]) -> None:
@@ -65,10 +84,12 @@ class QualityRun:
         self.trigger_id = run.trigger_id(entity.name)
 
     @classmethod
-    def begin(cls, warehouse: Warehouse, store: StateStore, entity: Entity, run: Run) -> QualityRun | None:
+    def begin(
+        cls, warehouse: Warehouse, store: StateStore, entity: Entity, run: Run, rules: list[SqlRule] | None = None
+    ) -> QualityRun | None:
         """Start or resume the run; None if it has finished before. A faulty catalog stops it before it starts."""
         warehouse.open(["rule_catalog", "ref_rule", *entity.source_tables])
-        rules = load_rules(warehouse["rule_catalog"], entity.name)
+        rules = rules or load_rules(warehouse["rule_catalog"], entity.name)
         attempt = store.begin(run.trigger_id(entity.name), str(run))
         if attempt is None:
             log.info("Run %s has already finished", run.trigger_id(entity.name))
@@ -77,21 +98,14 @@ class QualityRun:
 
     @cached_property
     def checked(self) -> Checked:
-        """Stage the records, run the rules and judge. Each table is inspected while the next one is written."""
+        """Stage the records, unless that was done ahead for this run, and judge them by the rules."""
         attempt, entity = self.attempt, self.entity
+        if (staged := staged_earlier(attempt.before, entity.table(STAGING), self.run)) is not None:
+            return Checked(staged, self._judge(staged))
         loaded = stage_run(self.warehouse, attempt, entity, self.run)
         staged = loaded.drop(BREACHES)
-        _, results = in_parallel(
-            attempt.spark,
-            lambda: inspect_staging(attempt, entity, loaded),
-            lambda: attempt.keep("results", rule_results(staged, entity, self.rules)),
-        )
-        _, verdicts = in_parallel(
-            attempt.spark,
-            lambda: require_sound_results(results),
-            lambda: attempt.keep("verdicts", judge_records(results, self.warehouse)),
-        )
-        return Checked(staged, results, verdicts)
+        inspect = partial(inspect_staging, attempt, entity, loaded)
+        return Checked(staged, in_parallel(attempt.spark, inspect, partial(self._judge, staged))[1])
 
     def route(self, *, expire: bool = True) -> None:
         """Write the next ledger, good and bad tables, but neither summarise nor publish."""
@@ -101,32 +115,62 @@ class QualityRun:
         """Do all steps that are left and publish the run's tables together."""
         with self.attempt:
             # Two small lookups that the later steps need are made while the records are checked.
-            lookups = [lambda: self._manual_window, lambda: self.warehouse.rule_reference]
+            lookups = [lambda: self._manual_window, lambda: self.warehouse.has_rule_reference]
             checked, *_ = in_parallel(self.attempt.spark, lambda: self.checked, *lookups)
             closing_steps = [partial(self._expire_staging, checked), partial(self._write_summary, checked)]
             in_parallel(self.attempt.spark, *self._routing_steps(checked, expire=True), *closing_steps)
         log.info("Run %s has finished", self.trigger_id)
 
-    def _routing_steps(self, checked: Checked, expire: bool) -> list[Callable[[], None]]:
-        routes = [partial(self._write_routed, checked, destination, expire) for destination in (GOOD, BAD)]
-        return [*routes, partial(self._write_ledger, checked, expire)]
+    def _judge(self, staged: DataFrame) -> Judgement:
+        before, staging = self.attempt.before, {self.entity.table(STAGING): staged}
+        for table in set(before.tables) - staging.keys():
+            if split_name(table)[0] == STAGING and any(rule.may_read(table) for rule in self.rules):
+                staging[table] = staged_earlier(before, table, self.run) or before.read(table)
+        return judge_results(run_sql_rules(staging, self.rules), self.warehouse, partial(self.attempt.keep, "verdicts"))
 
-    def _write_ledger(self, checked: Checked, expire: bool) -> None:
-        parts = upsert_rule_ledger(self.attempt.before.parts(LEDGER), checked.results)
+    def _routing_steps(self, checked: Checked, expire: bool) -> list[Callable[[], None]]:
+        verdicts = broadcast_if_few(checked.judgement.verdicts, sum(checked.judgement.totals.values()))
+        return [
+            partial(self._write_routed, checked.staged, verdicts, expire),
+            partial(self._write_ledger, checked.judgement, expire),
+        ]
+
+    def _write_ledger(self, judgement: Judgement, expire: bool) -> None:
+        parts = upsert_rule_ledger(self.attempt.before.parts(LEDGER), judgement.results, judgement.rule_ids)
         self.attempt.replace(LEDGER, list(map(retention.prune_rule_ledger, parts)) if expire else parts)
 
-    def _write_routed(self, checked: Checked, destination: str, expire: bool) -> None:
+    def _write_routed(self, staged: DataFrame, verdicts: DataFrame, expire: bool) -> None:
         """A verdict replaces its key's stored rows in both good and bad, so a key moves between them."""
-        key, table = self.entity.key, self.entity.table(destination)
-        verdicts = broadcast_if_few(checked.verdicts)
-        rows = route_to(destination, checked.staged, key, verdicts)
-        parts = upsert(self.attempt.before.parts(table), rows, [key], verdicts.select(F.col("uid").alias(key)))
-        if expire and destination == GOOD:
+        attempt, key, sides = self.attempt, self.entity.key, (GOOD, BAD)
+        partitions = int(attempt.spark.conf.get("spark.sql.shuffle.partitions"))
+        buckets = attempt.before.buckets(self.entity.table(GOOD)) or Buckets(key, partitions)
+        routed = route(buckets.deal(staged), key, verdicts)
+        if expire:
+            stays = retention.good_row_is_retained(self.run.at, self.run.retain_months, changed_in(self._manual_window))
+            routed = routed.where(f"NOT flag OR {stays} IS NOT FALSE")
+
+        names = {side: f"{self.entity.table(side)}-new" for side in sides}
+        _, *earlier = in_parallel(
+            attempt.spark,
+            partial(attempt.keep_split, routed, "routed_to", names, buckets),
+            *(partial(self._keep_unjudged, side, verdicts, buckets, expire) for side in sides),
+        )
+        new_rows = routed.drop("routed_to")
+        for side, kept in zip(sides, earlier):
+            attempt.expose(self.entity.table(side), {**kept, names[side]: new_rows}, buckets)
+
+    def _keep_unjudged(self, side: str, verdicts: DataFrame, buckets: Buckets, expire: bool) -> dict[str, DataFrame]:
+        before, table = self.attempt.before, self.entity.table(side)
+        parts = before.parts(table, for_join=True)
+        if expire and side == GOOD:
             window = self._manual_window
             parts = [retention.retain_good(part, self.run.at, self.run.retain_months, window) for part in parts]
         elif expire:
             parts = list(map(retention.release_quarantine, parts))
-        self.attempt.replace(table, parts)
+        if not before.buckets(table):
+            parts = list(map(buckets.deal, parts))
+        judged = verdicts.select(F.col("uid").alias(self.entity.key))
+        return self.attempt.keep_parts(table, without_keys(parts, judged), buckets)
 
     def _expire_staging(self, checked: Checked) -> None:
         # An ordinary monthly run stages nothing but last month, so it has nothing to expire.
@@ -134,8 +178,8 @@ class QualityRun:
             self.attempt.replace(self.entity.table(STAGING), [retention.retain_staging(checked.staged, self.run.at)])
 
     def _write_summary(self, checked: Checked) -> None:
-        described = join_rule_metadata(checked.results, self.warehouse.rule_reference)
-        own_rows = run_summary(described, checked.verdicts, self.entity.name, self.run)
+        described = join_rule_metadata(checked.judgement.results, self.warehouse.rule_reference)
+        own_rows = run_summary(described, checked.judgement.totals, self.entity.name, self.run)
         self.attempt.replace(SUMMARY, [*self._other_runs(), own_rows])
 
     @cached_property

@@ -11,16 +11,16 @@ from siftgate.entities import Entity
 from siftgate.functions.periods import CREATED, UPDATED
 from siftgate.functions.sqltext import quoted
 from siftgate.operators.conform import conform_schema, declared_types
-from siftgate.operators.enrich import join_links
+from siftgate.operators.enrich import Tables, join_links
 from siftgate.operators.frames import narrow_to_keys, never_broadcast
 from siftgate.operators.limits import BREACHES, limit_breaches, list_violations
 from siftgate.operators.selection import CHANGED, candidate_versions, select_incremental
 from siftgate.operators.upsert import require_unique_keys
 from siftgate.operators.versions import distinct_keys, latest_packed, latest_per_key, unpack_version
-from siftgate.plans.tables import STAGING, VIOLATIONS, scan_reprocess_keys
+from siftgate.plans.tables import LOADED, STAGING, VIOLATIONS, scan_reprocess_keys
 from siftgate.runs import Run
 from siftgate.sources.files import materialize
-from siftgate.sources.state import Attempt, StateStore
+from siftgate.sources.state import Attempt, Snapshot, StateStore
 from siftgate.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -35,6 +35,14 @@ def stage_entity(warehouse: Warehouse, store: StateStore, entity: Entity, run: R
     return store.read(entity.table(STAGING))
 
 
+def staged_earlier(state: Snapshot, table: str, run: Run) -> DataFrame | None:
+    """A staging table as `stage_entity` loaded it for this very run, if it has."""
+    run_id = run.trigger_id(table)
+    if state.finished.get(run_id, {}).get("settings") != str(run):
+        return None
+    return state.store.snapshot_after(run_id).read(table)
+
+
 def stage_run(warehouse: Warehouse, attempt: Attempt, entity: Entity, run: Run) -> DataFrame:
     """Load what the run selects, which includes the quarantine if it reprocesses."""
     reprocess_keys = scan_reprocess_keys(attempt.before, entity) if run.reprocess else None
@@ -42,13 +50,9 @@ def stage_run(warehouse: Warehouse, attempt: Attempt, entity: Entity, run: Run)
 
 
 def select_records(
-    entity: Entity,
-    warehouse: Warehouse,
-    run: Run,
-    reprocess_keys: DataFrame | None = None,
-    columns: Sequence[str] | None = None,
+    entity: Entity, warehouse: Warehouse, run: Run, reprocess_keys: DataFrame | None = None
 ) -> DataFrame:
-    """The rows that a run stages, with their values as stored; `columns` picks some of the record's own.
+    """The rows that a run stages, with their values as stored.
 
     Which records are due, their duplicate counts and their links follow from a few columns, and are worked
     out on those alone. The wide rows are filtered at the scan, shuffled once by key and joined last.
@@ -58,11 +62,11 @@ def select_records(
     heads = latest_per_key(history, entity.key, deciding, count_duplicates=True)
     selected = select_incremental(heads, entity.key, run, reprocess_keys)
     context = join_links(selected, entity.key, entity.links, warehouse).drop(*deciding)
-    payload = latest_packed(candidate_versions(history, run, reprocess_keys), entity.key, columns)
-    return unpack_version(payload.join(never_broadcast(context), entity.key), entity.key, columns)
+    payload = latest_packed(candidate_versions(history, run, reprocess_keys), entity.key)
+    return unpack_version(payload.join(never_broadcast(context), entity.key), entity.key)
 
 
-def select_all(entity: Entity, warehouse: Warehouse, latest: DataFrame) -> DataFrame:
+def select_all(entity: Entity, warehouse: Tables, latest: DataFrame) -> DataFrame:
     """Like `select_records`, but for all the given rows of `latest_packed`, each counting as changed."""
     linked = [f"version.{quoted(name)}" for name in _link_columns(entity, latest.select("version.*"))]
     changed = latest.selectExpr("*", *linked, f"'{CHANGED}' AS recordstatus")
@@ -85,7 +89,7 @@ def load_staging(attempt: Attempt, entity: Entity, records: DataFrame) -> DataFr
 
     Returns the rows as read back, with their `BREACHES` for `inspect_staging`.
     """
-    name = entity.table("loaded")
+    name = entity.table(LOADED)
     loaded = attempt.keep(name, conform_records(entity, records, note_breaches=True))
     attempt.expose(entity.table(STAGING), {name: loaded.drop(BREACHES)})
     return loaded

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftgate.entities import ENTITIES, Entity
-from siftgate.errors import StateError
 from siftgate.operators.frames import union_all
 from siftgate.operators.verdicts import BAD, GOOD
 from siftgate.sources.files import scratch_folder
@@ -20,7 +19,8 @@ VIOLATIONS = "violations"
 LEDGER = "ledger"
 SUMMARY = "summary"
 
-MAX_ENTITIES = 1_000
+# The folder that holds a staging table as it was loaded, with the breaches of each row.
+LOADED = "loaded"
 
 
 def split_name(table: str) -> tuple[str, str]:
@@ -39,7 +39,7 @@ def exported_state(
 
     def routed(kind: str, table_name: str) -> DataFrame:
         rows = warehouse["routed_records"].where((F.col("table_name") == table_name) & (F.col("routed_to") == kind))
-        return rows.drop("table_name", "routed_to").withColumnRenamed("uid", _key_of(table_name))
+        return rows.drop("table_name", "routed_to").withColumnRenamed("uid", key_of(table_name))
 
     tables = {LEDGER: lambda: warehouse["rule_ledger"], SUMMARY: lambda: warehouse["run_summary"]}
     for table_name in _exported_names(warehouse) if table_names is None else table_names:
@@ -75,19 +75,23 @@ def stored_keys(state: Snapshot) -> DataFrame:
     for table in state.tables:
         kind, table_name = split_name(table)
         if kind in (STAGING, GOOD, BAD):
-            frames.append(state.read(table).select(F.lit(kind), F.lit(table_name), _key_of(table_name)))
+            frames.append(state.read(table).select(F.lit(kind), F.lit(table_name), key_of(table_name)))
         elif kind == LEDGER:
             frames.append(state.read(table).select(F.lit(kind), "rule_id", "uid"))
     return union_all(frame.toDF("store", "scope", "uid") for frame in frames)
 
 
-def _key_of(table_name: str) -> str:
+def scopes(table: str, rows: DataFrame) -> DataFrame:
+    """`store` and `scope` for each row of a stored table: its kind, and the rule or entity that the row is about."""
+    kind, table_name = split_name(table)
+    scope = {LEDGER: F.col("rule_id"), SUMMARY: F.col("table_name")}.get(kind, F.lit(table_name))
+    return rows.select(F.lit(kind).alias("store"), scope.alias("scope"))
+
+
+def key_of(table_name: str) -> str:
     """The key column in an entity's stored tables. Rows of undeclared entities keep their `uid`."""
     return ENTITIES[table_name].key if table_name in ENTITIES else "uid"
 
 
 def _exported_names(warehouse: Warehouse) -> list[str]:
-    rows = warehouse["routed_records"].select("table_name").distinct().take(MAX_ENTITIES + 1)
-    if len(rows) > MAX_ENTITIES:
-        raise StateError(f"routed_records names more than {MAX_ENTITIES} entities")
-    return [row.table_name for row in rows]
+    return [row.table_name for row in warehouse["routed_records"].select("table_name").distinct().collect()]

@@ -8,26 +8,41 @@ from __future__ import annotations
 
 import json
 import tempfile
-from collections.abc import Callable
-from typing import Any
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from functools import cache
+from typing import Any, NamedTuple
 from urllib.parse import quote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from siftgate.errors import StateError
+from siftgate.functions.sqltext import literal, quoted
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _SCRATCH_NAME = f"siftgate-{uuid4().hex}"
 
 
+class Buckets(NamedTuple):
+    """Spark's bucketed layout, in which a stored table joins on its key without being shuffled."""
+
+    key: str
+    number: int
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """The rows with one task for each bucket, so that each is written as one file."""
+        return rows.repartition(self.number, self.key)
+
+
 class Folder:
     """A path on any file system that Spark can reach."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
+        self._is_own = False
 
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{quote(name, safe='')}")
@@ -50,7 +65,14 @@ class Folder:
         names = (status.getPath().getName() for status in file_system.listStatus(path))
         return sorted(name for name in names if name.startswith(prefix) and name[0] not in "._")
 
-    def write_table(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    def size(self) -> int:
+        """The bytes of all files here."""
+        file_system, path = self._resolve()
+        return file_system.getContentSummary(path).getLength()
+
+    def write_table(
+        self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None, buckets: Buckets | None = None
+    ) -> DataFrame:
         """Store the rows here as Parquet, unless an earlier attempt did, and read them back.
 
         `check` sees the written rows before they appear and refuses them by raising.
@@ -58,12 +80,44 @@ class Folder:
         reader = self.spark.read.schema(rows.schema)
         if not self.exists():
             draft = self._draft()
-            rows.write.parquet(draft.path)
+            draft._save(rows.write, buckets)
             if check:
                 check(reader.parquet(draft.path))
             self._take(draft)
         return reader.parquet(self.path)
 
+    @staticmethod
+    def write_split(rows: DataFrame, column: str, targets: Mapping[str, Folder], buckets: Buckets) -> None:
+        """Store each row, in one pass, in the folder that its value of `column` names. Existing folders stay."""
+        missing = {value: target for value, target in targets.items() if not target.exists()}
+        if missing:
+            draft = next(iter(missing.values()))._draft()
+            draft._save(rows.write.partitionBy(column), buckets)
+            for value, target in missing.items():
+                share = Folder(draft.spark, f"{draft.path}/{column}={value}")
+                file_system, path = share._resolve()
+                file_system.mkdirs(path)
+                target._take(share)
+
+    def read_table(self, schema: str, buckets: Buckets | None = None) -> DataFrame:
+        """The rows that were stored here with this schema and layout."""
+        if buckets is None:
+            return self.spark.read.schema(schema).parquet(self.path)
+        layout = f"CLUSTERED BY ({quoted(buckets.key)}) INTO {buckets.number} BUCKETS"
+        with self._catalog_entry() as name:
+            self.spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet {layout} LOCATION {literal(self.uri())}")
+            return self.spark.table(name)
+
+    def remove_if_own(self) -> int:
+        """Delete the folder if it was written through this very object, and return the bytes that this frees."""
+        if not self._is_own:
+            return 0
+        size, (file_system, path) = self.size(), self._resolve()
+        if not file_system.delete(path, True):
+            raise StateError(f"could not delete {self.path}")
+        self._is_own = False
+        return size
+
     def write_note(self, note: dict[str, Any]) -> dict[str, Any]:
         """Store a small JSON note here and return what is stored: of competing writers, the first wins."""
         if not self.exists():
@@ -86,13 +140,32 @@ class Folder:
         finally:
             stream.close()
 
+    def _save(self, writer: DataFrameWriter, buckets: Buckets | None) -> None:
+        if buckets is None:
+            writer.parquet(self.path)
+            return
+        with self._catalog_entry() as name:
+            writer.bucketBy(buckets.number, buckets.key).saveAsTable(name, "parquet", path=self.uri())
+
+    @contextmanager
+    def _catalog_entry(self) -> Iterator[str]:
+        """A passing name for an external table, since Spark knows of buckets only through its catalog."""
+        name = f"siftgate_{uuid4().hex}"
+        try:
+            yield name
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+
     def _draft(self) -> Folder:
         return Folder(self.spark, f"{self.path.rpartition('/')[0]}/_drafts/{uuid4().hex}")
 
     def _take(self, draft: Folder) -> None:
         """Rename the draft to this path. If another writer came first, its content stays as it is."""
         file_system, path = self._resolve()
-        if not file_system.rename(draft._resolve()[1], path) and not self.exists():
+        if self.exists():
+            return
+        self._is_own = file_system.rename(draft._resolve()[1], path)
+        if not self._is_own and not self.exists():
             raise StateError(f"could not move {draft.path} to {self.path}")
 
     def _resolve(self):
@@ -129,5 +202,9 @@ def _shared_path(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise StateError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="siftgate-"))
-    return context.getCheckpointDir()
+    return _local_mode_folder()
+
+
+@cache
+def _local_mode_folder() -> str:
+    return tempfile.mkdtemp(prefix="siftgate-")

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from siftgate.concurrency import in_parallel
 from siftgate.errors import QualityError, StateError
 from siftgate.operators.frames import union_all
-from siftgate.sources.files import Folder
+from siftgate.sources.files import Buckets, Folder
 
 
 class StateStore:
@@ -37,6 +37,7 @@ class StateStore:
         self.spark = spark
         self.root = Folder(spark, root)
         self.opening = dict(opening or {})
+        self._written: dict[str, Folder] = {}
 
     def snapshot(self) -> Snapshot:
         """The tables as the last finished run left them."""
@@ -96,13 +97,29 @@ class StateStore:
         paths = [f"{folder.path}/{name}" for folder in turns for name in folder.children()]
         return [path for path in paths if path not in in_use_paths]
 
+    def purge(self) -> int:
+        """Delete the superseded folders that this object itself wrote, and return the bytes freed.
+
+        Folders of other processes are left to their owner, for whom `superseded_folders` lists them. While a run is
+        unfinished nothing is deleted, since resuming it may need older tables. Older snapshots become unreadable.
+        """
+        if (self.turn_folder(self.snapshot().turn + 1) / "_claim").exists():
+            return 0
+        superseded = set(self.superseded_folders())
+        return sum(folder.remove_if_own() for path, folder in self._written.items() if path in superseded)
+
+    def folder_to_write(self, turn: int, name: str) -> Folder:
+        """A table folder of a turn, which `purge` may delete later if it gets written through this object."""
+        folder = self.turn_folder(turn) / name
+        return self._written.setdefault(folder.path, folder)
+
     def turn_folder(self, turn: int) -> Folder:
         """The folder of the run that took this turn."""
         return self.root / f"run-{turn:06d}"
 
 
 class Snapshot:
-    """The state between two runs. It stays readable whatever later runs do."""
+    """The state between two runs. It stays readable whatever later runs do, until it is purged."""
 
     def __init__(self, store: StateStore, outcome: dict[str, Any]) -> None:
         self.store = store
@@ -115,14 +132,20 @@ class Snapshot:
         """The names of all tables."""
         return sorted({*self.stored, *self.store.opening})
 
-    def parts(self, table: str) -> list[DataFrame]:
-        """The table's rows, one frame for each schema that they were stored under; none if it does not exist."""
+    def buckets(self, table: str) -> Buckets | None:
+        """The layout of a table that is stored in buckets."""
+        return next((Buckets(*part["buckets"]) for part in self.stored.get(table, ()) if part.get("buckets")), None)
+
+    def parts(self, table: str, *, for_join: bool = False) -> list[DataFrame]:
+        """The table's rows, one frame for each folder that they are stored in; none if it does not exist.
+
+        With `for_join`, Spark is told of the table's buckets, at the price of a visit to its catalog.
+        """
         if table not in self.stored:
             return [self.store.opening[table]()] if table in self.store.opening else []
+        buckets = self.buckets(table) if for_join else None
         return [
-            self.store.spark.read.schema(part["schema"]).parquet(
-                (self.store.turn_folder(part["turn"]) / part["name"]).path
-            )
+            (self.store.turn_folder(part["turn"]) / part["name"]).read_table(part["schema"], buckets)
             for part in self.stored[table]
         ]
 
@@ -157,25 +180,42 @@ class Attempt:
         elif issubclass(error_type, QualityError):
             Attempt(self.before, {}).publish()
 
-    def keep(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write a step's rows and read them back; after a restart they are only read."""
-        return (self.folder / name).write_table(rows)
+    def keep(
+        self,
+        name: str,
+        rows: DataFrame,
+        check: Callable[[DataFrame], None] | None = None,
+        buckets: Buckets | None = None,
+    ) -> DataFrame:
+        """Write a step's rows, if they pass the check, and read them back; after a restart they are only read."""
+        return self._folder_for(name).write_table(rows, check, buckets)
+
+    def keep_split(self, rows: DataFrame, column: str, names: Mapping[str, str], buckets: Buckets) -> None:
+        """Write the rows in one pass, each under the name that its value of `column` has, and without that column."""
+        Folder.write_split(rows, column, {value: self._folder_for(name) for value, name in names.items()}, buckets)
+
+    def keep_parts(self, table: str, parts: Sequence[DataFrame], buckets: Buckets | None) -> dict[str, DataFrame]:
+        """Write parts of a table, those of one schema together, and read them back by name."""
+        by_schema: dict[tuple, list[DataFrame]] = {}
+        for part in parts:
+            by_schema.setdefault(tuple(sorted(part.dtypes)), []).append(part)
+        named = {f"{table}-{number}": union_all(alike) for number, alike in enumerate(by_schema.values())}
+        writes = (partial(self.keep, name, rows, buckets=buckets) for name, rows in named.items())
+        return dict(zip(named, in_parallel(self.spark, *writes)))
 
-    def expose(self, table: str, kept: Mapping[str, DataFrame]) -> None:
+    def expose(self, table: str, kept: Mapping[str, DataFrame], buckets: Buckets | None = None) -> None:
         """Let the table consist of rows kept under these names, with the columns of the given frames."""
         self._replaced[table] = [
-            {"turn": self.before.turn + 1, "name": name, "schema": rows.schema.toDDL()} for name, rows in kept.items()
+            {"turn": self.before.turn + 1, "name": name, "schema": rows.schema.toNullable().toDDL(), "buckets": buckets}
+            for name, rows in kept.items()
         ]
 
     def replace(self, table: str, parts: Sequence[DataFrame]) -> list[DataFrame]:
-        """Replace the table, even with no rows, and read it back. Narrower parts are not padded with nulls."""
-        by_schema: dict[tuple, list[DataFrame]] = {}
-        for part in parts:
-            by_schema.setdefault(tuple(sorted(part.dtypes)), []).append(part)
-        named = {f"{table}-{number}": union_all(alike) for number, alike in enumerate(by_schema.values())}
-        written = in_parallel(self.spark, *(partial(self.keep, name, rows) for name, rows in named.items()))
-        self.expose(table, dict(zip(named, written)))
-        return written
+        """Replace the table in its layout, even with no rows, and read it back. Narrower parts are not padded."""
+        buckets = self.before.buckets(table)
+        kept = self.keep_parts(table, parts, buckets)
+        self.expose(table, kept, buckets)
+        return list(kept.values())
 
     def publish(self) -> None:
         """Make all replaced tables visible at once and give up the turn."""
@@ -186,3 +226,6 @@ class Attempt:
         }
         if (self.folder / "_outcome").write_note(outcome)["finished"] != outcome["finished"]:
             raise StateError(f"{self.folder.path} was closed by someone else in the meantime")
+
+    def _folder_for(self, name: str) -> Folder:
+        return self.before.store.folder_to_write(self.before.turn + 1, name)
