@@ -1,17 +1,18 @@
 """A keyed Parquet table for frequent, small merges, such as the batches of a stream.
 
 A merge writes only its own rows, as one folder that appears atomically, so its cost follows the size of the
-batch and not that of the table. Readers take each key's row from the newest batch that has it. Every few
-batches the table is written out whole, which bounds the work left to readers.
+batch and not that of the table. The first batch is the base, and readers lay the later ones over it. Every few
+batches the table is written out whole as a new base, which bounds the work left to readers.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from siftgate.errors import StateError
+from siftgate.operators.frames import key_filter
 from siftgate.operators.upsert import require_unique_keys
 from siftgate.sources.files import Folder
 
@@ -32,28 +33,38 @@ class KeyedTable:
         self.compact_every = compact_every
 
     def upsert(
-        self, batch_id: int, rows: DataFrame, *, delete_where: str = "false", columns: Sequence[str] = ("*",)
+        self,
+        batch_id: int,
+        rows: DataFrame,
+        check: Callable[[DataFrame], None] | None = None,
+        *,
+        delete_where: str = "false",
+        columns: Sequence[str] = ("*",),
     ) -> DataFrame:
         """Insert or overwrite whole rows, all or nothing, and return the batch as stored.
 
         A batch that was applied before changes nothing. Rows that match `delete_where` remove their key.
-        Only `columns` are stored, so that the condition may use others.
+        Only `columns` are stored, so that the condition may use others. `check` replaces the check of the keys.
         """
         marks = [F.expr(f"{batch_id}L AS _batch"), F.expr(f"({delete_where}) IS TRUE AS _deleted")]
         changes = rows.select(*columns, *marks)
-        check = partial(require_unique_keys, key=self.key, what=f"batch {batch_id}") if self.check_keys else None
+        if self.check_keys and not check:
+            check = partial(require_unique_keys, key=self.key, what=f"batch {batch_id}")
         stored = self._part(_CHANGES, batch_id).write_table(changes, check)
         whole, later = self._parts_through(batch_id)
         if len(later) >= self.compact_every:
             self._part(_WHOLE, batch_id).write_table(self._merge(whole, later))
         return stored.drop("_batch", "_deleted")
 
-    def read(self, through: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was after batch `through`."""
+    def read(self, through: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The table as it is now, or as it was after batch `through`.
+
+        `near` has distinct values of one key column. Nearly all rows with other values are dropped before any shuffle.
+        """
         whole, later = self._parts_through(through)
         if whole is None and not later:
             raise StateError(f"nothing has been written to {self.folder.path}")
-        return self._merge(whole, later)
+        return self._merge(whole, later, None if near is None else key_filter(near))
 
     def exists(self, through: int | None = None) -> bool:
         """Whether any batch has been applied, or any up to batch `through`."""
@@ -71,22 +82,26 @@ class KeyedTable:
         merged = [self._part(_CHANGES, number) for number in self._batches(_CHANGES) if number <= whole]
         return [folder.path for folder in older + merged]
 
-    def _merge(self, whole: str | None, later: list[str]) -> DataFrame:
-        reader = self.folder.spark.read
+    def _merge(self, whole: str | None, later: list[str], narrow: Callable | None = None) -> DataFrame:
+        def read(*paths: str) -> DataFrame:
+            rows = self.folder.spark.read.parquet(*paths)
+            return narrow(rows) if narrow else rows
+
+        if whole is None:
+            base, later = read(later[0]).where("NOT _deleted").drop("_batch", "_deleted"), later[1:]
+        else:
+            base = read(whole)
         if not later:
-            return reader.parquet(whole)
-        newest = changes = reader.parquet(*later)
+            return base
+        newest = changes = read(*later)
         if len(later) > 1:
             # A key has at most one row in each batch, so these groups are tiny whatever the data.
             age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_batch")))
             newest = changes.withColumn("_age", age).where("_age = 1")
         rows = newest.where("NOT _deleted").drop("_age", "_batch", "_deleted")
-        if whole is None:
-            return rows
         # While few keys have changed, Spark broadcasts them and the bulk of the table is not shuffled.
-        earlier = reader.parquet(whole)
-        same_key = [earlier[name].eqNullSafe(changes[name]) for name in self.key]
-        return earlier.join(changes, same_key, "left_anti").unionByName(rows)
+        same_key = [base[name].eqNullSafe(changes[name]) for name in self.key]
+        return base.join(changes, same_key, "left_anti").unionByName(rows)
 
     def _parts_through(self, last_batch: int | None) -> tuple[str | None, list[str]]:
         """The paths of the newest whole copy, if there is one, and of the batches after it."""

@@ -8,13 +8,17 @@ There is no watermark: a version counts however late it comes, so state grows wi
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
+from dataclasses import astuple
+from functools import cached_property
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from siftgate.operators.enrich import Link, Reduced
+from siftgate.operators.frames import broadcast_if_few
 from siftgate.session import scoped_settings
-from siftgate.sources.files import Folder
+from siftgate.sources.files import Folder, materialize
 from siftgate.sources.keyed_table import KeyedTable
 from siftgate.sources.warehouse import Warehouse
 
@@ -35,12 +39,12 @@ class StreamJob(ABC):
     Attributes:
         sources: The tables that it reads as streams, in the order that `start` takes them.
         tables: The key of each table that it keeps, by name. The first is its result.
-        columns_used: For streams of which it needs only some columns, those columns.
+        links: The static tables that it joins. Each is reduced to one row per key once, when first needed.
     """
 
     sources: ClassVar[Sequence[str]]
     tables: ClassVar[Mapping[str, Sequence[str]]]
-    columns_used: ClassVar[Mapping[str, Sequence[str]]] = {}
+    links: ClassVar[Sequence[Link]] = ()
 
     def __init__(self, spark: SparkSession, root: str, warehouse: Warehouse) -> None:
         self.spark = spark
@@ -60,6 +64,13 @@ class StreamJob(ABC):
         name = name or next(iter(self.tables))
         return KeyedTable(self.root / name, self.tables[name], check_keys=False)
 
+    @cached_property
+    def reduced_links(self) -> tuple[tuple[Link, ...], dict[str, DataFrame]]:
+        """The job's links, and the tables that they read, as they were when this start first needed them."""
+        tables = {link.table: materialize(link.one_per_key(self.warehouse[link.table]), "link") for link in self.links}
+        links = tuple(Reduced(*astuple(link)) for link in self.links)
+        return links, {name: broadcast_if_few(table) for name, table in tables.items()}
+
     def result(self) -> DataFrame:
         """The job's result as it is now."""
         return self.table().read()

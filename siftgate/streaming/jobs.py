@@ -1,24 +1,36 @@
 """The streaming jobs. Neither arrival order nor batch boundaries change what their tables end up holding."""
 
-from functools import cached_property
+import logging
+from dataclasses import replace
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftgate.entities import FUNDING_CODE, PAYMENT, PROJECT, REQUEST
-from siftgate.functions.periods import CREATED, UPDATED, VERSION_TIME, month_of
+from siftgate.functions.periods import VERSION_TIME, month_of
 from siftgate.operators import column_rules, rules
 from siftgate.operators.enrich import join_links
-from siftgate.operators.frames import broadcast_if_few, join_many_to_one
+from siftgate.operators.frames import broadcast_if_few, join_many_to_one, narrow_to_keys
+from siftgate.operators.limits import BREACHES, list_violations
 from siftgate.operators.upsert import LEDGER_KEY
-from siftgate.operators.verdicts import BAD, GOOD, join_verdict
-from siftgate.operators.versions import drop_null_keys, latest_packed, latest_per_key, version_rank
-from siftgate.plans.checking import judge_records
+from siftgate.operators.verdicts import route
+from siftgate.operators.versions import (
+    DUPLICATE_COUNT,
+    distinct_keys,
+    drop_null_keys,
+    latest_packed,
+    latest_per_key,
+    version_rank,
+)
+from siftgate.plans.checking import judge_results
 from siftgate.plans.staging import conform_records, select_all
 from siftgate.plans.tables import STAGING
 from siftgate.sources.catalog import SqlRule, load_rules
 from siftgate.streaming.base import StreamJob
 
+log = logging.getLogger(__name__)
+
 
 class CurrentProjects(StreamJob):
     """Each project's latest version at full width, with its duplicate count."""
@@ -35,11 +47,6 @@ class MonthlyDefectCounts(StreamJob):
 
     sources = (REQUEST.source,)
     tables = {"counts": ("month_start", "requesterunit")}
-    columns_used = {
-        REQUEST.source: (
-            REQUEST.key, CREATED, UPDATED, "budgetrequested", "projectstartdate", "projectenddate", "requesterunit"
-        )
-    }
 
     def aggregate(self, versions: DataFrame) -> DataFrame:
         return versions.groupBy(F.expr(f"{month_of(VERSION_TIME)} AS month_start"), "requesterunit").agg(
@@ -56,20 +63,25 @@ class ProjectLedger(StreamJob):
 
     sources = (PROJECT.source,)
     tables = {"ledger": LEDGER_KEY}
-    columns_used = {PROJECT.source: (PROJECT.key, CREATED, UPDATED, "planday")}
 
     def aggregate(self, versions: DataFrame) -> DataFrame:
-        return latest_per_key(versions, PROJECT.key, ["planday"], count_duplicates=True)
+        """The latest duration, and for each rule on it whether any version has failed that rule."""
+        failed = [F.max(count).alias(rule_id) for rule_id, count in self._duration_rules().items()]
+        latest = F.expr(f"max({version_rank(versions, PROJECT.key, ['planday'])}).planday AS planday")
+        keyed = drop_null_keys(versions, PROJECT.key).groupBy(PROJECT.key)
+        return keyed.agg(latest, F.expr(f"{DUPLICATE_COUNT} AS duplicatedcount"), *failed)
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
-        checks = {
-            "P01": column_rules.rule_unique(),
-            "P02": column_rules.rule_not_null("planday"),
-            "P03": column_rules.rule_non_negative("planday"),
-        }
-        results = column_rules.run_column_rules(changes, PROJECT.key, checks)
+        """A passing result is stored, as a deletion, only where an earlier version may have opened a failure."""
+        checks = {"P01": F.nullifzero(column_rules.rule_unique())}
+        checks |= {rule_id: F.when(F.col(rule_id) > 0, count) for rule_id, count in self._duration_rules().items()}
+        results = column_rules.run_column_rules(changes, PROJECT.key, checks).where("recordcount IS NOT NULL")
         self.table("ledger").upsert(batch_id, results, delete_where="recordcount = 0")
 
+    @staticmethod
+    def _duration_rules() -> dict[str, Column]:
+        return {"P02": column_rules.rule_not_null("planday"), "P03": column_rules.rule_non_negative("planday")}
+
 
 class RequestQuality(StreamJob):
     """Budget requests checked by the catalog's rules and routed as their versions arrive. Nothing expires.
@@ -79,23 +91,30 @@ class RequestQuality(StreamJob):
 
     sources = (REQUEST.source,)
     tables = {"routed": (REQUEST.key,), STAGING: (REQUEST.key,), "verdicts": ("uid",)}
+    links = REQUEST.links
 
     def aggregate(self, versions: DataFrame) -> DataFrame:
         return latest_packed(versions, REQUEST.key, count_duplicates=True)
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
         """Stage, check and route the touched keys. The rules are read once each time the job starts."""
-        staging = self.table(STAGING)
-        staged = staging.upsert(batch_id, conform_records(REQUEST, select_all(REQUEST, self.warehouse, changes)))
-        results = rules.run_sql_rules(staged, REQUEST.table(STAGING), self._rules)
-        if not rules.is_row_by_row(results):
+        staging, (links, linked_tables) = self.table(STAGING), self.reduced_links
+        records = select_all(replace(REQUEST, links=links), linked_tables, changes)
+        staged = staging.upsert(batch_id, conform_records(REQUEST, records, note_breaches=True))
+        if breaches := list_violations(staged, REQUEST.key).count():
+            log.warning("%d value(s) in batch %d are beyond their limits", breaches, batch_id)
+        staged = staged.drop(BREACHES)
+        results = rules.run_sql_rules({REQUEST.table(STAGING): staged}, self._rules)
+        if len(self._rules) > rules.RULES_PER_PLAN or not rules.is_row_by_row(results):
             # A rule that compares records can change its verdict on keys that this batch did not touch.
-            staged = staging.read(through=batch_id)
-            results = rules.run_sql_rules(staged, REQUEST.table(STAGING), self._rules)
-        verdicts = judge_records(rules.filter_checked(results), self.warehouse)
-        verdicts = self.table("verdicts").upsert(batch_id, verdicts)
-        routed = join_verdict(staged, REQUEST.key, broadcast_if_few(verdicts))
-        self.table("routed").upsert(batch_id, routed.withColumn("routed_to", F.expr(f"IF(flag, '{GOOD}', '{BAD}')")))
+            staged = staging.read(through=batch_id).drop(BREACHES)
+            results = rules.run_sql_rules({REQUEST.table(STAGING): staged}, self._rules)
+        verdicts = judge_results(results, self.warehouse, partial(self.table("verdicts").upsert, batch_id)).verdicts
+        self.table("routed").upsert(batch_id, route(staged, REQUEST.key, broadcast_if_few(verdicts)))
+
+    def violations(self) -> DataFrame:
+        """The values beyond their limits in the latest version of each request."""
+        return list_violations(self.table(STAGING).read(), REQUEST.key)
 
     @cached_property
     def _rules(self) -> list[SqlRule]:
@@ -107,7 +126,6 @@ class OrphanRequests(StreamJob):
 
     sources = (REQUEST.source, PROJECT.source)
     tables = {"orphans": (REQUEST.key,), "arrivals": ("is_request", "id")}
-    columns_used = {REQUEST.source: (REQUEST.key, CREATED, UPDATED, "projectid"), PROJECT.source: (PROJECT.key,)}
 
     def aggregate(self, requests: DataFrame, projects: DataFrame) -> DataFrame:
         """One state for both streams: a request's latest parent, and the bare fact that a project has arrived."""
@@ -123,11 +141,13 @@ class OrphanRequests(StreamJob):
         arrivals, orphans = self.table("arrivals"), self.table("orphans")
         arrived = arrivals.upsert(batch_id, changes)
         requests = arrived.where("is_request").selectExpr(f"id AS {REQUEST.key}", "projectid", "version_time")
+        new_projects = arrived.where("NOT is_request").select("id")
+        named = distinct_keys(arrived.selectExpr("IF(is_request, projectid, id) AS id"), "id")
         if orphans.exists(through=batch_id - 1):
-            waiting = orphans.read(through=batch_id - 1).join(requests, REQUEST.key, "left_anti")
-            new_projects = arrived.where("NOT is_request").select("id")
+            waiting = narrow_to_keys(orphans.read(through=batch_id - 1), new_projects.toDF("projectid"))
+            waiting = waiting.join(requests, REQUEST.key, "left_anti")
             requests = requests.union(join_many_to_one(waiting, new_projects, "projectid", "id", "left_semi"))
-        known = arrivals.read(through=batch_id).where("NOT is_request").select("id")
+        known = arrivals.read(through=batch_id, near=named).where("NOT is_request").select("id")
         checked = join_many_to_one(requests, known, "projectid", "id")
         orphans.upsert(batch_id, checked, delete_where="projectid IS NULL OR id IS NOT NULL", columns=requests.columns)
 
@@ -137,6 +157,7 @@ class PaymentChain(StreamJob):
 
     sources = (PAYMENT.source, "payment_sources")
     tables = {"chain": ("projectid",), "newest": ("is_payment", "owner")}
+    links = (FUNDING_CODE,)
 
     def aggregate(self, payments: DataFrame, lines: DataFrame) -> DataFrame:
         """One state for both streams: a project's newest payment, and a payment's newest funding code."""
@@ -150,8 +171,8 @@ class PaymentChain(StreamJob):
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
         """Rebuild the chain of each project whose newest payment changed or got another funding line."""
-        changed = self.table("newest").upsert(batch_id, changes)
-        newest = self.table("newest").read(through=batch_id)
+        newest = self.table("newest")
+        changed = newest.upsert(batch_id, changes)
 
         def payments(rows: DataFrame) -> DataFrame:
             return rows.where("is_payment").selectExpr("owner AS projectid", "target AS paymentid")
@@ -159,10 +180,12 @@ class PaymentChain(StreamJob):
         def lines(rows: DataFrame) -> DataFrame:
             return rows.where("NOT is_payment").selectExpr("owner AS funded", "target AS source_gscodedetailid")
 
-        recoded = join_many_to_one(payments(newest), lines(changed), "paymentid", "funded", "left_semi")
+        nearby = narrow_to_keys(payments(newest.read(batch_id)), lines(changed).selectExpr("funded AS paymentid"))
+        recoded = join_many_to_one(nearby, lines(changed), "paymentid", "funded", "left_semi")
         affected = payments(changed).union(recoded).distinct()
-        coded = join_many_to_one(affected, lines(newest), "paymentid", "funded")
-        chain = join_links(coded, "projectid", [FUNDING_CODE], self.warehouse).selectExpr(
+        named = distinct_keys(changed.selectExpr("IF(is_payment, target, owner) AS owner"), "owner")
+        coded = join_many_to_one(affected, lines(newest.read(through=batch_id, near=named)), "paymentid", "funded")
+        chain = join_links(coded, "projectid", *self.reduced_links).selectExpr(
             "projectid", "paymentid", "source_gscodedetailid AS gscodedetailid", "code_amount AS amount"
         )
         self.table("chain").upsert(batch_id, chain)

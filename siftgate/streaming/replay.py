@@ -10,8 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from siftgate.concurrency import in_parallel
-from siftgate.functions.sqltext import quoted
-from siftgate.operators.versions import leading_columns
 from siftgate.sources.files import Folder, scratch_folder
 from siftgate.sources.warehouse import Warehouse, check_schema, parquet_path
 from siftgate.streaming.base import StreamJob
@@ -40,7 +38,7 @@ def replay(spark: SparkSession, data_dir: str, job_type: type[StreamJob], batche
     The job is shut down after its first batch and resumed from its checkpoint, as after a deployment.
     """
     warehouse, root = Warehouse.from_parquet(spark, data_dir), scratch_folder(spark, "stream")
-    prepare = partial(_prepare_feed, spark, data_dir, job_type, batches)
+    prepare = partial(_prepare_feed, spark, data_dir, batches)
     feeds = in_parallel(spark, *(partial(prepare, name) for name in job_type.sources))
     # Every state partition costs a store and an output file in each batch, so small tables get fewer.
     needed = max(sum(feed.rows for feed in feeds) // _MIN_ROWS_PER_TASK, spark.sparkContext.defaultParallelism // 2, 1)
@@ -72,8 +70,8 @@ class _Feed:
         return stream_table(spark, self.path, self.name, self.schema, **options)
 
 
-def _prepare_feed(spark: SparkSession, data_dir: str, job_type: type[StreamJob], batches: int, name: str) -> _Feed:
-    """Stream the table where it lies if it has a file for each batch; otherwise deal its rows out, in order."""
+def _prepare_feed(spark: SparkSession, data_dir: str, batches: int, name: str) -> _Feed:
+    """Stream the table where it lies if it has a file for each batch; otherwise deal its whole rows out, in order."""
     path = parquet_path(data_dir, name)
     stored = spark.read.parquet(path)
     files, rows = stored.inputFiles(), stored.count()
@@ -81,10 +79,8 @@ def _prepare_feed(spark: SparkSession, data_dir: str, job_type: type[StreamJob],
         return _Feed(name, path, stored.schema, files, rows)
 
     table = check_schema(stored, name)
-    used = leading_columns(table, job_type.columns_used.get(name, table.columns))
     rows_per_batch = math.ceil(max(rows, 1) / batches)
     files_per_batch = min(math.ceil(rows_per_batch / _MIN_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
     copy = scratch_folder(spark, "feed").path
-    writer = table.selectExpr(*map(quoted, used)).write
-    writer.option("maxRecordsPerFile", math.ceil(rows_per_batch / files_per_batch)).parquet(copy)
+    table.write.option("maxRecordsPerFile", math.ceil(rows_per_batch / files_per_batch)).parquet(copy)
     return _Feed(name, copy, table.schema, Folder(spark, copy).children(), rows)
