@@ -3,7 +3,7 @@
 from siftgate.entities import ENTITIES, PAYMENT, PROJECT, REQUEST, Entity
 from siftgate.operators.enrich import LatestChild, Lookup, ParentProbe
 from siftgate.plans.checking import preview_rule_results
-from siftgate.plans.maintenance import catch_up, expire_state
+from siftgate.plans.maintenance import apply_decisions, catch_up, expire_state
 from siftgate.plans.quality_run import run_quality_job
 from siftgate.plans.tables import exported_state
 from siftgate.runs import Run
@@ -23,6 +23,7 @@ __all__ = [
     "Run",
     "StateStore",
     "Warehouse",
+    "apply_decisions",
     "build_session",
     "catch_up",
     "expire_state",

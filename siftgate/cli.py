@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from siftgate.entities import ENTITIES
 from siftgate.errors import QualityError, StateError
 from siftgate.plans.database_load import extract_table, load_state
-from siftgate.plans.maintenance import catch_up, expire_state
+from siftgate.plans.maintenance import apply_decisions, catch_up, expire_state
 from siftgate.plans.quality_run import run_quality_job
 from siftgate.plans.tables import exported_state
 from siftgate.registry import named_queries
@@ -47,7 +47,11 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     trigger_type = options.trigger_type or (MANUAL if options.start_date and options.end_date else SCHEDULED)
     run = Run(options.at, options.start_date, options.end_date, trigger_type, options.reprocess, options.retain_months)
     entities = [ENTITIES[name] for name in options.entities]
-    run_quality_job(_warehouse(spark, options), StateStore(spark, options.state), entities, run)
+    warehouse, store = _warehouse(spark, options), StateStore(spark, options.state)
+    if options.as_of:
+        warehouse = warehouse.as_of(options.as_of)
+    run_quality_job(warehouse, store, entities, run, with_drafts=options.with_drafts)
+    _purge_if_asked(store, options)
 
 
 def _catch_up(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -55,6 +59,7 @@ def _catch_up(spark: SparkSession, options: argparse.Namespace) -> None:
     store, entity = StateStore(spark, options.state), ENTITIES[options.entity]
     for run in catch_up(_warehouse(spark, options), store, entity, options.since, options.at, options.retain_months):
         print(run.trigger_id(entity.name), run.start_date, run.end_date)
+    _purge_if_asked(store, options)
 
 
 def _expire(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -62,6 +67,11 @@ def _expire(spark: SparkSession, options: argparse.Namespace) -> None:
     expire_state(StateStore(spark, options.state), options.at, options.retain_months)
 
 
+def _decide(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Set the flags of quarantined rows. Those set to true are released by the next run or expiry."""
+    apply_decisions(StateStore(spark, options.state), spark.read.parquet(options.decisions), options.at)
+
+
 def _import_state(spark: SparkSession, options: argparse.Namespace) -> None:
     """Copy the warehouse's routed_records, rule_ledger and run_summary into a store that lacks those tables."""
     StateStore(spark, options.state, exported_state(_warehouse(spark, options))).adopt_opening()
@@ -109,6 +119,11 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     _deliver(named_queries()[options.name](spark, options.data_dir), options.output)
 
 
+def _purge_if_asked(store: StateStore, options: argparse.Namespace) -> None:
+    if options.purge:
+        print(f"freed {store.purge()} bytes")
+
+
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
     if options.source_database:
         return Warehouse(spark, partial(extract_table, _database(spark, options.source_database)))
@@ -134,7 +149,7 @@ def _deliver(rows: DataFrame, output: str | None) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    sources, state, clock, retention, output, owner = (argparse.ArgumentParser(add_help=False) for _ in range(6))
+    sources, state, clock, retention, purge, output, owner = (argparse.ArgumentParser(add_help=False) for _ in range(7))
     database_help = 'JSON file with a JDBC "url" and, optionally, "properties" and "connections"'
     source = sources.add_mutually_exclusive_group(required=True)
     source.add_argument("--data-dir", help="folder with the source tables as <name>.parquet")
@@ -143,6 +158,7 @@ def _parser() -> argparse.ArgumentParser:
     state.add_argument("--state", required=True, help="shared folder in which the job keeps its tables")
     clock.add_argument("--at", required=True, type=datetime.fromisoformat, help="local run time, which names the run")
     retention.add_argument("--retain-months", type=int, default=DEFAULT_RETAIN_MONTHS, help="how long good rows stay")
+    purge.add_argument("--purge", action="store_true", help="at the end, delete this command's own superseded tables")
     output.add_argument("--output", help="new folder for all rows as Parquet; otherwise the first are printed")
     owner.add_argument("--stream", choices=STREAM_JOBS, help="the streaming job, if the state folder is that of one")
 
@@ -155,18 +171,21 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    run = add(_run, sources, state, clock, retention)
+    run = add(_run, sources, state, clock, retention, purge)
     run.add_argument("entities", nargs="+", choices=ENTITIES)
     run.add_argument("--start-date", help="first day to check; without both dates, last month is checked")
     run.add_argument("--end-date", help="last day to check")
     run.add_argument("--trigger-type", choices=(SCHEDULED, MANUAL), help="default: manual if dates are given")
     run.add_argument("--reprocess", action="store_true", help="check every quarantined key again")
+    run.add_argument("--with-drafts", action="store_true", help="also run the approved rules of draft_catalog")
+    run.add_argument("--as-of", type=datetime.fromisoformat, help="read the histories as they stood at this local time")
 
-    backlog = add(_catch_up, sources, state, clock, retention)
+    backlog = add(_catch_up, sources, state, clock, retention, purge)
     backlog.add_argument("entity", choices=ENTITIES)
     backlog.add_argument("--since", required=True, type=date.fromisoformat, help="a day of the schedule's first month")
 
     add(_expire, state, clock, retention)
+    add(_decide, state, clock).add_argument("decisions", help="Parquet table of table_name, uid and flag")
     add(_import_state, sources, state)
     add(_abandon, state)
     add(_superseded, state, owner)

@@ -12,6 +12,7 @@ REPROCESS_RUN = replace(MONTHLY_RUN, reprocess=True)
 BACKFILL_RUN = Run(datetime(2026, 2, 5, 9, 30), "2025-03-01", "2025-05-31", MANUAL)
 REPROCESS_BACKFILL_RUN = replace(BACKFILL_RUN, reprocess=True)
 FIRST_LOAD_RUN = replace(BACKFILL_RUN, start_date="1980-01-01", end_date="2099-12-31")
+REBUILD_RUN = Run(datetime(2026, 1, 5, 9, 30), "1980-01-01", "2025-12-31", MANUAL)
 IDLE_MONTH_RUN = Run(datetime(2030, 2, 5, 1))
 
 SCHEDULE_START = date(2024, 1, 1)

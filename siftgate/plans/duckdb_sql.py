@@ -55,6 +55,24 @@ _RULES = {
     },
 }
 
+# The approved drafts, likewise.
+_DRAFTS = {
+    "project": {
+        "P22": """((SELECT sum(budgetrequested) FROM staging_request
+                    WHERE projectid = staged.uid AND isdeleted IS NOT TRUE) > investbudgetamount) IS TRUE""",
+        "P21": "CAST(responsibleunitid IS NULL AS INT) + CAST(projectenddate IS NULL AS INT)",
+    },
+    "request": {
+        "R21": "projectstartdate <> (SELECT projectstartdate FROM staging_project WHERE uid = staged.projectid)",
+        "R23": "(budgetrequeststatusid >= 4 AND score < 40) IS TRUE",
+        "R22": "(budgetrequeststatusid < 4 AND projectid IN (SELECT uid FROM staging_project WHERE isfinish)) IS TRUE",
+    },
+    "payment": {
+        "M21": """EXISTS (FROM staging_project WHERE uid = staged.projectid
+                          AND (staged.createddate < projectstartdate OR staged.createddate > projectenddate))""",
+    },
+}
+
 _JANUARY = ("DATE '2026-01-01'", "DATE '2026-01-31'")
 _SPRING = ("DATE '2025-03-01'", "DATE '2025-05-31'")
 _PARENT = "IF(projectid IN (SELECT projectid FROM project_history), projectid, NULL) AS project_projectid"
@@ -71,7 +89,8 @@ RECORDS = {
                {clean("projectcode")} AS projectcode, {clean("own.projectname")} AS projectname,
                {cents("investbudgetamount")} AS investbudgetamount, {cents("realsuccess")} AS realsuccess,
                {integer("startyear")} AS startyear, {integer("endyear")} AS endyear, {boolean("isfinish")} AS isfinish,
-               own.progressreportstatusid, own.duplicatedcount, request.projectid AS request_projectid,
+               own.progressreportstatusid, own.responsibleunitid, own.duplicatedcount,
+               request.projectid AS request_projectid,
                {clean("request.integrationareatext")} AS request_integrationareatext,
                {bounded("request.projectstartdate")} AS request_projectstartdate,
                {bounded("request.projectenddate")} AS request_projectenddate,
@@ -88,21 +107,22 @@ RECORDS = {
                {clean("integrationareatext")} AS integrationareatext,
                {integer("processingtimedays")} AS processingtimedays, {cents(number("score"))} AS score,
                {timestamp("approveddate")} AS approveddate, {boolean("hasexistland")} AS hasexistland,
-               {_PARENT}, duplicatedcount
+               budgetrequeststatusid, {_PARENT}, duplicatedcount
         FROM {REQUESTS} own""",
     "payment": f"SELECT paymentid AS uid, {_times()}, projectid, {_PARENT}, duplicatedcount FROM {PAYMENTS} own",
 }
 
 
-def checking(entity: str) -> str:
+def checking(entity: str, drafts: bool = False) -> str:
     """The tables `results` and `verdicts`, from a table `staged` that may hold several runs by `trigger_id`."""
-    counts = ", ".join(f"CAST({count} AS BIGINT) AS {rule_id}" for rule_id, count in _RULES[entity].items())
+    rules = _RULES[entity] | (_DRAFTS[entity] if drafts else {})
+    counts = ", ".join(f"CAST({count} AS BIGINT) AS {rule_id}" for rule_id, count in rules.items())
     counts = counts.replace("PARTITION BY", "PARTITION BY trigger_id,")
     return f"""
     results AS (
-        SELECT *, list_position({list(_RULES[entity])}, rule_id) AS place
+        SELECT *, list_position({list(rules)}, rule_id) AS place
         FROM (SELECT trigger_id, uid, recordstatus, {counts} FROM staged)
-        UNPIVOT INCLUDE NULLS (recordcount FOR rule_id IN ({", ".join(_RULES[entity])}))
+        UNPIVOT INCLUDE NULLS (recordcount FOR rule_id IN ({", ".join(rules)}))
         WHERE recordstatus IN ('DM', 'RE')),
     messages AS (
         SELECT trigger_id, uid, coalesce(invalid_condition, rule_id) AS message, min(place) AS place
@@ -127,8 +147,13 @@ def _expiry(routed: str, summary: str, this_month: str) -> str:
         WHERE IF(routed_to = 'good', (flag AND ({recent} OR {manual})) IS NOT FALSE, flag IS NOT TRUE)"""
 
 
-def _run(
-    entity: str, at: str = "2026-02-05 01:00:00", window: tuple[str, str] | None = None, *, reprocess: bool = False
+def one_run(
+    entity: str,
+    at: str = "2026-02-05 01:00:00",
+    window: tuple[str, str] | None = None,
+    *,
+    reprocess: bool = False,
+    drafts: bool = False,
 ) -> str:
     """A WITH clause for one run, manual if it has a window: `staged`, `verdicts`, `summary`, `ledger`, `routed`."""
     this_month = f"DATE '{at[:7]}-01'"
@@ -144,7 +169,7 @@ def _run(
                     WHEN {touches(*last_month)} THEN 'NA' END AS recordstatus
         FROM ({RECORDS[entity]})),
     staged AS (FROM records WHERE recordstatus IS NOT NULL),
-    {checking(entity)},
+    {checking(entity, drafts)},
     failures AS (
         SELECT dataset_id, business_rule_id, uid, verdicts.recordstatus, sum(recordcount) > 0 AS failed
         FROM results JOIN verdicts USING (uid) LEFT JOIN ref_rule USING (rule_id) GROUP BY ALL),
@@ -176,55 +201,56 @@ def _run(
 
 
 _MORNING = "2026-02-05 09:30:00"
+_RESULTS = "SELECT uid, rule_id, recordcount, recordstatus FROM results"
 
-PROJECT_MONTHLY_RUN = _run("project") + "FROM summary"
+PROJECT_MONTHLY_RUN = one_run("project") + "FROM summary"
 
-REQUEST_MONTHLY_RUN = _run("request") + "SELECT * EXCLUDE (table_name) FROM routed"
+REQUEST_MONTHLY_RUN = one_run("request") + "SELECT * EXCLUDE (table_name) FROM routed"
 
-PROJECT_BACKFILL_RUN = _run("project", _MORNING, _SPRING) + "SELECT * EXCLUDE (table_name) FROM routed"
+PROJECT_BACKFILL_RUN = one_run("project", _MORNING, _SPRING) + "SELECT * EXCLUDE (table_name) FROM routed"
 
-REQUEST_BACKFILL_RUN = _run("request", _MORNING, _SPRING, reprocess=True) + "FROM summary"
+REQUEST_BACKFILL_RUN = one_run("request", _MORNING, _SPRING, reprocess=True) + "FROM summary"
 
-REQUEST_REPROCESS_RUN = _run("request", reprocess=True) + "FROM ledger"
+REQUEST_REPROCESS_RUN = one_run("request", reprocess=True) + "FROM ledger"
 
-RESUME_INTERRUPTED_RUN = _run("project", reprocess=True) + "FROM whole_summary"
+RESUME_INTERRUPTED_RUN = one_run("project", reprocess=True) + "FROM whole_summary"
 
-CATALOG_RULE_RESULTS = _run("project") + "SELECT uid, rule_id, recordcount, recordstatus FROM results"
+CATALOG_RULE_RESULTS = one_run("project") + _RESULTS
 
-REQUEST_RULE_RESULTS = _run("request") + "SELECT uid, rule_id, recordcount, recordstatus FROM results"
+REQUEST_RULE_RESULTS = one_run("request") + _RESULTS
 
-REPROCESS_RULE_RESULTS = _run("project", reprocess=True) + "SELECT uid, rule_id, recordcount, recordstatus FROM results"
+REPROCESS_RULE_RESULTS = one_run("project", reprocess=True) + _RESULTS
 
-PROJECT_REPROCESS_RUN = f"""{_run("project", reprocess=True)}
+PROJECT_REPROCESS_RUN = f"""{one_run("project", reprocess=True)}
     SELECT uid, CASE flag WHEN true THEN 'passed' WHEN false THEN 'failed' ELSE 'unchecked' END AS outcome,
            recordstatus, errordescriptions, uid IN (SELECT uid FROM routed WHERE routed_to = 'good') AS in_good,
            uid IN (SELECT uid FROM routed WHERE routed_to = 'bad') AS in_bad
     FROM quarantined LEFT JOIN verdicts USING (uid)"""
 
-CHECK_AND_ROUTE_PROJECTS = f"""{_run("project")}
+CHECK_AND_ROUTE_PROJECTS = f"""{one_run("project")}
     SELECT uid AS projectid, routed_to, flag, errordescriptions, staged.recordstatus, duplicatedcount
     FROM staged JOIN verdicts USING (uid)"""
 
-STAGE_PROJECTS = f"""{_run("project")}
+STAGE_PROJECTS = f"""{one_run("project")}
     SELECT uid AS projectid, createddate, updateddate, projectcode, planday, investbudgetamount, startyear, isfinish,
            duplicatedcount, recordstatus, COLUMNS('^(request|status|payment|source|code)_')
     FROM staged"""
 
-STAGE_REQUESTS = f"""{_run("request", _MORNING, _SPRING, reprocess=True)}
+STAGE_REQUESTS = f"""{one_run("request", _MORNING, _SPRING, reprocess=True)}
     SELECT uid AS budgetrequestid, createddate, updateddate, projectid, budgetrequested, isdeleted, integrationareatext,
            processingtimedays, score, approveddate, hasexistland, project_projectid, duplicatedcount, recordstatus
     FROM staged"""
 
-ONBOARD_PAYMENT_ENTITY = f"""{_run("payment")}
+ONBOARD_PAYMENT_ENTITY = f"""{one_run("payment")}
     SELECT uid AS paymentid, projectid, project_projectid, duplicatedcount, routed_to, flag, errordescriptions
     FROM staged JOIN verdicts USING (uid)"""
 
-EMPTY_WINDOW_RUN = f"""{_run("request", "2030-02-05 01:00:00")}
+EMPTY_WINDOW_RUN = f"""{one_run("request", "2030-02-05 01:00:00")}
     SELECT *, (SELECT count(*) FROM staged) AS staged_rows,
            (SELECT count(*) FROM routed WHERE routed_to = 'good') AS good_rows
     FROM summary"""
 
-FULL_HISTORY_CHECK = f"""{_run("project", _MORNING, ("DATE '1980-01-01'", "DATE '2099-12-31'"))}
+FULL_HISTORY_CHECK = f"""{one_run("project", _MORNING, ("DATE '1980-01-01'", "DATE '2099-12-31'"))}
     SELECT rule_id, business_rule_id, count(*) AS checked, count(*) FILTER (recordcount > 0) AS failed,
            count(*) - count(recordcount) AS undecided, CAST(coalesce(sum(recordcount), 0) AS BIGINT) AS total_count,
            count(*) FILTER (recordcount IS DISTINCT FROM 0) AS ledger_rows
@@ -233,7 +259,7 @@ FULL_HISTORY_CHECK = f"""{_run("project", _MORNING, ("DATE '1980-01-01'", "DATE
 
 def _row_changes(entity: str) -> str:
     """One run's own tables, and the rows that it adds to or takes from the shared ones."""
-    return f"""({_run(entity)}
+    return f"""({one_run(entity)}
         SELECT 'staging', '{entity}', 1 FROM staged
         UNION ALL SELECT routed_to, table_name, 1 FROM routed
         UNION ALL SELECT 'summary', table_name, 1 FROM summary
@@ -281,6 +307,51 @@ RETENTION_RUN = f"""
     UNION ALL SELECT 'staging', 'project', projectid FROM {PROJECTS}
     WHERE ({touches(*_SPRING)} OR {touches(*_JANUARY)}) AND {touches(*_JANUARY)} IS NOT FALSE"""
 
+PURGE_EXPIRED_STORAGE = f"""
+    WITH summary AS (SELECT 'summary' AS store, table_name AS scope FROM run_summary),
+    before AS (
+        FROM summary UNION ALL SELECT routed_to, table_name FROM routed_records
+        UNION ALL SELECT 'ledger', rule_id FROM rule_ledger
+        UNION ALL SELECT 'staging', 'project' FROM {PROJECTS} WHERE {touches(*_SPRING)} OR {touches(*_JANUARY)}),
+    kept AS (FROM summary UNION ALL SELECT store, scope FROM ({RETENTION_RUN}))
+    SELECT store, scope, rows_before, coalesce(n, 0) AS rows_kept, coalesce(n, 0) AS rows_in_storage
+    FROM (SELECT *, count(*) AS rows_before FROM before GROUP BY ALL)
+    LEFT JOIN (SELECT *, count(*) AS n FROM kept GROUP BY ALL) USING (store, scope)"""
+
+CROSS_ENTITY_RULES_RUN = f"""
+    WITH staging_project AS MATERIALIZED ({one_run("project")} FROM staged),
+    staging_request AS MATERIALIZED ({one_run("request")} FROM staged)
+    """ + " UNION ALL ".join(
+    f"""({one_run(entity, drafts=True)}
+    SELECT '{entity}' AS table_name, uid, routed_to, flag, errordescriptions,
+           count(*) FILTER (recordcount > 0) AS failed_rules
+    FROM verdicts JOIN results USING (uid) SEMI JOIN routed USING (uid) GROUP BY ALL)"""
+    for entity in _DRAFTS
+)
+
+_REBUILD_TIME = "2026-01-05 09:30:00"
+_REBUILD = one_run("request", _REBUILD_TIME, ("DATE '1980-01-01'", "DATE '2025-12-31'"))
+_AS_IT_STOOD = "WITH " + ", ".join(
+    f"{name} AS (FROM main.{name} WHERE (coalesce(updateddate, createddate) < '{_REBUILD_TIME}') IS NOT FALSE)"
+    for name in ("request_history", "project_history")
+)
+_JUDGED_PAYLOAD = f"""
+    SELECT uid, staged.recordstatus, staged.duplicatedcount, staged.createddate, staged.updateddate, project_projectid,
+           staged.budgetrequested, staged.approveddate, {clean("projectname")} AS projectname,
+           {clean("coordinatorname")} AS coordinatorname, costcenterid
+    FROM staged SEMI JOIN verdicts USING (uid) JOIN {REQUESTS} ON budgetrequestid = uid"""
+
+REBUILD_AND_ROLL_FORWARD = f"""
+    WITH routed_records AS (FROM main.routed_records LIMIT 0), run_summary AS (FROM main.run_summary LIMIT 0),
+    first_routed AS ({_AS_IT_STOOD} FROM ({_REBUILD} FROM routed)),
+    first_summary AS ({_AS_IT_STOOD} FROM ({_REBUILD} FROM summary)),
+    first_payload AS ({_AS_IT_STOOD} FROM ({_REBUILD} {_JUDGED_PAYLOAD}))
+    FROM (WITH routed_records AS (FROM first_routed), run_summary AS (FROM first_summary)
+          FROM ({one_run("request", reprocess=True)}, payload AS ({_JUDGED_PAYLOAD})
+                SELECT uid AS budgetrequestid, routed_to, errordescriptions, latest.* EXCLUDE (uid)
+                FROM routed JOIN (FROM payload UNION ALL FROM first_payload ANTI JOIN payload USING (uid)) latest
+                    USING (uid)))"""
+
 EXTRACT_CATALOG_RULES = rf"""
     WITH cases AS (
         SELECT page_id, table_fqn, unnest(list) AS test, CAST(generate_subscripts(list, 1) AS INT) AS case_no

@@ -1,4 +1,4 @@
-"""Jobs around the monthly run: expiring state on its own, and catching up on skipped months."""
+"""Jobs around the monthly run: expiring state, applying stewards' decisions, and catching up on skipped months."""
 
 from collections.abc import Callable
 from datetime import date, datetime, timedelta
@@ -11,10 +11,13 @@ from siftgate.concurrency import in_parallel
 from siftgate.entities import Entity
 from siftgate.functions.periods import Period, month_of, month_start
 from siftgate.operators import retention
+from siftgate.operators.frames import broadcast_if_few
+from siftgate.operators.upsert import require_unique_keys
 from siftgate.operators.verdicts import BAD, GOOD
 from siftgate.plans.quality_run import run_quality_job
-from siftgate.plans.tables import LEDGER, STAGING, SUMMARY, split_name
+from siftgate.plans.tables import LEDGER, STAGING, SUMMARY, key_of, split_name
 from siftgate.runs import DEFAULT_RETAIN_MONTHS, MANUAL, SCHEDULED, Run
+from siftgate.sources.files import materialize
 from siftgate.sources.state import Snapshot, StateStore
 from siftgate.sources.warehouse import Warehouse
 
@@ -34,6 +37,33 @@ def expire_state(store: StateStore, at: datetime, retain_months: int = DEFAULT_R
         in_parallel(store.spark, *(partial(expire, table) for table in attempt.before.tables))
 
 
+def apply_decisions(store: StateStore, decisions: DataFrame, at: datetime) -> None:
+    """Set the `flag` of quarantined rows by `table_name` and `uid`, all or nothing. The next expiry releases true ones.
+
+    Decisions on keys outside quarantine change nothing, nor does applying them again. Two different decisions on one
+    key are refused. A later verdict on the key overrules its flag.
+    """
+    decisions = decisions.selectExpr("table_name", "bigint(uid) AS uid", "boolean(flag) AS flag").distinct()
+    decisions = materialize(decisions.dropna(subset=["table_name", "uid"]), "decisions")
+    require_unique_keys(decisions, ["table_name", "uid"], "decisions")
+    attempt = store.begin(Run(at).trigger_id("decisions"))
+    if attempt is None:
+        return
+
+    def flag_rows(table: str) -> None:
+        table_name = split_name(table)[1]
+        own = decisions.where(F.col("table_name") == table_name).selectExpr("uid AS _uid", "flag AS _flag")
+        if count := own.count():
+            on_key, flag = F.col(key_of(table_name)) == F.col("_uid"), F.expr("IF(_uid IS NULL, flag, _flag)")
+            parts = attempt.before.parts(table, for_join=True)
+            decided = (part.join(broadcast_if_few(own, count), on_key, "left") for part in parts)
+            attempt.replace(table, [part.withColumn("flag", flag).drop(*own.columns) for part in decided])
+
+    with attempt:
+        quarantines = (table for table in attempt.before.tables if split_name(table)[0] == BAD)
+        in_parallel(store.spark, *(partial(flag_rows, table) for table in quarantines))
+
+
 def missed_months(state: Snapshot, entity: Entity, since: date, before: date) -> list[date]:
     """The first days of the months, from that of `since` up to that of `before`, that no scheduled run started in."""
     covered = set()

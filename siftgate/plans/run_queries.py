@@ -4,7 +4,10 @@ Every call works on a new state store in the shared folder, which opens with the
 unless said otherwise. To run against a lasting store, use `run_quality_job` or the command line.
 """
 
+import logging
+from dataclasses import replace
 from datetime import datetime
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,25 +16,29 @@ from siftgate import defaults
 from siftgate.entities import PAYMENT, PROJECT, REQUEST, Entity
 from siftgate.functions.periods import CREATED, UPDATED
 from siftgate.operators.frames import never_broadcast, union_all
-from siftgate.operators.selection import select_incremental
 from siftgate.operators.verdicts import BAD, GOOD
-from siftgate.operators.versions import latest_per_key
 from siftgate.plans.maintenance import catch_up, expire_state
 from siftgate.plans.quality_run import QualityRun, run_quality_job
 from siftgate.plans.staging import stage_entity
 from siftgate.plans.tables import (
     LEDGER,
+    LOADED,
     STAGING,
     SUMMARY,
+    VIOLATIONS,
     routed_rows,
     scan_reprocess_keys,
+    scopes,
     scratch_store,
     stored_keys,
 )
 from siftgate.runs import DEFAULT_RETAIN_MONTHS, Run
-from siftgate.sources.state import StateStore
+from siftgate.sources.files import materialize
+from siftgate.sources.state import Snapshot, StateStore
 from siftgate.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 _ROUTED_COLUMNS = (CREATED, UPDATED, "flag", "errordescriptions")
 
 
@@ -67,23 +74,8 @@ def project_reprocess_run(spark: SparkSession, data_dir: str, run: Run = default
     quarantined = scan_reprocess_keys(store.snapshot(), PROJECT).toDF("uid")
     job = QualityRun.begin(warehouse, store, PROJECT, run)
     job.complete()
-
-    def held_in(table: str) -> DataFrame:
-        rows = never_broadcast(store.read(PROJECT.table(table)))
-        return rows.selectExpr(f"{PROJECT.key} AS uid", f"true AS in_{table}")
-
-    return (
-        quarantined.join(never_broadcast(job.checked.verdicts), "uid", "left")
-        .join(held_in(GOOD), "uid", "left")
-        .join(held_in(BAD), "uid", "left")
-        .selectExpr(
-            "uid",
-            "CASE WHEN flag THEN 'passed' WHEN NOT flag THEN 'failed' ELSE 'unchecked' END AS outcome",
-            "recordstatus",
-            "errordescriptions",
-            "in_good IS TRUE AS in_good",
-            "in_bad IS TRUE AS in_bad",
-        )
+    return key_fates(quarantined, store, job).selectExpr(
+        "uid", "coalesce(verdict, 'unchecked') AS outcome", "recordstatus", "errordescriptions", "in_good", "in_bad"
     )
 
 
@@ -92,10 +84,37 @@ def all_entities_run(spark: SparkSession, data_dir: str, run: Run = defaults.MON
     warehouse = Warehouse.from_parquet(spark, data_dir)
     store = scratch_store(spark, warehouse)
     run_quality_job(warehouse, store, [PROJECT, REQUEST], run)
-    state = store.snapshot()
-    summary = state.read(SUMMARY).selectExpr(f"'{SUMMARY}' AS store", "table_name AS scope")
-    rows = stored_keys(state).drop("uid").unionByName(summary)
-    return rows.groupBy("store", "scope").agg(F.count("*").alias("row_count"))
+    return _count_by_scope(_current_scopes(store.snapshot()), "row_count")
+
+
+def cross_entity_rules_run(spark: SparkSession, data_dir: str, run: Run = defaults.MONTHLY_RUN) -> DataFrame:
+    """Run all three entities with their approved drafts, which compare them; returns the records routed now."""
+    warehouse = Warehouse.from_parquet(spark, data_dir)
+    store = scratch_store(spark, warehouse)
+    jobs = run_quality_job(warehouse, store, [PROJECT, REQUEST, PAYMENT], run, with_drafts=True)
+
+    def routed_now(job: QualityRun) -> DataFrame:
+        routed = routed_rows(store.snapshot(), job.entity, ["flag", "errordescriptions"])
+        failures = "bigint(size(filter(results.recordcount, count -> count > 0))) AS failed_rules"
+        judgement = job.checked.judgement
+        judged = judgement.records.where(str(judgement.routes)).selectExpr("uid", failures)
+        rows = routed.withColumnRenamed(job.entity.key, "uid").join(never_broadcast(judged), "uid")
+        return rows.select(F.lit(job.entity.name).alias("table_name"), "*")
+
+    return union_all(map(routed_now, jobs))
+
+
+def rebuild_and_roll_forward(
+    spark: SparkSession, data_dir: str, rebuild: Run = defaults.REBUILD_RUN, run: Run = defaults.REPROCESS_RUN
+) -> DataFrame:
+    """Rebuild lost request state from the history as it stood, then run the next month on it; returns good and bad."""
+    warehouse, store = Warehouse.from_parquet(spark, data_dir), scratch_store(spark)
+    run_quality_job(warehouse.as_of(rebuild.at), store, [REQUEST], rebuild)
+    reopened = StateStore(spark, store.root.path)
+    run_quality_job(warehouse, reopened, [REQUEST], run)
+    staged = ["recordstatus", "duplicatedcount", CREATED, UPDATED, "project_projectid"]
+    payload = ["budgetrequested", "approveddate", "projectname", "coordinatorname", "costcenterid"]
+    return routed_rows(reopened.snapshot(), REQUEST, ["errordescriptions", *staged, *payload])
 
 
 def check_and_route_projects(spark: SparkSession, data_dir: str, run: Run = defaults.MONTHLY_RUN) -> DataFrame:
@@ -139,7 +158,7 @@ def full_history_check(spark: SparkSession, data_dir: str, run: Run = defaults.F
     warehouse, store = Warehouse.from_parquet(spark, data_dir), scratch_store(spark)
     job = QualityRun.begin(warehouse, store, PROJECT, run)
     job.complete()
-    outcomes = job.checked.results.groupBy("rule_id").agg(
+    outcomes = job.checked.judgement.results.groupBy("rule_id").agg(
         F.expr("count(*) AS checked"),
         F.expr("count_if(recordcount > 0) AS failed"),
         F.expr("count_if(recordcount IS NULL) AS undecided"),
@@ -183,17 +202,66 @@ def retention_run(
     at: datetime = defaults.MONTHLY_RUN.at,
     retain_months: int = DEFAULT_RETAIN_MONTHS,
 ) -> DataFrame:
-    """Expire the exported state, and the staged keys of a project backfill; returns the keys that survive."""
-    warehouse = Warehouse.from_parquet(spark, data_dir)
-    store = scratch_store(spark, warehouse)
-    latest = latest_per_key(warehouse[PROJECT.source], PROJECT.key, [CREATED, UPDATED])
-    with store.begin(defaults.BACKFILL_RUN.trigger_id(PROJECT.table(STAGING))) as backfill:
-        backfill.replace(PROJECT.table(STAGING), [select_incremental(latest, PROJECT.key, defaults.BACKFILL_RUN)])
-
+    """Expire the exported state, and the staging table of a project backfill; returns the keys that survive."""
+    store = _state_after_backfill(Warehouse.from_parquet(spark, data_dir))
     expire_state(store, at, retain_months)
     return stored_keys(store.snapshot())
 
 
+def purge_expired_storage(
+    spark: SparkSession,
+    data_dir: str,
+    at: datetime = defaults.MONTHLY_RUN.at,
+    retain_months: int = DEFAULT_RETAIN_MONTHS,
+) -> DataFrame:
+    """Store the state of `retention_run`, expire it and purge; counts its rows before, after, and in all files left."""
+    store = _state_after_backfill(Warehouse.from_parquet(spark, data_dir))
+    store.adopt_opening()
+    counts = materialize(_count_by_scope(_current_scopes(store.snapshot()), "rows_before"), "counts")
+    expire_state(store, at, retain_months)
+    log.info("Purging freed %d bytes", store.purge())
+
+    after = {"rows_kept": _current_scopes(store.snapshot()), "rows_in_storage": _stored_scopes(store)}
+    for name, rows in after.items():
+        counts = counts.join(_count_by_scope(rows, name), ["store", "scope"], "left")
+    return counts.fillna(0)
+
+
+def key_fates(keys: DataFrame, store: StateStore, job: QualityRun) -> DataFrame:
+    """Add to each `uid` what a finished run did with it: its `verdict` and reasons, if any, `in_good` and `in_bad`."""
+    verdicts = job.checked.judgement.verdicts.selectExpr("* EXCEPT (flag)", "IF(flag, 'passed', 'failed') AS verdict")
+    fates = keys.join(never_broadcast(verdicts), "uid", "left")
+    for side in (GOOD, BAD):
+        held = store.read(job.entity.table(side)).selectExpr(f"{job.entity.key} AS uid", f"true AS in_{side}")
+        fates = fates.join(never_broadcast(held), "uid", "left")
+    return fates.fillna({"in_good": False, "in_bad": False})
+
+
+def _state_after_backfill(warehouse: Warehouse) -> StateStore:
+    """The exported state, with all own columns of a backfill's projects in staging."""
+    store = scratch_store(warehouse.spark, warehouse)
+    stage_entity(warehouse, store, replace(PROJECT, links=()), defaults.BACKFILL_RUN)
+    return store
+
+
+def _current_scopes(state: Snapshot) -> DataFrame:
+    return union_all(scopes(table, part) for table in state.tables for part in state.parts(table))
+
+
+def _stored_scopes(store: StateStore) -> DataFrame:
+    """The scopes of the rows in every table folder of the store, whether it is current or not."""
+    frames = []
+    for turn in (store.root / name for name in store.root.children("run-")):
+        for name in map(unquote, turn.children()):
+            table = name.replace(LOADED, STAGING, 1) if name.startswith(LOADED) else name.rpartition("-")[0]
+            frames.append(scopes(table, store.spark.read.parquet((turn / name).path)))
+    return union_all(frames)
+
+
+def _count_by_scope(rows: DataFrame, name: str) -> DataFrame:
+    return rows.where(F.col("store") != VIOLATIONS).groupBy("store", "scope").agg(F.count("*").alias(name))
+
+
 def _run_job(spark: SparkSession, data_dir: str, entity: Entity, run: Run) -> StateStore:
     warehouse = Warehouse.from_parquet(spark, data_dir)
     store = scratch_store(spark, warehouse, [entity.name])
