@@ -29,6 +29,8 @@ _IMPLIED_TYPES = {
     "float": "float",
     "double": "float",
     "decimal": "float",
+    "date": "timestamp",
+    "timestamp": "timestamp",
     "timestamp_ntz": "timestamp",
     "boolean": "boolean",
 }
