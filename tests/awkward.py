@@ -40,6 +40,7 @@ _POINTS = [
     *[source_hex(1, 179.9999), source_hex(1, -179.9999), source_hex(89.9999, 0), source_hex(89.9999, 180)],
 ]
 
+_RULE_TABLES = ("rule_catalog", "draft_catalog", "ref_rule")
 _BY_TYPE = {
     "bigint": _IDS,
     "int": [None, -2, 0, 1, 2, 2**31 - 1],
@@ -114,5 +115,5 @@ def write_awkward_warehouse(folder: Path, rules_from: str, seed: int = 1) -> str
             {**row, "run_id": run_id, "reprocess": next(switches)}
             for run_id, row in enumerate(rows("run_triggers", 120))
         ],
-        **{name: pq.read_table(f"{rules_from}/{name}.parquet").to_pylist() for name in ("rule_catalog", "ref_rule")},
+        **{name: pq.read_table(f"{rules_from}/{name}.parquet").to_pylist() for name in _RULE_TABLES},
     )

@@ -33,6 +33,7 @@ COLUMNS = {
         **REQUIRED_COLUMNS["request_history"],
         **{"siteposition": "string", "integrationposition": "string", **_LINE_ENDS},
         **dict.fromkeys(["processingtimedays", "score", "approveddate", "hasexistland", "remark"], "string"),
+        **{"projectname": "string", "coordinatorname": "string", "costcenterid": "int"},
     },
 }
 

@@ -11,6 +11,7 @@ import pytest
 from siftgate import PROJECT, Warehouse
 from siftgate.audits.common import earlier_verdicts
 from siftgate.functions.duckdb_sql import PROJECTS
+from siftgate.models.additive import predict_chance, predict_positive
 from siftgate.models.predictions import predict_quarantine_risk, suggest_plan_days, unusual_budget_amounts
 from siftgate.models.rule_mining import suggest_quality_rules
 from siftgate.operators.rules import run_sql_rules
@@ -123,7 +124,7 @@ def test_suggested_rules_run_and_fail_as_many_records_as_they_claim(spark, sampl
     warehouse = Warehouse.from_parquet(spark, sample_dir)
     records = select_all(PROJECT, warehouse, latest_packed(warehouse[PROJECT.source], PROJECT.key))
     staged = materialize(conform_records(PROJECT, records), "test")
-    results = run_sql_rules(staged, "staging_project", [SqlRule(row.rule_id, row.rule_sql) for row in suggestions])
+    results = run_sql_rules({"staging_project": staged}, [SqlRule(row.rule_id, row.rule_sql) for row in suggestions])
     judged = records.join(earlier_verdicts(warehouse, PROJECT), PROJECT.key)
     unedited = judged.where("coalesce(updateddate, createddate) <=> judged_version")
     quarantined = dict(tuples(unedited, PROJECT.key, "was_quarantined"))
@@ -131,3 +132,11 @@ def test_suggested_rules_run_and_fail_as_many_records_as_they_claim(spark, sampl
     for row in suggestions:
         assert hits[row.rule_id, True] == row.quarantined_hits
         assert hits[row.rule_id, False] == round((1 - row.confidence) * row.support)
+
+
+def test_thousands_of_categories_are_all_learned(spark):
+    rows = spark.range(0, 55_000, 1, 2).selectExpr("id % 5000 AS unit", "id % 2 = 0 AS risky", "id >= 5000 AS known")
+    chances = predict_chance(rows, "risky", ["unit"], "known", "chance").collect()
+    assert len(chances) == 5_000 and all(row.chance > 0.6 if row.risky else row.chance < 0.4 for row in chances)
+    amounts = predict_positive(rows, "IF(risky, 100, 1)", ["unit"], "known", "amount").collect()
+    assert all(row.amount > 50 if row.risky else row.amount < 2 for row in amounts)

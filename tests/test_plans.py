@@ -2,15 +2,21 @@
 
 import re
 
-from siftgate import PROJECT, REQUEST, Warehouse, defaults
+import pytest
+
+from siftgate import PROJECT, REQUEST, StateStore, Warehouse, defaults, run_quality_job
 from siftgate.audits.references import budget_reconciliation
+from siftgate.operators import frames
 from siftgate.operators.enrich import Lookup, join_links
-from siftgate.operators.frames import spread
+from siftgate.operators.frames import narrow_to_keys, spread
 from siftgate.operators.rules import run_sql_rules
 from siftgate.operators.versions import latest_per_key
+from siftgate.plans.load_queries import catalog_rule_results, decode_geometry_points
+from siftgate.plans.run_queries import retention_run
 from siftgate.plans.staging import select_records
 from siftgate.session import scoped_settings
 from siftgate.sources.catalog import SqlRule
+from siftgate.streaming.queries import stream_rule_ledger
 from tests.builders import rule_sql
 from tests.comparison import executed_plan
 
@@ -23,6 +29,59 @@ SMALL_SKEW = {
 }
 
 
+@pytest.fixture
+def written(spark, monkeypatch):
+    """Every frame that gets written during the test, which is where a job's real work is."""
+    frame_type, frames_written = type(spark.range(0)), []
+    writer_of = frame_type.write.fget
+    monkeypatch.setattr(frame_type, "write", property(lambda rows: frames_written.append(rows) or writer_of(rows)))
+    return frames_written
+
+
+def shuffled_widths(rows):
+    """The number of columns that each shuffle of the plan moves."""
+    plan = rows.sparkSession.sql("EXPLAIN FORMATTED SELECT * FROM {rows}", rows=rows).first()[0]
+    return [int(width) for width in re.findall(r"\) Exchange\nInput \[(\d+)", plan)]
+
+
+def test_a_second_run_shuffles_staging_once_and_stored_rows_never(spark, sample_dir, tmp_path, monkeypatch, written):
+    warehouse, store = Warehouse.from_parquet(spark, sample_dir), StateStore(spark, str(tmp_path))
+    run_quality_job(warehouse, store, [REQUEST], defaults.REBUILD_RUN)
+    written.clear()
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", warehouse["ref_rule"].count())
+    with scoped_settings(spark, {**NO_BROADCASTS, "spark.sql.shuffle.partitions": "11"}):
+        run_quality_job(warehouse, store, [REQUEST], defaults.MONTHLY_RUN)
+        [verdicts] = [rows for rows in written if "results" in rows.columns]
+        [routed] = [rows for rows in written if "routed_to" in rows.columns]
+        stored = [rows for rows in written if "flag" in rows.columns and len(rows.columns) == 260]
+        assert shuffled_widths(verdicts) == [5]
+        assert sorted(shuffled_widths(routed)) == [3, 258]
+        assert [shuffled_widths(rows) for rows in stored] == [[1], [1]]
+    assert not spark.catalog.listTables(pattern="siftgate*")
+
+
+@pytest.mark.parametrize(
+    ("query", "width"), [(stream_rule_ledger, 224), (retention_run, 224), (catalog_rule_results, 238)]
+)
+def test_feeds_and_staging_tables_keep_their_full_width(spark, sample_dir, written, query, width):
+    query(spark, sample_dir)
+    assert len(written[0].columns) >= width
+
+
+def test_too_many_keys_to_broadcast_still_narrow_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr(frames, "BLOOM_BLOCKS", 250)
+    rows = spark.range(-100_000, 100_000).selectExpr("id", *(f"id + {n} AS payload{n}" for n in range(20)))
+    kept = narrow_to_keys(rows, spark.range(-100_000, 100_000, 20), "id = 1")
+    assert kept.where("id % 20 = 0 OR id = 1").count() == 10_001
+    assert kept.count() < 11_000 and max(shuffled_widths(kept)) < 10
+
+
+def test_points_are_decoded_in_generated_code(spark, sample_dir):
+    above_the_unpivot = executed_plan(decode_geometry_points(spark, sample_dir)).partition("Generate")[0]
+    assert "lambda" not in above_the_unpivot and "- Project" not in above_the_unpivot
+
+
 def test_latest_rows_are_reduced_before_the_shuffle(spark, sample_dir):
     history = Warehouse.from_parquet(spark, sample_dir)[PROJECT.source]
     plan = executed_plan(latest_per_key(history, PROJECT.key, ["planday"], count_duplicates=True))
@@ -61,7 +120,7 @@ def test_a_uniqueness_rule_is_split_across_tasks_for_a_placeholder_code(spark):
     staged = spark.range(0, 180_000, 1, 8).selectExpr("xxhash64(id) AS projectid", code, "'DM' AS recordstatus")
     rule = SqlRule("unique", rule_sql("P1", "COUNT(*) OVER (PARTITION BY code) > 1"))
     with scoped_settings(spark, SMALL_SKEW):
-        plan = executed_plan(run_sql_rules(staged, "staging_project", [rule]))
+        plan = executed_plan(run_sql_rules({"staging_project": staged}, [rule]))
     assert "skew=true" in plan and "Window" not in plan
 
 

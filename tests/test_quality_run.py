@@ -12,12 +12,13 @@ from siftgate import (
     Run,
     StateStore,
     Warehouse,
+    apply_decisions,
     catch_up,
     expire_state,
     exported_state,
     run_quality_job,
 )
-from siftgate.errors import RuleError, StateError
+from siftgate.errors import KeyViolationError, RuleError, StateError
 from siftgate.operators import frames
 from siftgate.plans import quality_run
 from siftgate.plans.quality_run import QualityRun
@@ -159,6 +160,36 @@ def test_retention_spares_recent_manual_and_undecidable_rows_and_is_idempotent(s
     assert keys(store, "good_project") == [2, 3]
 
 
+def test_a_flagged_row_leaves_quarantine_at_the_next_expiry(spark, warehouse_of, store):
+    def decide(day, *rows):
+        decisions = spark.createDataFrame(list(rows), "table_name string, uid long, flag boolean")
+        apply_decisions(store, decisions, datetime(2026, 2, day))
+
+    history = [project(key, None, "2026-01-05") for key in (1, 2)]
+    run_quality_job(warehouse_of(project_history=history, **RULES), store, [UNLINKED], FEBRUARY)
+    with pytest.raises(KeyViolationError):
+        decide(6, ("project", 1, True), ("project", 1, False))
+    decide(7, ("project", 1, True), ("project", 1, True), ("project", 99, True), ("request", 2, True))
+    assert tuples(store.read("bad_project"), "projectid", "flag") == [(1, True), (2, False)]
+
+    expire_state(store, datetime(2026, 2, 8))
+    assert (keys(store, "bad_project"), keys(store, "good_project"), keys(store, "ledger")) == ([2], [], [1, 2])
+
+
+def test_rules_see_the_other_entity_as_staged_for_the_same_run(warehouse_of, store):
+    unfunded = rule_sql("P1", "projectid NOT IN (SELECT projectid FROM staging_request)")
+    parent = "LEFT JOIN (SELECT projectid, planday AS days FROM staging_project) USING (projectid)"
+    undated = f"{rule_sql('R1', 'days IS NULL', 'request', 'budgetrequestid')} {parent}"
+    warehouse = warehouse_of(
+        project_history=[project(1, 5, "2026-01-05"), project(2, 5, "2026-01-05"), project(3, 5, "2025-01-05")],
+        request_history=[{"budgetrequestid": key, "projectid": key, "createddate": "2026-01-09"} for key in (1, 3)],
+        rule_catalog=[catalog_page([unfunded]), catalog_page([undated], "request", page_id=2)],
+        ref_rule=RULES["ref_rule"],
+    )
+    run_quality_job(warehouse, store, [REQUEST, UNLINKED], FEBRUARY)
+    assert tuples(store.read("ledger"), "rule_id", "uid") == [("P1", 2), ("R1", 3)]
+
+
 def test_catching_up_goes_on_with_the_first_unfinished_month(spark, warehouse_of, tmp_path, monkeypatch):
     warehouse = warehouse_of(
         project_history=[project(1, None, "2025-10-31", "2025-12-01"), project(2, 5, "2025-11-05")],

@@ -11,8 +11,7 @@ from siftgate.errors import KeyViolationError, RuleError
 from siftgate.operators import column_rules, rules
 from siftgate.operators.report import ReportRule, rule_report
 from siftgate.operators.summary import business_rule_failcounts
-from siftgate.operators.verdicts import join_rule_metadata, record_verdict
-from siftgate.plans.checking import require_sound_results
+from siftgate.operators.verdicts import join_rule_metadata, record_verdict, require_sound_results
 from siftgate.plans.load_queries import extract_catalog_rules
 from siftgate.sources.catalog import CORE_END, CORE_START, SqlRule, load_rules
 from siftgate.sources.files import materialize
@@ -29,7 +28,7 @@ def staged(spark):
 
 def results_of(staged, *queries):
     cases = [SqlRule(f"case_{at}", sql) for at, sql in enumerate(queries)]
-    return rules.run_sql_rules(staged, "staging_project", cases)
+    return rules.run_sql_rules({"staging_project": staged}, cases)
 
 
 def test_cases_are_extracted_or_skipped_with_a_reason(spark, tmp_path, caplog):
@@ -122,12 +121,33 @@ def test_anything_but_a_query_for_results_is_refused_by_name(staged, query):
         results_of(staged, rule_sql("P1", "true"), query)
 
 
-def test_computed_ids_and_repeated_results_are_caught(staged):
+def test_computed_ids_and_repeated_results_are_caught(staged, warehouse_of):
+    def check(*queries):
+        require_sound_results(record_verdict(results_of(staged, *queries), warehouse_of().rule_reference))
+
     computed = rule_sql("P1", "true").replace("'P1'", "concat('P', 1)")
     with pytest.raises(RuleError, match="share the id P1"):
-        require_sound_results(results_of(staged, f"{computed} WHERE code = 'A'", f"{computed} WHERE code = 'B'"))
+        check(f"{computed} WHERE code = 'A'", f"{computed} WHERE code = 'B'")
+    with pytest.raises(KeyViolationError):
+        check(f"{computed} UNION ALL {computed}")
     with pytest.raises(KeyViolationError):
-        require_sound_results(results_of(staged, f"{computed} UNION ALL {computed}"))
+        check(rule_sql("P1", "true", key="planday"))
+
+
+def test_any_number_of_cases_is_read_and_rules_run_in_groups(staged, warehouse_of, monkeypatch):
+    ideas = {**catalog_page([], page_id=2), "page_json": json.dumps({"data": [{"name": "idea"}] * 6_000})}
+    pages = [catalog_page(rule_sql(f"P{number}", "true") for number in range(5)), ideas]
+    loaded = load_rules(warehouse_of(rule_catalog=pages)["rule_catalog"], "project")
+    monkeypatch.setattr(rules, "RULES_PER_PLAN", 2)
+    results = rules.run_sql_rules({"staging_project": staged}, loaded).where("uid = 1")
+    assert tuples(results, "rule_id", "position") == [(f"P{number}", number) for number in range(5)]
+
+
+def test_a_window_that_stays_unsplit_is_reported_by_name(staged, caplog):
+    conditions = ["count(*) OVER (PARTITION BY code) > 1", "count(1) OVER (PARTITION BY upper(code)) > 1"]
+    with caplog.at_level(logging.WARNING, "siftgate"):
+        results_of(staged, *(rule_sql("P1", condition) for condition in conditions))
+    assert [record.args[0] for record in caplog.records if record.name.startswith("siftgate")] == ["case_1"]
 
 
 @pytest.mark.parametrize(
@@ -165,7 +185,7 @@ def test_verdicts_and_business_rule_counts(spark):
         ],
         "uid long, rule_id string, recordcount long, recordstatus string, position int",
     )
-    assert tuples(record_verdict(results, reference)) == [
+    assert tuples(record_verdict(results, reference), "uid", "flag", "recordstatus", "errordescriptions") == [
         (1, False, "DM", "b, a, too"),
         (2, False, "RE", "D, X"),
         (3, True, "DM", ""),

@@ -2,15 +2,18 @@
 
 import math
 from datetime import datetime
+from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from siftgate import PAYMENT, PROJECT, REQUEST, Run, StateStore, Warehouse
 from siftgate.errors import SchemaError
 from siftgate.functions import duckdb_sql
 from siftgate.operators import frames
+from siftgate.operators.limits import list_violations
 from siftgate.plans.load_queries import strict_staging_load
-from siftgate.plans.staging import load_staging_strictly, select_records, stage_entity
+from siftgate.plans.staging import conform_records, load_staging_strictly, select_records, stage_entity
 from siftgate.sources.warehouse import check_schema
 from tests.builders import write_warehouse
 from tests.comparison import run_sql, tuples
@@ -51,6 +54,26 @@ def test_sources_are_checked_against_their_schemas(spark):
         check_schema(spark.sql("SELECT '1' AS gscodedetailid"), "code_details")
 
 
+def test_ordinary_warehouse_types_return_to_the_declared_ones(spark, warehouse_of):
+    files = warehouse_of(request_history=[{"budgetrequestid": 1}])
+    retyped = {
+        "CREATEDDATE": ("TIMESTAMP '2025-02-28 17:00:00Z'", datetime(2025, 3, 1)),
+        "REFERENCEDATE": ("TIMESTAMP '2025-03-08 19:30:00.5Z'", datetime(2025, 3, 9, 2, 30, 0, 500_000)),
+        "USELANDDATE": ("DATE '2025-03-09'", datetime(2025, 3, 9)),
+        "BUDGETREQUESTED": ("-1234567890123456.7850", Decimal("-1234567890123456.79")),
+        "ISDELETED": ("1Y", True),
+        "HASNEWLAND": ("0Y", False),
+        "COSTCENTERID": ("7L", 7),
+        "ACTIVITYTYPEID": ("3000000000L", None),
+    }
+    table = files[REQUEST.source].withColumns({name: F.expr(value) for name, (value, _) in retyped.items()})
+    warehouse = Warehouse(spark, lambda name: table if name == REQUEST.source else files[name])
+    staged = conform_records(REQUEST, select_records(REQUEST, warehouse, BACKFILL), note_breaches=True)
+    assert tuples(staged, *retyped) == [tuple(expected for _, expected in retyped.values())]
+    assert [dict(staged.dtypes)[name] for name in ("isdeleted", "hasnewland", "costcenterid")] == ["boolean"] * 2 + ["int"]
+    assert tuples(list_violations(staged, REQUEST.key)) == [(1, "activitytypeid", "int_overflow", None)]
+
+
 def test_sources_can_come_from_the_catalog(spark):
     spark.sql("CREATE DATABASE lake")
     spark.sql("SELECT 1L AS gscodedetailid, 2D AS amount").write.saveAsTable("lake.code_details")

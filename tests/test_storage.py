@@ -9,7 +9,7 @@ from siftgate import StateStore
 from siftgate.errors import KeyViolationError, StateError
 from siftgate.sources.files import Folder, materialize
 from siftgate.sources.keyed_table import KeyedTable
-from tests.comparison import tuples
+from tests.comparison import executed_plan, tuples
 
 
 @pytest.fixture
@@ -60,6 +60,24 @@ def test_a_failed_write_leaves_every_table_as_it_was(spark, store):
     ]
 
 
+def test_a_purge_deletes_only_superseded_folders_that_the_same_store_object_wrote(spark, store, tmp_path):
+    def write(owner, name):
+        with owner.begin(name) as attempt:
+            attempt.replace("a", [pairs(spark, (1, name))])
+
+    write(StateStore(spark, str(tmp_path)), "foreign")
+    write(store, "old")
+    write(store, "current")
+    (tmp_path / "run-000002" / "notes.txt").write_text("someone else's")
+    store.begin("unfinished")
+    assert store.purge() == 0
+
+    store.abandon()
+    assert store.purge() > 0 and store.purge() == 0
+    assert sorted(path.parent.name for path in tmp_path.glob("run-*/a-0")) == ["run-000001", "run-000003"]
+    assert (tmp_path / "run-000002" / "notes.txt").exists() and tuples(store.read("a")) == [(1, "current")]
+
+
 def test_a_run_id_cannot_be_reused_with_other_settings(store):
     attempt = store.begin("run", "one month")
     with pytest.raises(StateError, match="has not finished"):
@@ -87,6 +105,8 @@ def test_keyed_table_overwrites_whole_rows_and_refuses_repeated_keys(spark, tmp_
     table.upsert(2, pairs(spark))
     assert tuples(table.read()) == [(1, "a"), (2, None), (3, "c")]
     assert tuples(table.read(through=0)) == [(1, "a"), (2, "b")]
+    assert tuples(table.read(near=spark.range(3))) == [(1, "a"), (2, None)]
+    assert "Window" not in executed_plan(table.read(through=1))
 
 
 def test_keyed_table_matches_a_dictionary_through_deletes_and_compactions(spark, tmp_path):

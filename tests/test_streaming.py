@@ -46,6 +46,11 @@ def test_a_late_old_version_counts_but_does_not_reopen_a_failure(deliver, wareho
     assert ledger_after("2001-01-01", -1) == [(1, "P01", 3)]
 
 
+def test_a_project_that_never_failed_stores_nothing(spark, deliver, warehouse_of, tmp_path):
+    deliver(jobs.ProjectLedger, warehouse_of(), [{"projectid": key, "planday": key - 1} for key in range(50)])
+    assert tuples(spark.read.parquet(str(tmp_path / "job/ledger/changes-*")), "uid", "rule_id") == [(0, "P03")]
+
+
 def test_orphans_are_released_by_their_project_or_by_an_edit(deliver, warehouse_of):
     waiting = [request(key, "2026-01-01", projectid=key * 10) for key in (1, 2, 3)]
     assert tuples(deliver(jobs.OrphanRequests, warehouse_of(), waiting, []), "projectid") == [(10,), (20,), (30,)]
