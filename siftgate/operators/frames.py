@@ -95,6 +95,6 @@ def spread(table: DataFrame, *by: str) -> DataFrame:
     cores = table.sparkSession.sparkContext.defaultParallelism
     tasks = table.select(F.spark_partition_id())
     # A file with a single row group is split into several tasks, of which only one gets any rows.
-    if tasks.rdd.getNumPartitions() > _IDLE_FACTOR * cores or tasks.distinct().count() * _IDLE_FACTOR > cores:
+    if len(table.inputFiles()) >= cores or tasks.distinct().count() * _IDLE_FACTOR > cores:
         return table
     return table.repartition(cores, *by)

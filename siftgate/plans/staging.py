@@ -1,7 +1,6 @@
 """Stages an entity: the latest version of each selected record, enriched and in its declared types."""
 
 import logging
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame

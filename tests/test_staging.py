@@ -70,7 +70,7 @@ def test_ordinary_warehouse_types_return_to_the_declared_ones(spark, warehouse_o
     warehouse = Warehouse(spark, lambda name: table if name == REQUEST.source else files[name])
     staged = conform_records(REQUEST, select_records(REQUEST, warehouse, BACKFILL), note_breaches=True)
     assert tuples(staged, *retyped) == [tuple(expected for _, expected in retyped.values())]
-    assert [dict(staged.dtypes)[name] for name in ("isdeleted", "hasnewland", "costcenterid")] == ["boolean"] * 2 + ["int"]
+    assert set(staged.dtypes) >= {("isdeleted", "boolean"), ("hasnewland", "boolean"), ("costcenterid", "int")}
     assert tuples(list_violations(staged, REQUEST.key)) == [(1, "activitytypeid", "int_overflow", None)]
 
 

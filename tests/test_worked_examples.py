@@ -46,7 +46,9 @@ TABLES = {
         (14, JAN_5, None, 77, 1.0, False, None, None),
         (14, JAN_5, None, 77, 2.0, False, None, None),
     ),
-    "monthly_payments": table("paymentid projectid createddate", (1, 1, JUNE), (2, 2, JUNE), (3, 2, JAN_5), (4, 3, JUNE)),
+    "monthly_payments": table(
+        "paymentid projectid createddate", (1, 1, JUNE), (2, 2, JUNE), (3, 2, JAN_5), (4, 3, JUNE)
+    ),
     "payment_sources": table(
         "paymentid gscodedetailid createddate", (1, 8, JUNE), (1, 5, JAN_5), (2, 5, JUNE), (4, 8, OCTOBER)
     ),
@@ -175,7 +177,10 @@ EXPECTED = {
         + [("X1", False, False, 1, 0, "unknown")],
     ),
     "rule_cofailure": ("true", [("P1", "P9", 1, 2, 1, 0.5)]),
-    "rule_retirement_impact": ("true", [("project", "P1", "no duration", 2, 1, 1), ("project", "P9", "retired", 1, 0, 2)]),
+    "rule_retirement_impact": (
+        "true",
+        [("project", "P1", "no duration", 2, 1, 1), ("project", "P9", "retired", 1, 0, 2)],
+    ),
     "resolve_run_headers": (
         "run_id <> 2",
         [
