@@ -20,10 +20,12 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
-def run_starts(values: np.ndarray) -> np.ndarray:
-    """Which values differ from the one before them."""
-    starts = np.ones(len(values), dtype=bool)
-    starts[1:] = values[1:] != values[:-1]
+def run_starts(*columns: np.ndarray) -> np.ndarray:
+    """Which rows differ, in any of the columns, from the one before them."""
+    starts = np.zeros(len(columns[0]), dtype=bool)
+    starts[:1] = True
+    for values in columns:
+        starts[1:] |= values[1:] != values[:-1]
     return starts
 
 
@@ -60,6 +62,11 @@ def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def id_lists(ids: np.ndarray, offsets: np.ndarray, packed: bool) -> pa.Array:
+    """Token ids as lists or, if `packed`, as binaries of little-endian unsigned 32-bit integers."""
+    return binary_array(ids.astype("<u4"), offsets).cast(pa.binary()) if packed else list_array(ids, offsets)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Mix unsigned 64-bit values so that every bit depends on all of them (the SplitMix64 finaliser)."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

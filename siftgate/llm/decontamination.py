@@ -141,8 +141,8 @@ class _BenchmarkIndex:
         self._numbers = np.array([number for _, number, _ in passages], np.int32)
         self._folding, self._filters, first = folding, [], 0
         # Passages of similar length share a filter, with the longest q-grams that suit all of them.
-        for _, group in groupby((text for _, _, text in passages), key=lambda text: 2 * len(text) > search.passage_chars):
-            group = list(group)
+        for _, group in groupby(passages, key=lambda passage: 2 * len(passage[2]) > search.passage_chars):
+            group = [text for _, _, text in group]
             self._filters.append((first, _GramFilter(group, search)))
             first += len(group)
 
@@ -153,7 +153,7 @@ class _BenchmarkIndex:
             for first, grams in self._filters:
                 found += [hits + (part.start, first, 0) for hits in grams.occurrences(chars, offsets)]
         rows, passages, edits = np.unique(np.concatenate(found), axis=0).T
-        is_best = run_starts(rows) | run_starts(passages)
+        is_best = run_starts(rows, passages)
         rows, passages, edits = rows[is_best], passages[is_best], edits[is_best].astype(np.int32)
         fields = {"item_id": self._item_ids.take(passages), "passage": self._numbers[passages], "edits": edits}
         return list_array(pa.record_batch(fields).to_struct_array(), np.searchsorted(rows, np.arange(len(texts) + 1)))

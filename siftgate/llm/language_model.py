@@ -118,7 +118,8 @@ def score_texts(docs: DataFrame, model: LanguageModel, *, id_col: str = "doc_id"
     rows = store(texts.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()), "partial-scores")
 
     rare = rows.select("row", F.explode("rare").alias("word")).join(never_broadcast(model.counts), "word")
-    rare = rare.groupBy("row").agg(F.count("*").alias("seen"), F.sum(F.log10(F.col("count") + SMOOTHING)).alias("log_seen"))
+    log_seen = F.sum(F.log10(F.col("count") + SMOOTHING))
+    rare = rare.groupBy("row").agg(F.count("*").alias("seen"), log_seen.alias("log_seen"))
     rows = rows.withColumn("rare", F.array_size("rare")).join(never_broadcast(rare), "row", "left")
     unseen = F.col("rare") - F.coalesce("seen", F.lit(0))
     log_counts = F.col("log_common") + F.coalesce("log_seen", F.lit(0.0)) + unseen * F.log10(F.lit(SMOOTHING))

@@ -91,12 +91,12 @@ def calibrate_cutoffs(
     """
     labels = holdout.select(column(id_col).cast("long").alias("doc_id"), column(label_col).cast("int").alias("label"))
     labels = labels.dropna().groupBy("doc_id").agg((F.max("label") > 0).alias("is_good"))
-    passed = signals.where("NOT base_failed").groupBy("doc_id", "stratum").agg(F.max(_severity(rules)).alias("severity"))
-    labelled = passed.join(never_broadcast(labels), "doc_id")
+    passed = signals.where("NOT base_failed").groupBy("doc_id", "stratum")
+    labelled = passed.agg(F.max(_severity(rules)).alias("severity")).join(never_broadcast(labels), "doc_id")
     rejecting_rungs = F.array_size(F.filter(F.lit(list(LADDER)), lambda cutoff: F.col("severity") > cutoff))
     histogram = labelled.groupBy("stratum", "is_good", rejecting_rungs.alias("rejecting")).count()
-    rungs = histogram.select("*", F.posexplode(F.lit(list(LADDER))).alias("rung", "cutoff")).groupBy("stratum", "cutoff")
-    rungs = rungs.agg(
+    rungs = histogram.select("*", F.posexplode(F.lit(list(LADDER))).alias("rung", "cutoff"))
+    rungs = rungs.groupBy("stratum", "cutoff").agg(
         F.expr("sum(IF(is_good, count, 0)) AS good"),
         F.expr("sum(IF(is_good AND rung < rejecting, count, 0)) AS false_rejections"),
         F.expr("sum(IF(is_good = (rung < rejecting), count, 0)) AS mistakes"),

@@ -66,8 +66,8 @@ def simhash_components(
     distinct = store(distinct, "distinct-fingerprints")
     rows = rows.join(never_broadcast(distinct), "fingerprint", "left")
 
-    repeated_ids = rows.groupBy(F.col("doc_id").alias("repeated")).agg(F.min("node").alias("a"), F.max("node").alias("z"))
-    shared_ids = join_many_to_one(rows, repeated_ids.where("a <> z"), "doc_id", "repeated", "inner")
+    by_id = rows.groupBy(F.col("doc_id").alias("id")).agg(F.min("node").alias("a"), F.max("node").alias("z"))
+    shared_ids = join_many_to_one(rows, by_id.where("a <> z"), "doc_id", "id", "inner")
     links = fingerprint_links(distinct, max_distance).unionByName(shared_ids.selectExpr("a", "node AS b"))
     return rows.join(never_broadcast(connected_components(links)), "node", "left").selectExpr(
         "doc_id", "fingerprint", "IF(doc_id IS NULL, NULL, coalesce(component, node)) AS component_id"
@@ -90,7 +90,8 @@ def drop_near_duplicates(
     later = store(components.where("doc_id <> component_id").select(F.col("doc_id").alias(later_id)), "near-copies")
     named = docs.where(column(id_col).isNotNull())
     firsts = named.join(broadcast_if_few(later), column(id_col) == F.col(later_id), "left_anti")
-    numbered = firsts.withColumn(copy, F.row_number().over(Window.partitionBy(column(id_col)).orderBy(column(text_col))))
+    same_id = Window.partitionBy(column(id_col)).orderBy(column(text_col))
+    numbered = firsts.withColumn(copy, F.row_number().over(same_id))
     return numbered.where(F.col(copy) == 1).drop(copy).union(docs.where(column(id_col).isNull()))
 
 
@@ -119,9 +120,13 @@ def fingerprint_links(
         "pmod(xxhash64(fingerprint), coalesce(blocks, 1)) AS own",
         "explode(sequence(0, coalesce(blocks, 1) - 1)) AS other",
     )
-    tiles = postings.selectExpr("xxhash64(list, least(own, other), greatest(own, other)) AS tile", "fingerprint", "node")
-    tiles = tiles.repartition(task_count(distinct.sparkSession), "tile").sortWithinPartitions("tile", "node")
-    return tiles.mapInArrow(lambda batches: (_link(part, max_distance) for part in _whole_tiles(batches)), "a long, b long")
+    tile = "xxhash64(list, least(own, other), greatest(own, other)) AS tile"
+    return (
+        postings.selectExpr(tile, "fingerprint", "node")
+        .repartition(task_count(distinct.sparkSession), "tile")
+        .sortWithinPartitions("tile", "node")
+        .mapInArrow(lambda batches: (_link(tiles, max_distance) for tiles in _whole_tiles(batches)), "a long, b long")
+    )
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:

@@ -1,26 +1,24 @@
 """Exact removal of long repeated strings with logarithmic families of suffix arrays.
 
-One suffix array over a corpus fits no task, so its suffixes are dealt to shards by content. A window of `min_length`
-bytes goes where its seed says: the substring of it with the smallest hash. Equal windows have equal seeds and so meet
-in one shard. Neighbouring windows mostly share their seed, so they travel together as a fragment of text. Each shard
-takes its fragments in batches of ascending document id through a `SuffixFamily`, which finds the repeats.
+One suffix array over a corpus fits no task, so its suffixes are dealt to shards by content, as `fragments` of text:
+suffixes that begin with the same `min_length` bytes meet in one shard. Each shard takes its fragments in batches of
+ascending document id through a `SuffixFamily`, which finds the repeats.
 
 Two things keep shards even. Copies of a fragment are settled before the shuffle as far as a task sees them together,
 and the windows of a very common seed are dealt one by one, by all of their bytes.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siftgate.llm.arrays import binary_array, bounded_slices, byte_view, ranges, run_starts, scramble
+from siftgate.llm.arrays import binary_array, bounded_slices, byte_view, ranges, run_starts, text_slices
 from siftgate.llm.corpus import column, store, task_count, text_of
+from siftgate.llm.fragments import WINDOWS_PER_STEP, Cutter, settle_copies, with_company
 from siftgate.llm.suffix_index import SuffixFamily
 from siftgate.operators.frames import never_broadcast, spread, union_all
 
@@ -29,10 +27,8 @@ SHARD_BYTES = 1 << 21
 BATCH_SUFFIXES = 1 << 16
 PASSES = 3
 
-_WINDOWS_PER_STEP = 1 << 16
-_WINDOWS_PER_GROUP = 1 << 22
 _MAX_COMMON_SEEDS = 1 << 20
-_SAMPLED_FRAGMENTS_OF_COMMON_SEED = 32
+_SIGHTINGS_OF_COMMON_SEED = 32
 _SPANS = "doc_id long, variant int, start int, stop int"
 
 
@@ -61,173 +57,58 @@ def remove_repeated_strings(
     indexed = texts.where(F.col("doc_id").isNotNull() & (F.length("text") >= min_length))
 
     corpus_bytes = indexed.agg(F.sum(F.length("text"))).first()[0] or 0
-    tasks = task_count(docs.sparkSession)
-    cutter = _Cutter(min_length, shards=max(corpus_bytes // shard_bytes, 4 * tasks * passes), passes=passes)
-    common = docs.sparkSession.sparkContext.broadcast(_common_seeds(indexed, cutter, corpus_bytes))
-    spans = union_all(
-        store(_repeated_spans(indexed, cutter, common, turn, batch_suffixes), "repeated-spans") for turn in range(passes)
-    )
-    return _cut_out(texts, spans)
+    shards = max(corpus_bytes // (shard_bytes * passes), 4 * task_count(docs.sparkSession))
+    common = _common_seeds(indexed, Cutter(min_length), corpus_bytes // (shards * passes))
+    cutters = (Cutter(min_length, passes, turn) for turn in range(passes))
+    spans = (_repeated_spans(indexed, cutter, shards, common, batch_suffixes) for cutter in cutters)
+    return _cut_out(texts, union_all(store(found, "repeated-spans") for found in spans))
 
 
-@dataclass(frozen=True)
-class _Cutter:
-    """Cuts texts into fragments: runs of consecutive windows that have the same seed."""
-
-    window: int
-    shards: int
-    passes: int
-
-    @property
-    def seed_words(self) -> int:
-        return max(1, self.window // 16)
-
-    @property
-    def seeds_per_window(self) -> int:
-        return self.window - 8 * self.seed_words + 1
-
-    @property
-    def record(self) -> np.dtype:
-        width = -(-(self.window + self.seeds_per_window - 1) // 8) * 8
-        place = [("doc_id", "<i8"), ("variant", "<i4"), ("start", "<i4"), ("windows", "<i2"), ("settled", "<i2")]
-        return np.dtype([("text", "u1", width), *place, ("seed", "<u4")])
-
-    def fragments(self, batches: Iterator[pa.RecordBatch], turn: int | None = None) -> Iterator[np.ndarray]:
-        """Groups of fragments of bounded size; with `turn`, only those whose seed belongs to that pass."""
-        for batch in batches:
-            data, offsets = byte_view(batch["text"])
-            for group in range(0, len(data) - self.window + 1, _WINDOWS_PER_GROUP):
-                steps = range(group, min(group + _WINDOWS_PER_GROUP, len(data) - self.window + 1), _WINDOWS_PER_STEP)
-                yield self.concatenate([self._cut(batch, data, offsets, step, turn) for step in steps])
-
-    def concatenate(self, parts: list[np.ndarray]) -> np.ndarray:
-        return np.concatenate([part.view(np.uint8) for part in parts]).view(self.record)
-
-    def single_windows(self, fragments: np.ndarray) -> np.ndarray:
-        """Each window of the fragments as a fragment of its own, whose seed is all of it."""
-        counts = fragments["windows"].astype(np.int64)
-        singles, shifts = np.repeat(fragments, counts), ranges(np.zeros_like(counts), counts)
-        starts = np.repeat(np.arange(len(fragments)) * self.record.itemsize, counts) + shifts
-        singles["text"] = 0
-        singles["text"][:, : self.window] = sliding_window_view(fragments.view(np.uint8), self.window)[starts]
-        singles["start"] += shifts
-        singles["windows"], singles["seed"] = 1, _text_hashes(singles) >> 32
-        return singles
-
-    def _cut(self, batch: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray, at: int, turn: int | None) -> np.ndarray:
-        data = data[at : at + _WINDOWS_PER_STEP + self.window - 1]
-        lowest = self._lowest_seeds(data)
-        is_start = run_starts(lowest)
-        is_start[offsets[slice(*np.searchsorted(offsets, [at, at + len(lowest)]))] - at] = True
-        starts = np.flatnonzero(is_start)
-        rows = np.searchsorted(offsets, at + starts, "right") - 1
-        windows = np.minimum(np.append(starts[1:], len(lowest)), offsets[rows + 1] - at - self.window + 1) - starts
-        seeds = scramble(lowest[starts] >> 20) >> 32
-        wanted = (windows > 0) & (True if turn is None else seeds % self.passes == turn)
-        starts, rows, windows = starts[wanted], rows[wanted], windows[wanted]
-
-        fragments = np.zeros(len(starts), self.record)
-        width = self.record["text"].itemsize
-        in_fragment = np.tri(width + 1, width, -1, np.uint8)[windows + self.window - 1]
-        fragments["text"] = sliding_window_view(np.append(data, np.zeros(width, np.uint8)), width)[starts] * in_fragment
-        fragments["doc_id"], fragments["variant"] = batch["doc_id"].to_numpy()[rows], batch["variant"].to_numpy()[rows]
-        fragments["start"], fragments["windows"], fragments["seed"] = at + starts - offsets[rows], windows, seeds[wanted]
-        return fragments
-
-    def _lowest_seeds(self, data: np.ndarray) -> np.ndarray:
-        """For each window, the lowest hash of a seed in it, with that seed's position in the last 20 bits."""
-        words = np.ndarray(len(data) - 7, "<u8", data, strides=(1,)) * np.uint64(0x9E3779B97F4A7C15)
-        words ^= words >> 32
-        lowest = np.zeros(len(words) - 8 * (self.seed_words - 1), np.uint64)
-        for shift in range(0, 8 * self.seed_words, 8):
-            lowest += words[shift : shift + len(lowest)]
-            lowest *= np.uint64(0xBF58476D1CE4E5B9)
-        lowest = lowest >> 20 << 20 | np.arange(len(lowest), dtype=np.uint64)
-        covered = 1
-        while step := min(covered, self.seeds_per_window - covered):
-            lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
-        return lowest
-
-
-def _text_hashes(fragments: np.ndarray) -> np.ndarray:
-    hashes = np.zeros(len(fragments), np.uint64)
-    for word in fragments["text"].view("<u8").T:
-        hashes = (hashes ^ hashes >> 29 ^ word) * np.uint64(0x9E3779B97F4A7C15)
-    return hashes
-
-
-def _common_seeds(texts: DataFrame, cutter: _Cutter, corpus_bytes: int) -> np.ndarray:
+def _common_seeds(texts: DataFrame, cutter: Cutter, shard_bytes: int) -> Broadcast:
     """Seeds that would make up over a quarter of a shard. A sample finds them; it only decides where work is done."""
 
     def count_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for fragments in cutter.fragments(batches):
             seeds, counts = np.unique(fragments["seed"], return_counts=True)
-            yield pa.record_batch({"seed": seeds.astype(np.int64), "fragments": counts})
-
-    quarter_shard = max(corpus_bytes / cutter.shards / (cutter.seeds_per_window + 1) / 2, 1_024)
-    sample = texts.sample(_SAMPLED_FRAGMENTS_OF_COMMON_SEED / quarter_shard, seed=0)
-    counts = sample.mapInArrow(count_seeds, "seed long, fragments long").groupBy("seed").agg(F.sum("fragments").alias("n"))
-    common = counts.where(F.col("n") >= _SAMPLED_FRAGMENTS_OF_COMMON_SEED).orderBy(F.desc("n")).limit(_MAX_COMMON_SEEDS)
-    return common.toArrow()["seed"].to_numpy().astype(np.uint32)
-
+            yield pa.record_batch({"seed": seeds.astype(np.int64), "n": counts})
 
-def _has_company(fragments: np.ndarray) -> np.ndarray:
-    """The numbers of the fragments whose seed another one has too. No other can match anything."""
-    keyed = np.sort(fragments["seed"].astype(np.uint64) << 32 | np.arange(len(fragments), dtype=np.uint64))
-    is_first = run_starts(keyed >> 32)
-    return keyed[~(is_first & np.append(is_first[1:], True))].astype(np.uint32).astype(np.int64)
+    fragments_per_shard = max(2 * shard_bytes / (cutter.seeds_per_window + 1), 4_096)
+    sample = texts.sample(4 * _SIGHTINGS_OF_COMMON_SEED / fragments_per_shard, seed=0)
+    counts = sample.mapInArrow(count_seeds, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n"))
+    common = counts.where(F.col("n") >= _SIGHTINGS_OF_COMMON_SEED).orderBy(F.desc("n")).limit(_MAX_COMMON_SEEDS)
+    return texts.sparkSession.sparkContext.broadcast(common.toArrow()["seed"].to_numpy().astype(np.uint32))
 
 
-def _settle_copies(fragments: np.ndarray) -> np.ndarray:
-    """Mark the copies of a fragment that an earlier document has, and drop those of repeated rows.
-
-    A settled fragment loses its text and gets a seed of its own, which spreads the copies over all shards.
-    """
-    shared = _has_company(fragments)
-    copies = fragments.take(shared)
-    order = np.lexsort((copies["start"], copies["doc_id"], copies["windows"], _text_hashes(copies)))
-    shared, copies = shared[order], copies.take(order)
-    words = copies["text"].view("<u8")
-    is_first = run_starts(copies["windows"])
-    is_first[1:] |= (words[1:] != words[:-1]).any(axis=1)
-    later = shared[copies["doc_id"] > copies["doc_id"][is_first][np.cumsum(is_first) - 1]]
-    fragments["settled"][later], fragments["text"][later] = 1, 0
-    fragments["seed"][later] = scramble(fragments["doc_id"][later].view(np.uint64)) >> 32
-    fragments["seed"][later] += (fragments["start"][later] >> 12).view(np.uint32)
-    same_place = ~(is_first | run_starts(copies["doc_id"]) | run_starts(copies["variant"]) | run_starts(copies["start"]))
-    fragments["windows"][shared[same_place]] = 0
-    return fragments.compress(fragments["windows"] > 0) if same_place.any() else fragments
-
-
-def _repeated_spans(texts: DataFrame, cutter: _Cutter, common: Broadcast, turn: int, batch_suffixes: int) -> DataFrame:
+def _repeated_spans(texts: DataFrame, cutter: Cutter, shards: int, common: Broadcast, batch_suffixes: int) -> DataFrame:
     def to_shards(fragments: np.ndarray) -> pa.RecordBatch:
-        shards = (fragments["seed"] // cutter.passes % -(-cutter.shards // cutter.passes)).astype(np.int32)
-        order = np.argsort(shards)
-        starts = np.flatnonzero(run_starts(shards[order]))
+        targets = (fragments["seed"] % shards).astype(np.int32)
+        order = np.argsort(targets)
+        starts = np.flatnonzero(run_starts(targets[order]))
         blocks = binary_array(fragments.take(order), np.append(starts, len(order))).cast(pa.binary())
-        return pa.record_batch({"shard": shards[order[starts]], "fragments": blocks})
+        return pa.record_batch({"shard": targets[order[starts]], "fragments": blocks})
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for fragments in map(_settle_copies, cutter.fragments(batches, turn)):
+        for fragments in map(settle_copies, cutter.fragments(batches)):
             is_common = np.isin(fragments["seed"], common.value) & (fragments["settled"] == 0)
             yield to_shards(fragments.compress(~is_common))
             crowded = fragments.compress(is_common)
-            for part in bounded_slices(crowded["windows"], _WINDOWS_PER_STEP):
-                yield to_shards(_settle_copies(cutter.single_windows(crowded[part])))
+            for part in bounded_slices(crowded["windows"], WINDOWS_PER_STEP):
+                yield to_shards(settle_copies(cutter.single_windows(crowded[part])))
 
     def scan(blocks: pa.Table) -> pa.Table:
         fragments = cutter.concatenate([byte_view(chunk)[0] for chunk in blocks["fragments"].chunks])
-        return _scan_shard(fragments, cutter.window, batch_suffixes)
+        return _as_spans(*map(np.concatenate, zip(*_repeats(fragments, cutter.window, batch_suffixes))), cutter.window)
 
     dealt = texts.mapInArrow(deal, "shard int, fragments binary").repartition(task_count(texts.sparkSession), "shard")
     return dealt.groupBy("shard").applyInArrow(scan, _SPANS)
 
 
-def _scan_shard(fragments: np.ndarray, window: int, batch_suffixes: int) -> pa.Table:
+def _repeats(fragments: np.ndarray, window: int, batch_suffixes: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """A shard's runs of repeated windows, batch by batch: their documents, variants, starts and lengths."""
     settled = fragments.compress(fragments["settled"] == 1)
-    found = [(settled["doc_id"], settled["variant"], settled["start"], settled["windows"])]
+    yield settled["doc_id"], settled["variant"], settled["start"], settled["windows"]
 
-    fragments = fragments.take(_has_company(fragments))
+    fragments = fragments.take(with_company(fragments))
     fragments = fragments.compress(fragments["settled"] == 0)
     fragments = fragments.take(np.argsort(fragments["doc_id"]))
     family = SuffixFamily(fragments.view(np.uint8), window)
@@ -238,12 +119,14 @@ def _scan_shard(fragments: np.ndarray, window: int, batch_suffixes: int) -> pa.T
         firsts = np.flatnonzero(run_starts(repeated - np.arange(len(repeated))))
         rows, shifts = np.divmod(repeated[firsts], fragments.itemsize)
         lengths = np.diff(firsts, append=len(repeated))
-        found.append((fragments["doc_id"][rows], fragments["variant"][rows], fragments["start"][rows] + shifts, lengths))
+        yield fragments["doc_id"][rows], fragments["variant"][rows], fragments["start"][rows] + shifts, lengths
+
 
-    doc_ids, variants, starts, windows = map(np.concatenate, zip(*found))
+def _as_spans(doc_ids: np.ndarray, variants: np.ndarray, starts: np.ndarray, runs: np.ndarray, window: int) -> pa.Table:
+    """The bytes that runs of windows cover, with runs that follow each other joined."""
     order = np.lexsort((starts, variants, doc_ids))
-    doc_ids, variants, starts, stops = doc_ids[order], variants[order], starts[order], (starts + windows)[order]
-    is_first = run_starts(doc_ids) | run_starts(variants) | (starts != np.roll(stops, 1))
+    doc_ids, variants, starts, stops = doc_ids[order], variants[order], starts[order], (starts + runs)[order]
+    is_first = run_starts(doc_ids, variants) | (starts != np.roll(stops, 1))
     starts, stops = starts[is_first].astype(np.int32), (stops[np.roll(is_first, -1)] + window - 1).astype(np.int32)
     return pa.table({"doc_id": doc_ids[is_first], "variant": variants[is_first], "start": starts, "stop": stops})
 
@@ -252,12 +135,10 @@ def _cut_out(texts: DataFrame, spans: DataFrame) -> DataFrame:
     span_type = pa.struct([("start", pa.int32()), ("stop", pa.int32())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lengths = np.diff(byte_view(batch["text"])[1])
-            for rows in bounded_slices(lengths, _WINDOWS_PER_GROUP):
-                merged, kept = zip(*map(_without_spans, batch["text"][rows], batch["spans"][rows]))
-                columns = [batch["doc_id"][rows], lengths[rows], pa.array(merged, pa.list_(span_type)), pa.array(kept)]
-                yield pa.record_batch(columns, ["doc_id", "n_bytes", "spans", "kept"])
+        for part in (batch[rows] for batch in batches for rows in text_slices(batch["text"])):
+            merged, kept = zip(*map(_without_spans, part["text"], part["spans"]))
+            lengths, merged = np.diff(byte_view(part["text"])[1]), pa.array(merged, pa.list_(span_type))
+            yield pa.record_batch({"doc_id": part["doc_id"], "n_bytes": lengths, "spans": merged, "kept": kept})
 
     packed = F.collect_set(F.expr("shiftleft(CAST(start AS LONG), 32) | stop")).alias("spans")
     by_text = store(spans.groupBy("doc_id", "variant").agg(packed), "spans-by-text")

@@ -61,6 +61,6 @@ class SuffixFamily:
         while self.levels and self.levels[-1].batches == level.batches:
             older = self.levels.pop()
             at = np.searchsorted(self._prefixes(older.positions), self._prefixes(level.positions))
-            positions, owners = np.insert(older.positions, at, level.positions), np.insert(older.owners, at, level.owners)
-            level = Level(positions, owners, older.batches + level.batches)
+            positions = np.insert(older.positions, at, level.positions)
+            level = Level(positions, np.insert(older.owners, at, level.owners), older.batches + level.batches)
         self.levels.append(level)

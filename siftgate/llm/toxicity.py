@@ -137,7 +137,7 @@ def _admitted_features(texts: DataFrame) -> np.ndarray:
         for part in (batch["text"][rows] for batch in batches for rows in text_slices(batch["text"], _SLICE_BYTES)):
             for rows, hashes in hashed_features(part):
                 order = np.argsort(hashes, kind="stable")
-                once_per_text = hashes[order][run_starts(hashes[order]) | run_starts(rows[order])]
+                once_per_text = hashes[order][run_starts(hashes[order], rows[order])]
                 features, counts = np.unique(once_per_text, return_counts=True)
                 yield pa.record_batch({"feature": features.view(np.int64), "texts": counts})
 

@@ -41,7 +41,8 @@ def test_the_filter_loses_nothing_that_a_full_alignment_finds(spark, error_rate,
         for _ in range(chooser.randrange(int(1.6 * error_rate * len(item)) + 1)):
             at = chooser.randrange(len(chars))
             chars[at : at + 1] = chooser.choice([[], ["x"], ["y", chars[at]]])
-        return prose(chooser.random(), chooser.randrange(3)) + "".join(chars) + prose(chooser.random(), chooser.randrange(3))
+        before, after = (prose(chooser.random(), chooser.randrange(3)) for _ in range(2))
+        return before + "".join(chars) + after
 
     rows = with_odd_rows([*(corrupted(chooser.choice(items)) for _ in range(250)), items[4][:60], items[4][60:]])
     expected = []
@@ -66,7 +67,8 @@ def test_empty_tables(spark):
 
 
 def test_the_sample_documents_that_hold_an_item_are_flagged(spark, sample_dir):
-    items = [(item.item_id, normalized(item.text).strip()) for item in read_table(spark, sample_dir, "benchmark").collect()]
+    benchmark = read_table(spark, sample_dir, "benchmark").collect()
+    items = [(item.item_id, normalized(item.text).strip()) for item in benchmark]
     docs = [(doc.doc_id, normalized(doc.text)) for doc in read_table(spark, sample_dir, "documents").collect()]
     expected = {doc_id: [item_id for item_id, item in items if item in text] for doc_id, text in docs}
     assert dict(benchmark_contamination(spark, sample_dir).select("doc_id", "item_ids").collect()) == expected

@@ -13,17 +13,19 @@ FIRST, SECOND, OTHER = prose(1, 60), prose(2, 45), prose(3, 150)
 STORY = f"<h1>Title</h1><p>{FIRST}</p><p>Ok.</p><p>{SECOND}</p>"
 TEXT = f"Title\n{FIRST}\nOk.\n{SECOND}"
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(9)) + "</ul>"
+ADVERT = "<div class='ad-slot'>Buy</div>"
+SCRIPT = f"<script>a='</p>{OTHER}'</SCRIPT>"
 LAYOUTS = {
     "semantic": f"<header>Site</header><nav>{LINKS}</nav><article>{STORY}</article><footer>{OTHER}</footer>",
-    "bare divs": f"<div><div>{LINKS}</div><div>{STORY}</div><div>{LINKS}</div></div><div><a href=/c>Contact</a> us</div>",
+    "bare divs": f"<div><div>{LINKS}</div><div>{STORY}</div><div>{LINKS}</div></div><div><a href=/c>Mail</a> us</div>",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td><a href=/>Home</a></table>",
     "no wrapper": f"{LINKS}{STORY}<form>Search <input></form>",
     "longer comments": f'<div id="story">{STORY}</div><div class="readerComments"><p>{OTHER}<p>{OTHER}</div>',
-    "advert inside": f"<main><h1>Title</h1><p>{FIRST}<div class='ad-slot'>Buy</div><p>Ok.<p>{SECOND}<div>{LINKS}</div></main>",
-    "own header": f"<article><header><h1>Title</h1></header><div><p>{FIRST}<p>Ok.</div><div><p>{SECOND}</div></article>",
+    "advert inside": f"<main><h1>Title</h1><p>{FIRST}{ADVERT}<p>Ok.<p>{SECOND}<div>{LINKS}</div></main>",
+    "header": f"<article><header><h1>Title</h1></header><div><p>{FIRST}<p>Ok.</div><div><p>{SECOND}</div></article>",
     "in a form": f"<form><div class='has-sidebar'><main>{STORY}</main><aside>{OTHER}</aside></div></form>",
     "line breaks": f"<div>{LINKS}</div><div>Title<br>{FIRST}<br><br>Ok.<br/>{SECOND}</div>",
-    "scripts": f"<title>T</title><script>a='</p>{OTHER}'</SCRIPT><div>{STORY}<!-- <p>{OTHER} --><style>p{{}}</style></div>",
+    "scripts": f"<title>T</title>{SCRIPT}<div>{STORY}<!-- <p>{OTHER} --><style>p{{}}</style></div>",
     "hidden": f"<div>{STORY}<p hidden>{OTHER}</p><div style='display: none'>{OTHER}</div></div>",
 }
 
@@ -34,7 +36,8 @@ def test_the_article_is_found_in_any_layout(layout):
 
 
 def test_references_and_white_space_are_resolved_within_blocks():
-    page = '<article><p title="a>b"> x &lt; y &amp;amp;\n\t<b>bo</b>ld&nbsp;<a href=/>li</a>nk &#x1F642; 1 < 2</p><li>item'
+    block = " x &lt; y &amp;amp;\n\t<b>bo</b>ld&nbsp;<a href=/>li</a>nk &#x1F642; 1 < 2"
+    page = f'<article><p title="a>b">{block}</p><li>item'
     assert main_text(page) == "x < y &amp; bold link 🙂 1 < 2\nitem"
 
 

@@ -78,7 +78,8 @@ def test_word_order_is_learnt(spark):
         return " ".join(word((start + step * place) % 10) for place in range(40 + start % 50))
 
     model = train_language_model(documents(spark, [(start, cycle(start, 1)) for start in range(1_000)]))
-    forward, backward = score_texts(documents(spark, [(0, cycle(0, 1)), (1, cycle(0, -1))]), model).orderBy("doc_id").collect()
+    both_ways = documents(spark, [(0, cycle(0, 1)), (1, cycle(0, -1))])
+    forward, backward = score_texts(both_ways, model).orderBy("doc_id").collect()
     assert forward.base_score == pytest.approx(backward.base_score)
     assert backward.score < backward.base_score < 4 * forward.score
 

@@ -49,7 +49,8 @@ def test_each_stratum_gets_the_best_cutoff_that_can_be_certified(spark):
         # Bad texts are so many and so like good ones that only the guarantee keeps the cutoff from falling further.
         rows += [(stratum, 0.3 + 2 * (rank / size) ** 9, 1) for rank in range(size)]
         rows += [(stratum, 0.5 + 3 * rank / (5 * size), 0) for rank in range(5 * size)]
-    table = spark.createDataFrame([(n, *row) for n, row in enumerate(rows)], "doc_id long, stratum string, x double, quality int")
+    numbered = [(number, *row) for number, row in enumerate(rows)]
+    table = spark.createDataFrame(numbered, "doc_id long, stratum string, x double, quality int")
     signals = table.withColumns({"n_words": F.lit(60), "base_failed": F.lit(False)})
     cutoffs = calibrate_cutoffs(signals, table, rules={"rule": "x"})
 

@@ -34,7 +34,8 @@ def brute_force(prints):
 def test_the_index_connects_what_all_pairs_do(spark, key_bytes, tile_side):
     chooser, values = random.Random(key_bytes), [0, 2**64 - 1]
     for _ in range(500):
-        flips = sum(1 << 8 * byte + chooser.randrange(8) for byte in chooser.sample(range(8), chooser.choice([1, 4, 4, 5])))
+        changed_bytes = chooser.sample(range(8), chooser.choice([1, 4, 4, 5]))
+        flips = sum(1 << 8 * byte + chooser.randrange(8) for byte in changed_bytes)
         values.append(chooser.choice([chooser.getrandbits(64), values[0] ^ flips, chooser.choice(values) ^ flips]))
     prints = list(enumerate({value - 2**63 for value in values}))
     table = spark.createDataFrame(prints, "node long, fingerprint long")

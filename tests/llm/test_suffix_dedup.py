@@ -42,8 +42,8 @@ def test_shared_stretches_are_cut_exactly(spark, min_length):
     chooser, source = random.Random(3), prose(0, 600) + "é漢\0" * 40 + "a" * 300
 
     def stretch():
-        start = chooser.randrange(len(source))
-        return source[start : start + chooser.choice([12, 13, 49, 50, 51, 200])] + prose(chooser.random(), chooser.randrange(3))
+        start, length = chooser.randrange(len(source)), chooser.choice([12, 13, 49, 50, 51, 200])
+        return source[start : start + length] + prose(chooser.random(), chooser.randrange(3))
 
     long_text = prose(1, 30_000)
     texts = ["".join(stretch() for _ in range(5)) for _ in range(120)]

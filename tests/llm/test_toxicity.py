@@ -16,7 +16,7 @@ def model(spark):
         filler, gap = prose(number, 30), prose(-number, 1)
         return [f"{filler} Grobnak!", f"zib {gap} wox {filler}", f"zib {filler} wox", f"wox {filler} zib"][number % 4]
 
-    docs = documents(spark, [*((number, text(number)) for number in range(600)), (0, text(0)), (600, None), (None, "x")])
+    docs = documents(spark, [*enumerate(map(text, range(600))), (0, text(0)), (600, None), (None, "x")])
     labels = [*((number, int(number % 4 < 2)) for number in range(600)), (0, 0), (600, 0), (601, None), (None, 1)]
     return train_toxicity(docs, documents(spark, labels, LABELS))
 

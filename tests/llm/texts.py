@@ -15,7 +15,7 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c\n",
     "one",
     "two Words",
-    "Ünïcode ΣΑΣ İstanbul ไทย 漢字 🙂🙂 é  x  \ny　\n z\x85 \x1f\x00  ",
+    "Ünïcode ΣΑΣ İstanbul ไทย 漢字 🙂🙂 é\xa0 x\u2003 \ny\u3000\n z\x85 \x1f\x00 \u2028",
     "it's they'll 'd ''s<|endoftext|> <|endoftext|>\n\n\n  12 345\r\n",
     "again " * 80,
 ]
