@@ -5,7 +5,7 @@ a Jaccard similarity of at least the threshold with it, whether or not that earl
 PPJoin (Xiao et al., 2008):
 
 1. Words are counted over the whole corpus, and each line's words are ordered from rarest to commonest.
-2. Lines with equal sets collapse into the first of them, so copies never become pairs.
+2. Equal lines collapse into the first of them, so copies never become pairs.
 3. Similar lines must share a word of their prefixes. Lines meet on those words and must pass the length filter, the
    positional filter and a bitmap filter (Sandes et al., 2020). None of these can reject a true match.
 4. The remaining pairs are verified on their words. One match settles a line, so partners are tried in waves of
@@ -15,16 +15,17 @@ PPJoin (Xiao et al., 2008):
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from siftgate.llm.corpus import WHITE_SPACE, WORD, column, store, unused_name
+from siftgate.llm.corpus import WORD, column, plainly_spaced, store, unused_name, words_of
 from siftgate.operators.frames import join_many_to_one, never_broadcast, spread, union_all
 
 THRESHOLD = 0.8
-RARITY_BUCKETS = 1 << 20
+RARITY_BITS = 20
 
 _WAVE_GROWTH = 16
+_SHORT_LINE = 64
 _PLACE = ("doc_id", "variant", "line_no")
 
 
@@ -34,7 +35,7 @@ def dedup_lines(
     id_col: str = "doc_id",
     text_col: str = "text",
     threshold: float = THRESHOLD,
-    rarity_buckets: int = RARITY_BUCKETS,
+    rarity_bits: int = RARITY_BITS,
     removed_col: str = "n_lines_removed",
 ) -> DataFrame:
     """Return every row, with repeated lines cut from its text and their number in `removed_col`.
@@ -49,23 +50,24 @@ def dedup_lines(
     jaccard = _Jaccard(*Fraction(threshold).limit_denominator(1_000_000).as_integer_ratio())
     doc_id, text = column(id_col).cast("long"), column(text_col).cast("string")
     texts = docs.select(doc_id.alias("doc_id"), F.hash(text).alias("variant"), text.alias("text"))
-    texts = spread(texts.where("doc_id IS NOT NULL AND text IS NOT NULL"), "doc_id")
+    texts = spread(texts, "doc_id").where("doc_id IS NOT NULL AND text IS NOT NULL")
 
-    sets = store(_distinct_sets(_lines(texts), _rarity_table(_lines(texts), rarity_buckets), jaccard), "line-sets")
+    sets = store(_distinct_sets(_lines(texts), rarity_bits, jaccard), "line-sets")
     kept = sets.join(never_broadcast(_matched_sets(sets, texts, jaccard)), "set_id", "left_anti")
     kept = kept.groupBy("doc_id", "variant").agg(F.collect_list("line_no"))
 
-    kept_id, kept_variant, numbers, lines = map(unused_name, ("id", "variant", "kept", "lines"))
+    working = [unused_name(purpose) for purpose in ("id", "variant", "kept", "lines", "text", "count")]
+    kept_id, kept_variant, numbers, lines, new_text, count = working
     same_document = (doc_id == F.greatest(kept_id, kept_id)) & (F.hash(text) == F.col(kept_variant))
     rows = docs.join(never_broadcast(kept.toDF(kept_id, kept_variant, numbers)), same_document, "left")
     rows = rows.withColumn(lines, F.split(text, "\n"))
-    wordless = F.array_compact(F.transform(lines, lambda line, number: F.when(~line.rlike(WORD), number)))
-    rows = rows.withColumn(numbers, F.sort_array(F.concat(F.coalesce(numbers, F.array()), wordless)))
-    cleaned = {
-        text_col: F.array_join(F.transform(numbers, lambda number: F.get(lines, number)), "\n"),
-        removed_col: F.coalesce(F.array_size(lines) - F.array_size(numbers), F.lit(0)).cast("long"),
-    }
-    return rows.withColumns(cleaned).drop(kept_id, kept_variant, numbers, lines)
+    spared = F.transform(lines, lambda line, number: F.when(doc_id.isNull() | ~line.rlike(WORD), number))
+    rows = rows.withColumn(numbers, F.sort_array(F.concat(F.coalesce(numbers, F.array()), F.array_compact(spared))))
+    rest = F.array_join(F.transform(numbers, lambda number: F.get(lines, number)), "\n")
+    removed = F.coalesce(F.array_size(lines) - F.array_size(numbers), F.lit(0)).cast("long")
+    # Behind a generator, these expressions are not copied into the caller's filters.
+    rows = rows.select("*", F.stack(F.lit(1), rest, removed).alias(new_text, count))
+    return rows.withColumns({text_col: F.col(new_text), removed_col: F.col(count)}).drop(*working)
 
 
 @dataclass(frozen=True)
@@ -86,66 +88,64 @@ class _Jaccard:
         lengths = f"least(a.size, b.size) * {self.total}L >= greatest(a.size, b.size) * {self.shared}L"
         positions = self.is_reached("least(a.size - a.rank, b.size - b.rank)")
         # Each word that only one side has flips one bit, so the bitmaps differ in no more bits than the sets do.
-        differing = "bit_count(a.low_bits ^ b.low_bits) + bit_count(a.high_bits ^ b.high_bits)"
+        # Long lines have a second bitmap of half their words, which splits the first into two sharper ones.
+        half = "coalesce(a.half_bits ^ b.half_bits, 0L)"
+        differing = f"bit_count(a.bits ^ b.bits ^ {half}) + bit_count({half})"
         bitmaps = f"({differing}) * {self.shared + self.total}L <= (a.size + b.size) * {self.total - self.shared}L"
-        return f"a.token = b.token AND {bitmaps} AND {lengths} AND {positions}"
+        return f"a.token = b.token AND {lengths} AND {positions} AND {bitmaps}"
 
 
 def _lines(texts: DataFrame) -> DataFrame:
-    return texts.select("doc_id", "variant", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    lines = F.split(plainly_spaced(F.col("text"), "\t\v\f\r"), "\n")
+    return texts.select("doc_id", "variant", F.posexplode_outer(lines).alias("line_no", "line"))
 
 
-def _words(line: Column) -> Column:
-    """The words of a line, among empty strings. Splitting at a plain space is far quicker than at a pattern."""
-    return F.when(line.rlike(r"[\x09-\x0D]"), F.split(line, WHITE_SPACE)).otherwise(F.split(line, " "))
+def _rarity_table(lines: DataFrame, most_bits: int) -> tuple[DataFrame, int]:
+    """One row with an array of bounded size, which grades the word counts by hash bucket, and its index mask.
 
-
-def _rarity_table(lines: DataFrame, buckets: int) -> bytes:
-    """The logarithm of each word's count, by hash bucket, in a table of fixed size that every task can hold.
-
-    Any order of the words gives the same matches. Words that share a bucket only seem commoner than they are.
+    A grade fills the top four bits of an integer. Any order of the words gives the same matches, and words that
+    share a bucket only seem commoner than they are.
     """
-    words = lines.select(F.explode_outer(_words(F.col("line"))).alias("word"))
-    counts = words.groupBy(F.pmod(F.xxhash64("word"), F.lit(buckets)).alias("id")).count()
-    grade = F.expr("lpad(hex(CAST(2 * log2(coalesce(count, 1)) AS INT)), 2, '0')").alias("grade")
-    graded = lines.sparkSession.range(buckets).join(counts, "id", "left").select("id", grade)
-    stretches = graded.groupBy(F.expr("id DIV 16384").alias("stretch")).agg(
-        F.expr("unhex(array_join(sort_array(collect_list(struct(id, grade))).grade, ''))")
+    words = lines.select(F.explode_outer(F.split("line", " ")).alias("word"))
+    counts = store(words.groupBy(F.expr(f"hash(word) & {2**most_bits - 1} AS id")).count(), "word-counts")
+    mask = 2 ** min(most_bits, counts.count().bit_length()) - 1
+    counts = counts.union(lines.sparkSession.range(mask + 1).select("id", F.lit(1)))
+    graded = counts.groupBy(F.expr(f"id & {mask} AS id")).agg(F.expr("least(floor(log2(sum(count))), 15) AS grade"))
+    in_order = "sort_array(collect_list(id * 16 + grade))"
+    table = graded.selectExpr(f"transform({in_order}, entry -> shiftleft(CAST(entry % 16 - 8 AS INT), 28)) AS grades")
+    return store(table, "word-rarity"), mask
+
+
+def _distinct_sets(lines: DataFrame, rarity_bits: int, jaccard: _Jaccard) -> DataFrame:
+    """For each distinct line with a word: its first place, size, prefix and bitmaps, under a new `set_id`."""
+    table, mask = _rarity_table(lines, rarity_bits)
+    # Generators, unlike projections, are not merged, so only the lambdas between them lose code generation.
+    split = lines.where("trim(line) <> ''").selectExpr(
+        *_PLACE,
+        "xxhash64(line) AS digest",
+        "xxhash64(1, line) AS second_digest",
+        "stack(1, array_distinct(array_remove(split(line, ' '), ''))) AS words",
     )
-    return b"".join(grades for _, grades in sorted(store(stretches, "line-rarity").collect()))
-
-
-def _distinct_sets(lines: DataFrame, rarity: bytes, jaccard: _Jaccard) -> DataFrame:
-    """For each distinct set of words: its first place, size, prefix and bitmap, under a new `set_id`."""
-
-    def sort_key(digest: Column) -> Column:
-        grade = F.ascii(F.substring(F.lit(rarity), (F.pmod(digest, F.lit(len(rarity))) + 1).cast("int"), F.lit(1)))
-        return F.shiftleft(grade.cast("long"), 56).bitwiseOR(F.shiftrightunsigned(digest, 8))
-
-    digests = F.array_remove(F.transform(_words(F.col("line")), lambda word: F.xxhash64(word)), F.xxhash64(F.lit("")))
-    keys = F.transform(F.array_distinct(digests), lambda digest: F.coalesce(sort_key(digest), F.lit(0)))
-    # A generator, unlike a projection, is not copied into the filter below, so each line is ordered once.
-    ordered = lines.select(*_PLACE, F.explode_outer(F.array(F.sort_array(keys))).alias("keys")).where("size(keys) > 0")
-    sketches = ordered.selectExpr(
-        "xxhash64(keys) AS digest",
-        "xxhash64(1, keys) AS second_digest",
-        f"""struct(
-            {", ".join(_PLACE)},
-            size(keys) AS size,
-            aggregate(keys, 0L, (bits, key) -> bits ^ shiftleft(key & 1, CAST(shiftright(key, 1) & 63 AS INT)))
-                AS low_bits,
-            aggregate(keys, 0L, (bits, key) -> bits ^ shiftleft(~key & 1, CAST(shiftright(key, 1) & 63 AS INT)))
-                AS high_bits,
-            transform(slice(keys, 1, {jaccard.prefix_length("size(keys)")}), key -> hash(key)) AS prefix
-        ) AS sketch""",
+    keys = f"transform(transform(words, word -> hash(word)), h -> coalesce(grades[h & {mask}] | (h >>> 4), 0))"
+    keyed = split.withColumn("grades", table.scalar()).withColumn("keys", F.expr(keys)).drop("words", "grades")
+    keyed = keyed.selectExpr("* EXCEPT (keys)", "stack(1, sort_array(keys)) AS keys")
+    half_bits = "aggregate(keys, 0L, (bits, key) -> bits ^ (((key >> 6) & 1L) << key))"
+    sketches = keyed.selectExpr(
+        "* EXCEPT (keys)",
+        "size(keys) AS size",
+        "aggregate(keys, 0L, (bits, key) -> bits ^ (1L << key)) AS bits",
+        f"IF(size(keys) > {_SHORT_LINE}, {half_bits}, NULL) AS half_bits",
+        f"slice(keys, 1, {jaccard.prefix_length('size(keys)')}) AS prefix",
     )
-    firsts = sketches.groupBy("digest", "second_digest").agg(F.min("sketch").alias("sketch"))
-    return firsts.select(F.monotonically_increasing_id().alias("set_id"), "sketch.*")
+    # Spark limits each group within every task before the shuffle, so a common line sends one row per task.
+    copy = F.row_number().over(Window.partitionBy("digest", "second_digest").orderBy(*_PLACE))
+    firsts = sketches.withColumn("copy", copy).where("copy = 1").drop("copy", "digest", "second_digest")
+    return firsts.withColumn("set_id", F.monotonically_increasing_id())
 
 
 def _matched_sets(sets: DataFrame, texts: DataFrame, jaccard: _Jaccard) -> DataFrame:
     """The `set_id` of every set that is similar to an earlier one."""
-    postings = sets.select("set_id", "size", "low_bits", "high_bits", F.posexplode("prefix").alias("rank", "token"))
+    postings = sets.select("set_id", "size", "bits", "half_bits", F.posexplode("prefix").alias("rank", "token"))
     has_partner = F.expr(f"{jaccard.may_be_reached()} AND a.set_id <> b.set_id")
     live = postings.alias("a").join(never_broadcast(postings).alias("b"), has_partner, "left_semi")
     live = store(live, "line-postings")
@@ -169,19 +169,21 @@ def _word_sets(places: DataFrame, texts: DataFrame) -> DataFrame:
     """Fetch the words of the sets that have a candidate partner."""
     wanted = places.groupBy("doc_id", "variant").agg(F.collect_list(F.struct("set_id", "line_no")).alias("sets"))
     found = texts.join(never_broadcast(store(wanted, "line-places")), ["doc_id", "variant"])
-    found = found.select("doc_id", "variant", "sets", F.split("text", "\n").alias("lines"))
+    copy = F.row_number().over(Window.partitionBy("doc_id", "variant").orderBy("doc_id"))
+    found = found.withColumn("copy", copy).where("copy = 1")
+    found = found.selectExpr("doc_id", "variant", "sets", "stack(1, split(text, '\\n')) AS lines")
     found = found.selectExpr(
         "doc_id", "variant", "inline(transform(sets, s -> struct(s.set_id, s.line_no, lines[s.line_no] AS line)))"
     )
-    words = F.array_remove(F.array_distinct(_words(F.col("line"))), "")
-    return found.dropDuplicates(["set_id"]).select(
+    words = F.array_distinct(words_of(F.col("line")))
+    return found.select(
         "set_id", F.struct(*_PLACE).alias("place"), words.alias("words"), F.array_size(words).alias("size")
     )
 
 
 def _with_waves(postings: DataFrame) -> DataFrame:
     """Say when each posting is offered as a partner: a word's earliest first, then ever larger random shares."""
-    lists = postings.groupBy(F.col("token").alias("listed")).agg(F.min("place").alias("earliest"), F.count("*").alias("n"))
+    lists = postings.groupBy(F.expr("token AS listed")).agg(F.expr("min(place) AS earliest"), F.expr("count(*) AS n"))
     turn = "pmod(xxhash64(place), 1048576) / 1048576 * n"
     return join_many_to_one(postings, never_broadcast(lists), "token", "listed", "inner").selectExpr(
         *postings.columns,
@@ -192,6 +194,7 @@ def _with_waves(postings: DataFrame) -> DataFrame:
 
 def _verified(pairs: DataFrame, words: DataFrame, jaccard: _Jaccard) -> DataFrame:
     words = never_broadcast(words.drop("place"))
-    pairs = pairs.join(words.alias("b"), F.expr("earlier = b.set_id")).join(words.alias("a"), F.expr("later = a.set_id"))
+    pairs = pairs.join(words.alias("b"), F.expr("earlier = b.set_id"))
+    pairs = pairs.join(words.alias("a"), F.expr("later = a.set_id"))
     similar = pairs.where(jaccard.is_reached("size(array_intersect(a.words, b.words))"))
     return similar.select(F.col("later").alias("set_id")).distinct()
