@@ -8,7 +8,9 @@ word splitting looks only a few characters far, so the spliced result equals tha
 """
 
 from collections.abc import Iterator
-from itertools import groupby
+from dataclasses import dataclass
+from functools import partial
+from itertools import groupby, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +18,17 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siftgate.llm.arrays import list_array, text_slices
+from siftgate.llm.arrays import id_lists, list_array, text_slices
 from siftgate.llm.corpus import column, task_count, text_of
-from siftgate.llm.vocabulary import Vocabulary, broadcast_vocabulary, load_tokenizer, spell, spellings_of
+from siftgate.llm.vocabulary import (
+    SLICE_BYTES,
+    Vocabulary,
+    broadcast_vocabulary,
+    load_tokenizer,
+    spell,
+    spellings_of,
+    vocabulary_of,
+)
 from siftgate.operators.frames import spread
 
 LEAF_CHARS = 32_768
@@ -34,30 +44,30 @@ def bpe_encode(
     id_col: str = "doc_id",
     text_col: str = "text",
     leaf_chars: int = LEAF_CHARS,
+    packed: bool = False,
+    decoded: bool = False,
 ) -> DataFrame:
     """One row of `doc_id` and `ids` for each input row, repeated rows and null ids included.
 
+    `packed` gives the ids as little-endian unsigned 32-bit integers in a binary. `decoded` adds the text that they
+    decode to, which saves the second Python worker that `bpe_decode` would take.
+
     A null or empty text has no ids. No special tokens are added, but those spelled in a text are recognised.
     Other columns are ignored, and an empty table gives an empty one.
     """
     spark = docs.sparkSession
-    definition = broadcast_vocabulary(spark, tokenizer_path)
+    shared, output = broadcast_vocabulary(spark, tokenizer_path), _Output(packed, decoded)
     texts = spread(docs.select(column(id_col).cast("long").alias("doc_id"), text_of(text_col).alias("text")), "doc_id")
     is_long = F.octet_length("text") > leaf_chars
     tree = "doc_id long, digest string, leaves int, leaf int"
 
     leaves = texts.where(is_long).select("doc_id", F.sha2("text", 256).alias("digest"), "text")
-    leaves = leaves.mapInArrow(lambda batches: _cut_leaves(batches, leaf_chars), f"{tree}, text string")
-    encoded = leaves.repartition(task_count(spark), "doc_id", "digest", "leaf").mapInArrow(
-        lambda batches: _encode_texts(batches, definition), f"{tree}, ids array<int>"
-    )
-    joined = (
-        encoded.repartition("doc_id", "digest")
-        .sortWithinPartitions("doc_id", "digest", "leaf")
-        .mapInArrow(lambda batches: _join_trees(batches, definition), "doc_id long, ids array<int>")
-    )
-    single_leaves = texts.where(~is_long).mapInArrow(lambda batches: _encode_texts(batches, definition), joined.schema)
-    return single_leaves.unionByName(joined)
+    leaves = leaves.mapInArrow(partial(_cut_leaves, leaf_chars), f"{tree}, text string")
+    leaves = leaves.repartition(task_count(spark), "doc_id", "digest", "leaf")
+    leaves = leaves.mapInArrow(partial(_encode_texts, shared, _Output()), f"{tree}, {_Output().schema}")
+    trees = leaves.repartition("doc_id", "digest").sortWithinPartitions("doc_id", "digest", "leaf")
+    joined = trees.mapInArrow(partial(_join_trees, shared, output), f"doc_id long, {output.schema}")
+    return texts.where(~is_long).mapInArrow(partial(_encode_texts, shared, output), joined.schema).unionByName(joined)
 
 
 def bpe_decode(
@@ -71,8 +81,7 @@ def bpe_decode(
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        spelled = (spell(spellings.value, ids.values.drop_null().to_numpy()) if ids.is_valid else b"" for ids in lists)
-        return pa.array((text.decode(errors="replace") for text in spelled), pa.string(), size=len(lists))
+        return _decode(spellings.value, lists)
 
     return encoded.withColumn(output_col, decode(column(ids_col)))
 
@@ -103,7 +112,26 @@ def concatenate(vocabulary: Vocabulary, left: np.ndarray, right: np.ndarray) ->
         reach *= 2
 
 
-def _cut_leaves(batches: Iterator[pa.RecordBatch], leaf_chars: int) -> Iterator[pa.RecordBatch]:
+@dataclass(frozen=True)
+class _Output:
+    packed: bool = False
+    decoded: bool = False
+
+    @property
+    def schema(self) -> str:
+        return f"ids {'binary' if self.packed else 'array<int>'}{', decoded string' if self.decoded else ''}"
+
+    def rows(self, keys: pa.RecordBatch, ids: np.ndarray, offsets: np.ndarray, spellings: pa.Array) -> pa.RecordBatch:
+        rows = keys.append_column("ids", id_lists(ids, offsets, self.packed))
+        return rows.append_column("decoded", _decode(spellings, list_array(ids, offsets))) if self.decoded else rows
+
+
+def _decode(spellings: pa.Array, lists: pa.Array) -> pa.Array:
+    spelled = (spell(spellings, ids.values.drop_null().to_numpy()) if ids.is_valid else b"" for ids in lists)
+    return pa.array((text.decode(errors="replace") for text in spelled), pa.string(), size=len(lists))
+
+
+def _cut_leaves(leaf_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, text in enumerate(batch["text"]):
             leaves = halve(text.as_py(), leaf_chars)
@@ -112,17 +140,15 @@ def _cut_leaves(batches: Iterator[pa.RecordBatch], leaf_chars: int) -> Iterator[
             yield pa.record_batch([*keys.columns, *numbers, leaves], [*keys.column_names, "leaves", "leaf", "text"])
 
 
-def _encode_texts(batches: Iterator[pa.RecordBatch], definition: Broadcast) -> Iterator[pa.RecordBatch]:
-    vocabulary = Vocabulary(*definition.value)
-    for batch in batches:
-        for rows in text_slices(batch["text"]):
-            ids = list_array(*vocabulary.encode(batch["text"][rows]))
-            yield batch[rows].drop_columns("text").append_column("ids", ids)
+def _encode_texts(shared: Broadcast, output: _Output, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    vocabulary = vocabulary_of(shared)
+    for part in (batch[rows] for batch in batches for rows in text_slices(batch["text"], SLICE_BYTES)):
+        yield output.rows(part.drop_columns("text"), *vocabulary.encode(part["text"]), vocabulary.spellings)
 
 
-def _join_trees(batches: Iterator[pa.RecordBatch], definition: Broadcast) -> Iterator[pa.RecordBatch]:
+def _join_trees(shared: Broadcast, output: _Output, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join the sorted leaves of each text. Repeated rows share one tree, whose result is given once for each."""
-    vocabulary = Vocabulary(*definition.value)
+    vocabulary = vocabulary_of(shared)
     rows = (row for batch in batches for row in zip(*batch.columns))
     for (doc_id, _, leaves), members in groupby(rows, key=lambda row: tuple(value.as_py() for value in row[:3])):
         by_leaf, received = {}, 0
@@ -132,5 +158,5 @@ def _join_trees(batches: Iterator[pa.RecordBatch], definition: Broadcast) -> Ite
         level = list(by_leaf.values())
         while len(level) > 1:
             level = [concatenate(vocabulary, left, right) for left, right in zip(level[::2], level[1::2])]
-        whole = pa.record_batch({"doc_id": pa.array([doc_id], pa.int64()), "ids": pa.array(level)})
-        yield from [whole] * (received // leaves)
+        key, (ids,) = pa.record_batch({"doc_id": pa.array([doc_id], pa.int64())}), level
+        yield from repeat(output.rows(key, ids, np.array([0, len(ids)]), vocabulary.spellings), received // leaves)

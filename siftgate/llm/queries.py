@@ -1,14 +1,9 @@
 """Each corpus operator applied, with its production settings, to the whole tables of a folder."""
 
-from collections.abc import Callable
-from hashlib import sha256
-from zlib import crc32
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftgate.llm.bpe import bpe_decode, bpe_encode
+from siftgate.llm.bpe import bpe_encode
 from siftgate.llm.corpus import in_fold, read_table
 from siftgate.llm.decontamination import find_contamination
 from siftgate.llm.html_text import extract_main_text
@@ -30,12 +25,11 @@ LANGUAGE_MODEL_TEST_FOLD = 1
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, giving its number of tokens and digests of the ids and the decoded text."""
-    decoded = bpe_decode(bpe_encode(read_table(spark, data_dir, "documents")))
-    return decoded.select(
+    return bpe_encode(read_table(spark, data_dir, "documents"), packed=True, decoded=True).selectExpr(
         "doc_id",
-        F.array_size("ids").cast("long").alias("n_tokens"),
-        _digest_of_ids(lambda data: sha256(data).hexdigest(), "string").alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+        "length(ids) DIV 4 AS n_tokens",
+        "sha2(ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 
@@ -64,12 +58,8 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files, then read back each one's place, length and checksum."""
     path = scratch_folder(spark, "token-files").path
     write_token_files(read_table(spark, data_dir, "documents"), path, end_id=END_OF_DOCUMENT_ID)
-    return read_token_files(spark, path).select(
-        "doc_id",
-        "start",
-        F.array_size("ids").cast("long").alias("n_tokens"),
-        _digest_of_ids(crc32, "long").alias("ids_crc32"),
-    )
+    read_back = read_token_files(spark, path, packed=True)
+    return read_back.selectExpr("doc_id", "start", "length(ids) DIV 4 AS n_tokens", "crc32(ids) AS ids_crc32")
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,15 +105,5 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold("doc_id", LANGUAGE_MODEL_TEST_FOLD)
     model = train_language_model(docs.where(~held_out))
     train_tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
-    scores = score_texts(docs, model)
-    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
-
-
-def _digest_of_ids(digest: Callable[[bytes], str | int], kind: str) -> Column:
-    """A digest of each row's `ids` as little-endian unsigned 32-bit integers."""
-
-    @F.arrow_udf(kind)
-    def digests(lists: pa.Array) -> pa.Array:
-        return pa.array([digest(ids.values.to_numpy().astype("<u4").tobytes()) for ids in lists])
-
-    return digests("ids")
+    scores = score_texts(docs, model).withColumn("held_out", held_out)
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")

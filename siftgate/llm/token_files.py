@@ -6,7 +6,7 @@ listed, so a lost executor leaves at worst a few files that nothing refers to.
 """
 
 from collections.abc import Iterator
-from itertools import accumulate, groupby
+from itertools import groupby
 from urllib.parse import urlsplit
 from uuid import uuid4
 
@@ -19,13 +19,13 @@ from pyspark.sql import functions as F
 
 from siftgate.errors import StateError
 from siftgate.llm.addressable_codes import CHUNK_BITS, Shard
-from siftgate.llm.arrays import bounded_slices, list_array, offsets_of, text_slices
+from siftgate.llm.arrays import bounded_slices, id_lists, offsets_of, text_slices
 from siftgate.llm.corpus import column, store, task_count, text_of
-from siftgate.llm.vocabulary import Vocabulary, broadcast_vocabulary
+from siftgate.llm.vocabulary import SLICE_BYTES, broadcast_vocabulary, vocabulary_of
 from siftgate.operators.frames import broadcast_if_few
 from siftgate.sources.files import Folder
 
-SHARD_TOKENS = 1 << 22
+SHARD_TOKENS = 1 << 21
 
 _MANIFEST = "file string, start long, n_tokens long, n_documents long, first_doc_id long, last_doc_id long"
 _READ_TOKENS = 1 << 20
@@ -54,10 +54,10 @@ def write_token_files(
     folder = Folder(spark, path)
     if folder.children():
         raise StateError(f"{path} is not empty")
-    definition, shard_dir = broadcast_vocabulary(spark, tokenizer_path), (folder / "shards").uri()
+    shared, shard_dir = broadcast_vocabulary(spark, tokenizer_path), (folder / "shards").uri()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shards = (Shard.build(*part, chunk_bits) for part in _encode(batches, definition, end_id, shard_tokens))
+        shards = (Shard.build(*part, chunk_bits) for part in _encode(batches, shared, end_id, shard_tokens))
         return _write_shards(shards, shard_dir)
 
     texts = docs.select(column(id_col).cast("long").alias("doc_id"), text_of(text_col).alias("text"))
@@ -67,13 +67,14 @@ def write_token_files(
     written = store(ordered.mapInArrow(write, f"part long, {_MANIFEST}"), "token-shards")
 
     tokens = dict(written.groupBy("part").agg(F.sum("n_tokens")).orderBy("part").collect())
-    before = spark.createDataFrame(list(zip(tokens, accumulate(tokens.values(), initial=0))), "part long, before long")
+    before = {"part": np.array(list(tokens), np.int64), "before": offsets_of(np.array(list(tokens.values())))[:-1]}
+    before = spark.createDataFrame(pa.table(before))
     manifest = written.join(F.broadcast(before), "part").withColumn("start", F.col("start") + F.col("before"))
     return (folder / "manifest").write_table(manifest.drop("part", "before"))
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """Each written document's `doc_id`, its `start` among all tokens and its `ids`."""
+def read_token_files(spark: SparkSession, path: str, *, packed: bool = False) -> DataFrame:
+    """Each written document's `doc_id`, its `start` among all tokens and its `ids`, `packed` as by `bpe_encode`."""
     shard_dir = (Folder(spark, path) / "shards").uri()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,11 +83,11 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
             for rows in bounded_slices(np.diff(shard.offsets), _READ_TOKENS):
                 offsets = shard.offsets[rows.start : rows.stop + 1]
                 ids = shard.tokens_between(int(offsets[0]), int(offsets[-1])).view(np.int32)
-                columns = [shard.doc_ids[rows], entry["start"] + offsets[:-1], list_array(ids, offsets - offsets[0])]
-                yield pa.record_batch(columns, ["doc_id", "start", "ids"])
+                starts, lists = entry["start"] + offsets[:-1], id_lists(ids, offsets - offsets[0], packed)
+                yield pa.record_batch({"doc_id": shard.doc_ids[rows], "start": starts, "ids": lists})
 
     shards = _manifest(spark, path).repartition(task_count(spark))
-    return shards.mapInArrow(read, "doc_id long, start long, ids array<int>")
+    return shards.mapInArrow(read, f"doc_id long, start long, ids {'binary' if packed else 'array<int>'}")
 
 
 def read_tokens_at(positions: DataFrame, path: str, *, position_col: str = "position") -> DataFrame:
@@ -129,12 +130,12 @@ def _locate(uri: str) -> tuple[fs.FileSystem, str]:
 
 
 def _encode(
-    batches: Iterator[pa.RecordBatch], definition: Broadcast, end_id: int, shard_tokens: int
+    batches: Iterator[pa.RecordBatch], shared: Broadcast, end_id: int, shard_tokens: int
 ) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     """The document ids, token offsets and tokens of one shard after another."""
-    vocabulary, doc_ids, lengths, tokens = Vocabulary(*definition.value), [], [], []
+    vocabulary, doc_ids, lengths, tokens = vocabulary_of(shared), [], [], []
     for batch in batches:
-        for rows in text_slices(batch["text"], min(shard_tokens, SHARD_TOKENS)):
+        for rows in text_slices(batch["text"], min(shard_tokens, SLICE_BYTES)):
             ids, offsets = vocabulary.encode(batch["text"][rows])
             doc_ids.append(pa.concat_arrays([batch["doc_id"][rows]]))
             lengths.append(np.diff(offsets) + 1)

@@ -2,6 +2,8 @@
 
 import json
 import os
+import re
+from functools import partial
 from itertools import chain, count, repeat
 from pathlib import Path
 
@@ -14,10 +16,11 @@ from tokenizers import Tokenizer
 from siftgate.llm.arrays import binary_array, byte_view
 
 DEFAULT_FILE = "byte_bpe_50k.json"
+SLICE_BYTES = 1 << 21
 
-_REMEMBERED_CHUNKS = 700_000
-_CHUNKS_PER_CALL = 256
-_MAX_ADDED_TOKEN_BYTES = 32
+_REMEMBERED_CHUNKS = 1_000_000
+_CHUNKS_PER_TEXT = 16
+_PLAIN_ADDED_TOKEN = re.compile(r"[\w<>|/\[\]-]{1,32}", re.ASCII)
 
 
 def load_tokenizer(path: str | None = None) -> Tokenizer:
@@ -35,9 +38,15 @@ def load_tokenizer(path: str | None = None) -> Tokenizer:
 
 
 def broadcast_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
-    """Send the arguments of a `Vocabulary` to the executors."""
-    tokenizer = load_tokenizer(path)
-    return spark.sparkContext.broadcast((tokenizer, spellings_of(tokenizer)))
+    """Send a tokenizer to the executors, for `vocabulary_of`."""
+    return spark.sparkContext.broadcast({"tokenizer": load_tokenizer(path)})
+
+
+def vocabulary_of(shared: Broadcast) -> "Vocabulary":
+    """This worker's vocabulary. It is kept with the broadcast, so later tasks find the words that it remembers."""
+    if "vocabulary" not in shared.value:
+        shared.value["vocabulary"] = Vocabulary(shared.value["tokenizer"])
+    return shared.value["vocabulary"]
 
 
 def spellings_of(tokenizer: Tokenizer) -> pa.Array:
@@ -57,9 +66,7 @@ def _is_plain_byte_level(definition: dict) -> bool:
         (definition["model"]["type"], splitter.get("type"), splitter.get("use_regex")) == ("BPE", "ByteLevel", True)
         and not (definition["normalizer"] or splitter["add_prefix_space"] or definition["model"].get("dropout"))
         and all(
-            token["content"].isascii()
-            and token["content"].split() == [token["content"]]
-            and len(token["content"]) <= _MAX_ADDED_TOKEN_BYTES
+            _PLAIN_ADDED_TOKEN.fullmatch(token["content"])
             and not (token["lstrip"] or token["rstrip"] or token["single_word"])
             for token in definition["added_tokens"]
         )
@@ -73,12 +80,13 @@ def _bytes_by_letter() -> dict[int, int]:
 
 
 def _chunk_offsets(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Cut texts wherever white space follows something else. No token spans such a place."""
+    """Cut texts where white space follows anything else, or a stop or comma follows a letter. No token spans these."""
     cut = np.zeros(len(data) + 1, dtype=bool)
     cut[1:-1] = ((data[1:] == 0x20) | (data[1:] == 0x0A)) & (data[:-1] > 0x20)
     # White space beyond ASCII has the lead byte C2 or E1 to E3, so no cut is made after such a character.
     cut[2:-1] &= data[:-2] != 0xC2
     cut[3:-1] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
+    cut[1:-1] |= ((data[1:] == ord(".")) | (data[1:] == ord(","))) & ((data[:-1] | 0x20) - np.uint8(ord("a")) < 26)
     cut[offsets] = True
     return np.flatnonzero(cut)
 
@@ -86,10 +94,10 @@ def _chunk_offsets(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 class Vocabulary:
     """Encodes and decodes exactly as the tokenizers library does, but asks it only once for each distinct word."""
 
-    def __init__(self, tokenizer: Tokenizer, spellings: pa.Array) -> None:
+    def __init__(self, tokenizer: Tokenizer) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._tokenizer, self.spellings = tokenizer, spellings
-        data, offsets = byte_view(spellings)
+        self._tokenizer, self.spellings = tokenizer, spellings_of(tokenizer)
+        data, offsets = byte_view(self.spellings)
         self._byte_lengths = np.diff(offsets)
         self.starts_character = data[offsets[:-1]] & 0xC0 != 0x80
         self._forget()
@@ -118,20 +126,18 @@ class Vocabulary:
         slots = np.fromiter(map(self._slots.get, chunks, repeat(-1)), np.int64, len(chunks))
         new = np.flatnonzero(slots < 0)
         slots[new] = len(self._slots) + np.arange(len(new))
-        self._learn(chunks[new].tolist())
+        self._slots.update(zip(chunks[new], slots[new].tolist()))
+        self._learn(distinct.take(new))
         return slots
 
-    def _learn(self, chunks: list[bytes]) -> None:
-        words = [chunk.decode() for chunk in chunks]
-        encodings = (
-            self._tokenizer.encode_batch_fast(
-                [words[start : start + _CHUNKS_PER_CALL]], is_pretokenized=True, add_special_tokens=False
-            )[0].ids
-            for start in range(0, len(words), _CHUNKS_PER_CALL)
-        )
-        ids = np.fromiter(chain.from_iterable(encodings), np.int32)
-        chunk_ends = np.cumsum(np.fromiter(map(len, chunks), np.int64, len(chunks)))
-        ends = np.searchsorted(np.cumsum(self._byte_lengths[ids]), chunk_ends, "right")
-        self._slots.update(zip(chunks, count(len(self._slots))))
+    def _learn(self, chunks: pa.Array) -> None:
+        """Encode new chunks. The library is fastest on a few words at a time, so they are joined where that is safe."""
+        data, offsets = byte_view(chunks)
+        stays_apart = ~np.isin(offsets, _chunk_offsets(data, offsets[:0]))
+        stays_apart[::_CHUNKS_PER_TEXT] = True
+        texts = binary_array(data, offsets[stays_apart]).view(pa.large_string()).to_numpy(zero_copy_only=False)
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(encode([text])[0].ids for text in texts), np.int32)
+        ends = np.searchsorted(np.cumsum(self._byte_lengths[ids]), offsets[1:], "right")
         self._known_offsets = np.concatenate([self._known_offsets, len(self._known_ids) + ends])
         self._known_ids = np.concatenate([self._known_ids, ids])

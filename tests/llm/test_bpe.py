@@ -1,4 +1,5 @@
 import os
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -7,17 +8,19 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from siftgate.llm.bpe import bpe_decode, bpe_encode, concatenate, halve
-from siftgate.llm.vocabulary import Vocabulary, load_tokenizer, spellings_of
+from siftgate.llm.corpus import read_table
+from siftgate.llm.queries import bpe_round_trip
+from siftgate.llm.vocabulary import Vocabulary, load_tokenizer
 from tests.llm.texts import documents, prose, unordered, with_odd_rows
 
-PIECES = [*"a1 \n'sé漢🙂.  \t", "'ll", "<|endoftext|>", "the", "  "]
+PIECES = [*"a1 \n'sé漢🙂.,Z\xa0\u2003\t", "'ll", "<|endoftext|>", "the", "  "]
 RUNS = st.lists(st.tuples(st.sampled_from(PIECES), st.sampled_from([1, 1, 1, 2, 3, 150, 700])), max_size=40)
 TEXTS = RUNS.map(lambda runs: "".join(piece * times for piece, times in runs))
 
 
 @pytest.fixture(scope="module")
 def vocabulary(tokenizer):
-    return Vocabulary(tokenizer, spellings_of(tokenizer))
+    return Vocabulary(tokenizer)
 
 
 @settings(deadline=None, max_examples=150)
@@ -41,8 +44,8 @@ def test_halving_gives_a_full_tree_of_short_leaves():
 
 
 def test_every_row_round_trips_like_the_library(spark, tokenizer):
-    unsplit = prose(1, 9_000).replace(" ", "")
-    rows = with_odd_rows([prose(0, 20_000), unsplit, "a" * 30_001, " " * 5_000 + "x", "<|endoftext|>" * 400, "漢🙂" * 900])
+    unsplit = [prose(1, 9_000).replace(" ", ""), "a" * 30_001, " " * 5_000 + "x", "<|endoftext|>" * 400, "漢🙂" * 900]
+    rows = with_odd_rows([prose(0, 20_000), *unsplit])
     result = bpe_decode(bpe_encode(documents(spark, rows), leaf_chars=700))
     expected = [(doc_id, tokenizer.encode(text or "").ids, text or "") for doc_id, text in rows]
     assert unordered(result.collect()) == unordered(expected)
@@ -62,3 +65,12 @@ def test_no_rows_give_no_rows(spark):
 def test_a_tokenizer_that_normalises_is_refused():
     with pytest.raises(ValueError, match="byte-level"):
         load_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def test_the_digests_of_the_sample_are_those_of_the_library(spark, tokenizer, sample_dir):
+    def digests(doc):
+        ids = np.array(tokenizer.encode(doc.text).ids, "<u4")
+        return doc.doc_id, len(ids), sha256(ids).hexdigest(), sha256(doc.text.encode()).hexdigest()
+
+    expected = map(digests, read_table(spark, sample_dir, "documents").collect())
+    assert unordered(bpe_round_trip(spark, sample_dir).collect()) == unordered(expected)

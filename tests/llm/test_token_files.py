@@ -1,4 +1,5 @@
 from itertools import accumulate
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -6,8 +7,10 @@ import pytest
 
 from siftgate.errors import StateError
 from siftgate.llm.addressable_codes import CHUNK_BITS, Shard
+from siftgate.llm.corpus import read_table
+from siftgate.llm.queries import token_file_round_trip
 from siftgate.llm.token_files import read_token_files, read_tokens_at, write_token_files
-from tests.llm.texts import documents, prose, with_odd_rows
+from tests.llm.texts import documents, prose, unordered, with_odd_rows
 
 
 def stored(ids, chunk_bits=CHUNK_BITS):
@@ -55,3 +58,10 @@ def test_files_hold_every_row_in_order(spark, tokenizer, tmp_path):
 def test_no_rows_give_no_shards(spark, tmp_path):
     assert write_token_files(documents(spark, []), str(tmp_path), end_id=2).count() == 0
     assert read_token_files(spark, str(tmp_path)).collect() == []
+
+
+def test_the_checksums_of_the_sample_are_those_of_the_library(spark, tokenizer, sample_dir):
+    docs = read_table(spark, sample_dir, "documents").orderBy("doc_id").collect()
+    ids = [np.array([*tokenizer.encode(doc.text).ids, 2], "<u4") for doc in docs]
+    expected = zip((doc.doc_id for doc in docs), accumulate(map(len, ids), initial=0), map(len, ids), map(crc32, ids))
+    assert unordered(token_file_round_trip(spark, sample_dir).collect()) == unordered(expected)
