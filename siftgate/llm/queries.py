@@ -13,7 +13,7 @@ from siftgate.llm.quality_rules import apply_cutoffs, calibrate_cutoffs, text_si
 from siftgate.llm.simhash import simhash_components
 from siftgate.llm.suffix_dedup import remove_repeated_strings
 from siftgate.llm.token_files import read_token_files, write_token_files
-from siftgate.llm.toxicity import score_toxicity, train_toxicity
+from siftgate.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from siftgate.operators.frames import spread
 from siftgate.sources.files import scratch_folder
 
@@ -39,13 +39,21 @@ def html_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_main_text(pages).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model of the folder's labelled documents, which sees no label of the held-out fifth."""
+    labels = read_table(spark, data_dir, "labels").where(~in_fold("doc_id", TOXICITY_TEST_FOLD))
+    return train_toxicity(read_table(spark, data_dir, "documents"), labels)
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's toxicity, by a model that has seen no label of the held-out fifth."""
-    docs, held_out = read_table(spark, data_dir, "documents"), in_fold("doc_id", TOXICITY_TEST_FOLD)
-    model = train_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
-    scored = score_toxicity(spread(docs.select("doc_id", "text"), "doc_id"), model, output_col="score")
-    predicted = (F.col("score") >= TOXICITY_CUTOFF).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    """Every document's toxicity, and whether it was held out from training."""
+    docs = spread(read_table(spark, data_dir, "documents").select("doc_id", "text"), "doc_id")
+    return score_toxicity(docs, toxicity_model(spark, data_dir), output_col="score").select(
+        "doc_id",
+        in_fold("doc_id", TOXICITY_TEST_FOLD).alias("held_out"),
+        "score",
+        (F.col("score") >= TOXICITY_CUTOFF).cast("int").alias("predicted"),
+    )
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
