@@ -8,20 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftgate.llm.bpe import bpe_encode
-from siftgate.llm.corpus import WORD, in_fold, read_table, store, unused_name
+from siftgate.llm.corpus import WORD, read_table, store, unused_name
 from siftgate.llm.decontamination import find_contamination
 from siftgate.llm.line_dedup import dedup_lines
-from siftgate.llm.queries import TOXICITY_CUTOFF, TOXICITY_TEST_FOLD
+from siftgate.llm.queries import TOXICITY_CUTOFF, toxicity_model
 from siftgate.llm.simhash import drop_near_duplicates
-from siftgate.llm.toxicity import score_toxicity, train_toxicity
+from siftgate.llm.toxicity import score_toxicity
 from siftgate.operators.frames import spread
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn toxicity from the labels outside the held-out fold, and drop the documents that the model rejects."""
-    labels = read_table(spark, sf_dir, "labels").where(~in_fold("doc_id", TOXICITY_TEST_FOLD))
+    """Learn from the folder's labelled documents outside the held-out fold, and drop what the model rejects."""
     score = unused_name("toxicity")
-    scored = score_toxicity(spread(docs, "doc_id"), train_toxicity(docs, labels), output_col=score)
+    scored = score_toxicity(spread(docs, "doc_id"), toxicity_model(spark, sf_dir), output_col=score)
     return scored.where(F.col(score) < TOXICITY_CUTOFF).drop(score)
 
 
