@@ -22,7 +22,6 @@ from siftgate.llm.arrays import byte_view, ranges, run_starts, scramble
 WINDOWS_PER_STEP = 1 << 16
 
 _WINDOWS_PER_GROUP = 1 << 22
-_POSITION_BITS = 20
 
 
 @dataclass(frozen=True)
@@ -78,10 +77,13 @@ class Cutter:
         lowest = self._lowest_seeds(data)
         is_start = run_starts(lowest)
         is_start[offsets[(offsets >= 0) & (offsets < len(lowest))]] = True
-        starts = np.flatnonzero(is_start)
+        # Only periodic text has runs too long for one record.
+        runs = np.flatnonzero(is_start)
+        records = -(-np.diff(runs, append=len(lowest)) // self.seeds_per_window)
+        starts = np.repeat(runs, records) + self.seeds_per_window * ranges(np.zeros_like(runs), records)
         rows = np.searchsorted(offsets, starts, "right") - 1
         windows = np.minimum(np.append(starts[1:], len(lowest)), offsets[rows + 1] - self.window + 1) - starts
-        seeds = scramble(lowest[starts] >> _POSITION_BITS)
+        seeds = scramble(lowest[starts])
         wanted = (windows > 0) & (seeds % self.passes == self.turn)
         starts, rows, windows = starts[wanted], rows[wanted], windows[wanted]
 
@@ -94,14 +96,13 @@ class Cutter:
         return fragments
 
     def _lowest_seeds(self, data: np.ndarray) -> np.ndarray:
-        """For each window, the lowest hash of a seed in it, with that seed's position in the low bits."""
+        """For each window, the lowest hash of a seed in it."""
         words = np.ndarray(len(data) - 7, "<u8", data, strides=(1,)) * np.uint64(0x9E3779B97F4A7C15)
         words ^= words >> 32
         lowest = np.zeros(len(words) - 8 * (self.seed_words - 1), np.uint64)
         for shift in range(0, 8 * self.seed_words, 8):
             lowest += words[shift : shift + len(lowest)]
             lowest *= np.uint64(0xBF58476D1CE4E5B9)
-        lowest = lowest >> _POSITION_BITS << _POSITION_BITS | np.arange(len(lowest), dtype=np.uint64)
         covered = 1
         while step := min(covered, self.seeds_per_window - covered):
             lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step

@@ -2,8 +2,10 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from siftgate.llm.fragments import Cutter
 from siftgate.llm.suffix_dedup import remove_repeated_strings
 from siftgate.llm.suffix_index import SuffixFamily
 from tests.llm.texts import documents, prose, unordered, with_odd_rows
@@ -37,6 +39,14 @@ def test_levels_merge_like_a_binary_counter():
     assert family.add(np.array([650, 5, 450, 650, 750]), np.array([6, 7, 7, 7, 7])).tolist() == [0, 1, 1, 1, 0]
 
 
+@pytest.mark.parametrize("text", ["a" * 200_000, "again " * 30_000, prose(0, 30_000)], ids=["run", "periodic", "prose"])
+def test_few_fragments_hold_every_window_once(text):
+    batch = pa.record_batch({"doc_id": [1], "variant": [0], "text": [text.encode()]})
+    (fragments,) = Cutter(50).fragments([batch])
+    assert np.array_equal(np.append(fragments["start"], len(text) - 49), np.cumsum([0, *fragments["windows"]]))
+    assert len(fragments) < len(text) / 13
+
+
 @pytest.mark.parametrize("min_length", [50, 13])
 def test_shared_stretches_are_cut_exactly(spark, min_length):
     chooser, source = random.Random(3), prose(0, 600) + "é漢\0" * 40 + "a" * 300
