@@ -2,7 +2,7 @@ import os
 from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from siftgate import Warehouse, build_session
 from tests.awkward import write_awkward_warehouse
@@ -58,3 +58,12 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 def warehouse_of(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[..., Warehouse]:
     """Makes a warehouse from rows by table name."""
     return lambda **tables: Warehouse.from_parquet(spark, write_warehouse(tmp_path_factory.mktemp("tables"), **tables))
+
+
+@pytest.fixture
+def written(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> list[DataFrame]:
+    """Every frame that gets written during the test, which is where a job's real work is."""
+    frame_type, frames_written = type(spark.range(0)), []
+    writer_of = frame_type.write.fget
+    monkeypatch.setattr(frame_type, "write", property(lambda rows: frames_written.append(rows) or writer_of(rows)))
+    return frames_written

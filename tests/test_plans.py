@@ -29,15 +29,6 @@ SMALL_SKEW = {
 }
 
 
-@pytest.fixture
-def written(spark, monkeypatch):
-    """Every frame that gets written during the test, which is where a job's real work is."""
-    frame_type, frames_written = type(spark.range(0)), []
-    writer_of = frame_type.write.fget
-    monkeypatch.setattr(frame_type, "write", property(lambda rows: frames_written.append(rows) or writer_of(rows)))
-    return frames_written
-
-
 def shuffled_widths(rows):
     """The number of columns that each shuffle of the plan moves."""
     plan = rows.sparkSession.sql("EXPLAIN FORMATTED SELECT * FROM {rows}", rows=rows).first()[0]

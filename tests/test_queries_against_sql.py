@@ -1,5 +1,6 @@
 """Every query that SQL can state gives the rows of its DuckDB statement."""
 
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -24,16 +25,26 @@ UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEva
 def outcomes(request, spark, sample_dir, awkward_dir):
     """Runs the selected cases a few at a time, since on tables this small a query mostly waits for planning."""
     folders = {"sample": sample_dir, "awkward": awkward_dir}
+    frame_type, written = type(spark.range(0)), defaultdict(list)
+    writer_of = frame_type.write.fget
+
+    def noting_writer(rows):
+        written[rows.sparkSession].append(rows)
+        return writer_of(rows)
 
     def outcome(name, tables):
-        rows = QUERIES[name](spark.newSession(), folders[tables])
-        plan = rows._jdf.queryExecution().executedPlan().toString()
+        """How the rows differ from the statement's, and the plans of the result and of all steps written before it."""
+        session = spark.newSession()
+        rows = QUERIES[name](session, folders[tables])
+        plan = "".join(step._jdf.queryExecution().sparkPlan().toString() for step in [*written.pop(session, []), rows])
         return differences(rows.toArrow(), run_sql(STATEMENTS[name], folders[tables])), plan
 
     selected = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
     pool = ThreadPoolExecutor(4)
-    yield {(case["name"], case["tables"]): pool.submit(outcome, **case) for case in selected}
-    pool.shutdown(cancel_futures=True)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame_type, "write", property(noting_writer))
+        yield {(case["name"], case["tables"]): pool.submit(outcome, **case) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
