@@ -6,7 +6,7 @@ import pytest
 
 from siftgate.llm.corpus import WORD
 from siftgate.llm.line_dedup import dedup_lines
-from tests.llm.texts import ODD_TEXTS, documents, prose, unordered, word
+from tests.llm.texts import ODD_TEXTS, documents, prose, runs_python, unordered, word
 
 
 def brute_force(texts, threshold):
@@ -50,5 +50,6 @@ def test_ties_chains_and_odd_ids(spark):
     assert cleaned(spark, [*rows, (4, "y\nx")]) == unordered([*expected, (4, "y", 1)])
 
 
-def test_no_rows_give_no_rows(spark):
+def test_no_rows_give_no_rows_and_no_step_runs_python(spark, written):
     assert cleaned(spark, []) == []
+    assert written and not runs_python(written)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from siftgate.llm.corpus import WORD, read_table
 from siftgate.llm.quality_rules import LADDER, apply_cutoffs, binomial_cdf, calibrate_cutoffs, text_signals
 from siftgate.llm.queries import quality_verdicts
-from tests.llm.texts import documents, prose, unordered, with_odd_rows
+from tests.llm.texts import documents, prose, runs_python, unordered, with_odd_rows
 
 LABELS = "doc_id long, quality int"
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
@@ -76,8 +76,9 @@ def test_without_enough_labels_only_the_base_rules_reject(spark, rows):
     assert all(row.kept is not row.base_failed for row in verdicts)
 
 
-def test_the_sample_keeps_good_texts_and_loses_junk(spark, large_sample_dir):
+def test_the_sample_keeps_good_texts_and_loses_junk(spark, large_sample_dir, written):
     verdicts = quality_verdicts(spark, large_sample_dir).where("NOT base_failed")
     labelled = verdicts.join(read_table(spark, large_sample_dir, "labels"), "doc_id")
     kept = dict(labelled.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] > 0.95 and kept[0] < 0.1
+    assert not runs_python([*written, verdicts])

@@ -1,6 +1,7 @@
 """Small corpora. All texts here are made up for the tests."""
 
 import random
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,3 +46,7 @@ def with_odd_rows(texts: Iterable[str | None]) -> list[tuple[int | None, str | N
 
 def unordered(rows: Iterable[Iterable]) -> list[tuple]:
     return sorted(map(tuple, rows), key=repr)
+
+
+def runs_python(steps: Iterable[DataFrame]) -> bool:
+    return any(re.search("Python|Pandas|Arrow", step._jdf.queryExecution().sparkPlan().toString()) for step in steps)
