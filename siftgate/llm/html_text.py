@@ -6,6 +6,7 @@ on the path from the body to that element is the threshold. The tree is then wal
 the threshold, and the subtree with the greatest sum in each of them is selected.
 
 Density cannot tell a long comment or notice from an article, so what a page itself marks as such has no density.
+For the same reason, a subtree apart from the heart must have a fair share of its text, or the headline.
 """
 
 import math
@@ -35,6 +36,7 @@ _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _DESCRIPTIONS = re.compile(r"\b(?:has|no|with|without|tag|category)[-_][\w-]+")
 _HIDDEN = re.compile(r"""^(?:"[^"]*"|'[^']*'|[^"'])*?\shidden\b|display:\s*none|aria-hidden=["']?true""", re.IGNORECASE)
 _CONTENT_TAGS = ("article", "main")
+_FAIR_SHARE = 0.3
 
 
 def extract_main_text(pages: DataFrame, *, html_col: str = "html", output_col: str = "text") -> DataFrame:
@@ -55,8 +57,9 @@ def extract_main_text(pages: DataFrame, *, html_col: str = "html", output_col: s
 def main_text(html: str) -> str:
     """The main text of one page."""
     page = parse(html)
-    furniture = _furniture(page)
-    selected = _select(page, _measure(page, furniture))
+    holds_title = _holders(page, [tag == "h1" for tag in page.tags])
+    furniture = _furniture(page, holds_title)
+    selected = _select(page, _measure(page, furniture), holds_title)
     runs = (run for run in page.runs if selected[run[0]] and not furniture[run[0]])
     blocks = ("".join(text for _, _, text in block).split() for _, block in groupby(runs, key=lambda run: run[1]))
     return "\n".join(" ".join(words) for words in blocks if words)
@@ -86,16 +89,17 @@ def composite_density(node: Measures, body: Measures) -> float:
     return node.chars / tags * math.log(purity, base)
 
 
-def _furniture(page: Page) -> list[bool]:
-    """Which elements the page marks as furniture, or lie in one that it does."""
-    size = len(page.tags)
-    holds_title, wraps_content = [tag == "h1" for tag in page.tags], [False] * size
-    for node in reversed(range(1, size)):
-        tag, parent = page.tags[node], page.parents[node]
-        wraps_content[node] |= tag == "main" or (tag == "article" and holds_title[node])
-        holds_title[parent] |= holds_title[node]
-        wraps_content[parent] |= wraps_content[node]
+def _holders(page: Page, marked: list[bool]) -> list[bool]:
+    """Extend a mark from elements to all their ancestors."""
+    for node in reversed(range(1, len(marked))):
+        marked[page.parents[node]] |= marked[node]
+    return marked
 
+
+def _furniture(page: Page, holds_title: list[bool]) -> list[bool]:
+    """Which elements the page marks as furniture, or lie in one that it does."""
+    size, titled = len(page.tags), zip(page.tags, holds_title)
+    wraps_content = _holders(page, [tag == "main" or (tag == "article" and has_title) for tag, has_title in titled])
     furniture, in_article = [False] * size, [False] * size
     for node in range(1, size):
         tag, attributes, parent = page.tags[node], page.attributes[node], page.parents[node]
@@ -137,7 +141,7 @@ def _measure(page: Page, furniture: list[bool]) -> list[Measures]:
     return nodes
 
 
-def _select(page: Page, nodes: list[Measures]) -> list[bool]:
+def _select(page: Page, nodes: list[Measures], holds_title: list[bool]) -> list[bool]:
     size, parents = len(nodes), page.parents
     # A paragraph or list is selected together with the section that it stands in.
     section, best = [0] * size, list(range(size))
@@ -147,18 +151,26 @@ def _select(page: Page, nodes: list[Measures]) -> list[bool]:
         if nodes[best[node]].density_sum >= nodes[best[parents[node]]].density_sum and nodes[best[node]].density_sum:
             best[parents[node]] = best[node]
 
-    path = [section[best[0]]]
+    declared = [node for node, tag in enumerate(page.tags) if tag in _CONTENT_TAGS and nodes[node].density]
+    titled = (best[node] for node in declared if holds_title[node] and page.tags[node] == "article")
+    path = [heart := section[max(titled, key=lambda node: nodes[node].density_sum, default=best[0])]]
     while path[-1]:
         path.append(parents[path[-1]])
-    threshold = min(nodes[node].density for node in path)
-    top = next((node for node in path if page.tags[node] in _CONTENT_TAGS), 0)
+    threshold, on_path = min(nodes[node].density for node in path), set(path)
+    top = max(on_path.intersection(declared), default=0)
 
     reached, selected = [False] * size, [False] * size
-    reached[top] = selected[top or path[0]] = True
+    reached[top] = selected[top if page.tags[top] == "article" else heart] = True
     for node in range(top + 1, size):
         reached[node] = reached[parents[node]] and nodes[node].density >= threshold and nodes[node].density > 0
-        if reached[node]:
-            selected[section[best[node]] or node] = True
+        if reached[node] and node not in on_path:
+            chosen = node if section[best[node]] in on_path else section[best[node]]
+            is_beside_heart = parents[chosen] == parents[heart] != 0 and page.tags[chosen] not in SECTIONS
+            if is_beside_heart or nodes[chosen].chars >= _FAIR_SHARE * nodes[heart].chars:
+                selected[chosen] = True
+    if not holds_title[heart]:
+        headlines = (node for node in reversed(range(top, heart)) if page.tags[node] == "h1" and nodes[node].density)
+        selected[next(headlines, heart)] = True
     for node in range(1, size):
         is_link_list = 2 * nodes[node].link_chars > nodes[node].chars and nodes[node].density < threshold
         selected[node] |= selected[parents[node]] and not (is_link_list and page.tags[node] in SECTIONS | GROUPS)

@@ -18,6 +18,9 @@ SCRIPT = f"<script>a='</p>{OTHER}'</SCRIPT>"
 LAYOUTS = {
     "semantic": f"<header>Site</header><nav>{LINKS}</nav><article>{STORY}</article><footer>{OTHER}</footer>",
     "bare divs": f"<div><div>{LINKS}</div><div>{STORY}</div><div>{LINKS}</div></div><div><a href=/c>Mail</a> us</div>",
+    "unmarked notices": f"<div><p>{prose(4, 12)}<div><div>{STORY}</div><div>{prose(5, 20)}</div></div>{LINKS}</div>",
+    "unmarked comments": f"<article>{STORY}</article><section><p>{OTHER}<p>{OTHER}</section>",
+    "split story": f"{LINKS}<div><h1>Title</h1></div><div><p>{FIRST}<p>Ok.</div>{LINKS}<div><p>{SECOND}</div>",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td><a href=/>Home</a></table>",
     "no wrapper": f"{LINKS}{STORY}<form>Search <input></form>",
     "longer comments": f'<div id="story">{STORY}</div><div class="readerComments"><p>{OTHER}<p>{OTHER}</div>',
@@ -65,11 +68,18 @@ def test_odd_rows_keep_their_columns(spark):
     assert extract_main_text(pages.limit(0)).collect() == []
 
 
-def test_every_sample_page_gives_its_article(spark, large_sample_dir):
-    def article(html):
-        blocks = re.split(r"</?(?:p|h1|br)>", html.partition("<article>")[2].partition("</article>")[0])
-        return "\n".join(filter(None, (" ".join(unescape(block.replace("<b>", "")).split()) for block in blocks)))
+def article(html):
+    blocks = re.split(r"</?(?:p|h1|br)>", html.partition("<article>")[2].partition("</article>")[0])
+    return "\n".join(filter(None, (" ".join(unescape(block.replace("<b>", "")).split()) for block in blocks)))
+
+
+def test_density_alone_finds_the_article_when_nothing_is_marked(spark, sample_dir):
+    pages = [page.html for page in read_table(spark, sample_dir, "pages").collect()]
+    bare = (re.sub(r"<(/?)(article|nav|footer|div class=.ad.)>", r"<\1div>", html) for html in pages)
+    assert sum(main_text(unmarked) == article(html) for unmarked, html in zip(bare, pages)) > 0.9 * len(pages)
 
+
+def test_every_sample_page_gives_its_article(spark, large_sample_dir):
     pages = read_table(spark, large_sample_dir, "pages").collect()
     expected = [(page.page_id, page.url, article(page.html), len(article(page.html))) for page in pages]
     assert unordered(html_main_text(spark, large_sample_dir).collect()) == unordered(expected)
