@@ -1,6 +1,7 @@
 """Reading a corpus and storing the steps of a job over it."""
 
 from functools import reduce
+from operator import or_
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +15,12 @@ WHITE_SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 FOLDS = 5
 
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_RARE_SPACES = "\t\v\f\r"
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Both the JVM and the Python worker hold a batch or two of texts outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "15m",
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -28,18 +34,24 @@ def column(name: str) -> Column:
 
 
 def text_of(name: str) -> Column:
-    """A text column with nulls read as empty."""
-    return F.coalesce(column(name).cast("string"), F.lit(""))
+    """A text column with nulls read as empty, and bytes that are not UTF-8 as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(column(name).cast("string")), F.lit(""))
 
 
-def plainly_spaced(text: Column, others: str = "\t\n\v\f\r") -> Column:
-    """The text with spaces for the other ASCII white space, since splitting at a pattern is far slower."""
-    return reduce(lambda spaced, other: F.replace(spaced, F.lit(other), F.lit(" ")), others, text)
+def plainly_spaced(text: Column) -> Column:
+    """The text with spaces for the other white space within lines, since splitting at a pattern is far slower."""
+    replaced = reduce(lambda spaced, other: F.replace(spaced, F.lit(other), F.lit(" ")), _RARE_SPACES, text)
+    return F.when(reduce(or_, map(text.contains, _RARE_SPACES)), replaced).otherwise(text)
+
+
+def split_at_spaces(text: Column) -> Column:
+    """The words of a text, with an empty string wherever white space is doubled."""
+    return F.split(F.replace(plainly_spaced(text), F.lit("\n"), F.lit(" ")), " ")
 
 
 def words_of(text: Column) -> Column:
     """The matches of `WORD` in a text."""
-    return F.array_remove(F.split(plainly_spaced(text), " "), "")
+    return F.array_remove(split_at_spaces(text), "")
 
 
 def unused_name(purpose: str) -> str:
@@ -54,7 +66,7 @@ def in_fold(id_col: str, fold: int) -> Column:
 
 def store(rows: DataFrame, purpose: str) -> DataFrame:
     """Write a step's result to the shared folder and free its shuffle files, which nothing needs after that."""
-    with scoped_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+    with scoped_settings(rows.sparkSession, _STEP_SETTINGS):
         return materialize(rows, purpose)
 
 

@@ -18,14 +18,15 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from siftgate.llm.corpus import WORD, column, plainly_spaced, store, unused_name, words_of
-from siftgate.operators.frames import join_many_to_one, never_broadcast, spread, union_all
+from siftgate.llm.corpus import WORD, column, plainly_spaced, split_at_spaces, store, unused_name, words_of
+from siftgate.operators.frames import join_many_to_one, narrow_to_keys, never_broadcast, spread, union_all
 
 THRESHOLD = 0.8
 RARITY_BITS = 20
 
 _WAVE_GROWTH = 16
-_SHORT_LINE = 64
+_SIZE_CLASS_GROWTH = 1.5
+_SHORT_LINE = 96
 _PLACE = ("doc_id", "variant", "line_no")
 
 
@@ -47,12 +48,14 @@ def dedup_lines(
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
+    if not 0 <= rarity_bits <= 24:
+        raise ValueError("rarity_bits must be at most 24, since every task holds 2**rarity_bits word counts")
     jaccard = _Jaccard(*Fraction(threshold).limit_denominator(1_000_000).as_integer_ratio())
     doc_id, text = column(id_col).cast("long"), column(text_col).cast("string")
     texts = docs.select(doc_id.alias("doc_id"), F.hash(text).alias("variant"), text.alias("text"))
     texts = spread(texts, "doc_id").where("doc_id IS NOT NULL AND text IS NOT NULL")
 
-    sets = store(_distinct_sets(_lines(texts), rarity_bits, jaccard), "line-sets")
+    sets = store(_distinct_sets(texts, rarity_bits, jaccard), "line-sets")
     kept = sets.join(never_broadcast(_matched_sets(sets, texts, jaccard)), "set_id", "left_anti")
     kept = kept.groupBy("doc_id", "variant").agg(F.collect_list("line_no"))
 
@@ -80,47 +83,53 @@ class _Jaccard:
     def prefix_length(self, size: str) -> str:
         return f"CAST({size} - ({size} * {self.shared}L + {self.total - 1}) DIV {self.total} + 1 AS INT)"
 
-    def is_reached(self, overlap: str) -> str:
-        return f"({overlap}) * {self.shared + self.total}L >= (a.size + b.size) * {self.shared}L"
+    def is_reached(self, a: str, b: str) -> str:
+        overlap, sizes = f"size(array_intersect({a}, {b}))", f"(size({a}) + size({b}))"
+        return f"{overlap} * {self.shared + self.total}L >= {sizes} * {self.shared}L"
+
+    def largest_partner(self, size: str, rank: str) -> str:
+        """The positional filter: the largest set that can match if their first shared word is the one at `rank`.
+
+        At rank 0 this is the length filter.
+        """
+        return f"(({size} - {rank}) * {self.shared + self.total}L) DIV {self.shared} - {size}"
 
     def may_be_reached(self) -> str:
-        """Whether two postings of one word can be the first shared word of a matching pair."""
-        lengths = f"least(a.size, b.size) * {self.total}L >= greatest(a.size, b.size) * {self.shared}L"
-        positions = self.is_reached("least(a.size - a.rank, b.size - b.rank)")
+        """Whether two postings can be the first shared word of a matching pair."""
         # Each word that only one side has flips one bit, so the bitmaps differ in no more bits than the sets do.
         # Long lines have a second bitmap of half their words, which splits the first into two sharper ones.
         half = "coalesce(a.half_bits ^ b.half_bits, 0L)"
         differing = f"bit_count(a.bits ^ b.bits ^ {half}) + bit_count({half})"
         bitmaps = f"({differing}) * {self.shared + self.total}L <= (a.size + b.size) * {self.total - self.shared}L"
-        return f"a.token = b.token AND {lengths} AND {positions} AND {bitmaps}"
+        return f"a.token = b.token AND a.size <= b.largest AND b.size <= a.largest AND {bitmaps}"
 
 
 def _lines(texts: DataFrame) -> DataFrame:
-    lines = F.split(plainly_spaced(F.col("text"), "\t\v\f\r"), "\n")
+    lines = F.split(plainly_spaced(F.col("text")), "\n")
     return texts.select("doc_id", "variant", F.posexplode_outer(lines).alias("line_no", "line"))
 
 
-def _rarity_table(lines: DataFrame, most_bits: int) -> tuple[DataFrame, int]:
+def _rarity_table(texts: DataFrame, most_bits: int) -> tuple[DataFrame, int]:
     """One row with an array of bounded size, which grades the word counts by hash bucket, and its index mask.
 
     A grade fills the top four bits of an integer. Any order of the words gives the same matches, and words that
     share a bucket only seem commoner than they are.
     """
-    words = lines.select(F.explode_outer(F.split("line", " ")).alias("word"))
+    words = texts.select(F.explode_outer(split_at_spaces(F.col("text"))).alias("word"))
     counts = store(words.groupBy(F.expr(f"hash(word) & {2**most_bits - 1} AS id")).count(), "word-counts")
     mask = 2 ** min(most_bits, counts.count().bit_length()) - 1
-    counts = counts.union(lines.sparkSession.range(mask + 1).select("id", F.lit(1)))
+    counts = counts.union(texts.sparkSession.range(mask + 1).select("id", F.lit(1)))
     graded = counts.groupBy(F.expr(f"id & {mask} AS id")).agg(F.expr("least(floor(log2(sum(count))), 15) AS grade"))
     in_order = "sort_array(collect_list(id * 16 + grade))"
     table = graded.selectExpr(f"transform({in_order}, entry -> shiftleft(CAST(entry % 16 - 8 AS INT), 28)) AS grades")
     return store(table, "word-rarity"), mask
 
 
-def _distinct_sets(lines: DataFrame, rarity_bits: int, jaccard: _Jaccard) -> DataFrame:
+def _distinct_sets(texts: DataFrame, rarity_bits: int, jaccard: _Jaccard) -> DataFrame:
     """For each distinct line with a word: its first place, size, prefix and bitmaps, under a new `set_id`."""
-    table, mask = _rarity_table(lines, rarity_bits)
+    table, mask = _rarity_table(texts, rarity_bits)
     # Generators, unlike projections, are not merged, so only the lambdas between them lose code generation.
-    split = lines.where("trim(line) <> ''").selectExpr(
+    split = _lines(texts).where("trim(line) <> ''").selectExpr(
         *_PLACE,
         "xxhash64(line) AS digest",
         "xxhash64(1, line) AS second_digest",
@@ -143,15 +152,27 @@ def _distinct_sets(lines: DataFrame, rarity_bits: int, jaccard: _Jaccard) -> Dat
     return firsts.withColumn("set_id", F.monotonically_increasing_id())
 
 
+def _postings(sets: DataFrame, jaccard: _Jaccard) -> DataFrame:
+    """A row for each prefix word and class of sizes, which together are its `token`.
+
+    Two sets meet in the class of the larger, so most that fail the length filter never meet at all.
+    """
+    words = sets.select("*", F.posexplode("prefix").alias("rank", "word"))
+    words = words.withColumn("largest", F.expr(jaccard.largest_partner("size", "rank")))
+    own, highest = (f"int(ln({size}) / ln({_SIZE_CLASS_GROWTH}))" for size in ("size", "greatest(size, largest)"))
+    classes = words.withColumn("class", F.expr(f"explode_outer(sequence({own}, {highest}))"))
+    return classes.selectExpr("set_id", "size", "largest", "bits", "half_bits", "hash(word, class) AS token")
+
+
 def _matched_sets(sets: DataFrame, texts: DataFrame, jaccard: _Jaccard) -> DataFrame:
     """The `set_id` of every set that is similar to an earlier one."""
-    postings = sets.select("set_id", "size", "bits", "half_bits", F.posexplode("prefix").alias("rank", "token"))
+    postings = _postings(sets, jaccard)
     has_partner = F.expr(f"{jaccard.may_be_reached()} AND a.set_id <> b.set_id")
     live = postings.alias("a").join(never_broadcast(postings).alias("b"), has_partner, "left_semi")
     live = store(live, "line-postings")
     places = sets.join(never_broadcast(live), "set_id", "left_semi").select("set_id", *_PLACE)
-    words = store(_word_sets(places, texts), "line-words")
-    live = store(_with_waves(live.join(never_broadcast(words.drop("words", "size")), "set_id")), "line-waves")
+    lines = store(_fetch_lines(places, texts), "candidate-lines")
+    live = store(_with_waves(live.join(never_broadcast(lines.drop("line")), "set_id")), "line-waves")
 
     matched = [sets.select("set_id").limit(0)]
     for wave in sorted(row.wave for row in live.select("wave").distinct().collect()):
@@ -161,23 +182,23 @@ def _matched_sets(sets: DataFrame, texts: DataFrame, jaccard: _Jaccard) -> DataF
             partners.alias("b"), F.expr(f"{jaccard.may_be_reached()} AND b.place < a.place")
         )
         pairs = pairs.selectExpr("a.set_id AS later", "b.set_id AS earlier").distinct()
-        matched.append(store(_verified(pairs, words, jaccard), "line-matches"))
+        matched.append(store(_verified(pairs, lines, jaccard), "line-matches"))
     return union_all(matched)
 
 
-def _word_sets(places: DataFrame, texts: DataFrame) -> DataFrame:
-    """Fetch the words of the sets that have a candidate partner."""
+def _fetch_lines(places: DataFrame, texts: DataFrame) -> DataFrame:
+    """The `line` at the `place` of each set."""
     wanted = places.groupBy("doc_id", "variant").agg(F.collect_list(F.struct("set_id", "line_no")).alias("sets"))
-    found = texts.join(never_broadcast(store(wanted, "line-places")), ["doc_id", "variant"])
+    wanted = store(wanted, "line-places")
+    found = narrow_to_keys(texts, wanted.select("doc_id").distinct()).join(never_broadcast(wanted), list(_PLACE[:2]))
     copy = F.row_number().over(Window.partitionBy("doc_id", "variant").orderBy("doc_id"))
-    found = found.withColumn("copy", copy).where("copy = 1")
-    found = found.selectExpr("doc_id", "variant", "sets", "stack(1, split(text, '\\n')) AS lines")
-    found = found.selectExpr(
-        "doc_id", "variant", "inline(transform(sets, s -> struct(s.set_id, s.line_no, lines[s.line_no] AS line)))"
-    )
-    words = F.array_distinct(words_of(F.col("line")))
-    return found.select(
-        "set_id", F.struct(*_PLACE).alias("place"), words.alias("words"), F.array_size(words).alias("size")
+    fetched = "inline(transform(sets, s -> struct(s.set_id, s.line_no, lines[s.line_no] AS line)))"
+    return (
+        found.withColumn("copy", copy)
+        .where("copy = 1")
+        .selectExpr("doc_id", "variant", "sets", "stack(1, split(text, '\\n')) AS lines")
+        .selectExpr("doc_id", "variant", fetched)
+        .select("set_id", F.struct(*_PLACE).alias("place"), "line")
     )
 
 
@@ -192,9 +213,10 @@ def _with_waves(postings: DataFrame) -> DataFrame:
     )
 
 
-def _verified(pairs: DataFrame, words: DataFrame, jaccard: _Jaccard) -> DataFrame:
-    words = never_broadcast(words.drop("place"))
-    pairs = pairs.join(words.alias("b"), F.expr("earlier = b.set_id"))
-    pairs = pairs.join(words.alias("a"), F.expr("later = a.set_id"))
-    similar = pairs.where(jaccard.is_reached("size(array_intersect(a.words, b.words))"))
-    return similar.select(F.col("later").alias("set_id")).distinct()
+def _verified(pairs: DataFrame, lines: DataFrame, jaccard: _Jaccard) -> DataFrame:
+    """The later sets of the pairs that are similar by their actual words."""
+    for side in ("earlier", "later"):
+        pairs = pairs.join(never_broadcast(lines).selectExpr(f"set_id AS {side}", f"line AS {side}_line"), side)
+    a, b = (F.array_distinct(words_of(F.col(f"{side}_line"))) for side in ("earlier", "later"))
+    words = pairs.select(F.col("later").alias("set_id"), F.stack(F.lit(1), a, b).alias("a", "b"))
+    return words.where(jaccard.is_reached("a", "b")).select("set_id").distinct()
