@@ -49,7 +49,8 @@ def test_catching_up_expiring_and_loading_a_database(spark, tmp_path, state, cap
 
     assert tuples(Database(spark, url).read("bad_payment"), "paymentid", "errordescriptions") == [(1, "M1")]
     printed = capsys.readouterr().out
-    assert "2025-12-01 2025-12-31" in printed and "run-000001/bad_payment-0" in printed and "run-000002" not in printed
+    assert "2025-12-01 2025-12-31" in printed
+    assert "run-000001/bad_payment-new" in printed and "run-000002" not in printed
 
 
 def test_a_stream_drains_its_landing_folder(spark, awkward_dir, tmp_path, state, capsys):
