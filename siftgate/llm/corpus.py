@@ -11,16 +11,14 @@ from siftgate.functions.sqltext import quoted
 from siftgate.session import scoped_settings
 from siftgate.sources.files import materialize
 
-WHITE_SPACE = r"[\x20\x09-\x0D]"
+WHITE_SPACE = " \t\n\v\f\r"
 WORD = r"[^\x20\x09-\x0D]+"
 FOLDS = 5
 
 _RARE_SPACES = "\t\v\f\r"
-_STEP_SETTINGS = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # Both the JVM and the Python worker hold a batch or two of texts outside the heap.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "15m",
-}
+# Both the JVM and the Python worker hold a batch or two of texts outside the heap.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "15m"}
+_STEP_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true", **_SMALL_BATCHES}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -70,6 +68,12 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
         return materialize(rows, purpose)
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Let the session send texts to Python in small batches from now on, unless it has chosen a size itself."""
+    for name, value in _SMALL_BATCHES.items():
+        spark.conf.set(name, spark.conf.get(name, None) or value)
+
+
 def task_count(spark: SparkSession) -> int:
     """The session's shuffle partitions, for shuffles that lead to more work than their size in bytes suggests."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

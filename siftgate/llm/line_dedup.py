@@ -14,15 +14,23 @@ PPJoin (Xiao et al., 2008):
 
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from siftgate.llm.corpus import WORD, column, plainly_spaced, split_at_spaces, store, unused_name, words_of
-from siftgate.operators.frames import join_many_to_one, narrow_to_keys, never_broadcast, spread, union_all
+from siftgate.llm.corpus import WHITE_SPACE, column, plainly_spaced, split_at_spaces, store, unused_name, words_of
+from siftgate.operators.frames import (
+    broadcast_if_few,
+    join_many_to_one,
+    narrow_to_keys,
+    never_broadcast,
+    spread,
+    union_all,
+)
 
 THRESHOLD = 0.8
-RARITY_BITS = 20
+RARITY_BITS = 22
 
 _WAVE_GROWTH = 16
 _SIZE_CLASS_GROWTH = 1.5
@@ -55,22 +63,22 @@ def dedup_lines(
     texts = docs.select(doc_id.alias("doc_id"), F.hash(text).alias("variant"), text.alias("text"))
     texts = spread(texts, "doc_id").where("doc_id IS NOT NULL AND text IS NOT NULL")
 
-    sets = store(_distinct_sets(texts, rarity_bits, jaccard), "line-sets")
-    kept = sets.join(never_broadcast(_matched_sets(sets, texts, jaccard)), "set_id", "left_anti")
-    kept = kept.groupBy("doc_id", "variant").agg(F.collect_list("line_no"))
+    sets = store(_distinct_sets(texts, *_rarity_table(texts, docs.count(), rarity_bits), jaccard), "line-sets")
+    kept = sets.join(broadcast_if_few(_matched_sets(sets, texts, jaccard)), "set_id", "left_anti")
+    kept = kept.repartition("doc_id", "variant").groupBy("doc_id", "variant").agg(F.collect_list("line_no"))
 
     working = [unused_name(purpose) for purpose in ("id", "variant", "kept", "lines", "text", "count")]
-    kept_id, kept_variant, numbers, lines, new_text, count = working
+    kept_id, kept_variant, numbers, lines, new_text, n_removed = working
     same_document = (doc_id == F.greatest(kept_id, kept_id)) & (F.hash(text) == F.col(kept_variant))
     rows = docs.join(never_broadcast(kept.toDF(kept_id, kept_variant, numbers)), same_document, "left")
     rows = rows.withColumn(lines, F.split(text, "\n"))
-    spared = F.transform(lines, lambda line, number: F.when(doc_id.isNull() | ~line.rlike(WORD), number))
+    spared = F.transform(lines, lambda line, number: F.when(doc_id.isNull() | _is_blank(line), number))
     rows = rows.withColumn(numbers, F.sort_array(F.concat(F.coalesce(numbers, F.array()), F.array_compact(spared))))
     rest = F.array_join(F.transform(numbers, lambda number: F.get(lines, number)), "\n")
     removed = F.coalesce(F.array_size(lines) - F.array_size(numbers), F.lit(0)).cast("long")
     # Behind a generator, these expressions are not copied into the caller's filters.
-    rows = rows.select("*", F.stack(F.lit(1), rest, removed).alias(new_text, count))
-    return rows.withColumns({text_col: F.col(new_text), removed_col: F.col(count)}).drop(*working)
+    rows = rows.select("*", F.stack(F.lit(1), rest, removed).alias(new_text, n_removed))
+    return rows.withColumns({text_col: F.col(new_text), removed_col: F.col(n_removed)}).drop(*working)
 
 
 @dataclass(frozen=True)
@@ -104,30 +112,32 @@ class _Jaccard:
         return f"a.token = b.token AND a.size <= b.largest AND b.size <= a.largest AND {bitmaps}"
 
 
+def _is_blank(line: Column) -> Column:
+    return F.ltrim(line, F.lit(WHITE_SPACE)) == ""
+
+
 def _lines(texts: DataFrame) -> DataFrame:
     lines = F.split(plainly_spaced(F.col("text")), "\n")
     return texts.select("doc_id", "variant", F.posexplode_outer(lines).alias("line_no", "line"))
 
 
-def _rarity_table(texts: DataFrame, most_bits: int) -> tuple[DataFrame, int]:
+def _rarity_table(texts: DataFrame, documents: int, most_bits: int) -> tuple[DataFrame, int]:
     """One row with an array of bounded size, which grades the word counts by hash bucket, and its index mask.
 
     A grade fills the top four bits of an integer. Any order of the words gives the same matches, and words that
-    share a bucket only seem commoner than they are.
+    share a bucket only seem commoner than they are. A larger corpus gets more buckets, up to the bound.
     """
+    mask = 2 ** min(most_bits, max(documents.bit_length(), 16)) - 1
     words = texts.select(F.explode_outer(split_at_spaces(F.col("text"))).alias("word"))
-    counts = store(words.groupBy(F.expr(f"hash(word) & {2**most_bits - 1} AS id")).count(), "word-counts")
-    mask = 2 ** min(most_bits, counts.count().bit_length()) - 1
-    counts = counts.union(texts.sparkSession.range(mask + 1).select("id", F.lit(1)))
-    graded = counts.groupBy(F.expr(f"id & {mask} AS id")).agg(F.expr("least(floor(log2(sum(count))), 15) AS grade"))
+    buckets = words.selectExpr(f"hash(word) & {mask} AS id").union(texts.sparkSession.range(mask + 1))
+    graded = buckets.groupBy("id").agg(F.expr("least(floor(log2(count(*))), 15) AS grade"))
     in_order = "sort_array(collect_list(id * 16 + grade))"
     table = graded.selectExpr(f"transform({in_order}, entry -> shiftleft(CAST(entry % 16 - 8 AS INT), 28)) AS grades")
     return store(table, "word-rarity"), mask
 
 
-def _distinct_sets(texts: DataFrame, rarity_bits: int, jaccard: _Jaccard) -> DataFrame:
+def _distinct_sets(texts: DataFrame, table: DataFrame, mask: int, jaccard: _Jaccard) -> DataFrame:
     """For each distinct line with a word: its first place, size, prefix and bitmaps, under a new `set_id`."""
-    table, mask = _rarity_table(texts, rarity_bits)
     # Generators, unlike projections, are not merged, so only the lambdas between them lose code generation.
     split = _lines(texts).where("trim(line) <> ''").selectExpr(
         *_PLACE,
@@ -170,20 +180,25 @@ def _matched_sets(sets: DataFrame, texts: DataFrame, jaccard: _Jaccard) -> DataF
     has_partner = F.expr(f"{jaccard.may_be_reached()} AND a.set_id <> b.set_id")
     live = postings.alias("a").join(never_broadcast(postings).alias("b"), has_partner, "left_semi")
     live = store(live, "line-postings")
-    places = sets.join(never_broadcast(live), "set_id", "left_semi").select("set_id", *_PLACE)
-    lines = store(_fetch_lines(places, texts), "candidate-lines")
-    live = store(_with_waves(live.join(never_broadcast(lines.drop("line")), "set_id")), "line-waves")
-
-    matched = [sets.select("set_id").limit(0)]
-    for wave in sorted(row.wave for row in live.select("wave").distinct().collect()):
-        unsettled = live.join(never_broadcast(union_all(matched)), "set_id", "left_anti")
-        partners = never_broadcast(live.where(F.col("wave") == wave))
-        pairs = unsettled.where(F.col("last_wave") >= wave).alias("a").join(
-            partners.alias("b"), F.expr(f"{jaccard.may_be_reached()} AND b.place < a.place")
-        )
-        pairs = pairs.selectExpr("a.set_id AS later", "b.set_id AS earlier").distinct()
-        matched.append(store(_verified(pairs, lines, jaccard), "line-matches"))
-    return union_all(matched)
+    candidates = broadcast_if_few(store(live.select("set_id").distinct(), "candidate-sets"))
+    lines = store(_fetch_lines(sets.join(candidates, "set_id"), texts), "candidate-lines")
+    # From here on a set goes by a number that rises with its place, which is quicker to compare and to aggregate.
+    numbers = lines.select("set_id", "place").orderBy("place").select("set_id", F.monotonically_increasing_id())
+    numbers = broadcast_if_few(store(numbers.toDF("set_id", "number"), "line-numbers"))
+    lines = lines.join(numbers, "set_id").select("number", "set_id", "line")
+    live = store(_with_waves(live.join(numbers, "set_id")), "line-waves")
+
+    unsettled = live.where("number > earliest")
+    matched = [_verified(unsettled.selectExpr("number AS later", "earliest AS earlier"), lines, jaccard)]
+    for wave in count(1):
+        # In a list of two, the earliest was the only partner.
+        unsettled = unsettled.where(f"listed > 2 AND listed >= {_WAVE_GROWTH ** (wave - 1)}")
+        unsettled = store(unsettled.join(broadcast_if_few(matched[-1]), "set_id", "left_anti"), "unsettled-postings")
+        if unsettled.isEmpty():
+            return union_all(matched)
+        partners = never_broadcast(live.where(F.col("wave") == wave)).alias("b")
+        pairs = unsettled.alias("a").join(partners, F.expr(f"b.number < a.number AND {jaccard.may_be_reached()}"))
+        matched.append(_verified(pairs.selectExpr("a.number AS later", "b.number AS earlier"), lines, jaccard))
 
 
 def _fetch_lines(places: DataFrame, texts: DataFrame) -> DataFrame:
@@ -203,20 +218,22 @@ def _fetch_lines(places: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _with_waves(postings: DataFrame) -> DataFrame:
-    """Say when each posting is offered as a partner: a word's earliest first, then ever larger random shares."""
-    lists = postings.groupBy(F.expr("token AS listed")).agg(F.expr("min(place) AS earliest"), F.expr("count(*) AS n"))
-    turn = "pmod(xxhash64(place), 1048576) / 1048576 * n"
-    return join_many_to_one(postings, never_broadcast(lists), "token", "listed", "inner").selectExpr(
-        *postings.columns,
-        f"IF(place = earliest, 0, 1 + floor(log({_WAVE_GROWTH}, greatest({turn}, 1)))) AS wave",
-        f"1 + floor(log({_WAVE_GROWTH}, n)) AS last_wave",
-    )
+    """Add how many are `listed` under each posting's token, the `earliest` of them, and the posting's `wave`.
+
+    The earliest is tried as a partner first. The others follow in ever larger random shares.
+    """
+    summary = [F.min("number").alias("earliest"), F.count("*").alias("listed")]
+    lists = postings.groupBy(F.col("token").alias("list")).agg(*summary)
+    turn = "floor(pmod(xxhash64(number), 1048576) / 1048576 * listed) + 0.5"
+    wave = f"IF(number = earliest, 0, greatest(ceil(log({_WAVE_GROWTH}, {turn})), 1))"
+    return join_many_to_one(postings, never_broadcast(lists), "token", "list", "inner").withColumn("wave", F.expr(wave))
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, jaccard: _Jaccard) -> DataFrame:
     """The later sets of the pairs that are similar by their actual words."""
+    pairs = pairs.distinct()
     for side in ("earlier", "later"):
-        pairs = pairs.join(never_broadcast(lines).selectExpr(f"set_id AS {side}", f"line AS {side}_line"), side)
+        pairs = pairs.join(never_broadcast(lines.toDF(side, f"{side}_set", f"{side}_line")), side)
     a, b = (F.array_distinct(words_of(F.col(f"{side}_line"))) for side in ("earlier", "later"))
-    words = pairs.select(F.col("later").alias("set_id"), F.stack(F.lit(1), a, b).alias("a", "b"))
-    return words.where(jaccard.is_reached("a", "b")).select("set_id").distinct()
+    words = pairs.select(F.col("later_set").alias("set_id"), F.stack(F.lit(1), a, b).alias("a", "b"))
+    return store(words.where(jaccard.is_reached("a", "b")).select("set_id").distinct(), "line-matches")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftgate.llm.bpe import bpe_encode
-from siftgate.llm.corpus import in_fold, read_table
+from siftgate.llm.corpus import in_fold, read_table, store
 from siftgate.llm.decontamination import find_contamination
 from siftgate.llm.html_text import extract_main_text
 from siftgate.llm.language_model import score_texts, train_language_model
@@ -48,7 +48,8 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, and whether it was held out from training."""
     docs = spread(read_table(spark, data_dir, "documents").select("doc_id", "text"), "doc_id")
-    return score_toxicity(docs, toxicity_model(spark, data_dir), output_col="score").select(
+    scored = score_toxicity(docs, toxicity_model(spark, data_dir), output_col="score")
+    return store(scored.drop("text"), "toxicity-scores").select(
         "doc_id",
         in_fold("doc_id", TOXICITY_TEST_FOLD).alias("held_out"),
         "score",
