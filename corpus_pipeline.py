@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftgate.llm.bpe import bpe_encode
-from siftgate.llm.corpus import WORD, read_table, store, unused_name
+from siftgate.llm.corpus import WORD, prefer_small_batches, read_table, store, unused_name
 from siftgate.llm.decontamination import find_contamination
 from siftgate.llm.line_dedup import dedup_lines
 from siftgate.llm.queries import TOXICITY_CUTOFF, toxicity_model
@@ -19,6 +19,7 @@ from siftgate.operators.frames import spread
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn from the folder's labelled documents outside the held-out fold, and drop what the model rejects."""
+    prefer_small_batches(spark)
     score = unused_name("toxicity")
     scored = score_toxicity(spread(docs, "doc_id"), toxicity_model(spark, sf_dir), output_col=score)
     return scored.where(F.col(score) < TOXICITY_CUTOFF).drop(score)
