@@ -19,7 +19,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from siftgate.llm.corpus import WHITE_SPACE, column, plainly_spaced, split_at_spaces, store, unused_name, words_of
+from siftgate.llm.corpus import WHITE_SPACE, column, plainly_spaced, store, unused_name
 from siftgate.operators.frames import (
     broadcast_if_few,
     join_many_to_one,
@@ -91,9 +91,8 @@ class _Jaccard:
     def prefix_length(self, size: str) -> str:
         return f"CAST({size} - ({size} * {self.shared}L + {self.total - 1}) DIV {self.total} + 1 AS INT)"
 
-    def is_reached(self, a: str, b: str) -> str:
-        overlap, sizes = f"size(array_intersect({a}, {b}))", f"(size({a}) + size({b}))"
-        return f"{overlap} * {self.shared + self.total}L >= {sizes} * {self.shared}L"
+    def is_reached(self, overlap: str, size: str, other_size: str) -> str:
+        return f"{overlap} * {self.shared + self.total}L >= ({size} + {other_size}) * {self.shared}L"
 
     def largest_partner(self, size: str, rank: str) -> str:
         """The positional filter: the largest set that can match if their first shared word is the one at `rank`.
@@ -128,7 +127,7 @@ def _rarity_table(texts: DataFrame, documents: int, most_bits: int) -> tuple[Dat
     share a bucket only seem commoner than they are. A larger corpus gets more buckets, up to the bound.
     """
     mask = 2 ** min(most_bits, max(documents.bit_length(), 16)) - 1
-    words = texts.select(F.explode_outer(split_at_spaces(F.col("text"))).alias("word"))
+    words = _lines(texts).selectExpr("explode_outer(split(line, ' ')) AS word")
     buckets = words.selectExpr(f"hash(word) & {mask} AS id").union(texts.sparkSession.range(mask + 1))
     graded = buckets.groupBy("id").agg(F.expr("least(floor(log2(count(*))), 15) AS grade"))
     in_order = "sort_array(collect_list(id * 16 + grade))"
@@ -138,15 +137,15 @@ def _rarity_table(texts: DataFrame, documents: int, most_bits: int) -> tuple[Dat
 
 def _distinct_sets(texts: DataFrame, table: DataFrame, mask: int, jaccard: _Jaccard) -> DataFrame:
     """For each distinct line with a word: its first place, size, prefix and bitmaps, under a new `set_id`."""
-    # Generators, unlike projections, are not merged, so only the lambdas between them lose code generation.
     split = _lines(texts).where("trim(line) <> ''").selectExpr(
         *_PLACE,
         "xxhash64(line) AS digest",
         "xxhash64(1, line) AS second_digest",
-        "stack(1, array_distinct(array_remove(split(line, ' '), ''))) AS words",
+        "array_except(split(line, ' '), array('')) AS words",
     )
     keys = f"transform(transform(words, word -> hash(word)), h -> coalesce(grades[h & {mask}] | (h >>> 4), 0))"
     keyed = split.withColumn("grades", table.scalar()).withColumn("keys", F.expr(keys)).drop("words", "grades")
+    # Generators, unlike projections, are not merged, so the keys are sorted once for all their uses.
     keyed = keyed.selectExpr("* EXCEPT (keys)", "stack(1, sort_array(keys)) AS keys")
     half_bits = "aggregate(keys, 0L, (bits, key) -> bits ^ (((key >> 6) & 1L) << key))"
     sketches = keyed.selectExpr(
@@ -185,35 +184,35 @@ def _matched_sets(sets: DataFrame, texts: DataFrame, jaccard: _Jaccard) -> DataF
     # From here on a set goes by a number that rises with its place, which is quicker to compare and to aggregate.
     numbers = lines.select("set_id", "place").orderBy("place").select("set_id", F.monotonically_increasing_id())
     numbers = broadcast_if_few(store(numbers.toDF("set_id", "number"), "line-numbers"))
-    lines = lines.join(numbers, "set_id").select("number", "set_id", "line")
-    live = store(_with_waves(live.join(numbers, "set_id")), "line-waves")
+    lines = lines.join(numbers, "set_id").select("number", "size", "line")
+    live = store(_with_waves(live.join(numbers, "set_id").drop("set_id")), "line-waves")
 
     unsettled = live.where("number > earliest")
     matched = [_verified(unsettled.selectExpr("number AS later", "earliest AS earlier"), lines, jaccard)]
     for wave in count(1):
         # In a list of two, the earliest was the only partner.
         unsettled = unsettled.where(f"listed > 2 AND listed >= {_WAVE_GROWTH ** (wave - 1)}")
-        unsettled = store(unsettled.join(broadcast_if_few(matched[-1]), "set_id", "left_anti"), "unsettled-postings")
+        unsettled = store(unsettled.join(broadcast_if_few(matched[-1]), "number", "left_anti"), "unsettled-postings")
         if unsettled.isEmpty():
-            return union_all(matched)
+            return union_all(matched).join(numbers, "number").select("set_id")
         partners = never_broadcast(live.where(F.col("wave") == wave)).alias("b")
         pairs = unsettled.alias("a").join(partners, F.expr(f"b.number < a.number AND {jaccard.may_be_reached()}"))
         matched.append(_verified(pairs.selectExpr("a.number AS later", "b.number AS earlier"), lines, jaccard))
 
 
 def _fetch_lines(places: DataFrame, texts: DataFrame) -> DataFrame:
-    """The `line` at the `place` of each set."""
-    wanted = places.groupBy("doc_id", "variant").agg(F.collect_list(F.struct("set_id", "line_no")).alias("sets"))
+    """The `size` of each set and the plainly spaced `line` at its `place`."""
+    wanted = places.groupBy("doc_id", "variant").agg(F.expr("collect_list(struct(set_id, size, line_no)) AS sets"))
     wanted = store(wanted, "line-places")
     found = narrow_to_keys(texts, wanted.select("doc_id").distinct()).join(never_broadcast(wanted), list(_PLACE[:2]))
     copy = F.row_number().over(Window.partitionBy("doc_id", "variant").orderBy("doc_id"))
-    fetched = "inline(transform(sets, s -> struct(s.set_id, s.line_no, lines[s.line_no] AS line)))"
+    fetched = "inline(transform(sets, s -> struct(s.set_id, s.size, s.line_no, lines[s.line_no] AS line)))"
     return (
         found.withColumn("copy", copy)
         .where("copy = 1")
         .selectExpr("doc_id", "variant", "sets", "stack(1, split(text, '\\n')) AS lines")
         .selectExpr("doc_id", "variant", fetched)
-        .select("set_id", F.struct(*_PLACE).alias("place"), "line")
+        .select("set_id", "size", F.struct(*_PLACE).alias("place"), plainly_spaced(F.col("line")).alias("line"))
     )
 
 
@@ -230,10 +229,11 @@ def _with_waves(postings: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, jaccard: _Jaccard) -> DataFrame:
-    """The later sets of the pairs that are similar by their actual words."""
+    """The `number` of the later set of each pair that is similar by its actual words."""
     pairs = pairs.distinct()
     for side in ("earlier", "later"):
-        pairs = pairs.join(never_broadcast(lines.toDF(side, f"{side}_set", f"{side}_line")), side)
-    a, b = (F.array_distinct(words_of(F.col(f"{side}_line"))) for side in ("earlier", "later"))
-    words = pairs.select(F.col("later_set").alias("set_id"), F.stack(F.lit(1), a, b).alias("a", "b"))
-    return store(words.where(jaccard.is_reached("a", "b")).select("set_id").distinct(), "line-matches")
+        pairs = pairs.join(never_broadcast(lines.toDF(side, f"{side}_size", f"{side}_line")), side)
+    shared = "array_intersect(split(earlier_line, ' '), split(later_line, ' '))"
+    words = pairs.selectExpr("later AS number", "earlier_size", "later_size", f"stack(1, {shared}) AS shared")
+    is_similar = jaccard.is_reached("(size(shared) - int(array_contains(shared, '')))", "earlier_size", "later_size")
+    return store(words.where(is_similar).select("number").distinct(), "line-matches")
