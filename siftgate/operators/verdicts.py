@@ -13,7 +13,9 @@ BUSINESS_RULE = ("dataset_id", "business_rule_id")
 
 def join_rule_metadata(results: DataFrame, rule_reference: DataFrame) -> DataFrame:
     """Add each rule's dataset, business rule and message. Results of unlisted rules stay."""
-    return results.join(rule_reference, "rule_id", "left")
+    # A lone rule's id is a constant, which Spark would fold into a join without a key. A generator hides it.
+    keyed = results.selectExpr("* EXCEPT (rule_id)", "stack(1, rule_id) AS rule_id")
+    return keyed.join(rule_reference, "rule_id", "left")
 
 
 def record_verdict(results: DataFrame, rule_reference: DataFrame) -> DataFrame:
