@@ -1,15 +1,15 @@
 """Finding benchmark text in a corpus, typos and all, by the q-gram lemma (Jokinen and Ukkonen, 1991).
 
 If a passage of m characters occurs with at most k edits, the occurrence shares at least m - q + 1 - kq of its q-grams,
-all on k + 1 neighbouring diagonals of the alignment matrix. Shared q-grams are therefore counted in overlapping
-diagonal bands, and only bands that reach this bound are verified, by an alignment confined to the band. The filter
-loses no occurrence. The benchmark is broadcast in blocks of bounded size, and the corpus is never shuffled.
+all on k + 1 neighbouring diagonals of the alignment matrix. The q-grams of whole items are therefore indexed, and the
+shared ones are counted in windows that slide along overlapping diagonal bands. Where a window reaches this bound, a
+banded alignment is extended both ways from its first q-gram. The filter loses no occurrence, wherever in an item it
+starts. The benchmark is broadcast in blocks of bounded size, and the corpus is never shuffled.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, reduce
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +26,11 @@ MIN_ITEM_CHARS = 25
 BLOCK_CHARS = 1 << 21
 
 _LONGEST_GRAM = 12
-_CHARS_PER_STEP = 1 << 18
+_CHARS_PER_STEP = 1 << 16
 _HITS_PER_STEP = 1 << 21
-_BANDS_PER_STEP = 1 << 12
+_SEEDS_PER_STEP = 1 << 12
+_ROWS_PER_STEP = 16
+_SEED_SPACING = 32
 _MATCHES = "array<struct<item_id: long, passage: int, edits: int>>"
 
 
@@ -47,9 +49,10 @@ def find_contamination(
 ) -> DataFrame:
     """Add to every row the sorted list of benchmark passages in its text: `item_id`, `passage` and fewest `edits`.
 
-    Texts are compared in lower case, with each run of anything but letters and digits as one space. An item longer
-    than `passage_chars` is sought as half-overlapping passages of that length, so a partial copy is found too. A
-    passage may differ by `error_rate` times its length in insertions, deletions and substitutions.
+    Texts are compared in lower case, with each run of anything but letters and digits as one space. A passage is any
+    stretch of an item with at least `passage_chars` characters, or the whole of a shorter item. It may differ by
+    `error_rate` times its length in insertions, deletions and substitutions. Overlapping finds in an item are listed
+    once, by the first with the fewest edits; `passage` is the offset at which that starts in the item as compared.
 
     Null items, and those shorter than `min_item_chars`, which any text may hold by chance, match nothing; repeated
     items count once, and a null item id is reported as null. A null or empty text, or an empty benchmark, gives an
@@ -94,11 +97,15 @@ class _Search:
         """The longest q-grams for which the lemma still demands a tenth as many as the passage has characters."""
         return max(1, min(_LONGEST_GRAM, (length + 1 - max(1, length // 10)) // (self.budget(length) + 1)))
 
-    def passage_starts(self, length: int) -> list[int]:
-        if length < self.min_item_chars:
-            return []
-        last = max(length - self.passage_chars, 0)
-        return [*range(0, last, max(self.passage_chars // 2, 1)), last]
+    def window_lengths(self, item_length: int) -> list[int]:
+        """The lengths to seek in an item so that no passage of it is missed.
+
+        One half of a passage has no higher error rate than the whole, so those of twice the least length need no
+        search. Of lengths with the same budget, the shortest is enough.
+        """
+        least = min(self.passage_chars, item_length)
+        longer = range(least + 1, min(2 * least, item_length + 1))
+        return [least, *(length for length in longer if self.budget(length) > self.budget(length - 1))]
 
 
 @cache
@@ -126,102 +133,186 @@ def _gram_hashes(chars: np.ndarray, q: int, bits: int) -> np.ndarray:
     return (hashes >> 32 - bits).astype(np.intp)
 
 
+def _merge_overlaps(finds: np.ndarray) -> np.ndarray:
+    """Join the finds that overlap in a text. A find is a column of text number, start, stop, edits and best start."""
+    rows, starts, stops, edits, best = finds[:, np.lexsort(finds[1::-1])]
+    covered = np.maximum.accumulate((rows << 32) + stops)
+    is_first = np.ones(len(rows), dtype=bool)
+    is_first[1:] = ((rows << 32) + starts)[1:] >= covered[:-1]
+    firsts = np.flatnonzero(is_first)
+    closest = np.minimum.reduceat((edits << 32) + best, firsts)
+    return np.stack([rows[firsts], starts[firsts], np.maximum.reduceat(stops, firsts), *np.divmod(closest, 1 << 32)])
+
+
 class _BenchmarkIndex:
-    """The passages of one block of the benchmark."""
+    """The items of one block of the benchmark. A place is an index into their characters, one item after another."""
 
     def __init__(self, items: pa.Table, search: _Search, folding: np.ndarray) -> None:
         chars, offsets = _normalize(items["text"].combine_chunks(), folding)
-        passages = []
-        for row, (start, stop) in enumerate(zip(offsets, offsets[1:])):
-            text = np.trim_zeros(chars[start:stop] ^ 0x20) ^ 0x20
-            starts = search.passage_starts(len(text))
-            passages += [(row, number, text[at : at + search.passage_chars]) for number, at in enumerate(starts)]
-        passages.sort(key=lambda passage: len(passage[2]))
-        self._item_ids = items["item_id"].combine_chunks().take(np.array([row for row, _, _ in passages], np.int64))
-        self._numbers = np.array([number for _, number, _ in passages], np.int32)
-        self._folding, self._filters, first = folding, [], 0
-        # Passages of similar length share a filter, with the longest q-grams that suit all of them.
-        for _, group in groupby(passages, key=lambda passage: 2 * len(passage[2]) > search.passage_chars):
-            group = [text for _, _, text in group]
-            self._filters.append((first, _GramFilter(group, search)))
-            first += len(group)
+        texts = [np.trim_zeros(chars[start:stop] ^ 0x20) ^ 0x20 for start, stop in zip(offsets, offsets[1:])]
+        lengths = np.array([len(text) for text in texts], np.int64)
+        self._item_ids, self._offsets, self._folding = items["item_id"].combine_chunks(), offsets_of(lengths), folding
+        # Items of similar length share a filter, with the longest q-grams that suit all of them.
+        is_sought, is_long = lengths >= search.min_item_chars, 2 * lengths > search.passage_chars
+        groups = filter(len, map(np.flatnonzero, [is_sought & is_long, is_sought & ~is_long]))
+        self._filters = [_GramFilter(np.concatenate(texts), self._offsets, group, search) for group in groups]
 
     def matches(self, texts: pa.Array) -> pa.Array:
-        found = [np.empty((0, 3), np.int64)]
+        found = [np.empty((5, 0), np.int64)]
         for part in text_slices(texts):
             chars, offsets = _normalize(texts[part], self._folding)
-            for first, grams in self._filters:
-                found += [hits + (part.start, first, 0) for hits in grams.occurrences(chars, offsets)]
-        rows, passages, edits = np.unique(np.concatenate(found), axis=0).T
-        is_best = run_starts(rows, passages)
-        rows, passages, edits = rows[is_best], passages[is_best], edits[is_best].astype(np.int32)
-        fields = {"item_id": self._item_ids.take(passages), "passage": self._numbers[passages], "edits": edits}
+            for grams in self._filters:
+                for finds in grams.occurrences(chars, offsets):
+                    finds[0] += part.start
+                    found.append(finds)
+        rows, _, _, edits, places = _merge_overlaps(np.concatenate(found, axis=1))
+        items = np.searchsorted(self._offsets, places, "right") - 1
+        passages = (places - self._offsets[items]).astype(np.int32)
+        fields = {"item_id": self._item_ids.take(items), "passage": passages, "edits": edits.astype(np.int32)}
         return list_array(pa.record_batch(fields).to_struct_array(), np.searchsorted(rows, np.arange(len(texts) + 1)))
 
 
+@dataclass(frozen=True)
+class _Flanks:
+    """The characters on one side of each seed, read away from it up to the end of its text or item."""
+
+    chars: np.ndarray
+    firsts: np.ndarray
+    lengths: np.ndarray
+    direction: int
+
+    @classmethod
+    def around(cls, chars: np.ndarray, offsets: np.ndarray, seeds: np.ndarray) -> tuple["_Flanks", "_Flanks"]:
+        ends = np.searchsorted(offsets, seeds, "right")
+        return cls(chars, seeds - 1, seeds - offsets[ends - 1], -1), cls(chars, seeds, offsets[ends] - seeds, 1)
+
+    def read(self, seeds: np.ndarray, start: int, stop: int) -> np.ndarray:
+        """A column for each of these seeds, with zeros beyond the end."""
+        steps = np.arange(start, stop)[:, None]
+        return self.chars.take(self.firsts[seeds] + self.direction * steps, mode="clip") * (steps < self.lengths[seeds])
+
+
 class _GramFilter:
-    """A q-gram index of passages. A band is two neighbouring cells of `self._cell` diagonals each."""
-
-    def __init__(self, passages: list[np.ndarray], search: _Search) -> None:
-        self._lengths = np.array([len(passage) for passage in passages])
-        self._longest = int(self._lengths.max())
-        self._texts = np.stack([np.pad(passage, (0, self._longest - len(passage))) for passage in passages])
-        self._budgets = np.array([search.budget(length) for length in self._lengths])
-        self._q = min(map(search.gram_length, self._lengths.tolist()))
-        self._bounds = self._lengths - self._q + 1 - self._budgets * self._q
-        self._cell = 1 << int(self._budgets.max()).bit_length()
-
-        counts = self._lengths - self._q + 1
-        self._bits = min(int(counts.sum()).bit_length() + 5, 23)
-        hashes = np.concatenate([_gram_hashes(passage, self._q, self._bits) for passage in passages])
-        # An entry plus a position in the text gives the passage and, below it, the diagonal on which they meet.
-        entries = (np.repeat(np.arange(len(passages)), counts) << 32) + self._longest - ranges(0 * counts, counts)
-        self._entries = entries[np.argsort(hashes)]
+    """A q-gram index of whole items. Bands of diagonals overlap by the greatest edit budget, `self._slack`."""
+
+    def __init__(self, chars: np.ndarray, offsets: np.ndarray, items: np.ndarray, search: _Search) -> None:
+        self._chars, self._offsets, self._passage_chars = chars, offsets, search.passage_chars
+        lengths = np.diff(offsets)[items]
+        distinct, kinds = np.unique(np.minimum(lengths, 2 * search.passage_chars), return_inverse=True)
+        windows = [search.window_lengths(length) for length in distinct.tolist()]
+        windows = np.stack([np.pad(row, (0, max(map(len, windows)) - len(row)), "edge") for row in windows], axis=1)
+        self._longest = int(windows.max())
+        self._slack = search.budget(self._longest)
+        self._budgets = np.array([search.budget(length) for length in range(self._longest + 1)])
+        self._q = min(map(search.gram_length, windows.ravel().tolist()))
+        self._item_starts, self._windows = offsets[items], windows[:, kinds]
+        self._bounds = self._windows - self._q + 1 - self._budgets[self._windows] * self._q
+        self._least_bound = int(self._bounds.min())
+        self._band_bits = self._slack.bit_length() + 1
+        self._place_bits = (len(chars) + self._longest).bit_length()
+
+        places = ranges(offsets[items], lengths - self._q + 1)
+        self._bits = min(len(places).bit_length() + 5, 23)
+        hashes = _gram_hashes(chars, self._q, self._bits)[places]
+        self._places = places[np.argsort(hashes)]
         self._starts = offsets_of(np.bincount(hashes, minlength=1 << self._bits)).astype(np.int32)
         self._is_listed = np.diff(self._starts) > 0
 
     def occurrences(self, chars: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
-        """Rows of text number, passage number and edits."""
-        bands = [self._bands(chars, start, _CHARS_PER_STEP) for start in range(0, len(chars), _CHARS_PER_STEP)]
-        passages, diagonals = np.concatenate([np.empty((2, 0), np.int64), *bands], axis=1)
-        # A band can reach into several texts, and is verified within each of them.
-        first = np.searchsorted(offsets[1:-1], diagonals, "right")
-        spanned = np.searchsorted(offsets[1:-1], diagonals + 2 * self._cell + self._lengths[passages]) - first + 1
-        rows, passages, diagonals = ranges(first, spanned), np.repeat(passages, spanned), np.repeat(diagonals, spanned)
-        for part in bounded_slices(np.ones_like(rows), _BANDS_PER_STEP):
-            edits = self._align(chars, offsets[rows[part]], offsets[rows[part] + 1], passages[part], diagonals[part])
-            yield np.stack([rows[part], passages[part], edits], axis=1)[edits <= self._budgets[passages[part]]]
-
-    def _bands(self, chars: np.ndarray, start: int, length: int) -> np.ndarray:
-        """The passage and first diagonal of each band that meets its bound, for occurrences that begin in a stretch."""
-        hashes = _gram_hashes(chars[start : start + length + self._longest + self._cell], self._q, self._bits)
+        """Finds as `_merge_overlaps` takes them, whose starts and stops are places."""
+        for seeds in self._seed_batches(chars, offsets):
+            for part in bounded_slices(np.ones_like(seeds[0]), _SEEDS_PER_STEP):
+                yield self._extend(chars, offsets, *seeds[:, part])
+
+    def _seed_batches(self, chars: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
+        waiting = np.empty((2, 0), np.int64)
+        for start in range(0, len(chars), _CHARS_PER_STEP):
+            for positions, places in self._seeds(chars, start, _CHARS_PER_STEP):
+                seeds = self._thin_out(chars, offsets, positions, places)
+                if waiting.shape[1] + seeds.shape[1] > _SEEDS_PER_STEP:
+                    yield waiting
+                    waiting = waiting[:, :0]
+                waiting = np.concatenate([waiting, seeds], axis=1)
+        yield waiting
+
+    def _seeds(self, chars: np.ndarray, start: int, length: int) -> Iterator[np.ndarray]:
+        """The position and place of each shared q-gram that opens a window which meets its bound, in a stretch."""
+        hashes = _gram_hashes(chars[start : start + length + self._longest + self._slack], self._q, self._bits)
         positions = np.flatnonzero(self._is_listed.take(hashes))
         firsts = self._starts.take(hashes[positions])
         counts = self._starts.take(hashes[positions] + 1) - firsts
         if counts.sum() > _HITS_PER_STEP and length > self._longest:
             half = (length + 1) // 2
-            return np.concatenate([self._bands(chars, start, half), self._bands(chars, start + half, half)], axis=1)
-
-        hits = np.sort((self._entries.take(ranges(firsts, counts)) + np.repeat(positions, counts)) & -self._cell)
-        cell_starts = np.flatnonzero(run_starts(hits))
-        cells, shared = hits[cell_starts], np.diff(cell_starts, append=len(hits))
-        shared[:-1] += shared[1:] * (np.diff(cells) == self._cell)
-        cells = cells[shared >= self._bounds.take(cells >> 32)]
-        return np.stack([cells >> 32, (cells & 0xFFFFFFFF) + start - self._longest])
-
-    def _align(
-        self, chars: np.ndarray, starts: np.ndarray, stops: np.ndarray, passages: np.ndarray, diagonals: np.ndarray
-    ) -> np.ndarray:
-        """The fewest edits that turn each passage into some substring along its band, widened by the edit budget."""
-        slack = int(self._budgets.max())
-        lanes = np.arange(2 * self._cell + 2 * slack, dtype=np.int32)
-        at = diagonals[:, None] - slack + np.arange(self._longest + len(lanes))
-        regions = np.where((at >= starts[:, None]) & (at < stops[:, None]), chars.take(at, mode="clip"), 0)
-        texts, lengths = self._texts[passages], self._lengths[passages]
-        costs, edits = np.zeros((len(passages), len(lanes)), np.int32), np.zeros(len(passages), np.int64)
-        for row in range(lengths.max()):
-            stepped = costs + (regions[:, row : row + len(lanes)] != texts[:, row, None])
-            np.minimum(stepped[:, :-1], costs[:, 1:] + 1, out=stepped[:, :-1])
-            costs = np.minimum.accumulate(stepped - lanes, axis=1) + lanes
-            edits[lengths == row + 1] = costs[lengths == row + 1].min(axis=1)
-        return edits
+            yield from self._seeds(chars, start, half)
+            yield from self._seeds(chars, start + half, half)
+            return
+
+        # A hit holds, from its high bits down, its band, its place and its lane, which is its diagonal in the band.
+        width, lane_bits = 1 << self._band_bits, self._band_bits + 1
+        band_shift = self._place_bits + lane_bits
+        places = self._places.take(ranges(firsts, counts))
+        diagonals = np.repeat(positions + start, counts) - places
+        lanes = diagonals & width - 1
+        hits = (diagonals >> self._band_bits << band_shift) + (places << lane_bits) + lanes
+        hits = np.concatenate([hits, hits.compress(lanes < self._slack) + (width - (1 << band_shift))])
+        hits.sort()
+
+        # A window holds n hits if the nth from its first is near enough. The loosest such test settles most hits.
+        along = hits >> lane_bits
+        ahead = along[self._least_bound - 1 :]
+        opening = np.flatnonzero(ahead - along[: len(ahead)] <= self._longest - self._q)
+        bands, places = np.divmod(along[opening], 1 << self._place_bits)
+        items = np.searchsorted(self._item_starts, places, "right") - 1
+        closing = opening + self._bounds[:, items] - 1
+        is_near = along.take(closing, mode="clip") - along[opening] <= self._windows[:, items] - self._q
+        positions = places + bands * width + (hits[opening] & 2 * width - 1)
+        yield np.stack([positions, places])[:, (is_near & (closing < len(hits))).any(axis=0)]
+
+    def _thin_out(self, chars: np.ndarray, offsets: np.ndarray, at: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Seeds joined by equal characters extend to the same alignments, so one in `_SEED_SPACING` stands for all."""
+        order = np.lexsort([places, at - places])
+        at, places = at[order], places[order]
+        follows = np.zeros(len(at), dtype=bool)
+        follows[1:] = (np.diff(at) == 1) & (np.diff(places) == 1) & (chars[at] == self._chars[places])[:-1]
+        is_first = run_starts(np.searchsorted(offsets, at, "right"), np.searchsorted(self._offsets, places, "right"))
+        is_needed = is_first | ~follows | (places % _SEED_SPACING == 0)
+        return np.stack([at, places])[:, is_needed & run_starts(at, places)]
+
+    def _extend(self, chars: np.ndarray, offsets: np.ndarray, positions: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The finds through these seeds, trying each way to share the edits between a seed's two sides."""
+        items = _Flanks.around(self._chars, self._offsets, places)
+        before, after = map(self._reach, items, _Flanks.around(chars, offsets, positions))
+        least = np.minimum(items[0].lengths + items[1].lengths, self._passage_chars)
+        seeds = np.flatnonzero((before + after[::-1]).max(axis=0) >= least)
+        before, after, least, places = before[:, seeds], after[:, seeds], least[seeds], places[seeds]
+        rows, found = np.searchsorted(offsets, positions[seeds], "right") - 1, []
+        for edits in range(self._slack + 1):
+            left, right = before[: edits + 1], after[edits::-1]
+            fits = (left + right >= least) & (self._budgets.take(left + right, mode="clip") >= edits)
+            starts, stops = places - (left * fits).max(axis=0), places + (right * fits).max(axis=0)
+            found.append(np.stack([rows, starts, stops, np.full_like(rows, edits), starts])[:, fits.any(axis=0)])
+        return _merge_overlaps(np.concatenate(found, axis=1))
+
+    def _reach(self, items: _Flanks, texts: _Flanks) -> np.ndarray:
+        """For each number of edits and each seed, how much of the item aligns with the text, as far as windows go."""
+        slack, depth, seeds = self._slack, self._longest + _SEED_SPACING, np.arange(len(items.firsts))
+        lanes = np.arange(-slack, slack + 1)
+        cost_type = np.min_scalar_type(depth + 2 * slack + 2)
+        costs = np.repeat(np.where(lanes < 0, slack + 1, lanes).astype(cost_type)[:, None], len(seeds), axis=1)
+        budgets = np.arange(slack + 1, dtype=cost_type)[:, None]
+        reach = np.zeros((slack + 1, len(seeds)), cost_type)
+        for start in range(0, depth, _ROWS_PER_STEP):
+            stop = min(start + _ROWS_PER_STEP, depth)
+            region, gained = texts.read(seeds, start - slack, stop + slack), np.zeros_like(costs[: slack + 1])
+            for row, item_chars in enumerate(items.read(seeds, start, stop)):
+                costs, deleted = costs + (region[row : row + len(lanes)] != item_chars), costs[1:] + 1
+                np.minimum(costs[:-1], deleted, out=costs[:-1])
+                for inserted in (1 << bit for bit in range(slack.bit_length())):
+                    np.minimum(costs[inserted:], costs[:-inserted] + inserted, out=costs[inserted:])
+                gained += costs.min(axis=0) <= budgets
+            reach[:, seeds] += gained
+            goes_on = (costs.min(axis=0) <= slack) & (items.lengths[seeds] > stop)
+            seeds, costs = seeds[goes_on], costs.compress(goes_on, axis=1)
+            if not len(seeds):
+                break
+        return np.minimum(reach, items.lengths)

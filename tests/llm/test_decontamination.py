@@ -25,6 +25,20 @@ def fewest_edits(passage, text):
     return int(costs.min())
 
 
+def closest_passage(item, text, passage_chars, error_rate):
+    """The edits and offset of the best of all stretches of the item, each aligned with the whole text, or None."""
+    chars, steps = np.array([*text], "U1"), np.arange(len(text) + 1)
+    costs, found = np.zeros((len(item), len(text) + 1), int), []
+    for length in range(1, len(item) + 1):
+        lasts = np.array([*item[length - 1 :]], "U1")[:, None]
+        costs = costs[: len(lasts)]
+        costs = np.hstack([costs[:, :1] + 1, np.minimum(costs[:, :-1] + (chars != lasts), costs[:, 1:] + 1)])
+        costs = np.minimum.accumulate(costs - steps, axis=1) + steps
+        if length >= min(passage_chars, len(item)) and costs.min() <= error_rate * length + 1e-9:
+            found.append((int(costs.min()), int(costs.min(axis=1).argmin())))
+    return min(found, default=None)
+
+
 def matches(spark, rows, items, **options):
     found = find_contamination(documents(spark, rows), documents(spark, items, ITEMS), **options).collect()
     return unordered((row.doc_id, list(map(tuple, row.matches))) for row in found)
@@ -58,7 +72,35 @@ def test_parts_of_items_are_found_anywhere_in_any_spelling(spark):
     items = [(1, item), (1, item), (None, short), (2, None), (3, "ka")]
     filler = prose(8, 120_000)
     rows = [(0, filler + item[55:185]), (1, "OÙ EST -- PASSÉ LE\nTRÈS VIEUX CHÂTEAU"), (2, filler)]
-    assert matches(spark, rows, items) == [(0, [(1, 1, 0)]), (1, [(None, 0, 0)]), (2, [])]
+    assert matches(spark, rows, items) == [(0, [(1, 55, 0)]), (1, [(None, 0, 0)]), (2, [])]
+
+
+def test_an_excerpt_is_found_at_every_offset(spark):
+    item = prose(9, 70)
+    rows = [(at, f"999{item[at : at + 120]}999") for at in range(len(item) - 119)]
+    assert matches(spark, rows, [(1, item)], passage_chars=120) == unordered((at, [(1, at, 0)]) for at, _ in rows)
+
+
+@pytest.mark.parametrize("passage_chars, error_rate", [(120, 0.1), (50, 0.1), (40, 0.25), (50, 0)])
+def test_misspelt_excerpts_at_every_offset_agree_with_brute_force(spark, passage_chars, error_rate):
+    chooser, item, rows = random.Random(2), prose(10, 32), []
+    for start in range(len(item) - passage_chars + 1):
+        # Deliberately misspelt excerpts, made up for the test.
+        chars = list(item[start : start + passage_chars + chooser.randrange(-10, 30)])
+        for _ in range(chooser.randrange(int(2 * error_rate * len(chars)) + 2)):
+            at = chooser.randrange(len(chars))
+            chars[at : at + 1] = chooser.choice([[], ["x"], ["y", chars[at]]])
+        rows.append((start, prose(start + 20, start % 3) + "".join(chars) + prose(start + 900, start % 2)))
+    expected = {doc_id: closest_passage(item, normalized(text), passage_chars, error_rate) for doc_id, text in rows}
+    found = matches(spark, rows, [(1, item)], passage_chars=passage_chars, error_rate=error_rate)
+    assert {doc_id: min(((edits, at) for _, at, edits in hits), default=None) for doc_id, hits in found} == expected
+    assert 20 < sum(map(bool, expected.values())) < len(rows) - 20
+
+
+def test_separate_parts_of_an_item_are_listed_apart(spark):
+    item = prose(11, 80)
+    rows = [(0, f"{item[310:440]}999{item[20:150]}"), (1, item)]
+    assert matches(spark, rows, [(1, item)]) == [(0, [(1, 20, 0), (1, 310, 0)]), (1, [(1, 0, 0)])]
 
 
 def test_empty_tables(spark):
