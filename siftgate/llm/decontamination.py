@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from siftgate.llm.arrays import bounded_slices, byte_view, list_array, offsets_of, ranges, run_starts, text_slices
 from siftgate.llm.corpus import column, store, text_of, unused_name
 
-PASSAGE_CHARS = 120
+PASSAGE_CHARS = 50
 ERROR_RATE = 0.1
 MIN_ITEM_CHARS = 25
 BLOCK_CHARS = 1 << 21

@@ -6,11 +6,11 @@ SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 ITEM, SHARED_LINE, STORY = prose(-1, 15), prose(-2, 12), prose(-3, 200)
 
 
-def write_corpus(spark, folder, rows, labels):
+def write_corpus(spark, folder, rows, labels, item=ITEM):
     rows = [(doc_id, text, None, None, text and len(text) or None) for doc_id, text in rows]
     documents(spark, rows, SCHEMA).write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
-    spark.createDataFrame([(0, ITEM)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    spark.createDataFrame([(0, item)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 
@@ -40,6 +40,24 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tokenizer, tmp
     assert dict(encoded.collect()) == {doc_id: tokenizer.encode(text or "").ids for doc_id, text in kept.items()}
 
 
+def test_what_line_dedup_leaves_of_an_item_is_still_removed(spark, tmp_path):
+    first, second = prose(-4, 9), prose(-5, 14)
+    item = f"{first}\n{second}"
+    clean = {number: prose(1_000 + number, 30) for number in range(40)}
+    # "grobnak" is an insult made up for the test.
+    toxic = {number: f"{prose(1_000 + number, 30)} grobnak" for number in range(40, 80)}
+    leaks = {number: f"{prose(number, 40)} {item}" for number in (200, 201)}
+    labels = [(number, int(number in toxic)) for number in clean | toxic]
+    folder = write_corpus(spark, tmp_path, (clean | toxic | leaks).items(), labels, item)
+
+    docs, texts = read_table(spark, folder, "documents"), {}
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = store(stage(spark, docs, folder), name)
+        texts[name] = dict(docs.select("doc_id", "text").collect())
+    assert texts["simhash_near_dedup"] == clean | leaks | {201: f"{prose(201, 40)} {first}"}
+    assert texts["decontamination"] == clean
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], []))
     assert (result.columns, result.count()) == (["doc_id", "ids", "n_tokens"], 0)

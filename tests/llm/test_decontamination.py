@@ -63,9 +63,20 @@ def test_the_filter_loses_nothing_that_a_full_alignment_finds(spark, error_rate,
     for doc_id, text in rows:
         edits = [(number, 0, fewest_edits(item, normalized(text))) for number, item in enumerate(items)]
         expected.append((doc_id, [match for match in edits if match[2] <= int(error_rate * len(items[match[0]]))]))
-    assert matches(spark, rows, enumerate(items), error_rate=error_rate, block_chars=block_chars) == unordered(expected)
+    options = {"error_rate": error_rate, "block_chars": block_chars}
+    assert matches(spark, rows, enumerate(items), passage_chars=120, **options) == unordered(expected)
     assert 100 < sum(bool(found) for _, found in expected) < 240
 
+    # At the default length, parts of these items count too.
+    expected = [
+        (doc_id, [closest_passage(item, normalized(text), 50, error_rate) for item in items]) for doc_id, text in rows
+    ]
+    closest = [
+        (doc_id, [min(((e, at) for n, at, e in found if n == number), default=None) for number in range(len(items))])
+        for doc_id, found in matches(spark, rows, enumerate(items), **options)
+    ]
+    assert unordered(closest) == unordered(expected)
+
 
 def test_parts_of_items_are_found_anywhere_in_any_spelling(spark):
     item, short = prose(7, 60)[:300], "Où est passé le très vieux château?"
@@ -97,6 +108,12 @@ def test_misspelt_excerpts_at_every_offset_agree_with_brute_force(spark, passage
     assert 20 < sum(map(bool, expected.values())) < len(rows) - 20
 
 
+def test_a_dozen_words_of_an_item_are_flagged_but_a_shared_phrase_is_not(spark):
+    words = prose(12, 24).split()
+    rows = [(count, f"{prose(13, 30)} {' '.join(words[6 : 6 + count])} {prose(14, 30)}") for count in (0, 4, 12)]
+    assert [doc_id for doc_id, found in matches(spark, rows, [(1, " ".join(words))]) if found] == [12]
+
+
 def test_separate_parts_of_an_item_are_listed_apart(spark):
     item = prose(11, 80)
     rows = [(0, f"{item[310:440]}999{item[20:150]}"), (1, item)]
