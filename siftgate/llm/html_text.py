@@ -6,7 +6,8 @@ on the path from the body to that element is the threshold. The tree is then wal
 the threshold, and the subtree with the greatest sum in each of them is selected.
 
 Density cannot tell a long comment or notice from an article, so what a page itself marks as such has no density.
-For the same reason, a subtree apart from the heart must have a fair share of its text, or the headline.
+For the same reason, a subtree apart from the heart needs a sign that it belongs to the story: it lies in the same
+`<main>`, is marked up like the heart, has a fair share of the heart's text, or is the headline.
 """
 
 import math
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftgate.llm.corpus import text_of
-from siftgate.llm.dom import GROUPS, SECTIONS, Page, parse
+from siftgate.llm.dom import GROUPS, PARAGRAPHS, SECTIONS, Page, parse
 
 # Elements, and words in class names, ids and roles, that mark the furniture around an article.
 FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav object select svg template".split())
@@ -141,6 +142,16 @@ def _measure(page: Page, furniture: list[bool]) -> list[Measures]:
     return nodes
 
 
+def _parallel_sections(page: Page, nodes: list[Measures], heart: int) -> list[bool]:
+    """Which elements are marked up like the heart: the same tags lead to them, and they have paragraphs if it does."""
+    routes, numbers, has_paragraphs = [0] * len(nodes), {}, [False] * len(nodes)
+    for node in range(1, len(nodes)):
+        tag, parent = page.tags[node], page.parents[node]
+        routes[node] = numbers.setdefault((routes[parent], tag), node)
+        has_paragraphs[parent] |= (tag in PARAGRAPHS or tag in GROUPS) and nodes[node].density > 0
+    return [route == routes[heart] and has >= has_paragraphs[heart] for route, has in zip(routes, has_paragraphs)]
+
+
 def _select(page: Page, nodes: list[Measures], holds_title: list[bool]) -> list[bool]:
     size, parents = len(nodes), page.parents
     # A paragraph or list is selected together with the section that it stands in.
@@ -158,6 +169,7 @@ def _select(page: Page, nodes: list[Measures], holds_title: list[bool]) -> list[
         path.append(parents[path[-1]])
     threshold, on_path = min(nodes[node].density for node in path), set(path)
     top = max(on_path.intersection(declared), default=0)
+    is_parallel = _parallel_sections(page, nodes, heart)
 
     reached, selected = [False] * size, [False] * size
     reached[top] = selected[top if page.tags[top] == "article" else heart] = True
@@ -166,7 +178,8 @@ def _select(page: Page, nodes: list[Measures], holds_title: list[bool]) -> list[
         if reached[node] and node not in on_path:
             chosen = node if section[best[node]] in on_path else section[best[node]]
             is_beside_heart = parents[chosen] == parents[heart] != 0 and page.tags[chosen] not in SECTIONS
-            if is_beside_heart or nodes[chosen].chars >= _FAIR_SHARE * nodes[heart].chars:
+            is_in_story = page.tags[top] in _CONTENT_TAGS or is_beside_heart or is_parallel[chosen]
+            if is_in_story or nodes[chosen].chars >= _FAIR_SHARE * nodes[heart].chars:
                 selected[chosen] = True
     if not holds_title[heart]:
         headlines = (node for node in reversed(range(top, heart)) if page.tags[node] == "h1" and nodes[node].density)

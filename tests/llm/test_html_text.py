@@ -38,6 +38,21 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(f"<!DOCTYPE html><html><body>{LAYOUTS[layout]}</body></html>") == TEXT
 
 
+@pytest.mark.parametrize("wrapper", ["main", "div", "body"])
+@pytest.mark.parametrize("part", ["<section>{}</section>", "<div>{}</div>", "<section><div>{}</div></section>"])
+def test_short_parts_of_a_story_in_sibling_sections_are_kept(wrapper, part):
+    parts = [[prose(20, 50)], [prose(seed, 70) for seed in range(21, 27)], [prose(27, 35), prose(28, 35)]]
+    story = "".join(part.format("".join(f"<p>{text}</p>" for text in texts)) for texts in parts)
+    page = f"<div>{LINKS}</div><{wrapper}><h1>Title</h1>{story}<div>{LINKS}</div>{ADVERT}</{wrapper}>"
+    assert main_text(page).split("\n") == ["Title", *(text for texts in parts for text in texts)]
+
+
+def test_a_short_part_in_main_is_kept_whatever_its_markup():
+    texts = [prose(seed, 70) for seed in range(21, 27)]
+    story = "".join(f"<p>{text}</p>" for text in texts)
+    assert main_text(f"{LINKS}<main><section>{story}</section><div>{FIRST}</div></main>").split("\n") == [*texts, FIRST]
+
+
 def test_references_and_white_space_are_resolved_within_blocks():
     block = " x &lt; y &amp;amp;\n\t<b>bo</b>ld&nbsp;<a href=/>li</a>nk &#x1F642; 1 < 2"
     page = f'<article><p title="a>b">{block}</p><li>item'
