@@ -46,9 +46,14 @@ def good_row_is_retained(as_of: date, months: int | str, in_manual_window: str)
     return f"(flag AND ({recent} OR {in_manual_window}))"
 
 
+def staged_row_expires(as_of: date) -> str:
+    """The condition, never null, on which a staged row goes."""
+    return f"({changed_in(Period.months_before(as_of, 1))} IS FALSE)"
+
+
 def retain_staging(staging: DataFrame, as_of: date) -> DataFrame:
     """Drop staged rows that were neither created nor updated last month."""
-    return staging.where(f"{changed_in(Period.months_before(as_of, 1))} IS NOT FALSE")
+    return staging.where(f"NOT {staged_row_expires(as_of)}")
 
 
 def retain_good(good: DataFrame, as_of: date, months: int, manual_window: Period) -> DataFrame:

@@ -190,7 +190,7 @@ class Attempt:
         """Write a step's rows, if they pass the check, and read them back; after a restart they are only read."""
         return self._folder_for(name).write_table(rows, check, buckets)
 
-    def keep_split(self, rows: DataFrame, column: str, names: Mapping[str, str], buckets: Buckets) -> None:
+    def keep_split(self, rows: DataFrame, column: str, names: Mapping[str, str], buckets: Buckets | None) -> None:
         """Write the rows in one pass, each under the name that its value of `column` has, and without that column."""
         Folder.write_split(rows, column, {value: self._folder_for(name) for value, name in names.items()}, buckets)
 

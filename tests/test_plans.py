@@ -98,6 +98,15 @@ def test_wide_rows_are_filtered_at_the_scan_and_shuffled_once(spark, sample_dir)
     assert path_from_the_top.count("Exchange") == 1
 
 
+def test_wide_rows_stay_packed_through_all_joins_and_sorts(spark, warehouse_of):
+    warehouse = warehouse_of(request_history=[{"budgetrequestid": 1, "createddate": "2026-01-05"}])
+    records = select_records(REQUEST, warehouse, defaults.REPROCESS_RUN, spark.range(3).toDF(REQUEST.key))
+    plan = spark.sql("EXPLAIN FORMATTED SELECT * FROM {records}", records=records).first()[0]
+    inputs = re.findall(r"\) (\w+).*\n(?:Output.*\n)?Input \[(\d+)", plan)
+    full_width = len(warehouse[REQUEST.source].columns)
+    assert [step for step, width in inputs if int(width) >= full_width] == ["Filter", "Project"]
+
+
 def test_a_hot_reference_is_split_across_tasks(spark):
     rows = spark.range(0, 90_000, 1, 8).selectExpr("id", "IF(id % 3 = 0, 7, id) AS parent", "md5(string(id)) AS note")
     parents = spark.range(90_000).selectExpr("id AS parent", "id AS amount")

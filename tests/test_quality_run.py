@@ -23,6 +23,7 @@ from siftgate.operators import frames
 from siftgate.plans import quality_run
 from siftgate.plans.quality_run import QualityRun
 from siftgate.plans.tables import stored_keys
+from siftgate.sources.files import Folder
 from tests.builders import catalog_page, rule_sql, source_hex, summary_row
 from tests.comparison import tuples
 
@@ -115,6 +116,34 @@ def test_an_interrupted_run_shows_nothing_blocks_others_and_ends_like_a_whole_on
     assert keys(broken, "staging_project") == [1, 2]
 
 
+def test_a_backfill_expires_staging_without_writing_it_again(warehouse_of, store, written):
+    updates = {1: "2025-03-02", 2: "2026-01-05", 3: None, 4: "2568-01-01"}
+    history = [project(key, 5, "2025-03-01", updated) for key, updated in updates.items()]
+    backfill = Run(FEBRUARY.at, "2025-03-01", "2025-03-31", "manual")
+    run_quality_job(warehouse_of(project_history=history, **RULES), store, [UNLINKED], backfill)
+    assert len([rows for rows in written if "planday" in rows.columns and "flag" not in rows.columns]) == 1
+
+    store.purge()
+    assert (keys(store, "staging_project"), keys(store, "good_project")) == ([2, 3, 4], [1, 2, 3, 4])
+    assert not store.superseded_folders()
+
+
+def test_a_run_that_stops_between_its_staging_folders_keeps_the_rows_of_both(warehouse_of, store, monkeypatch):
+    history = [project(1, 5, "2025-03-01", "2025-03-02"), project(2, 5, "2025-03-01", "2026-01-05")]
+    backfill, take = Run(FEBRUARY.at, "2025-03-01", "2025-03-31", "manual"), Folder._take
+
+    def fail_on_the_second_folder(folder, draft):
+        if folder.path.endswith("-expiring"):
+            raise ConnectionError
+        take(folder, draft)
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Folder, "_take", fail_on_the_second_folder)
+        run_quality_job(warehouse_of(project_history=history, **RULES), store, [UNLINKED], backfill)
+    run_quality_job(warehouse_of(**RULES), store, [UNLINKED], backfill)
+    assert (keys(store, "staging_project"), keys(store, "good_project")) == ([2], [1, 2])
+
+
 def test_a_refused_run_changes_nothing_and_can_be_submitted_again(warehouse_of, store):
     history = [project(1, None, "2026-01-05")]
     faulty = warehouse_of(project_history=history, rule_catalog=[catalog_page([rule_sql("P1", "absent")])])
