@@ -43,6 +43,12 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     return bounded_slices(pc.binary_length(texts).to_numpy(), limit)
 
 
+def release_free_memory() -> None:
+    """Give back what Arrow and numpy have freed. Workers are reused, so one step's peak would stay under the next."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def byte_view(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all strings or binaries, without a copy, and the offsets that delimit them."""
     values = values.cast(pa.large_binary())

@@ -18,23 +18,16 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siftgate.llm.arrays import id_lists, list_array, text_slices
+from siftgate.llm.arrays import id_lists, list_array, release_free_memory, text_slices
 from siftgate.llm.corpus import column, task_count, text_of
-from siftgate.llm.vocabulary import (
-    SLICE_BYTES,
-    Vocabulary,
-    broadcast_vocabulary,
-    load_tokenizer,
-    spell,
-    spellings_of,
-    vocabulary_of,
-)
+from siftgate.llm.vocabulary import Vocabulary, broadcast_vocabulary, load_tokenizer, spell, spellings_of, vocabulary_of
 from siftgate.operators.frames import spread
 
 LEAF_CHARS = 32_768
 
 # Half of this many tokens reach further than word splitting or a special token can.
 _FIRST_WINDOW = 128
+_SLICE_BYTES = 1 << 19
 
 
 def bpe_encode(
@@ -142,8 +135,9 @@ def _cut_leaves(leaf_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
 
 def _encode_texts(shared: Broadcast, output: _Output, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     vocabulary = vocabulary_of(shared)
-    for part in (batch[rows] for batch in batches for rows in text_slices(batch["text"], SLICE_BYTES)):
+    for part in (batch[rows] for batch in batches for rows in text_slices(batch["text"], _SLICE_BYTES)):
         yield output.rows(part.drop_columns("text"), *vocabulary.encode(part["text"]), vocabulary.spellings)
+    release_free_memory()
 
 
 def _join_trees(shared: Broadcast, output: _Output, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

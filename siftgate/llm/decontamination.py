@@ -17,7 +17,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siftgate.llm.arrays import bounded_slices, byte_view, list_array, offsets_of, ranges, run_starts, text_slices
+from siftgate.llm.arrays import (
+    bounded_slices,
+    byte_view,
+    list_array,
+    offsets_of,
+    ranges,
+    release_free_memory,
+    run_starts,
+    text_slices,
+)
 from siftgate.llm.corpus import column, store, text_of, unused_name
 
 PASSAGE_CHARS = 50
@@ -26,6 +35,7 @@ MIN_ITEM_CHARS = 25
 BLOCK_CHARS = 1 << 21
 
 _LONGEST_GRAM = 12
+_SLICE_BYTES = 1 << 20
 _CHARS_PER_STEP = 1 << 16
 _HITS_PER_STEP = 1 << 21
 _SEEDS_PER_STEP = 1 << 12
@@ -74,7 +84,8 @@ def find_contamination(
         @F.arrow_udf(_MATCHES)
         def matches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             index = _BenchmarkIndex(shared.value, search, folding.value)
-            return map(index.matches, batches)
+            yield from map(index.matches, batches)
+            release_free_memory()
 
         # Storing the rows between blocks leaves a task with one block in memory, however many there are.
         rows = store(rows, "searched") if block else rows
@@ -159,7 +170,7 @@ class _BenchmarkIndex:
 
     def matches(self, texts: pa.Array) -> pa.Array:
         found = [np.empty((5, 0), np.int64)]
-        for part in text_slices(texts):
+        for part in text_slices(texts, _SLICE_BYTES):
             chars, offsets = _normalize(texts[part], self._folding)
             for grams in self._filters:
                 for finds in grams.occurrences(chars, offsets):

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siftgate.llm.arrays import list_array, run_starts, text_slices
+from siftgate.llm.arrays import list_array, release_free_memory, run_starts, text_slices
 from siftgate.llm.averaging import REPLICA_SCHEMA, average_replicas, replica_rows
 from siftgate.llm.corpus import column, store, text_of
 from siftgate.llm.word_features import FeatureIndex, hashed_features
@@ -29,7 +29,9 @@ MAX_TRAINING_ROWS = 40_000
 _ROWS_PER_SHARD = 4_000
 _MIN_TOXIC_TEXTS = 2
 _PSEUDO_COUNT = 4
-_SLICE_BYTES = 1 << 21
+_SLICE_BYTES = 1 << 19
+# Features are counted in larger slices, as each slice sends its own counts into the shuffle.
+_COUNTED_BYTES = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -124,6 +126,7 @@ def score_toxicity(
                 rows, features = index.present(texts[part])
                 log_odds[part] += np.bincount(rows, weights[features], part.stop - part.start)
             yield pa.array(_sigmoid(log_odds))
+        release_free_memory()
 
     return docs.withColumn(output_col, toxicity(text_of(text_col)))
 
@@ -134,12 +137,13 @@ def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
 
 def _admitted_features(texts: DataFrame) -> np.ndarray:
     def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (batch["text"][rows] for batch in batches for rows in text_slices(batch["text"], _SLICE_BYTES)):
+        for part in (batch["text"][rows] for batch in batches for rows in text_slices(batch["text"], _COUNTED_BYTES)):
             for rows, hashes in hashed_features(part):
                 order = np.argsort(hashes, kind="stable")
                 once_per_text = hashes[order][run_starts(hashes[order], rows[order])]
                 features, counts = np.unique(once_per_text, return_counts=True)
                 yield pa.record_batch({"feature": features.view(np.int64), "texts": counts})
+        release_free_memory()
 
     counts = texts.where("label = 1").select("text").mapInArrow(count_texts, "feature long, texts long")
     admitted = counts.groupBy("feature").agg(F.sum("texts").alias("texts")).where(F.col("texts") >= _MIN_TOXIC_TEXTS)

@@ -4,11 +4,12 @@ import json
 import os
 import re
 from functools import partial
-from itertools import chain, count, repeat
+from itertools import chain, count
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -18,7 +19,8 @@ from siftgate.llm.arrays import binary_array, byte_view
 DEFAULT_FILE = "byte_bpe_50k.json"
 SLICE_BYTES = 1 << 21
 
-_REMEMBERED_CHUNKS = 1_000_000
+_REMEMBERED_BYTES = 24 << 20
+_HASH_PLACES = 1 << 21
 _CHUNKS_PER_TEXT = 16
 _PLAIN_ADDED_TOKEN = re.compile(r"[\w<>|/\[\]-]{1,32}", re.ASCII)
 
@@ -92,7 +94,7 @@ def _chunk_offsets(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 class Vocabulary:
-    """Encodes and decodes exactly as the tokenizers library does, but asks it only once for each distinct word."""
+    """Encodes and decodes exactly as the tokenizers library does, but remembers recent words, in bounded memory."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -116,20 +118,31 @@ class Vocabulary:
         return self.encode(pa.array([text], pa.large_binary()))[0]
 
     def _forget(self) -> None:
-        self._slots: dict[bytes, int] = {}
-        self._known_ids, self._known_offsets = np.empty(0, np.int32), np.zeros(1, np.int64)
+        # Every place starts out pointing at slot 0, the empty chunk.
+        self._slots = np.zeros(_HASH_PLACES, np.int32)
+        self._known_text, self._text_offsets = np.empty(0, np.uint8), np.zeros(2, np.int64)
+        self._known_ids, self._known_offsets = np.empty(0, np.int32), np.zeros(2, np.int64)
+
+    def _bytes_held(self) -> int:
+        return sum(part.nbytes for part in (self._known_text, self._text_offsets, self._known_ids, self._known_offsets))
 
     def _slots_of(self, distinct: pa.Array) -> np.ndarray:
-        if len(self._slots) > _REMEMBERED_CHUNKS or len(self._known_ids) > 10 * _REMEMBERED_CHUNKS:
+        """Where each chunk is remembered. Its hash suggests a slot, and it is learned anew if that holds other text."""
+        if self._bytes_held() > _REMEMBERED_BYTES:
             self._forget()
-        chunks = distinct.to_numpy(zero_copy_only=False)
-        slots = np.fromiter(map(self._slots.get, chunks, repeat(-1)), np.int64, len(chunks))
-        new = np.flatnonzero(slots < 0)
-        slots[new] = len(self._slots) + np.arange(len(new))
-        self._slots.update(zip(chunks[new], slots[new].tolist()))
-        self._learn(distinct.take(new))
+        hashes = np.fromiter(map(hash, distinct.to_numpy(zero_copy_only=False)), np.int64, len(distinct))
+        places = hashes % len(self._slots)
+        slots = self._slots[places]
+        new = np.flatnonzero(pc.not_equal(self._chunks_in(slots), distinct).to_numpy(zero_copy_only=False))
+        self._slots[places[new]] = slots[new] = len(self._text_offsets) - 1 + np.arange(len(new))
+        if len(new):
+            self._learn(distinct.take(new))
         return slots
 
+    def _chunks_in(self, slots: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._text_offsets), pa.py_buffer(self._known_text)]
+        return pa.Array.from_buffers(pa.large_binary(), len(self._text_offsets) - 1, buffers).take(slots)
+
     def _learn(self, chunks: pa.Array) -> None:
         """Encode new chunks. The library is fastest on a few words at a time, so they are joined where that is safe."""
         data, offsets = byte_view(chunks)
@@ -141,3 +154,5 @@ class Vocabulary:
         ends = np.searchsorted(np.cumsum(self._byte_lengths[ids]), offsets[1:], "right")
         self._known_offsets = np.concatenate([self._known_offsets, len(self._known_ids) + ends])
         self._known_ids = np.concatenate([self._known_ids, ids])
+        self._text_offsets = np.concatenate([self._text_offsets, len(self._known_text) + offsets[1:]])
+        self._known_text = np.concatenate([self._known_text, data])

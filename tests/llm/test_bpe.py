@@ -1,4 +1,5 @@
 import os
+import tracemalloc
 from hashlib import sha256
 
 import numpy as np
@@ -38,6 +39,26 @@ def test_a_join_is_exact_wherever_the_text_was_cut(vocabulary, tokenizer, text,
     assert concatenate(vocabulary, left, right).tolist() == tokenizer.encode(text).ids
 
 
+def test_remembered_words_take_bounded_memory(tokenizer):
+    tracemalloc.start()
+    try:
+        vocabulary = Vocabulary(tokenizer)
+        for start in range(0, 800_000, 20_000):
+            vocabulary.encode(pa.array([" ".join(map(str, range(start, start + 20_000)))]))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 50 << 20
+
+
+def test_words_that_collide_or_were_forgotten_encode_like_the_library(tokenizer, monkeypatch):
+    monkeypatch.setattr("siftgate.llm.vocabulary._HASH_PLACES", 7)
+    monkeypatch.setattr("siftgate.llm.vocabulary._REMEMBERED_BYTES", 5_000)
+    vocabulary = Vocabulary(tokenizer)
+    for text in (prose(seed // 3, 60) for seed in range(30)):
+        assert vocabulary.encode_bytes(text.encode()).tolist() == tokenizer.encode(text).ids
+
+
 def test_halving_gives_a_full_tree_of_short_leaves():
     assert halve("abcdefghi", 3) == ["abc", "de", "fg", "hi"]
     assert halve("", 3) == [""]
