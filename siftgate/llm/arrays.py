@@ -57,6 +57,11 @@ def byte_view(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def at_every_byte(data: np.ndarray, dtype: str) -> np.ndarray:
+    """The overlapping values of this type that start at each byte, without a copy."""
+    return np.ndarray(len(data) - np.dtype(dtype).itemsize + 1, dtype, data, strides=(1,))
+
+
 def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The bytes of `data` cut at the given element offsets, without a copy."""
     buffers = [None, pa.py_buffer(offsets.astype(np.int64) * data.itemsize), pa.py_buffer(data.view(np.uint8))]

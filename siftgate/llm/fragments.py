@@ -4,24 +4,31 @@ A window's seed is the substring of it with the smallest hash, also known as its
 Neighbouring windows mostly share their seed, and a run of them is one fragment: a fixed-width record of
 
     text      the bytes that the windows cover, padded with zeros
-    doc_id    the document, and `variant`, a hash that tells different texts under one id apart
-    start     where the first window starts in the text, and `windows`, how many there are
+    windows   how many windows there are
     settled   1 once all its windows are known to be repeats, after which its text is not needed
     seed      the hash that decides its shard
+    doc_id    the document, and `variant`, a hash that tells different texts under one id apart
+    start     where the first window starts in the text
+
+The first three are its content, which copies of a fragment have in common.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from siftgate.llm.arrays import byte_view, ranges, run_starts, scramble
+from siftgate.llm.arrays import at_every_byte, byte_view, ranges, run_starts, scramble
 
 WINDOWS_PER_STEP = 1 << 16
 
 _WINDOWS_PER_GROUP = 1 << 22
+_PLACE_BITS = WINDOWS_PER_STEP.bit_length()
+_PLACES = np.arange(1 << _PLACE_BITS, dtype=np.uint32)
+_PLACE_MASK = _PLACES[-1]
 
 
 @dataclass(frozen=True)
@@ -41,19 +48,20 @@ class Cutter:
     def seeds_per_window(self) -> int:
         return self.window - 8 * self.seed_words + 1
 
-    @property
+    @cached_property
     def record(self) -> np.dtype:
-        width = -(-(self.window + self.seeds_per_window - 1) // 8) * 8
-        place = [("doc_id", "<i8"), ("variant", "<i4"), ("start", "<i4"), ("windows", "<i2"), ("settled", "<i2")]
-        return np.dtype([("text", "u1", width), *place, ("seed", "<u4")])
+        width = -(-(self.window + self.seeds_per_window + 3) // 8) * 8 - 4
+        content = [("text", "u1", width), ("windows", "<i2"), ("settled", "<i2")]
+        return np.dtype([*content, ("seed", "<u8"), ("doc_id", "<i8"), ("variant", "<i4"), ("start", "<i4")])
 
     def fragments(self, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         """The fragments of rows of `doc_id`, `variant` and `text`, in groups of bounded size."""
         for batch in batches:
-            windows = len(byte_view(batch["text"])[0]) - self.window + 1
+            data, offsets = byte_view(batch["text"])
+            windows, padded = len(data) - self.window + 1, np.pad(data, (0, self.record.itemsize))
             for group in range(0, windows, _WINDOWS_PER_GROUP):
                 steps = range(group, min(group + _WINDOWS_PER_GROUP, windows), WINDOWS_PER_STEP)
-                yield self.concatenate([self._cut(batch, step) for step in steps])
+                yield self.concatenate([self._cut(batch, padded, offsets, step) for step in steps])
 
     def concatenate(self, parts: list[np.ndarray]) -> np.ndarray:
         """Arrays of fragments, or of their bytes, as one array of fragments."""
@@ -67,53 +75,85 @@ class Cutter:
         singles["text"] = 0
         singles["text"][:, : self.window] = sliding_window_view(fragments.view(np.uint8), self.window)[starts]
         singles["start"] += shifts
-        singles["windows"], singles["seed"] = 1, _text_hashes(singles) >> 32
+        singles["windows"] = 1
+        singles["seed"] = _hashes(content_words(singles))
         return singles
 
-    def _cut(self, batch: pa.RecordBatch, at: int) -> np.ndarray:
-        """The fragments of one step's windows, from byte `at` of the batch's texts on."""
-        data, offsets = byte_view(batch["text"])
-        data, offsets = data[at : at + WINDOWS_PER_STEP + self.window - 1], offsets - at
-        lowest = self._lowest_seeds(data)
-        is_start = run_starts(lowest)
-        is_start[offsets[(offsets >= 0) & (offsets < len(lowest))]] = True
+    @cached_property
+    def _text_masks(self) -> np.ndarray:
+        """For each number of windows, the bits of a record's words that they cover."""
+        covered = np.tri(self.seeds_per_window + 1, self.record.itemsize, self.window - 2, np.uint8)
+        return (covered * np.uint8(255)).view("<u8")
+
+    def _cut(self, batch: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray, at: int) -> np.ndarray:
+        """The fragments of one step's windows, from byte `at` of the batch's padded texts on."""
+        stop = min(at + WINDOWS_PER_STEP, offsets[-1] - self.window + 1)
+        text_starts = offsets[slice(*offsets.searchsorted([at, stop]))]
+        starts, windows, seeds = self._runs(data[at : stop + self.window - 1], text_starts - at)
+        starts += at
+        rows = offsets.searchsorted(starts, "right") - 1
+        windows = np.minimum(windows, offsets[rows + 1] - self.window + 1 - starts)
         # Only periodic text has runs too long for one record.
-        runs = np.flatnonzero(is_start)
-        records = -(-np.diff(runs, append=len(lowest)) // self.seeds_per_window)
-        starts = np.repeat(runs, records) + self.seeds_per_window * ranges(np.zeros_like(runs), records)
-        rows = np.searchsorted(offsets, starts, "right") - 1
-        windows = np.minimum(np.append(starts[1:], len(lowest)), offsets[rows + 1] - self.window + 1) - starts
-        seeds = scramble(lowest[starts])
-        wanted = (windows > 0) & (seeds % self.passes == self.turn)
-        starts, rows, windows = starts[wanted], rows[wanted], windows[wanted]
-
-        fragments, width = np.zeros(len(starts), self.record), self.record["text"].itemsize
-        in_fragment = np.tri(width + 1, width, -1, np.uint8)[windows + self.window - 1]
-        fragments["text"] = sliding_window_view(np.pad(data, (0, width)), width)[starts] * in_fragment
+        records = -(-np.maximum(windows, 0) // self.seeds_per_window)
+        runs, shifts = np.arange(len(rows)).repeat(records), self.seeds_per_window * ranges(0 * records, records)
+        rows, starts = rows[runs], starts[runs] + shifts
+        windows = np.minimum(windows[runs] - shifts, self.seeds_per_window)
+
+        words = at_every_byte(data, f"V{self.record.itemsize}")[starts].view("<u8")
+        words &= self._text_masks.take(windows, axis=0).ravel()
+        fragments = words.view(self.record)
         fragments["doc_id"], fragments["variant"] = batch["doc_id"].to_numpy()[rows], batch["variant"].to_numpy()[rows]
-        fragments["start"], fragments["windows"] = starts - offsets[rows], windows
-        fragments["seed"] = seeds[wanted] >> 32
+        fragments["start"], fragments["windows"], fragments["seed"] = starts - offsets[rows], windows, seeds[runs]
         return fragments
 
+    def _runs(self, data: np.ndarray, text_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """This share's runs of windows with one seed: their starts, their lengths and the seeds' 64-bit hashes."""
+        lowest = self._lowest_seeds(data)
+        opens_text = np.zeros(len(lowest), dtype=bool)
+        opens_text[text_starts] = True
+        starts = np.flatnonzero(run_starts(lowest) | opens_text)
+        lowest, stops = lowest.take(starts), np.append(starts[1:], len(lowest))
+        wanted = np.flatnonzero((lowest >> _PLACE_BITS) % self.passes == self.turn)
+        starts, stops, places = starts.take(wanted), stops.take(wanted), lowest.take(wanted) & _PLACE_MASK
+        words = at_every_byte(data, f"V{8 * self.seed_words}")[places.astype(np.intp)].view("<u8")
+        seeds = _hashes(words.reshape(-1, self.seed_words))
+        is_first = run_starts(seeds) | opens_text.take(starts)
+        is_first[1:] |= starts[1:] != stops[:-1]
+        starts, stops = starts[is_first], np.append(stops[:-1][is_first[1:]], stops[-1:])
+        return starts, stops - starts, seeds[is_first]
+
     def _lowest_seeds(self, data: np.ndarray) -> np.ndarray:
-        """For each window, the lowest hash of a seed in it."""
-        words = np.ndarray(len(data) - 7, "<u8", data, strides=(1,)) * np.uint64(0x9E3779B97F4A7C15)
-        words ^= words >> 32
-        lowest = np.zeros(len(words) - 8 * (self.seed_words - 1), np.uint64)
-        for shift in range(0, 8 * self.seed_words, 8):
-            lowest += words[shift : shift + len(lowest)]
-            lowest *= np.uint64(0xBF58476D1CE4E5B9)
-        covered = 1
+        """For each window, its first seed with the lowest short hash: that hash in the high bits, then its place."""
+        words = at_every_byte(data, "<u4").copy()
+        words *= np.uint32(0x9E3779B1)
+        lowest = words[: 4 - 8 * self.seed_words] >> 7
+        lowest += words[8 * self.seed_words - 4 :]
+        lowest *= np.uint32(0x85EBCA6B)
+        lowest &= ~_PLACE_MASK
+        lowest |= _PLACES[: len(lowest)]
+        covered, spare = 1, words
         while step := min(covered, self.seeds_per_window - covered):
-            lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
+            lowest, spare = np.minimum(lowest[:-step], lowest[step:], out=spare[: len(lowest) - step]), lowest
+            covered += step
         return lowest
 
 
-def with_company(fragments: np.ndarray) -> np.ndarray:
-    """The numbers of the fragments whose seed another one has too. No other can match anything."""
-    keyed = np.sort(fragments["seed"].astype(np.uint64) << 32 | np.arange(len(fragments), dtype=np.uint64))
-    is_first = run_starts(keyed >> 32)
-    return keyed[~(is_first & np.append(is_first[1:], True))].astype(np.uint32).astype(np.int64)
+def share_of(hashes: np.ndarray, shares: int) -> np.ndarray:
+    """Into which of some equal shares each hash falls, by its low 32 bits."""
+    return ((hashes & 0xFFFFFFFF) * np.uint64(shares) >> 32).view(np.int64)
+
+
+def content_words(fragments: np.ndarray) -> np.ndarray:
+    """Each fragment's content as a row of 64-bit words, without a copy."""
+    return fragments.view("<u8").reshape(-1, fragments.itemsize // 8)[:, : fragments.dtype.fields["seed"][1] // 8]
+
+
+def with_company(seeds: np.ndarray) -> np.ndarray:
+    """The numbers of the fragments whose seed, by its high bits, another one has too. No other can match anything."""
+    bits = len(seeds).bit_length()
+    keyed = np.sort(seeds >> bits << bits | np.arange(len(seeds), dtype=np.uint64))
+    is_first = run_starts(keyed >> bits)
+    return (keyed[~(is_first & np.roll(is_first, -1))] & (1 << bits) - 1).view(np.int64)
 
 
 def settle_copies(fragments: np.ndarray) -> np.ndarray:
@@ -121,21 +161,21 @@ def settle_copies(fragments: np.ndarray) -> np.ndarray:
 
     A settled fragment loses its text and is seeded by its place, which spreads the copies over all shards.
     """
-    shared = with_company(fragments)
+    shared = with_company(fragments["seed"])
     copies = fragments.take(shared)
-    order = np.lexsort((copies["start"], copies["doc_id"], copies["windows"], _text_hashes(copies)))
+    order = np.lexsort((copies["start"], copies["doc_id"], _hashes(content_words(copies))))
     shared, copies = shared[order], copies.take(order)
-    is_first = run_starts(copies["windows"], *copies["text"].view("<u8").T)
+    is_first = run_starts(*content_words(copies).T)
     later = shared[copies["doc_id"] > copies["doc_id"][is_first][np.cumsum(is_first) - 1]]
     fragments["settled"][later], fragments["text"][later] = 1, 0
-    fragments["seed"][later] = scramble(fragments["doc_id"][later].view(np.uint64)) >> 32
-    fragments["seed"][later] += (fragments["start"][later] >> 12).view(np.uint32)
+    places = np.stack([fragments["doc_id"][later], fragments["start"][later] >> 12], axis=1)
+    fragments["seed"][later] = _hashes(places.view(np.uint64))
     is_repeated_row = ~(is_first | run_starts(copies["doc_id"], copies["variant"], copies["start"]))
     return np.delete(fragments, shared[is_repeated_row]) if is_repeated_row.any() else fragments
 
 
-def _text_hashes(fragments: np.ndarray) -> np.ndarray:
-    hashes = np.zeros(len(fragments), np.uint64)
-    for word in fragments["text"].view("<u8").T:
+def _hashes(rows: np.ndarray) -> np.ndarray:
+    hashes = np.zeros(len(rows), np.uint64)
+    for word in rows.T:
         hashes = (hashes ^ hashes >> 29 ^ word) * np.uint64(0x9E3779B97F4A7C15)
-    return hashes
+    return scramble(hashes)

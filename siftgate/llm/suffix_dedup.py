@@ -2,7 +2,9 @@
 
 One suffix array over a corpus fits no task, so its suffixes are dealt to shards by content, as `fragments` of text:
 suffixes that begin with the same `min_length` bytes meet in one shard. Each shard takes its fragments in batches of
-ascending document id through a `SuffixFamily`, which finds the repeats.
+ascending document id through a `SuffixFamily`, which finds the repeats. It does so twice: first with only the first
+suffix of each fragment, compared to the fragment's end, as such a match holds for all the suffixes within it, and then
+with every suffix of the fragments that are left.
 
 Two things keep shards even. Copies of a fragment are settled before the shuffle as far as a task sees them together,
 and the windows of a very common seed are dealt one by one, by all of their bytes.
@@ -16,9 +18,18 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siftgate.llm.arrays import binary_array, bounded_slices, byte_view, ranges, run_starts, text_slices
+from siftgate.llm.arrays import (
+    binary_array,
+    bounded_slices,
+    byte_view,
+    list_array,
+    offsets_of,
+    ranges,
+    run_starts,
+    text_slices,
+)
 from siftgate.llm.corpus import column, store, task_count, text_of
-from siftgate.llm.fragments import WINDOWS_PER_STEP, Cutter, settle_copies, with_company
+from siftgate.llm.fragments import WINDOWS_PER_STEP, Cutter, content_words, settle_copies, share_of, with_company
 from siftgate.llm.suffix_index import SuffixFamily
 from siftgate.operators.frames import never_broadcast, spread, union_all
 
@@ -29,7 +40,8 @@ PASSES = 3
 
 _MAX_COMMON_SEEDS = 1 << 20
 _SIGHTINGS_OF_COMMON_SEED = 32
-_SPANS = "doc_id long, variant int, start int, stop int"
+_SPAN = np.dtype([("doc_id", "<i8"), ("variant", "<i4"), ("start", "<i4"), ("stop", "<i4")])
+_SPANS = "array<struct<start int, stop int>>"
 
 
 def remove_repeated_strings(
@@ -51,66 +63,81 @@ def remove_repeated_strings(
     """
     if not 8 <= min_length <= 256:
         raise ValueError("min_length must be from 8 to 256")
-    text = text_of(text_col).cast("binary")
-    texts = docs.select(column(id_col).cast("long").alias("doc_id"), F.hash(text).alias("variant"), text.alias("text"))
-    texts = spread(texts, "doc_id")
-    indexed = texts.where(F.col("doc_id").isNotNull() & (F.length("text") >= min_length))
+    docs = spread(docs.select(column(id_col).cast("long").alias("doc_id"), column(text_col).alias("text")), "doc_id")
+    indexed = docs.where(F.col("doc_id").isNotNull())
 
-    corpus_bytes = indexed.agg(F.sum(F.length("text"))).first()[0] or 0
+    corpus_bytes = indexed.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
     shards = max(corpus_bytes // (shard_bytes * passes), 4 * task_count(docs.sparkSession))
     common = _common_seeds(indexed, Cutter(min_length), corpus_bytes // (shards * passes))
     cutters = (Cutter(min_length, passes, turn) for turn in range(passes))
-    spans = (_repeated_spans(indexed, cutter, shards, common, batch_suffixes) for cutter in cutters)
-    return _cut_out(texts, union_all(store(found, "repeated-spans") for found in spans))
+    spans = (_repeated_spans(_texts(indexed), cutter, shards, common, batch_suffixes) for cutter in cutters)
+    spans = union_all(store(found, "repeated-spans") for found in spans)
+    return _cut_out(_texts(docs), _spans_by_text(spans, shards))
 
 
-def _common_seeds(texts: DataFrame, cutter: Cutter, shard_bytes: int) -> Broadcast:
+def _texts(docs: DataFrame) -> DataFrame:
+    texts = docs.select("doc_id", text_of("text").cast("binary").alias("text"))
+    return texts.select("doc_id", F.hash("text").alias("variant"), "text")
+
+
+def _common_seeds(docs: DataFrame, cutter: Cutter, shard_bytes: int) -> Broadcast:
     """Seeds that would make up over a quarter of a shard. A sample finds them; it only decides where work is done."""
 
     def count_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for fragments in cutter.fragments(batches):
             seeds, counts = np.unique(fragments["seed"], return_counts=True)
-            yield pa.record_batch({"seed": seeds.astype(np.int64), "n": counts})
+            yield pa.record_batch({"seed": seeds.view(np.int64), "n": counts})
 
     fragments_per_shard = max(2 * shard_bytes / (cutter.seeds_per_window + 1), 4_096)
-    sample = texts.sample(4 * _SIGHTINGS_OF_COMMON_SEED / fragments_per_shard, seed=0)
+    sample = _texts(docs.sample(4 * _SIGHTINGS_OF_COMMON_SEED / fragments_per_shard, seed=0))
     counts = sample.mapInArrow(count_seeds, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n"))
     common = counts.where(F.col("n") >= _SIGHTINGS_OF_COMMON_SEED).orderBy(F.desc("n")).limit(_MAX_COMMON_SEEDS)
-    return texts.sparkSession.sparkContext.broadcast(common.toArrow()["seed"].to_numpy().astype(np.uint32))
+    return docs.sparkSession.sparkContext.broadcast(common.toArrow()["seed"].to_numpy().view(np.uint64))
 
 
 def _repeated_spans(texts: DataFrame, cutter: Cutter, shards: int, common: Broadcast, batch_suffixes: int) -> DataFrame:
     def to_shards(fragments: np.ndarray) -> pa.RecordBatch:
-        targets = (fragments["seed"] % shards).astype(np.int32)
-        order = np.argsort(targets)
-        starts = np.flatnonzero(run_starts(targets[order]))
+        keyed = np.sort(share_of(fragments["seed"], shards) << 32 | np.arange(len(fragments)))
+        targets, order = (keyed >> 32).astype(np.int32), keyed & 0xFFFFFFFF
+        starts = np.flatnonzero(run_starts(targets))
         blocks = binary_array(fragments.take(order), np.append(starts, len(order))).cast(pa.binary())
-        return pa.record_batch({"shard": targets[order[starts]], "fragments": blocks})
+        return pa.record_batch({"shard": targets[starts], "fragments": blocks})
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for fragments in map(settle_copies, cutter.fragments(batches)):
-            is_common = np.isin(fragments["seed"], common.value) & (fragments["settled"] == 0)
-            yield to_shards(fragments.compress(~is_common))
+            is_common = np.isin(fragments["seed"].copy(), common.value) & (fragments["settled"] == 0)
             crowded = fragments.compress(is_common)
+            yield to_shards(fragments.compress(~is_common) if len(crowded) else fragments)
             for part in bounded_slices(crowded["windows"], WINDOWS_PER_STEP):
                 yield to_shards(settle_copies(cutter.single_windows(crowded[part])))
 
     def scan(blocks: pa.Table) -> pa.Table:
         fragments = cutter.concatenate([byte_view(chunk)[0] for chunk in blocks["fragments"].chunks])
-        return _as_spans(*map(np.concatenate, zip(*_repeats(fragments, cutter.window, batch_suffixes))), cutter.window)
+        spans = _joined(np.concatenate([*_repeats(fragments, cutter.window, batch_suffixes)]))
+        return pa.table({name: spans[name].copy() for name in _SPAN.names})
 
     dealt = texts.mapInArrow(deal, "shard int, fragments binary").repartition(task_count(texts.sparkSession), "shard")
-    return dealt.groupBy("shard").applyInArrow(scan, _SPANS)
-
-
-def _repeats(fragments: np.ndarray, window: int, batch_suffixes: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """A shard's runs of repeated windows, batch by batch: their documents, variants, starts and lengths."""
-    settled = fragments.compress(fragments["settled"] == 1)
-    yield settled["doc_id"], settled["variant"], settled["start"], settled["windows"]
-
-    fragments = fragments.take(with_company(fragments))
-    fragments = fragments.compress(fragments["settled"] == 0)
-    fragments = fragments.take(np.argsort(fragments["doc_id"]))
+    return dealt.groupBy("shard").applyInArrow(scan, "doc_id long, variant int, start int, stop int")
+
+
+def _repeats(fragments: np.ndarray, window: int, batch_suffixes: int) -> Iterator[np.ndarray]:
+    """The spans that a shard's repeated windows cover, batch by batch."""
+    is_settled = fragments["settled"] == 1
+    yield _covered(fragments.compress(is_settled), window)
+
+    shared = with_company(fragments["seed"])
+    shared = np.sort(shared[~is_settled[shared]])
+    fragments = fragments.take(shared[np.argsort(fragments["doc_id"][shared])])
+    family = SuffixFamily(fragments.view(np.uint8), 8 * content_words(fragments).shape[1])
+    is_repeat = np.zeros(len(fragments), dtype=bool)
+    for first in range(0, len(fragments), batch_suffixes):
+        rows = np.arange(first, min(first + batch_suffixes, len(fragments)))
+        is_repeat[rows] = family.add(rows * fragments.itemsize, fragments["doc_id"][rows])
+    yield _covered(fragments.compress(is_repeat), window)
+
+    # Whatever would match a repeat also matches its original, which has the smaller id.
+    originals = np.flatnonzero(~is_repeat)
+    fragments = fragments.take(originals[np.sort(with_company(fragments["seed"][originals]))])
     family = SuffixFamily(fragments.view(np.uint8), window)
     for batch in bounded_slices(fragments["windows"], batch_suffixes):
         counts = fragments["windows"][batch].astype(np.int64)
@@ -118,40 +145,59 @@ def _repeats(fragments: np.ndarray, window: int, batch_suffixes: int) -> Iterato
         repeated = positions[family.add(positions, np.repeat(fragments["doc_id"][batch], counts))]
         firsts = np.flatnonzero(run_starts(repeated - np.arange(len(repeated))))
         rows, shifts = np.divmod(repeated[firsts], fragments.itemsize)
-        lengths = np.diff(firsts, append=len(repeated))
-        yield fragments["doc_id"][rows], fragments["variant"][rows], fragments["start"][rows] + shifts, lengths
+        runs = fragments.take(rows)
+        runs["start"], runs["windows"] = runs["start"] + shifts, np.diff(firsts, append=len(repeated))
+        yield _covered(runs, window)
 
 
-def _as_spans(doc_ids: np.ndarray, variants: np.ndarray, starts: np.ndarray, runs: np.ndarray, window: int) -> pa.Table:
-    """The bytes that runs of windows cover, with runs that follow each other joined."""
-    order = np.lexsort((starts, variants, doc_ids))
-    doc_ids, variants, starts, stops = doc_ids[order], variants[order], starts[order], (starts + runs)[order]
-    is_first = run_starts(doc_ids, variants) | (starts != np.roll(stops, 1))
-    starts, stops = starts[is_first].astype(np.int32), (stops[np.roll(is_first, -1)] + window - 1).astype(np.int32)
-    return pa.table({"doc_id": doc_ids[is_first], "variant": variants[is_first], "start": starts, "stop": stops})
+def _covered(fragments: np.ndarray, window: int) -> np.ndarray:
+    spans = np.empty(len(fragments), _SPAN)
+    spans["doc_id"], spans["variant"], spans["start"] = fragments["doc_id"], fragments["variant"], fragments["start"]
+    spans["stop"] = fragments["start"] + fragments["windows"] + window - 1
+    return spans
 
 
-def _cut_out(texts: DataFrame, spans: DataFrame) -> DataFrame:
-    span_type = pa.struct([("start", pa.int32()), ("stop", pa.int32())])
+def _joined(spans: np.ndarray) -> np.ndarray:
+    """The spans in order, with those of one text that touch or overlap as one."""
+    spans = spans.take(np.lexsort((spans["start"], spans["variant"], spans["doc_id"])))
+    texts = np.cumsum(run_starts(spans["doc_id"], spans["variant"])) << 32
+    reach = np.maximum.accumulate(texts + spans["stop"])
+    is_first = texts + spans["start"] > np.append(0, reach)[:-1]
+    spans = spans.compress(is_first)
+    spans["stop"] = (reach - texts)[np.roll(is_first, -1)]
+    return spans
 
+
+def _spans_by_text(spans: DataFrame, groups: int) -> DataFrame:
+    """Each text's maximal spans. Many texts are handled at once, in `groups` of about equal size."""
+
+    def gather(rows: pa.Table) -> pa.Table:
+        joined = _joined(np.rec.fromarrays([rows[name].to_numpy() for name in _SPAN.names], _SPAN))
+        firsts = np.flatnonzero(run_starts(joined["doc_id"], joined["variant"]))
+        bounds = pa.record_batch({name: joined[name].copy() for name in ("start", "stop")}).to_struct_array()
+        lists = list_array(bounds, np.append(firsts, len(joined)))
+        return pa.table({"doc_id": joined["doc_id"][firsts], "variant": joined["variant"][firsts], "spans": lists})
+
+    grouped = spans.withColumn("group", F.pmod(F.xxhash64("doc_id", "variant"), F.lit(groups))).groupBy("group")
+    return store(grouped.applyInArrow(gather, f"doc_id long, variant int, spans {_SPANS}"), "spans-by-text")
+
+
+def _cut_out(texts: DataFrame, spans: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch[rows] for batch in batches for rows in text_slices(batch["text"])):
-            merged, kept = zip(*map(_without_spans, part["text"], part["spans"]))
-            lengths, merged = np.diff(byte_view(part["text"])[1]), pa.array(merged, pa.list_(span_type))
-            yield pa.record_batch({"doc_id": part["doc_id"], "n_bytes": lengths, "spans": merged, "kept": kept})
-
-    packed = F.collect_set(F.expr("shiftleft(CAST(start AS LONG), 32) | stop")).alias("spans")
-    by_text = store(spans.groupBy("doc_id", "variant").agg(packed), "spans-by-text")
-    joined = texts.join(never_broadcast(by_text), ["doc_id", "variant"], "left")
-    return joined.mapInArrow(cut, "doc_id long, n_bytes long, spans array<struct<start int, stop int>>, kept binary")
-
-
-def _without_spans(text: pa.BinaryScalar, spans: pa.ListScalar) -> tuple[list[tuple[int, int]], bytes]:
-    data = text.as_py()
-    if not spans.is_valid:
-        return [], data
-    starts, stops = np.divmod(np.sort(spans.values.to_numpy()), 1 << 32)
-    stops = np.maximum.accumulate(stops)
-    is_first = np.append(True, starts[1:] > stops[:-1])
-    starts, stops = starts[is_first].tolist(), stops[np.roll(is_first, -1)].tolist()
-    return list(zip(starts, stops)), b"".join(data[start:stop] for start, stop in zip([0, *stops], [*starts, None]))
+            lengths, kept = np.diff(byte_view(part["text"])[1]), _without_spans(part["text"], part["spans"])
+            yield pa.record_batch({"doc_id": part["doc_id"], "n_bytes": lengths, "spans": part["spans"], "kept": kept})
+
+    joined = texts.join(never_broadcast(spans), ["doc_id", "variant"], "left")
+    joined = joined.withColumn("spans", F.coalesce("spans", F.array().cast(_SPANS)))
+    return joined.mapInArrow(cut, f"doc_id long, n_bytes long, spans {_SPANS}, kept binary")
+
+
+def _without_spans(texts: pa.Array, spans: pa.ListArray) -> pa.Array:
+    data, offsets = byte_view(texts)
+    counts = spans.value_lengths().to_numpy()
+    starts, stops = (bounds.to_numpy() + np.repeat(offsets[:-1], counts) for bounds in spans.flatten().flatten())
+    # Kept and removed pieces take turns.
+    pieces = binary_array(data, np.concatenate([[0], np.stack([starts, stops], axis=1).ravel(), [len(data)]]))
+    kept = byte_view(pieces.take(np.arange(0, len(pieces), 2)))[0]
+    return binary_array(kept, offsets - offsets_of(stops - starts)[offsets_of(counts)]).cast(pa.binary())

@@ -8,8 +8,10 @@ two levels that cover equally many batches merge, so n batches never need more t
 from dataclasses import dataclass, field
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from siftgate.llm.arrays import run_starts
+from siftgate.llm.arrays import at_every_byte, run_starts
 
 
 @dataclass(frozen=True)
@@ -23,7 +25,7 @@ class Level:
 
 @dataclass
 class SuffixFamily:
-    """The levels built so far over `text`, an array of bytes."""
+    """The levels built so far over `text`, an array of bytes, to a `depth` of at least eight."""
 
     text: np.ndarray
     depth: int
@@ -34,17 +36,18 @@ class SuffixFamily:
 
         `documents` must not decrease, neither within a batch nor from one batch to the next.
         """
-        suffix_array = np.argsort(self._prefixes(positions), kind="stable")
+        suffix_array = self._suffix_array(positions)
         prefixes = self._prefixes(positions[suffix_array])
-        is_first = run_starts(prefixes)
-        distinct, owners = prefixes[is_first], documents[suffix_array[is_first]]
+        is_first = np.ones(len(prefixes), dtype=bool)
+        is_first[1:] = ~_equal(prefixes[1:], prefixes[:-1])
+        distinct, owners = prefixes.compress(is_first), documents[suffix_array[is_first]]
 
         new = np.arange(len(distinct))
         for level in self.levels:
             indexed, sought = self._prefixes(level.positions), distinct[new]
             # Both sides are sorted, so each search goes on from where the one before it ended.
             at = np.searchsorted(indexed[:-1], sought)
-            found = indexed[at] == sought
+            found = _equal(indexed[at], sought)
             owners[new[found]] = level.owners[at[found]]
             new = new[~found]
         if len(new):
@@ -54,8 +57,19 @@ class SuffixFamily:
         repeated[suffix_array] = owners[np.cumsum(is_first) - 1] < documents[suffix_array]
         return repeated
 
+    def _suffix_array(self, positions: np.ndarray) -> np.ndarray:
+        """The stable order of these suffixes. Their first bytes are sorted as numbers, and only ties as strings."""
+        bits = len(positions).bit_length()
+        heads = at_every_byte(self.text, "V8")[positions].view(">u8") >> bits << bits
+        keyed = np.sort(heads | np.arange(len(positions), dtype=np.uint64))
+        order, is_first = (keyed & (1 << bits) - 1).view(np.int64), run_starts(keyed >> bits)
+        is_tied = ~(is_first & np.roll(is_first, -1))
+        tied = order[is_tied]
+        order[is_tied] = tied[pc.sort_indices(_as_arrow(self._prefixes(positions[tied]))).to_numpy()]
+        return order
+
     def _prefixes(self, positions: np.ndarray) -> np.ndarray:
-        return np.ndarray(len(self.text) - self.depth + 1, f"S{self.depth}", self.text, strides=(1,))[positions]
+        return at_every_byte(self.text, f"S{self.depth}")[positions]
 
     def _push(self, level: Level) -> None:
         while self.levels and self.levels[-1].batches == level.batches:
@@ -64,3 +78,12 @@ class SuffixFamily:
             positions = np.insert(older.positions, at, level.positions)
             level = Level(positions, np.insert(older.owners, at, level.owners), older.batches + level.batches)
         self.levels.append(level)
+
+
+def _as_arrow(prefixes: np.ndarray) -> pa.Array:
+    """The prefixes without a copy. Arrow compares them many bytes at a time, and numpy byte by byte."""
+    return pa.Array.from_buffers(pa.binary(prefixes.itemsize), len(prefixes), [None, pa.py_buffer(prefixes)])
+
+
+def _equal(prefixes: np.ndarray, others: np.ndarray) -> np.ndarray:
+    return pc.equal(_as_arrow(prefixes), _as_arrow(others)).to_numpy(zero_copy_only=False)

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from siftgate.llm.fragments import Cutter
-from siftgate.llm.suffix_dedup import remove_repeated_strings
+from siftgate.llm.suffix_dedup import BATCH_SUFFIXES, _repeats, remove_repeated_strings
 from siftgate.llm.suffix_index import SuffixFamily
 from tests.llm.texts import documents, prose, unordered, with_odd_rows
 
@@ -47,6 +47,35 @@ def test_few_fragments_hold_every_window_once(text):
     assert len(fragments) < len(text) / 13
 
 
+def test_levels_are_in_the_order_of_their_bytes():
+    text = np.random.default_rng(0).choice(np.array([0, 1, 255], np.uint8), 4_011)
+    family = SuffixFamily(text, 12)
+    for batch in range(4):
+        family.add(np.arange(1_000 * batch, 1_000 * batch + 1_000), np.full(1_000, batch))
+    suffixes = [text[start : start + 12].tobytes() for start in range(4_000)]
+    assert [suffixes[start] for start in family.levels[0].positions] == sorted(set(suffixes))
+
+
+def test_a_long_copy_is_found_from_few_of_its_suffixes(monkeypatch):
+    indexed, add = [], SuffixFamily.add
+    monkeypatch.setattr(SuffixFamily, "add", lambda family, *batch: indexed.extend(batch[0]) or add(family, *batch))
+    text = prose(0, 3_000).encode()
+    batch = pa.record_batch({"doc_id": [2, 1], "variant": [0, 0], "text": [b"(" + text + b")", text]})
+    (fragments,) = Cutter(50).fragments([batch])
+    found = list(_repeats(fragments, 50, BATCH_SUFFIXES))
+    assert 0 < len(indexed) < len(text) / 5
+    covered = {(doc_id, at) for doc_id, _, start, stop in np.concatenate(found).tolist() for at in range(start, stop)}
+    assert covered == {(2, at + 1) for at in range(len(text))}
+
+
+@pytest.mark.parametrize("min_length", [8, 256])
+def test_zero_bytes_are_told_from_padding(spark, min_length):
+    passage = prose(0, 60)
+    texts = [passage + "\0" * zeros for zeros in (0, 3, 1, 300, 2)]
+    texts += ["\0" * (min_length + more) for more in (-1, 0, 9)]
+    assert_exact(spark, with_odd_rows(texts), min_length, passes=1)
+
+
 @pytest.mark.parametrize("min_length", [50, 13])
 def test_shared_stretches_are_cut_exactly(spark, min_length):
     chooser, source = random.Random(3), prose(0, 600) + "é漢\0" * 40 + "a" * 300
