@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siftgate.llm.arrays import list_array, release_free_memory, run_starts, text_slices
+from siftgate.llm.arrays import byte_view, id_lists, release_free_memory, run_starts, text_slices
 from siftgate.llm.averaging import REPLICA_SCHEMA, average_replicas, replica_rows
 from siftgate.llm.corpus import column, store, text_of
 from siftgate.llm.word_features import FeatureIndex, hashed_features
@@ -151,6 +151,7 @@ def _admitted_features(texts: DataFrame) -> np.ndarray:
 
 
 def _examples(texts: DataFrame, hashes: np.ndarray) -> DataFrame:
+    """The numbers of each text's features, packed, so that Spark moves them as one value."""
     shared = texts.sparkSession.sparkContext.broadcast(hashes)
 
     def number_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,15 +159,26 @@ def _examples(texts: DataFrame, hashes: np.ndarray) -> DataFrame:
         for part in (batch[rows] for batch in batches for rows in text_slices(batch["text"], _SLICE_BYTES)):
             rows, features = index.present(part["text"])
             offsets = np.searchsorted(rows, np.arange(len(part) + 1))
-            yield part.drop_columns("text").append_column("features", list_array(features, offsets))
+            yield part.drop_columns("text").append_column("features", id_lists(features, offsets, packed=True))
 
-    return texts.mapInArrow(number_features, "doc_id long, label int, features array<int>")
+    return texts.mapInArrow(number_features, "doc_id long, label int, features binary")
 
 
 def _log_count_ratios(examples: DataFrame, size: int, prior: float) -> np.ndarray:
     """How much likelier each feature is in a toxic text, scaled so that a twentyfold ratio gives about 1."""
-    counts = examples.select(F.explode("features").alias("feature"), "label").groupBy("feature")
-    counts = counts.agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")).toArrow()
+
+    def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts = np.zeros((2, size), np.int64)
+        for batch in batches:
+            for label in (0, 1):
+                packed = batch["features"].filter(batch["label"].to_numpy() == label)
+                np.add.at(texts[label], byte_view(packed)[0].view("<i4"), 1)
+        seen = np.flatnonzero(texts.any(axis=0))
+        yield pa.record_batch({"feature": seen, "clean": texts[0][seen], "toxic": texts[1][seen]})
+        release_free_memory()
+
+    counts = examples.mapInArrow(count_texts, "feature long, clean long, toxic long").groupBy("feature")
+    counts = store(counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")), "feature-counts").toArrow()
     toxic, clean = counts["toxic"].to_numpy() / prior, counts["clean"].to_numpy() / (1 - prior)
     ratios = np.zeros(size)
     ratios[counts["feature"].to_numpy()] = np.log((toxic + _PSEUDO_COUNT) / (clean + _PSEUDO_COUNT)) / 3
@@ -180,7 +192,7 @@ def _train_epoch(examples: DataFrame, learner: Ftrl, state: np.ndarray, values:
         state, values = shared.value[0].astype(np.float64), shared.value[1]
         shard = shard.sort_by("doc_id").take(np.random.default_rng(epoch).permutation(len(shard)))
         for features, label in zip(shard["features"], shard["label"].to_pylist()):
-            coordinates = np.append(features.values.to_numpy(), len(values) - 1)
+            coordinates = np.append(np.frombuffer(features.as_py(), "<i4"), len(values) - 1)
             coordinates = coordinates[values[coordinates] > 0]
             learner.update(state, coordinates, values[coordinates], label)
         return pa.Table.from_batches([replica_rows(shard["shard"][0].as_py(), len(shard), state.ravel())])

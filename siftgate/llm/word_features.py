@@ -8,58 +8,131 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh64_intdigest
 
-from siftgate.llm.arrays import binary_array, byte_view, run_starts, scramble
+from siftgate.llm.arrays import at_every_byte, binary_array, byte_view, run_starts, scramble
 
 # A pair of words one apart is a bigram; those further apart are skip-grams.
 PAIR_DISTANCES = (1, 2, 3)
 # A word also counts by its first letters, a stemmer for any language, so that unseen inflections are recognised.
 STEM_LENGTHS = (4, 5, 7)
 
-_FILTER_BITS = 22
-_WITHOUT_PUNCTUATION = np.frombuffer(bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation)), "u1")
+_MIN_SLOT_BITS, _MAX_SLOT_BITS = 18, 22
+_WITHOUT_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
+_XXH64_STRIPE = 32
+_P1, _P2, _P3, _P4, _P5 = np.array(
+    [0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5], np.uint64
+)
 
 
 def hashed_features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each kind of feature: the row of every occurrence and its 64-bit hash. Case and punctuation are ignored."""
-    data, offsets = byte_view(pc.utf8_lower(texts))
-    lists = pc.utf8_split_whitespace(binary_array(_WITHOUT_PUNCTUATION[data], offsets).view(pa.large_string()))
-    words = lists.flatten().dictionary_encode()
-    spellings = pc.utf8_trim(words.dictionary, "¡¿«»‘’‚“”„…–—·")
-    is_word = pc.binary_length(spellings).to_numpy()[words.indices.to_numpy()] > 0
-    rows, codes = pc.list_parent_indices(lists).to_numpy()[is_word], words.indices.to_numpy()[is_word]
-
-    unigrams = _hashes(spellings)[codes]
-    yield rows, unigrams
-    for length in STEM_LENGTHS:
-        stems = pc.utf8_slice_codeunits(spellings, 0, length).dictionary_encode()
-        is_longer = (pc.utf8_length(spellings).to_numpy() >= length)[codes]
-        yield rows[is_longer], ~_hashes(stems.dictionary)[stems.indices.to_numpy()][codes[is_longer]]
-    for distance in PAIR_DISTANCES:
-        same_text = rows[:-distance] == rows[distance:]
-        pairs = scramble(unigrams[:-distance] + np.uint64(distance)) ^ unigrams[distance:]
-        yield rows[distance:][same_text], pairs[same_text]
+    words = _Words(texts)
+    for spellings, hashes in words.single_features():
+        yield words.occurrences(spellings, hashes)
+    for distance, hashes in words.pair_features():
+        same_text = words.rows[:-distance] == words.rows[distance:]
+        yield words.rows[distance:][same_text], hashes[same_text]
 
 
 class FeatureIndex:
-    """Finds which of a sorted set of feature hashes each text has."""
+    """Finds which of a sorted set of feature hashes each text has. A hash's high bits, its slot, tell where to look."""
 
     def __init__(self, hashes: np.ndarray) -> None:
-        self._hashes = hashes
-        self._may_hold = np.zeros(1 << _FILTER_BITS, dtype=bool)
-        self._may_hold[hashes >> 64 - _FILTER_BITS] = True
+        bits = min(max(len(hashes).bit_length() + 5, _MIN_SLOT_BITS), _MAX_SLOT_BITS)
+        self._hashes, self._shift = hashes, 64 - bits
+        slots, firsts = np.unique(hashes >> self._shift, return_index=True)
+        self._may_hold, self._firsts = np.zeros(1 << bits, dtype=bool), np.zeros(1 << bits, np.int32)
+        self._may_hold[slots], self._firsts[slots] = True, firsts
 
     def present(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Distinct pairs of a row and the number of a feature in it, in the order of the rows."""
-        found = []
-        for rows, hashes in hashed_features(texts):
-            likely = np.flatnonzero(self._may_hold[(hashes >> 64 - _FILTER_BITS).view(np.int64)])
-            numbers = np.searchsorted(self._hashes[:-1], hashes[likely])
-            found.append((rows[likely] << 32 | numbers)[self._hashes[numbers] == hashes[likely]])
+        words, found = _Words(texts), []
+        for spellings, hashes in words.single_features():
+            held, numbers = self._find(hashes)
+            rows, numbers = words.occurrences(spellings[held], numbers)
+            found.append(rows << 32 | numbers)
+        for distance, hashes in words.pair_features():
+            held, numbers = self._find(hashes)
+            rows = words.rows[held]
+            found.append((rows << 32 | numbers)[rows == words.rows[held + distance]])
         pairs = np.sort(np.concatenate(found))
-        pairs = pairs[run_starts(pairs)]
+        pairs = pairs.compress(run_starts(pairs))
         return pairs >> 32, pairs.astype(np.int32)
 
+    def _find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the hashes are in the set, and their numbers in it."""
+        slots = (hashes >> self._shift).view(np.int64)
+        likely = np.flatnonzero(self._may_hold.take(slots))
+        sought, numbers = hashes[likely], self._firsts.take(slots[likely]).astype(np.int64)
+        listed = self._hashes.take(numbers)
+        further = np.flatnonzero((listed < sought) & (self._hashes.take(numbers + 1, mode="clip") <= sought))
+        numbers[further] = np.searchsorted(self._hashes[:-1], sought[further])
+        listed[further] = self._hashes[numbers[further]]
+        held = np.flatnonzero(listed == sought)
+        return likely[held], numbers[held]
 
-def _hashes(words: pa.Array) -> np.ndarray:
-    spellings = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxh64_intdigest, spellings), np.uint64, len(words))
+
+class _Words:
+    """The words of some texts, one after another: the `rows` they are in and the numbers of their spellings."""
+
+    def __init__(self, texts: pa.Array) -> None:
+        data, offsets = byte_view(pc.utf8_lower(texts))
+        # Arrow looks one character past a final space, and leaves that space in the word if it finds no valid one.
+        data = np.frombuffer(data.tobytes().translate(_WITHOUT_PUNCTUATION) + b"\0", np.uint8)
+        lists = pc.utf8_split_whitespace(binary_array(data, offsets).view(pa.large_string()))
+        words = lists.flatten().dictionary_encode()
+        self._spellings, codes = pc.utf8_trim(words.dictionary, "¡¿«»‘’‚“”„…–—·"), words.indices.to_numpy()
+        is_word = (pc.binary_length(self._spellings).to_numpy() > 0).take(codes)
+        self.rows, self._codes = pc.list_parent_indices(lists).to_numpy()[is_word], codes[is_word].astype(np.intp)
+        data, self._offsets = byte_view(self._spellings)
+        self._data = np.append(data, np.zeros(8, np.uint8))
+        self._hashes = xxh64_of_slices(self._data, self._offsets[:-1], self._offsets[1:])
+
+    def single_features(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For whole words and each length of stem: the spellings that have such a feature, and its hash."""
+        yield np.arange(len(self._hashes)), self._hashes
+        letters = np.flatnonzero(self._data & 0xC0 != 0x80)
+        lengths = pc.utf8_length(self._spellings).to_numpy()
+        first_letters = np.cumsum(lengths) - lengths
+        for length in STEM_LENGTHS:
+            longer = np.flatnonzero(lengths >= length)
+            yield longer, ~xxh64_of_slices(self._data, self._offsets[longer], letters[first_letters[longer] + length])
+
+    def pair_features(self) -> Iterator[tuple[int, np.ndarray]]:
+        """Each distance, and the hash of every word with the one that far after it, which may be in another text."""
+        unigrams = self._hashes.take(self._codes)
+        for distance in PAIR_DISTANCES:
+            yield distance, scramble(unigrams[:-distance] + np.uint64(distance)) ^ unigrams[distance:]
+
+    def occurrences(self, spellings: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The row of every word that has one of these spellings, and that spelling's value."""
+        is_wanted, by_spelling = np.zeros(len(self._hashes), dtype=bool), np.empty(len(self._hashes), values.dtype)
+        is_wanted[spellings], by_spelling[spellings] = True, values
+        wanted = np.flatnonzero(is_wanted.take(self._codes))
+        return self.rows.take(wanted), by_spelling.take(self._codes.take(wanted))
+
+
+def xxh64_of_slices(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """XXH64 of many slices of `data`, which has eight bytes or more. Short ones, like most words, go all at once."""
+    lengths = stops - starts
+    hashes, tails = lengths.astype(np.uint64) + _P5, lengths & 3
+    for done in range(0, _XXH64_STRIPE - 8, 8):
+        rows = np.flatnonzero(lengths >= done + 8)
+        lanes = _rotated(at_every_byte(data, "V8")[starts[rows] + done].view("<u8") * _P2, 31) * _P1
+        hashes[rows] = _rotated(hashes[rows] ^ lanes, 27) * _P1 + _P4
+    rows, tail_starts = np.flatnonzero(lengths & 4 > 0), stops - tails
+    lanes = at_every_byte(data, "V4")[tail_starts[rows] - 4].view("<u4") * _P1
+    hashes[rows] = _rotated(hashes[rows] ^ lanes, 23) * _P2 + _P3
+    for done in range(3):
+        rows = np.flatnonzero(tails > done)
+        hashes[rows] = _rotated(hashes[rows] ^ data[done:].take(tail_starts[rows]) * _P5, 11) * _P1
+    hashes = (hashes ^ hashes >> 33) * _P2
+    hashes = (hashes ^ hashes >> 29) * _P3
+    hashes ^= hashes >> 32
+    rows, view = np.flatnonzero(lengths >= _XXH64_STRIPE), memoryview(data)
+    long_words = (view[start:stop] for start, stop in zip(starts[rows].tolist(), stops[rows].tolist()))
+    hashes[rows] = np.fromiter(map(xxh64_intdigest, long_words), np.uint64, len(rows))
+    return hashes
+
+
+def _rotated(values: np.ndarray, bits: int) -> np.ndarray:
+    return values << bits | values >> 64 - bits

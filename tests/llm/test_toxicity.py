@@ -1,9 +1,16 @@
+import string
+
 import numpy as np
+import pyarrow as pa
 import pytest
+from xxhash import xxh64_intdigest
 
+from siftgate.llm import word_features
+from siftgate.llm.arrays import scramble
 from siftgate.llm.corpus import read_table
 from siftgate.llm.queries import toxicity_scores
 from siftgate.llm.toxicity import Ftrl, score_toxicity, train_toxicity
+from siftgate.llm.word_features import PAIR_DISTANCES, STEM_LENGTHS, FeatureIndex, hashed_features
 from tests.llm.texts import documents, prose, with_odd_rows
 
 LABELS = "doc_id long, toxic int"
@@ -21,6 +28,35 @@ def model(spark):
     return train_toxicity(docs, documents(spark, labels, LABELS))
 
 
+def plain_features(text):
+    words = "".join(" " if char in string.punctuation else char for char in text.lower()).split()
+    hashes = np.array([xxh64_intdigest(word) for word in words], np.uint64)
+    stems = [xxh64_intdigest(word[:length]) for word in words for length in STEM_LENGTHS if len(word) >= length]
+    pairs = [scramble(hashes[:-distance] + np.uint64(distance)) ^ hashes[distance:] for distance in PAIR_DISTANCES]
+    return np.concatenate([hashes, ~np.array(stems, np.uint64), *pairs]).tolist()
+
+
+def test_features_equal_those_hashed_word_by_word():
+    sized = " ".join(letters[:length] for letters in (string.ascii_letters, "é漢🙂x" * 10) for length in range(40))
+    texts = [sized, "", "one", "?!", prose(0, 3_000), "Ünïcode,\tand\xa0more."]
+    expected = sorted({(row, feature) for row, text in enumerate(texts) for feature in plain_features(text)})
+    found = {pair for rows, hashes in hashed_features(pa.array(texts)) for pair in zip(rows.tolist(), hashes.tolist())}
+    assert sorted(found) == expected
+
+    # Near misses on both sides of every feature make hashes share their slots.
+    listed = {feature + step for _, feature in expected for step in (-1, feature % 2, 1)}
+    hashes = np.array(sorted(listed), np.uint64)
+    rows, numbers = FeatureIndex(hashes).present(pa.array(texts))
+    assert list(zip(rows.tolist(), hashes[numbers].tolist())) == [pair for pair in expected if pair[1] in listed]
+
+
+def test_only_very_long_words_are_hashed_one_by_one(monkeypatch):
+    hashed = []
+    monkeypatch.setattr(word_features, "xxh64_intdigest", lambda word: hashed.append(bytes(word)) or 0)
+    list(hashed_features(pa.array([prose(0, 1_000), "x" * 32])))
+    assert hashed == [b"x" * 32]
+
+
 def test_one_update_follows_the_published_rule():
     learner, state = Ftrl(alpha=1, beta=1, l1=0.25), np.zeros((2, 3))
     learner.update(state, np.arange(3), np.array([2.0, 0.4, 1.0]), label=1)
