@@ -3,6 +3,7 @@ import re
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from siftgate.llm.corpus import WORD
 from siftgate.llm.line_dedup import dedup_lines
@@ -53,3 +54,19 @@ def test_ties_chains_and_odd_ids(spark):
 def test_no_rows_give_no_rows_and_no_step_runs_python(spark, written):
     assert cleaned(spark, []) == []
     assert written and not runs_python(written)
+
+
+def test_counting_and_ordering_the_words_share_one_split_of_the_corpus(spark, written):
+    dedup_lines(documents(spark, enumerate(prose(seed, 20) for seed in range(30))))
+    splitting = [rows for rows in written if "split(line#" in rows._jdf.queryExecution().optimizedPlan().toString()]
+    assert len(splitting) == 1
+    splitting[0].collect()
+    plan = splitting[0]._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"ReusedExchange \[[^]]*hashes#", plan)
+
+
+def test_words_with_one_hash_stay_different_words(spark):
+    by_hash = spark.range(400_000).selectExpr("md5(string(id)) AS word").groupBy(F.hash("word"))
+    one, other = by_hash.agg(F.collect_list("word").alias("words")).where("size(words) = 2").first().words
+    texts = [one, other, f"{one} {other} a b", f"{one} {other} a b c", f"{one} d e f", f"{other} d e f"]
+    assert cleaned(spark, enumerate(texts)) == unordered(brute_force(texts, Fraction(4, 5)))
